@@ -57,3 +57,36 @@ def newest_row(df: DataFrame, order: list[Column | str]) -> DataFrame:
 def previous_in_series(value: Column, keys: list[str], order: list[Column]) -> Column:
     """The previous row's value in each series (NULL for the first row)."""
     return F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
+
+
+def _descending(col: Column, data_type) -> Column:
+    """A value that sorts ascending where ``col`` sorts descending."""
+    name = data_type.typeName()
+    if name in ("timestamp_ntz", "timestamp"):
+        return -F.unix_micros(col.cast("timestamp"))
+    if name == "date":
+        return -F.unix_date(col)
+    if name == "boolean":
+        return -col.cast("int")
+    if name in ("string", "binary"):
+        raise TypeError("descending order on text is not supported here")
+    return -col
+
+
+def pick_first(df: DataFrame, keys: list[str], order: list[tuple[str, str]]) -> DataFrame:
+    """One row per key: the first by ``order``, a list of (column, 'asc'|'desc').
+
+    NULLs sort last in either direction. Implemented as a grouped ``min``
+    over a struct so it combines map-side like any aggregate.
+    """
+    cols = df.columns
+    fields = []
+    for i, (c, direction) in enumerate(order):
+        col = F.col(c)
+        fields.append(col.isNull().alias(f"__n{i}"))
+        v = _descending(col, df.schema[c].dataType) if direction == "desc" else col
+        fields.append(v.alias(f"__o{i}"))
+    rest = [c for c in cols if c not in keys]
+    packed = F.struct(*fields, *[F.col(c) for c in rest])
+    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
+    return best.select(*[F.col(k) if k in keys else F.col(f"__best.{k}").alias(k) for k in cols])
