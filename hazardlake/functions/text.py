@@ -67,6 +67,6 @@ def contains_word(cols: list[Column | str], word: str) -> Column:
     return cond
 
 
-def concat_text(*parts: Column | str) -> Column:
-    """Concatenate; NULL parts count as empty text."""
-    return F.concat(*[F.coalesce(_col(p) if not isinstance(p, str) else F.lit(p), F.lit("")) for p in parts])
+def concat_text(*parts: Column) -> Column:
+    """Concatenate columns; NULL parts count as empty text."""
+    return F.concat(*[F.coalesce(p, F.lit("")) for p in parts])

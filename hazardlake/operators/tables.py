@@ -154,7 +154,7 @@ def _is_small(df: DataFrame, max_rows: int = 100_000) -> bool:
 
 
 def write_time_partitioned(df: DataFrame, path: str, ts: str, grain: str = "hour",
-                           prefix: list[str] | None = None) -> None:
+                           prefix: list[str] | None = None, drop_time: bool = False) -> None:
     """Land rows under ``[prefix...]/yyyy/mm/dd[/hh]`` of ``ts``; a rerun
     replaces only the slots it writes."""
     parts = {
@@ -165,6 +165,8 @@ def write_time_partitioned(df: DataFrame, path: str, ts: str, grain: str = "hour
     if grain == "hour":
         parts["hh"] = F.date_format(ts, "HH")
     out = df.withColumns(parts)
+    if drop_time:
+        out = out.drop(ts)
     overwrite_slots(out, path, [*(prefix or []), *parts.keys()])
 
 

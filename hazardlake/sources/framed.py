@@ -27,14 +27,16 @@ def body_lines(body: Column) -> Column:
     return F.transform(F.split(body, "\n"), lambda x: F.regexp_replace(x, "\r$", ""))
 
 
-def _first_line(lines: Column, prefix: str, after: Column | None = None) -> Column:
-    """1-based position of the first line starting with ``prefix`` (0 if none),
-    optionally only among lines after position ``after``."""
-    if after is None:
-        flags = F.transform(lines, lambda x: x.startswith(prefix))
-    else:
-        flags = F.transform(lines, lambda x, i: ((i + 1) > after) & x.startswith(prefix))
-    return F.array_position(flags, True)
+def _first_from(lines: Column, prefix: str, after: Column) -> Column:
+    """1-based position of the first line after position ``after`` that starts
+    with ``prefix``; 0 when there is none.
+
+    Positions are computed once per payload on a slice, so no lambda refers
+    back to another array scan and the work stays linear in the line count.
+    """
+    tail = F.slice(lines, after + 1, F.greatest(F.size(lines) - after, F.lit(0)))
+    rel = F.array_position(F.transform(tail, lambda x: x.startswith(prefix)), True)
+    return F.when(rel > 0, after + rel).otherwise(F.lit(0))
 
 
 def data_lines(body: Column, offset: int = 1, anchor: str | None = None) -> Column:
@@ -46,18 +48,15 @@ def data_lines(body: Column, offset: int = 1, anchor: str | None = None) -> Colu
     starting with ``#`` are skipped.
     """
     lines = body_lines(body)
-    start = _first_line(lines, START_MARK)
+    start = _first_from(lines, START_MARK, F.lit(0))
     if anchor is not None:
-        a = _first_line(lines, anchor, start)
+        a = _first_from(lines, anchor, start)
         start = F.when(a > 0, a).otherwise(start)
-    end = _first_line(lines, END_MARK, start)
-    return F.filter(
-        lines,
-        lambda x, i: ((i + 1) >= start + F.lit(offset))
-        & ((end == 0) | ((i + 1) < end))
-        & x.rlike(r"\S")
-        & ~x.startswith("#"),
-    )
+    end = _first_from(lines, END_MARK, start)
+    stop = F.when(end > 0, end).otherwise(F.size(lines) + 1)
+    first = start + F.lit(offset)
+    window = F.slice(lines, first, F.greatest(stop - first, F.lit(0)))
+    return F.filter(window, lambda x: x.rlike(r"\S") & ~x.startswith("#"))
 
 
 def scan_framed_text(payloads: DataFrame, offset: int = 1, anchor: str | None = None,
