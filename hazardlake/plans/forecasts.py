@@ -21,7 +21,7 @@ from hazardlake.operators.aggregates import latest_per_key, pick_first, rows_at_
 from hazardlake.operators.filters import current_rows, delete_where
 from hazardlake.operators.joins import small_side
 from hazardlake.operators.tables import require_rows
-from hazardlake.sources.framed import data_lines, framed_rejects, is_framed
+from hazardlake.sources.framed import LINES, explode_lines, framed_rejects, is_framed, with_data_lines, with_lines
 from hazardlake.sources.headed import bind, header_names
 from hazardlake.sources.tables import read_payloads, read_table
 
@@ -331,10 +331,9 @@ def _comma_fields(line):
 
 
 def _mid_lines(payloads: DataFrame, source: str) -> DataFrame:
-    p = payloads.where((F.col("source") == source) & is_framed(F.col("body")))
-    return p.select("payload_id", "fetched_at",
-                    F.posexplode(data_lines(F.col("body"), anchor=HEADER)).alias("pos", "line")
-                    ).withColumn("line_no", (F.col("pos") + 1).cast("int")).drop("pos")
+    p = payloads.where((F.col("source") == source) & is_framed(F.col("body"))).select(
+        "payload_id", "fetched_at", "body")
+    return explode_lines(with_data_lines(with_lines(p), anchor=HEADER), ["payload_id", "fetched_at"])
 
 
 MID_TEMP_FIELDS = ["reg_id", "tm_fc", "tm_ef", "mode_key", "stn_id", "cnt_cd",
@@ -452,10 +451,9 @@ def _short_lines(payloads: DataFrame, source: str, require_frame: bool) -> DataF
     p = payloads.where(F.col("source") == source)
     if require_frame:
         p = p.where(is_framed(F.col("body")))
-    return p.select(
-        "payload_id", "fetched_at", header_names(F.col("body"), HEADER).alias("names"),
-        F.posexplode(data_lines(F.col("body"), anchor=HEADER)).alias("pos", "line"),
-    ).withColumn("line_no", (F.col("pos") + 1).cast("int")).drop("pos")
+    p = with_lines(p.select("payload_id", "fetched_at", "body"))
+    p = p.withColumn("names", header_names(F.col(LINES), HEADER))
+    return explode_lines(with_data_lines(p, anchor=HEADER), ["payload_id", "fetched_at", "names"])
 
 
 def ingest_short_forecast(payloads: DataFrame) -> DataFrame:

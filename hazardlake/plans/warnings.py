@@ -21,7 +21,7 @@ from hazardlake.functions.text import clean_text
 from hazardlake.functions.times import calendar_parts, parse_time, to_local_time
 from hazardlake.operators.aggregates import newest_row
 from hazardlake.operators.joins import lookup_value, null_safe_condition
-from hazardlake.sources.framed import body_lines
+from hazardlake.sources.framed import LINES, explode_numbered, with_lines
 from hazardlake.sources.headed import bind, header_names
 from hazardlake.sources.tables import read_payloads, read_table
 
@@ -42,16 +42,16 @@ def warning_history_lines(payloads: DataFrame) -> DataFrame:
     Rows start on line 3; blank lines are skipped and the last remaining line
     (the trailer) is dropped, as is the last header column.
     """
-    p = payloads.where(F.col("source") == "wrn_met")
-    lines = body_lines(F.col("body"))
+    p = with_lines(payloads.where(F.col("source") == "wrn_met").select("payload_id", "fetched_at", "body"))
+    lines = F.col(LINES)
     names = F.transform(F.split(F.regexp_replace(F.try_element_at(lines, F.lit(2)), "^\\s*#", ""), ","),
                         lambda x: F.trim(x))
     names = F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))
     data = F.filter(lines, lambda x, i: (i >= 2) & x.rlike(r"\S"))
     data = F.slice(data, 1, F.greatest(F.size(data) - 1, F.lit(0)))
-    return p.select("payload_id", "fetched_at", names.alias("names"),
-                    F.posexplode(data).alias("pos", "line")).withColumn(
-        "f", F.transform(F.split("line", ","), lambda x: F.trim(x)))
+    p = p.withColumn("names", names).withColumn("data", data)
+    rows = explode_numbered(p, ["payload_id", "fetched_at", "names"], F.col("data"), "line", "line_no")
+    return rows.withColumn("f", F.transform(F.split("line", ","), lambda x: F.trim(x)))
 
 
 def ingest_warning_history(payloads: DataFrame, source_tz: str = "UTC") -> DataFrame:
@@ -128,10 +128,11 @@ def polls(payloads: DataFrame) -> DataFrame:
 
 def ingest_active_warnings(payloads: DataFrame) -> DataFrame:
     """Snapshot rows of every active-warning poll, aliases normalised."""
-    p = polls(payloads)
-    names = header_names(F.col("body"), "# REG_UP", splitter=r"\s{2,}", strip_dashes=True)
-    data = F.filter(body_lines(F.col("body")), lambda x: x.rlike(r"\S") & ~x.startswith("#"))
-    rows = p.select("payload_id", "fetched_at", names.alias("names"), F.explode(data).alias("line"))
+    p = with_lines(polls(payloads).select("payload_id", "fetched_at", "body"))
+    names = header_names(F.col(LINES), "# REG_UP", splitter=r"\s{2,}", strip_dashes=True)
+    data = F.filter(F.col(LINES), lambda x: x.rlike(r"\S") & ~x.startswith("#"))
+    p = p.withColumn("names", names).withColumn("data", data)
+    rows = explode_numbered(p, ["payload_id", "fetched_at", "names"], F.col("data"), "line", "line_no")
     rows = rows.withColumn("f", F.transform(F.split("line", ","), lambda x: F.trim(x)))
     rows = rows.where(F.size("f") >= F.size("names"))
 

@@ -3,6 +3,11 @@
 A payload is one row; its lines are located with array functions on that
 row and exploded in place, so scanning needs no shuffle, and a payload's
 lines stay in the task that read it.
+
+The line array and the marker positions are added as separate projected
+columns, one step each: Catalyst keeps an expensive expression that is used
+several times in its own projection instead of inlining it, so each body is
+split once and each position is computed once, in linear time.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ END_MARK = "#7777END"
 # Feeds that arrive framed.
 FRAMED_SOURCES = ["fct_medm_reg", "fct_afs_wc", "fct_afs_wl", "kma_sfcdd3", "stn_inf"]
 
+LINES = "__lines"
+
 
 def is_framed(body: Column) -> Column:
     """Body holds both frame markers (NULL bodies do not)."""
@@ -27,45 +34,63 @@ def body_lines(body: Column) -> Column:
     return F.transform(F.split(body, "\n"), lambda x: F.regexp_replace(x, "\r$", ""))
 
 
+def with_lines(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add the body's line array as column ``__lines``."""
+    return df.withColumn(LINES, body_lines(F.col(body)))
+
+
 def _first_from(lines: Column, prefix: str, after: Column) -> Column:
     """1-based position of the first line after position ``after`` that starts
-    with ``prefix``; 0 when there is none.
-
-    Positions are computed once per payload on a slice, so no lambda refers
-    back to another array scan and the work stays linear in the line count.
-    """
+    with ``prefix``; 0 when there is none."""
     tail = F.slice(lines, after + 1, F.greatest(F.size(lines) - after, F.lit(0)))
     rel = F.array_position(F.transform(tail, lambda x: x.startswith(prefix)), True)
     return F.when(rel > 0, after + rel).otherwise(F.lit(0))
 
 
-def data_lines(body: Column, offset: int = 1, anchor: str | None = None) -> Column:
-    """Data lines of a framed body, as an array.
+def with_data_lines(df: DataFrame, out: str = "data", offset: int = 1, anchor: str | None = None) -> DataFrame:
+    """Add the data lines of a framed body (from ``__lines``) as array ``out``.
 
     Lines start ``offset`` lines after the anchor line (the first line that
     starts with ``anchor`` if given and present, else the start marker) and
     stop before the first end marker after it. Blank lines and lines
     starting with ``#`` are skipped.
     """
-    lines = body_lines(body)
-    start = _first_from(lines, START_MARK, F.lit(0))
+    lines = F.col(LINES)
+    d = df.withColumn("__start", _first_from(lines, START_MARK, F.lit(0)))
     if anchor is not None:
-        a = _first_from(lines, anchor, start)
-        start = F.when(a > 0, a).otherwise(start)
-    end = _first_from(lines, END_MARK, start)
-    stop = F.when(end > 0, end).otherwise(F.size(lines) + 1)
-    first = start + F.lit(offset)
-    window = F.slice(lines, first, F.greatest(stop - first, F.lit(0)))
-    return F.filter(window, lambda x: x.rlike(r"\S") & ~x.startswith("#"))
+        d = d.withColumn("__a", _first_from(lines, anchor, F.col("__start")))
+        d = d.withColumn("__start", F.when(F.col("__a") > 0, F.col("__a")).otherwise(F.col("__start"))).drop("__a")
+    d = d.withColumn("__end", _first_from(lines, END_MARK, F.col("__start")))
+    first = F.col("__start") + F.lit(offset)
+    stop = F.when(F.col("__end") > 0, F.col("__end")).otherwise(F.size(lines) + 1)
+    d = d.withColumn("__w", F.slice(lines, first, F.greatest(stop - first, F.lit(0))))
+    d = d.withColumn(out, F.filter("__w", lambda x: x.rlike(r"\S") & ~x.startswith("#")))
+    return d.drop("__start", "__end", "__w")
+
+
+def explode_numbered(df: DataFrame, keep: list[str], array: Column, value: str, number: str) -> DataFrame:
+    """One row per element of ``array``, numbered from 1 as ``number``.
+
+    Uses the outer generator and drops the empty rows itself: a plain
+    ``posexplode`` makes the optimizer infer a ``size(array) > 0`` filter
+    and push it below earlier projections, which would compute the array
+    (a parse of the whole body) a second time.
+    """
+    rows = df.select(*keep, F.posexplode_outer(array).alias("__pos", value))
+    return rows.where(F.col("__pos").isNotNull()).select(
+        *keep, (F.col("__pos") + 1).cast("int").alias(number), value)
+
+
+def explode_lines(df: DataFrame, keep: list[str], data: str = "data") -> DataFrame:
+    """One row per element of ``data``, numbered from 1 as ``line_no``."""
+    return explode_numbered(df, keep, F.col(data), "line", "line_no")
 
 
 def scan_framed_text(payloads: DataFrame, offset: int = 1, anchor: str | None = None,
                      keep: list[str] = ("payload_id", "source", "fetched_at")) -> DataFrame:
     """One row per data line of accepted payloads, numbered from 1 per payload."""
-    acc = payloads.where(is_framed(F.col("body")))
-    return acc.select(
-        *keep, F.posexplode(data_lines(F.col("body"), offset, anchor)).alias("pos", "line")
-    ).select(*keep, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    acc = with_lines(payloads.where(is_framed(F.col("body"))).select(*keep, "body"))
+    return explode_lines(with_data_lines(acc, offset=offset, anchor=anchor), list(keep))
 
 
 def framed_rejects(payloads: DataFrame, keep: list[str] = ("payload_id", "source")) -> DataFrame:

@@ -6,12 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazardlake.sources.framed import body_lines
-
-
-def header_names(body: Column, prefix: str, splitter: str = r"\s+", strip_dashes: bool = False) -> Column:
-    """Names from the first line starting with ``prefix`` (without the ``#``)."""
-    line = F.element_at(F.filter(body_lines(body), lambda x: x.startswith(prefix)), 1)
+def header_names(lines: Column, prefix: str, splitter: str = r"\s+", strip_dashes: bool = False) -> Column:
+    """Names from the first line starting with ``prefix`` (without the ``#``),
+    taken from a body's line array."""
+    line = F.try_element_at(F.filter(lines, lambda x: x.startswith(prefix)), F.lit(1))
     text = F.regexp_replace(F.regexp_replace(line, r"^#\s*", ""), r"\s+$", "")
     names = F.split(text, splitter)
     names = F.transform(names, lambda x: F.trim(x))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazardlake.sources.framed import explode_numbered
+
 
 def json_array(body: Column, path: list[str], item_schema: str) -> Column:
     """The array at ``path`` (e.g. ``["content"]`` or ``["forecast", "forecastday"]``)
@@ -29,8 +31,7 @@ def explode_json(payloads: DataFrame, path: list[str], item_schema: str,
                  keep: list[str] = ("payload_id", "fetched_at")) -> DataFrame:
     """One row per item of the array at ``path``, with its 1-based position."""
     items = json_array(F.col("body"), path, item_schema)
-    return payloads.select(*keep, F.posexplode(items).alias("pos", "item")).select(
-        *keep, (F.col("pos") + 1).cast("int").alias("item_no"), "item")
+    return explode_numbered(payloads, list(keep), items, "item", "item_no")
 
 
 def xml_well_formed(body: Column) -> Column:
@@ -54,9 +55,8 @@ def explode_xml(payloads: DataFrame, tag: str, fields: list[str],
     """
     p = payloads.where(xml_well_formed(F.col("body"))) if skip_malformed else payloads
     schema = ", ".join(f"`{f}` string" for f in fields)
-    rows = p.select(*keep, F.posexplode(xml_elements(F.col("body"), tag)).alias("pos", "el"))
-    return rows.select(*keep, (F.col("pos") + 1).cast("int").alias("item_no"),
-                       F.from_xml("el", F.lit(schema)).alias("x")).select(
+    rows = explode_numbered(p, list(keep), xml_elements(F.col("body"), tag), "el", "item_no")
+    return rows.select(*keep, "item_no", F.from_xml("el", F.lit(schema)).alias("x")).select(
         *keep, "item_no", *[F.col("x").getField(f).alias(f) for f in fields])
 
 
