@@ -261,6 +261,26 @@ def latest_mid_issue(temps: DataFrame) -> DataFrame:
     return temps.where(regular).agg(F.max("tm_fc").alias("__issue"))
 
 
+def best_land_match(land: DataFrame) -> DataFrame:
+    """Per (3-character id prefix, issue, effective time), the land row with
+    the lowest region id, packed as struct ``v``; a grouped ``min``, so each
+    temperature row later meets at most one land row."""
+    l = land.select(
+        _prefix("reg_id").alias("__q"), "tm_st", "tm_ed",
+        F.struct(F.col("reg_id").alias("wl_reg_id"), "wf_sky_cd", "wf_pre_cd", "wf_info", "rn_st").alias("v"))
+    return l.groupBy("__q", "tm_st", "tm_ed").agg(F.min("v").alias("v"))
+
+
+def join_land(temps: DataFrame, best: DataFrame) -> DataFrame:
+    cond = (_prefix("reg_id") == best["__q"]) & (temps["tm_fc"] == best["tm_st"]) & (temps["tm_ef"] == best["tm_ed"])
+    return temps.join(best, cond, "left")
+
+
+def region_names(regions: DataFrame) -> DataFrame:
+    """One current name per region id (the lowest when several are open)."""
+    return current_rows(regions, rule="year").groupBy("reg_id").agg(F.min("reg_name").alias("reg_name"))
+
+
 def mid_forecast_mart(temps: DataFrame, land: DataFrame, regions: DataFrame,
                       issue: dt.datetime | None = None) -> DataFrame:
     """One issue's temperatures with region name and the area's decoded sky,
@@ -276,14 +296,9 @@ def mid_forecast_mart(temps: DataFrame, land: DataFrame, regions: DataFrame,
     else:
         which = F.broadcast(temps.sparkSession.range(1).select(F.lit(issue).cast("timestamp_ntz").alias("__issue")))
     t = temps.join(which, F.col("tm_fc") == F.col("__issue")).drop("__issue")
-    names = current_rows(regions, rule="year").groupBy("reg_id").agg(F.min("reg_name").alias("reg_name"))
-    t = t.join(small_side(names), "reg_id", "left")
-    l = land.join(which, F.col("tm_st") == F.col("__issue")).select(
-        _prefix("reg_id").alias("__q"), "tm_st", "tm_ed",
-        F.struct(F.col("reg_id").alias("wl_reg_id"), "wf_sky_cd", "wf_pre_cd", "wf_info", "rn_st").alias("v"))
-    best = l.groupBy("__q", "tm_st", "tm_ed").agg(F.min("v").alias("v"))
-    j = t.join(best, (_prefix("reg_id") == best["__q"]) & (t["tm_fc"] == best["tm_st"]) & (t["tm_ef"] == best["tm_ed"]),
-               "left")
+    t = t.join(small_side(region_names(regions)), "reg_id", "left")
+    best = best_land_match(land.join(which, F.col("tm_st") == F.col("__issue")).drop("__issue"))
+    j = join_land(t, best)
     out = j.select(
         "reg_name", "tm_fc", "tm_ef", "min_ta", "max_ta",
         decode(F.col("v.wf_sky_cd"), SKY_LABELS, NO_INFO).alias("wf_sky_cd"),

@@ -356,3 +356,19 @@ def land_bulletins_by_announcer(payloads: DataFrame, out_path: str) -> DataFrame
 def land_bulletins_by_announcer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_bulletins_by_announcer(read_payloads(spark, tables_dir, "flood"),
                                        scratch_path(spark, "flood-bulletins"))
+
+
+# ------------------------------------------------------------ drought areas
+
+DROUGHT_AREA_SCHEMA = "area_code string, area_name string"
+
+
+def read_drought_areas(spark: SparkSession, paths, encoding: str = "EUC-KR") -> DataFrame:
+    """The drought-index area list, shipped as headed CSV in a legacy Korean
+    encoding: one row per area with code and name, text trimmed, rows
+    without a code dropped."""
+    from hazardlake.sources.csv_files import scan_encoded_csv
+
+    areas = scan_encoded_csv(spark, paths, DROUGHT_AREA_SCHEMA, encoding)
+    return areas.select(F.trim("area_code").alias("area_code"), F.trim("area_name").alias("area_name")).where(
+        F.col("area_code").isNotNull() & (F.col("area_code") != ""))
