@@ -98,7 +98,9 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Full refresh: the stored table becomes exactly ``df``."""
-    w = df.write.mode("overwrite")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -108,9 +110,11 @@ def overwrite_slots(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Append in slots: partitions present in ``df`` are replaced, others kept.
 
     A rerun of the same batch therefore replaces its own slot instead of
-    adding its rows a second time.
+    adding its rows a second time. Rows are rebalanced on the partition
+    columns first, so each slot is written by few tasks (no file per task
+    and slot), while AQE still splits a slot that holds a large share.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
@@ -123,24 +127,32 @@ def append_rows(df: DataFrame, path: str) -> None:
 def merge_into(spark: SparkSession, source: DataFrame, path: str, keys: list[str],
                order_by: list[Column | str] | None = None,
                partition_by: list[str] | None = None,
-               keep: list[str] | None = None) -> DataFrame:
+               keep: list[str] | None = None,
+               base: DataFrame | None = None) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` and return it.
 
-    The new state is staged in a fresh folder first, because a table cannot
-    be overwritten while it is being read. With ``partition_by``, only the
-    partitions the source touches are rewritten.
+    When nothing is stored at ``path`` yet, ``base`` (if given) stands for
+    the table's current state, e.g. state derived from a landing log, and
+    the whole new state is written in one pass. When a table is stored, only
+    the partitions the source touches are read, merged, staged in a fresh
+    folder (a table cannot be overwritten while it is being read) and
+    written back over those partitions.
     """
-    target = read_or_none(spark, path)
-    if target is not None and partition_by:
+    def merged(target):
+        if keep:
+            return upsert_preserving(target, source, keys, keep, order_by)
+        return upsert(target, source, keys, order_by)
+
+    stored = read_or_none(spark, path)
+    if stored is None:
+        replace_table(merged(base), path, partition_by)
+        return spark.read.parquet(path)
+    target = stored
+    if partition_by:
         touched = source.select(*partition_by).distinct()
-        target = target.join(F.broadcast(touched) if _is_small(touched) else touched,
-                             partition_by, "left_semi")
-    if keep:
-        new_state = upsert_preserving(target, source, keys, keep, order_by)
-    else:
-        new_state = upsert(target, source, keys, order_by)
+        target = target.join(F.broadcast(touched) if _is_small(touched) else touched, partition_by, "left_semi")
     stage = scratch_path(spark, "stage")
-    new_state.write.mode("overwrite").parquet(stage)
+    merged(target).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     if partition_by:
         overwrite_slots(staged, path, partition_by)

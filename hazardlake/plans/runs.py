@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.tables import merge_into, overwrite_slots, publish_view, read_or_none, replace_table
+from hazardlake.operators.tables import merge_into, overwrite_slots, publish_view, replace_table
 from hazardlake.plans import forecasts, gauge_feeds, gauges, rainfall
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads, read_table
@@ -60,18 +60,14 @@ def mid_forecast_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ gauge runs
 
-def _current_readings(spark: SparkSession, path: str, log: DataFrame, values: list[str]) -> None:
-    """Create the current reading table from a landing log when it does not
-    exist yet, partitioned by month of the reading."""
-    if read_or_none(spark, path) is None:
-        current = gauges.readings_current(log, values).withColumn(MONTH, gauges.month_of())
-        replace_table(current, path, [MONTH])
-
-
-def upsert_readings(spark: SparkSession, new: DataFrame, path: str) -> DataFrame:
-    """Upsert readings by (obs_id, obs_date); only touched months are rewritten."""
+def upsert_readings(spark: SparkSession, new: DataFrame, path: str, log: DataFrame, values: list[str]) -> DataFrame:
+    """Upsert readings by (obs_id, obs_date) into the current table at
+    ``path``, rewriting only the months they touch. A table not stored yet
+    starts from the current rows of the landing ``log``."""
     src = new.withColumn(MONTH, gauges.month_of())
-    return merge_into(spark, src, path, READING_KEYS, order_by=["data_key", "updated_at"], partition_by=[MONTH])
+    base = gauges.readings_current(log, values).withColumn(MONTH, gauges.month_of())
+    return merge_into(spark, src, path, READING_KEYS, order_by=["data_key", "updated_at"],
+                      partition_by=[MONTH], base=base)
 
 
 def water_level_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFrame, warehouse: str,
@@ -83,8 +79,8 @@ def water_level_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFra
     replace_table(gauge_feeds.ingest_level_gauges(payloads, as_of), info)
     stations = spark.read.parquet(info)
     replace_table(stations.select("obs_id"), _at(warehouse, "valid_level_ids"))
-    _current_readings(spark, data, log, ["water_level", "flow"])
-    upsert_readings(spark, gauge_feeds.ingest_water_level(payloads, stations, as_of), data)
+    upsert_readings(spark, gauge_feeds.ingest_water_level(payloads, stations, as_of), data, log,
+                    ["water_level", "flow"])
     readings = spark.read.parquet(data).drop(MONTH)
     publish_view(gauges.water_level_detail(readings, stations), "water_level_detail")
     return publish_view(gauges.water_level_summary(readings, stations), "water_level_summary")
@@ -103,8 +99,7 @@ def rainfall_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFrame,
     info, data = _at(warehouse, "rainfall_info"), _at(warehouse, "rainfall_data")
     replace_table(gauge_feeds.ingest_rain_gauges(payloads, as_of), info)
     stations = spark.read.parquet(info)
-    _current_readings(spark, data, log, ["rainfall"])
-    upsert_readings(spark, gauge_feeds.ingest_rainfall(payloads, stations, as_of), data)
+    upsert_readings(spark, gauge_feeds.ingest_rainfall(payloads, stations, as_of), data, log, ["rainfall"])
     readings = spark.read.parquet(data).drop(MONTH)
     summary = publish_view(rainfall.regional_rainfall(readings, stations, aliases, codes),
                            "rainfall_data_local_summary")
@@ -146,10 +141,8 @@ def gauge_backfill(spark: SparkSession, payloads: DataFrame, level_gauges: DataF
     loaded = []
     for kind, rows, log, values, name in (("level", level_new, level_log, ["water_level", "flow"], "water_level_data"),
                                           ("rain", rain_new, rain_log, ["rainfall"], "rainfall_data")):
-        path = _at(warehouse, name)
-        _current_readings(spark, path, log, values)
         matched = in_plan(rows, kind)
-        upsert_readings(spark, matched.select(*rows.columns), path)
+        upsert_readings(spark, matched.select(*rows.columns), _at(warehouse, name), log, values)
         loaded.append(matched.groupBy("kind", "tag").agg(F.count(F.lit(1)).alias("readings_loaded")))
     planned = plan.groupBy("kind", "tag", "start_date", "end_date").agg(F.count(F.lit(1)).alias("stations_planned"))
     counts = loaded[0].unionByName(loaded[1])

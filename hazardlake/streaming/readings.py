@@ -24,9 +24,9 @@ MONTH = "obs_month"
 
 
 def land_readings(readings: DataFrame, landing_dir: str) -> None:
-    """Land a reading log as files partitioned by landing day."""
-    rows = readings.select(*READING_COLUMNS, F.date_format("data_key", "yyyyMMdd").alias("landed"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("landed").parquet(landing_dir)
+    """Land a reading log as files partitioned by landing month."""
+    rows = readings.select(*READING_COLUMNS, F.date_format("data_key", "yyyyMM").alias("landed"))
+    overwrite_slots(rows, landing_dir, ["landed"])
 
 
 def revise_handler(current_path: str):
