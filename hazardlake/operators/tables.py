@@ -114,8 +114,11 @@ def overwrite_slots(df: DataFrame, path: str, partition_by: list[str]) -> None:
     columns first, so each slot is written by few tasks (no file per task
     and slot), while AQE still splits a slot that holds a large share.
     """
+    # A table not stored yet has no slots to keep: a plain write skips the
+    # staging pass of a dynamic partition overwrite.
+    mode = "dynamic" if read_or_none(df.sparkSession, path) is not None else "static"
     (df.hint("rebalance", *partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", mode)
        .partitionBy(*partition_by)
        .parquet(path))
 
