@@ -220,3 +220,18 @@ def compact_time_texts(payloads: DataFrame) -> DataFrame:
 
 def parse_compact_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact_time_texts(read_payloads(spark, tables_dir, [s for s, _, _ in TIME_FIELDS]))
+
+
+DMS_TO_DEGREES_SQL = """
+WITH p AS (
+  SELECT payload_id, from_json(body, '{"content":[{"lat":"VARCHAR","lon":"VARCHAR"}]}').content AS items
+  FROM feed_payloads WHERE source IN ('wl_catalog', 'rf_catalog') AND json_valid(body)),
+i AS (SELECT payload_id, items, unnest(range(1, len(items) + 1)) AS k FROM p),
+c AS (SELECT payload_id, k, 'lat' AS axis, items[k].lat AS dms FROM i
+      UNION ALL SELECT payload_id, k, 'lon', items[k].lon FROM i)
+SELECT payload_id, CAST(k AS INTEGER) AS item_no, axis, dms,
+  CASE WHEN regexp_full_match(dms, '[0-9]+-[0-9]+-[0-9]+')
+       THEN TRY_CAST(split_part(dms, '-', 1) AS DOUBLE) + TRY_CAST(split_part(dms, '-', 2) AS DOUBLE) / 60.0
+            + TRY_CAST(split_part(dms, '-', 3) AS DOUBLE) / 3600.0 END AS degrees
+FROM c
+"""

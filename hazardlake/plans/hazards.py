@@ -372,3 +372,28 @@ def read_drought_areas(spark: SparkSession, paths, encoding: str = "EUC-KR") ->
     areas = scan_encoded_csv(spark, paths, DROUGHT_AREA_SCHEMA, encoding)
     return areas.select(F.trim("area_code").alias("area_code"), F.trim("area_name").alias("area_name")).where(
         F.col("area_code").isNotNull() & (F.col("area_code") != ""))
+
+
+EARTHQUAKE_KEYWORD_FLAG_SQL = """
+WITH m AS (
+  SELECT payload_id, unnest(from_json(body, '{"body":[{"SN":"BIGINT","DST_SE_NM":"VARCHAR","MSG_CN":"VARCHAR"}]}').body) AS x
+  FROM feed_payloads WHERE source = 'emr' AND json_valid(body))
+SELECT payload_id, x.SN AS SN, x.DST_SE_NM AS DST_SE_NM,
+       coalesce(contains(x.DST_SE_NM, '지진'), false) OR coalesce(contains(x.MSG_CN, '지진'), false) AS is_quake
+FROM m
+"""
+
+RESUME_FLOOD_INGEST_SQL = """
+WITH b AS (
+  SELECT payload_id, fetched_at,
+         from_json(body, '{"content":[{"no":"VARCHAR","sttnm":"VARCHAR","ancdt":"VARCHAR","ancnm":"VARCHAR","kind":"VARCHAR"}]}').content AS items
+  FROM feed_payloads
+  WHERE source = 'flood' AND json_valid(body)
+    AND CAST(fetched_at AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'),
+i AS (SELECT payload_id, fetched_at, items, unnest(range(1, len(items) + 1)) AS k FROM b),
+r AS (SELECT trim(items[k].no) AS no, trim(items[k].sttnm) AS sttnm, trim(items[k].ancdt) AS ancdt,
+             trim(items[k].ancnm) AS ancnm, trim(items[k].kind) AS kind, CAST(fetched_at AS DATE) AS day,
+             payload_id, k FROM i)
+SELECT no, sttnm, ancdt, ancnm, kind, day, payload_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY no, sttnm ORDER BY day, payload_id, k) AS rn FROM r) WHERE rn = 1
+"""

@@ -128,3 +128,19 @@ def load_audit_report(payloads: DataFrame) -> DataFrame:
 
 def load_audit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_audit_report(read_payloads(spark, tables_dir, TEXT_FEEDS))
+
+
+RUN_LOG_DIGEST_SQL = r"""
+WITH l AS (
+  SELECT object_key,
+         list_filter(list_transform(string_split(coalesce(body, ''), chr(10)), lambda x: regexp_replace(x, '\r$', '')),
+                     lambda x: regexp_matches(x, 'INFO - \d+ rows 데이터를 읽었습니다\.|INFO - \d+ 건 저장되었습니다\.|INFO - 성공적으로 적재된 행 수: \d+|ERROR - ')) AS kept
+  FROM feed_payloads WHERE source = 'task_log')
+SELECT regexp_extract(object_key, 'dag_id=([^/]*)/run_id=([^/]*)/task_id=([^/]*)/attempt=(\d+)\.log', 1) AS dag_id,
+       regexp_extract(object_key, 'dag_id=([^/]*)/run_id=([^/]*)/task_id=([^/]*)/attempt=(\d+)\.log', 2) AS run_id,
+       regexp_extract(object_key, 'dag_id=([^/]*)/run_id=([^/]*)/task_id=([^/]*)/attempt=(\d+)\.log', 3) AS task_id,
+       TRY_CAST(regexp_extract(object_key, 'dag_id=([^/]*)/run_id=([^/]*)/task_id=([^/]*)/attempt=(\d+)\.log', 4) AS INTEGER) AS attempt,
+       array_to_string(kept, chr(10)) AS digest,
+       CAST(len(list_filter(kept, lambda x: contains(x, 'ERROR - '))) AS BIGINT) AS error_count
+FROM l
+"""

@@ -98,3 +98,20 @@ def provider_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "forecast_regions"),
         ingest_provider_forecast(read_payloads(spark, tables_dir, "weatherapi")),
     )
+
+
+INGEST_PROVIDER_FORECAST_SQL = """
+WITH p AS (
+  SELECT payload_id, fetched_at, from_json(body,
+    '{"forecast":{"forecastday":[{"date":"VARCHAR","day":{"maxtemp_c":"DOUBLE","mintemp_c":"DOUBLE",
+      "avgtemp_c":"DOUBLE","maxwind_kph":"DOUBLE","totalprecip_mm":"DOUBLE","avghumidity":"DOUBLE",
+      "condition":{"text":"VARCHAR"}}}]}}').forecast.forecastday AS days
+  FROM feed_payloads WHERE source = 'weatherapi' AND json_valid(body)),
+d AS (SELECT payload_id, fetched_at, unnest(days) AS x FROM p)
+SELECT payload_id, strftime(TRY_STRPTIME(x.date, '%Y-%m-%d'), '%Y%m%d') AS date,
+       x.day.maxtemp_c AS max_temp_c, x.day.mintemp_c AS min_temp_c, x.day.avgtemp_c AS avg_temp_c,
+       x.day.maxwind_kph AS max_wind_kph, x.day.totalprecip_mm AS total_precip_mm,
+       x.day.avghumidity AS avg_humidity, x.day.condition.text AS condition,
+       fetched_at AS data_key, fetched_at AS created_at, fetched_at AS updated_at
+FROM d
+"""
