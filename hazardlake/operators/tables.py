@@ -88,6 +88,16 @@ def increment_counters(df: DataFrame, deltas: DataFrame, keys: list[str],
 
 # ---------------------------------------------------------------- storage
 
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a table written from frames shaped like ``like``, with that
+    schema, so an empty result (no data files, or nothing written yet)
+    reads back as an empty table instead of failing."""
+    try:
+        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+    except AnalysisException:
+        return spark.createDataFrame([], like.schema)
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table stored at ``path``, or None when nothing is stored there yet."""
     try:
@@ -148,20 +158,22 @@ def merge_into(spark: SparkSession, source: DataFrame, path: str, keys: list[str
 
     stored = read_or_none(spark, path)
     if stored is None:
-        replace_table(merged(base), path, partition_by)
-        return spark.read.parquet(path)
+        first = merged(base)
+        replace_table(first, path, partition_by)
+        return read_back(spark, path, first)
     target = stored
     if partition_by:
         touched = source.select(*partition_by).distinct()
         target = target.join(F.broadcast(touched) if _is_small(touched) else touched, partition_by, "left_semi")
     stage = scratch_path(spark, "stage")
-    merged(target).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
+    new_state = merged(target)
+    new_state.write.mode("overwrite").parquet(stage)
+    staged = read_back(spark, stage, new_state)
     if partition_by:
         overwrite_slots(staged, path, partition_by)
     else:
         replace_table(staged, path)
-    return spark.read.parquet(path)
+    return read_back(spark, path, staged)
 
 
 def _is_small(df: DataFrame, max_rows: int = 100_000) -> bool:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.tables import merge_into, overwrite_slots, publish_view, replace_table
+from hazardlake.operators.tables import merge_into, overwrite_slots, publish_view, read_back, replace_table
 from hazardlake.plans import forecasts, gauge_feeds, gauges, rainfall
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads, read_table
@@ -46,8 +46,8 @@ def mid_forecast_refresh(spark: SparkSession, payloads: DataFrame, regions: Data
     overwrite_slots(temps, _at(warehouse, "fct_afs_wc_info"), ["issue"])
     land = forecasts.ingest_mid_land(payloads).withColumn("issue", _slot("tm_st"))
     overwrite_slots(land, _at(warehouse, "fct_afs_wl_info"), ["issue"])
-    raw_temps = spark.read.parquet(_at(warehouse, "fct_afs_wc_info")).drop("issue")
-    raw_land = spark.read.parquet(_at(warehouse, "fct_afs_wl_info")).drop("issue")
+    raw_temps = read_back(spark, _at(warehouse, "fct_afs_wc_info"), temps).drop("issue")
+    raw_land = read_back(spark, _at(warehouse, "fct_afs_wl_info"), land).drop("issue")
     mart = forecasts.mid_forecast_mart(raw_temps, raw_land, regions)
     return merge_into(spark, mart, _at(warehouse, "fct_afs_info"), MART_KEYS, order_by=["created_at"])
 
@@ -76,12 +76,12 @@ def water_level_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFra
     valid station list, upsert readings, publish the two level views.
     Returns the threshold summary view."""
     info, data = _at(warehouse, "water_level_info"), _at(warehouse, "water_level_data")
-    replace_table(gauge_feeds.ingest_level_gauges(payloads, as_of), info)
-    stations = spark.read.parquet(info)
+    level_gauges = gauge_feeds.ingest_level_gauges(payloads, as_of)
+    replace_table(level_gauges, info)
+    stations = read_back(spark, info, level_gauges)
     replace_table(stations.select("obs_id"), _at(warehouse, "valid_level_ids"))
-    upsert_readings(spark, gauge_feeds.ingest_water_level(payloads, stations, as_of), data, log,
-                    ["water_level", "flow"])
-    readings = spark.read.parquet(data).drop(MONTH)
+    readings = upsert_readings(spark, gauge_feeds.ingest_water_level(payloads, stations, as_of), data, log,
+                               ["water_level", "flow"]).drop(MONTH)
     publish_view(gauges.water_level_detail(readings, stations), "water_level_detail")
     return publish_view(gauges.water_level_summary(readings, stations), "water_level_summary")
 
@@ -97,10 +97,11 @@ def rainfall_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFrame,
     """Refresh rain stations, upsert readings, publish the regional and
     day-over-day rainfall views. Returns the day-over-day view."""
     info, data = _at(warehouse, "rainfall_info"), _at(warehouse, "rainfall_data")
-    replace_table(gauge_feeds.ingest_rain_gauges(payloads, as_of), info)
-    stations = spark.read.parquet(info)
-    upsert_readings(spark, gauge_feeds.ingest_rainfall(payloads, stations, as_of), data, log, ["rainfall"])
-    readings = spark.read.parquet(data).drop(MONTH)
+    rain_gauges = gauge_feeds.ingest_rain_gauges(payloads, as_of)
+    replace_table(rain_gauges, info)
+    stations = read_back(spark, info, rain_gauges)
+    readings = upsert_readings(spark, gauge_feeds.ingest_rainfall(payloads, stations, as_of), data, log,
+                               ["rainfall"]).drop(MONTH)
     summary = publish_view(rainfall.regional_rainfall(readings, stations, aliases, codes),
                            "rainfall_data_local_summary")
     return publish_view(rainfall.rainfall_day_over_day(summary), "rainfall_data_local_summary_final")

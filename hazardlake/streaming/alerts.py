@@ -13,8 +13,9 @@ from hazardlake.operators.tables import merge_into, replace_table
 from hazardlake.plans import hazards
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads
+from hazardlake.operators.tables import read_back
 from hazardlake.streaming.common import (
-    BATCH, earlier_batches, land_payloads, payload_stream, run_available_now, write_batch,
+    BATCH, earlier_batches, empty_payloads, land_payloads, payload_stream, run_available_now, with_batch, write_batch,
 )
 
 FLOOD_COLUMNS = ["no", "sttnm", "ancdt", "ancnm", "kind", "rvrnm", "obsnm", "sttcurhgt", "payload_id", "message"]
@@ -40,8 +41,12 @@ def flood_alert_stream(spark: SparkSession, landing_dir: str, outbox: str, check
     run_available_now(stream, flood_alert_handler(outbox), checkpoint)
 
 
-def read_outbox(spark: SparkSession, outbox: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(outbox).select(*columns)
+def flood_outbox_shape(spark: SparkSession) -> DataFrame:
+    return with_batch(hazards.first_flood_alerts(empty_payloads(spark)).select(*FLOOD_COLUMNS))
+
+
+def read_outbox(spark: SparkSession, outbox: str, shape: DataFrame, columns: list[str]) -> DataFrame:
+    return read_back(spark, outbox, shape).select(*columns)
 
 
 def flood_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def flood_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing, outbox = scratch_path(spark, "landing"), scratch_path(spark, "flood-outbox")
     land_payloads(read_payloads(spark, tables_dir, "flood"), landing)
     flood_alert_stream(spark, landing, outbox, scratch_path(spark, "flood-checkpoint"))
-    return read_outbox(spark, outbox, FLOOD_COLUMNS)
+    return read_outbox(spark, outbox, flood_outbox_shape(spark), FLOOD_COLUMNS)
 
 
 # ------------------------------------------------------------ emergency messages
@@ -57,6 +62,14 @@ def flood_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 EMR_COLUMNS = ["SN", "CRT_DT", "RCPTN_RGN_NM", "EMRG_STEP_NM", "DST_SE_NM", "MSG_CN", "is_quake", "payload_id"]
 
 
+REFRESH_LOG_SCHEMA = "new_messages bigint, new_quake_messages boolean, refreshed boolean, equake bigint"
+
+
+def emergency_outbox_shape(spark: SparkSession) -> DataFrame:
+    first = hazards.first_emergency_messages(empty_payloads(spark))
+    return with_batch(first.withColumn("alert", hazards.emergency_alert_text(first)).select(*EMR_COLUMNS, "alert"))
+
+
 class EmergencyOutputs:
     """Folders written by the emergency message stream."""
 
@@ -86,8 +99,7 @@ def emergency_handler(out: EmergencyOutputs, quake_payloads: DataFrame | None =
         seen = earlier_batches(spark, out.outbox, batch_id)
         fresh = first if seen is None else first.join(seen.select("SN"), "SN", "left_anti")
         alerts = fresh.withColumn("alert", hazards.emergency_alert_text(fresh)).select(*EMR_COLUMNS, "alert")
-        write_batch(alerts, out.outbox, batch_id)
-        written = spark.read.parquet(out.outbox).where(F.col(BATCH) == batch_id)
+        written = write_batch(alerts, out.outbox, batch_id)
         replace_table(hazards.emergency_messages(batch).drop("fetched_at"), out.latest)
         stats = written.agg(F.count(F.lit(1)).alias("new_messages"),
                             F.coalesce(F.max(F.col("is_quake").cast("int")), F.lit(0)).alias("quakes")).first()
@@ -99,12 +111,11 @@ def emergency_handler(out: EmergencyOutputs, quake_payloads: DataFrame | None =
         if refreshed:
             mart = hazards.earthquake_mart(quake_payloads, year, as_of)
             replace_table(mart, out.quake_mart)
-            equake = spark.read.parquet(out.quake_mart).count()
+            equake = read_back(spark, out.quake_mart, mart).count()
             counter = spark.createDataFrame([(year, equake, as_of)], "year int, equake bigint, updated_at timestamp_ntz")
             merge_into(spark, counter, out.counters, ["year"])
         log = spark.createDataFrame(
-            [(int(stats["new_messages"]), bool(stats["quakes"]), refreshed, equake)],
-            "new_messages bigint, new_quake_messages boolean, refreshed boolean, equake bigint")
+            [(int(stats["new_messages"]), bool(stats["quakes"]), refreshed, equake)], REFRESH_LOG_SCHEMA)
         write_batch(log, out.refreshes, batch_id)
     return handle
 
@@ -121,7 +132,7 @@ def emergency_message_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
     landing, out = scratch_path(spark, "landing"), EmergencyOutputs(spark)
     land_payloads(read_payloads(spark, tables_dir, "emr"), landing)
     emergency_message_stream(spark, landing, out, scratch_path(spark, "emr-checkpoint"))
-    return read_outbox(spark, out.outbox, EMR_COLUMNS)
+    return read_outbox(spark, out.outbox, emergency_outbox_shape(spark), EMR_COLUMNS)
 
 
 def earthquake_triggered_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,4 +142,4 @@ def earthquake_triggered_refresh_job(spark: SparkSession, tables_dir: str) -> Da
     land_payloads(read_payloads(spark, tables_dir, "emr"), landing)
     emergency_message_stream(spark, landing, out, scratch_path(spark, "emr-checkpoint"),
                              quake_payloads=read_payloads(spark, tables_dir, "eqk"))
-    return spark.read.parquet(out.refreshes)
+    return read_back(spark, out.refreshes, with_batch(spark.createDataFrame([], REFRESH_LOG_SCHEMA)))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.tables import read_or_none
+from hazardlake.operators.tables import read_back, read_or_none
 
 PAYLOAD_FILE_SCHEMA = ("payload_id bigint, object_key string, fetched_at timestamp_ntz, body string, "
                        "source string, day string")
@@ -32,12 +32,21 @@ def payload_stream(spark: SparkSession, landing_dir: str, source: str,
     return reader.parquet(landing_dir).where(F.col("source") == source)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=N``; a replay of the
-    batch replaces exactly those rows."""
-    (df.withColumn(BATCH, F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+def write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows under ``batch_id=N`` (a replay of the
+    batch replaces exactly those rows) and return them as stored."""
+    out = df.withColumn(BATCH, F.lit(int(batch_id)))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+    return read_back(df.sparkSession, path, out).where(F.col(BATCH) == batch_id)
+
+
+def empty_payloads(spark: SparkSession) -> DataFrame:
+    """An empty payload frame, used to derive the shape of a stream's outputs."""
+    return spark.createDataFrame([], PAYLOAD_FILE_SCHEMA)
+
+
+def with_batch(df: DataFrame) -> DataFrame:
+    return df.withColumn(BATCH, F.lit(0))
 
 
 def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.operators.joins import small_side
-from hazardlake.operators.tables import overwrite_slots, read_or_none
+from hazardlake.operators.tables import overwrite_slots, read_back, read_or_none
 from hazardlake.plans.gauges import readings_current
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_table
@@ -41,7 +41,7 @@ def revise_handler(current_path: str):
             MONTH, F.date_format("obs_date", "yyyyMM"))
         stage = scratch_path(spark, "revise-stage")
         new_state.write.parquet(stage)
-        overwrite_slots(spark.read.parquet(stage), current_path, [MONTH])
+        overwrite_slots(read_back(spark, stage, new_state), current_path, [MONTH])
     return handle
 
 
@@ -62,4 +62,5 @@ def revise_readings_stream_job(spark: SparkSession, tables_dir: str) -> DataFram
     landing, current = scratch_path(spark, "readings-landing"), scratch_path(spark, "water_level_data")
     land_readings(read_table(spark, tables_dir, "level_readings"), landing)
     revise_readings_stream(spark, landing, current, scratch_path(spark, "readings-checkpoint"))
-    return spark.read.parquet(current).select("obs_id", "obs_date", "water_level", "flow", "data_key")
+    shape = spark.createDataFrame([], READING_FILE_SCHEMA).drop("landed").withColumn(MONTH, F.lit(""))
+    return read_back(spark, current, shape).select("obs_id", "obs_date", "water_level", "flow", "data_key")

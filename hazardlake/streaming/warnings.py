@@ -12,8 +12,9 @@ from hazardlake.operators.tables import replace_table
 from hazardlake.plans import warnings as W
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads, read_table
+from hazardlake.operators.tables import read_back
 from hazardlake.streaming.common import (
-    BATCH, earlier_batches, land_payloads, payload_stream, run_available_now, write_batch,
+    BATCH, earlier_batches, empty_payloads, land_payloads, payload_stream, run_available_now, with_batch, write_batch,
 )
 
 CHANGE_COLUMNS = ["payload_id", "polled_at", "change", *W.COMPARED]
@@ -44,12 +45,11 @@ def warning_change_handler(out: WarningOutputs, codes: DataFrame):
             changes = W.warning_changes(scope).join(last.select("payload_id"), "payload_id", "left_anti")
         else:
             changes = W.warning_changes(scope)
-        write_batch(changes.select(*CHANGE_COLUMNS), out.changes, batch_id)
-        written = spark.read.parquet(out.changes).where(F.col(BATCH) == batch_id).drop(BATCH)
+        written = write_batch(changes.select(*CHANGE_COLUMNS), out.changes, batch_id).drop(BATCH)
         write_batch(W.render_digest(written, ["payload_id"]), out.digests, batch_id)
-        write_batch(polls, out.polls, batch_id)
+        stored_polls = write_batch(polls, out.polls, batch_id)
         if written.limit(1).count() > 0:
-            latest = spark.read.parquet(out.polls).where(F.col(BATCH) <= batch_id).drop(BATCH)
+            latest = read_back(spark, out.polls, stored_polls).where(F.col(BATCH) <= batch_id).drop(BATCH)
             replace_table(W.active_warning_mart(latest, codes), out.mart)
     return handle
 
@@ -65,4 +65,5 @@ def warning_change_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     land_payloads(read_payloads(spark, tables_dir, "wrn_now"), landing)
     warning_change_stream(spark, landing, out, read_table(spark, tables_dir, "region_codes"),
                           scratch_path(spark, "wrn-checkpoint"))
-    return spark.read.parquet(out.changes).select(*CHANGE_COLUMNS)
+    shape = with_batch(W.warning_changes(empty_payloads(spark)).select(*CHANGE_COLUMNS))
+    return read_back(spark, out.changes, shape).select(*CHANGE_COLUMNS)
