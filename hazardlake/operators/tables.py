@@ -218,3 +218,34 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     if df.limit(1).count() == 0:
         raise EmptyLoadError(f"{what}: no row was loaded")
     return df
+
+
+def write_by_group(df: DataFrame, path: str, day: Column, key: Column, names=("day", "group")) -> DataFrame:
+    """One output per day and group: the group's value is made path-safe
+    (spaces and ``/`` become ``_``, NULL becomes ``unknown``); a rerun
+    replaces only the outputs it writes. Returns the rows as stored."""
+    out = df.withColumns({names[0]: day, names[1]: safe_name(key)})
+    overwrite_slots(out, path, list(names))
+    return read_back(df.sparkSession, path, out)
+
+
+def publish_latest(df: DataFrame, latest_path: str, archive_path: str, changed: bool,
+                   partition_by: list[str] | None = None) -> bool:
+    """Always refresh the latest copy; rewrite the archive only when the feed
+    changed. Returns whether the archive was written."""
+    replace_table(df, latest_path)
+    if changed and partition_by:
+        overwrite_slots(df, archive_path, partition_by)
+    elif changed:
+        replace_table(df, archive_path)
+    return changed
+
+
+def load_audit(rows: DataFrame, rejects: DataFrame | None = None, what: str = "load",
+               fail_on_empty: bool = True) -> dict[str, int]:
+    """Rows read, rejected and loaded, counted by aggregates; an empty load fails."""
+    loaded = rows.count()
+    rejected = rejects.count() if rejects is not None else 0
+    if fail_on_empty and loaded == 0:
+        raise EmptyLoadError(f"{what}: no row was loaded")
+    return {"read": loaded + rejected, "rejected": rejected, "loaded": loaded}

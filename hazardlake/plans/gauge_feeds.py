@@ -20,7 +20,7 @@ from hazardlake.functions.text import clean_text
 from hazardlake.functions.times import parse_compact_time, parse_time
 from hazardlake.operators.aggregates import latest_per_key
 from hazardlake.operators.joins import restrict_to
-from hazardlake.sources.records import explode_json
+from hazardlake.sources.records import scan_json_records
 from hazardlake.sources.tables import read_payloads
 
 LEVEL_RUN = dt.datetime(2024, 12, 31, 10, 0)
@@ -49,7 +49,7 @@ def newest_payload(payloads: DataFrame, source: str) -> DataFrame:
 
 
 def _items(payloads: DataFrame, envelope: str, schema: str) -> DataFrame:
-    rows = explode_json(payloads, [envelope], schema)
+    rows = scan_json_records(payloads, [envelope], schema)
     names = [f.split(":")[0].strip() for f in schema[len("struct<"):-1].split(",")]
     return rows.select("payload_id", "fetched_at", "item_no",
                        *[clean_text(F.col("item").getField(n)).alias(n) for n in names])
@@ -184,7 +184,7 @@ def ingest_rainfall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coordinate_texts(payloads: DataFrame) -> DataFrame:
     """Every lat and lon text of the gauge catalogues, converted to degrees."""
     p = payloads.where(F.col("source").isin("wl_catalog", "rf_catalog"))
-    items = explode_json(p, ["content"], "struct<lat:string, lon:string>", keep=["payload_id"])
+    items = scan_json_records(p, ["content"], "struct<lat:string, lon:string>", keep=["payload_id"])
     both = items.select("payload_id", "item_no", F.explode(F.array(
         F.struct(F.lit("lat").alias("axis"), F.col("item.lat").alias("dms")),
         F.struct(F.lit("lon").alias("axis"), F.col("item.lon").alias("dms")),
@@ -210,7 +210,7 @@ def compact_time_texts(payloads: DataFrame) -> DataFrame:
     out = None
     for source, envelope, fields in TIME_FIELDS:
         schema = "struct<" + ", ".join(f"{f}:string" for f in fields) + ">"
-        items = explode_json(payloads.where(F.col("source") == source), [envelope], schema, keep=["payload_id"])
+        items = scan_json_records(payloads.where(F.col("source") == source), [envelope], schema, keep=["payload_id"])
         vals = items.select("payload_id", F.explode(F.array(*[
             F.struct(F.lit(f).alias("field"), F.col("item").getField(f).alias("text")) for f in fields
         ])).alias("v")).select("payload_id", "v.field", "v.text").where(F.col("text").isNotNull())

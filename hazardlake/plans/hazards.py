@@ -19,9 +19,9 @@ from hazardlake.functions.times import parse_time, previous_week
 from hazardlake.operators.aggregates import count_if, first_per_key, newest_row
 from hazardlake.operators.filters import outside_band
 from hazardlake.operators.joins import anti_join_null_safe, lookup_value
-from hazardlake.operators.tables import safe_name
+from hazardlake.operators.tables import write_by_group
 from hazardlake.session import scratch_path
-from hazardlake.sources.records import explode_json, explode_xml, html_cell, html_row_cells
+from hazardlake.sources.records import scan_json_records, scan_xml_records, html_cell, html_row_cells
 from hazardlake.sources.tables import read_payloads, read_table
 
 YEAR_END_RUN = dt.datetime(2024, 12, 31, 0, 0)
@@ -44,7 +44,7 @@ def earthquake_mart(payloads: DataFrame, year: int = 2024, as_of: dt.datetime =
 
 def earthquake_records(payloads: DataFrame, as_of: dt.datetime = YEAR_END_RUN) -> DataFrame:
     """Distinct earthquake records of all well-formed bulletin documents."""
-    x = explode_xml(payloads.where(F.col("source") == "eqk"), "info", QUAKE_FIELDS)
+    x = scan_xml_records(payloads.where(F.col("source") == "eqk"), "info", QUAKE_FIELDS)
     run = F.lit(as_of).cast("timestamp_ntz")
     return x.select(
         F.col("eqPt"),
@@ -71,7 +71,7 @@ DROUGHT_INDEX = "SPI3"
 
 
 def spi_items(payloads: DataFrame) -> DataFrame:
-    x = explode_xml(payloads.where(F.col("source") == "spi"), "item", SPI_FIELDS)
+    x = scan_xml_records(payloads.where(F.col("source") == "spi"), "item", SPI_FIELDS)
     return x.withColumn("value", F.trim("anlval").try_cast("double"))
 
 
@@ -132,7 +132,7 @@ FIRE_FIELDS = ["analdate", "doname", "upplocalcd", "sigun", "sigucode", "maxi",
 
 def fire_risk_mart(payloads: DataFrame, codes: DataFrame) -> DataFrame:
     """District fire-risk maxima, means and minima with province ISO codes."""
-    x = explode_xml(payloads.where(F.col("source") == "sanbul"), "item", FIRE_FIELDS)
+    x = scan_xml_records(payloads.where(F.col("source") == "sanbul"), "item", FIRE_FIELDS)
     rows = x.select(
         "sigucode",
         parse_time(F.trim("analdate"), "yyyyMMddHH").alias("analdate"),
@@ -218,7 +218,7 @@ EMR_CUTOFF = dt.datetime(2024, 7, 1)
 
 def emergency_messages(payloads: DataFrame) -> DataFrame:
     """Every message element of the emergency payloads, with its poll."""
-    rows = explode_json(payloads.where(F.col("source") == "emr"), ["body"], EMR_ITEM)
+    rows = scan_json_records(payloads.where(F.col("source") == "emr"), ["body"], EMR_ITEM)
     return rows.select("payload_id", "fetched_at", "item_no", *[F.col("item").getField(c).alias(c) for c in
                                                                ("SN", "CRT_DT", "RCPTN_RGN_NM", "EMRG_STEP_NM",
                                                                 "DST_SE_NM", "MSG_CN")])
@@ -281,7 +281,7 @@ BULLETIN_KEYS = ["no", "sttnm", "ancdt"]
 
 def flood_bulletins(payloads: DataFrame, trim: bool = True) -> DataFrame:
     """Every bulletin item of the flood payloads that carry a content list."""
-    rows = explode_json(payloads.where(F.col("source") == "flood"), ["content"], FLOOD_ITEM)
+    rows = scan_json_records(payloads.where(F.col("source") == "flood"), ["content"], FLOOD_ITEM)
     vals = [(F.trim(F.col("item").getField(f)) if trim else F.col("item").getField(f)).alias(f) for f in FLOOD_FIELDS]
     return rows.select("payload_id", "fetched_at", "item_no", *vals)
 
@@ -337,19 +337,12 @@ def resume_flood_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_flood_ingest(read_payloads(spark, tables_dir, "flood"))
 
 
-BULLETIN_FILE_SCHEMA = ("no string, sttnm string, ancdt string, kind string, payload_id bigint, "
-                        "day string, announcer string")
-
-
 def land_bulletins_by_announcer(payloads: DataFrame, out_path: str) -> DataFrame:
     """Write bulletins partitioned by announcement day and announcer, then read
     them back (the written data set is the result)."""
     b = flood_bulletins(payloads).where(F.col("ancdt").isNotNull() & (F.col("ancdt") != ""))
-    rows = b.select("no", "sttnm", "ancdt", "kind", "payload_id",
-                    F.substring("ancdt", 1, 8).alias("day"), safe_name("ancnm").alias("announcer"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "day", "announcer").parquet(out_path)
-    back = payloads.sparkSession.read.schema(BULLETIN_FILE_SCHEMA).parquet(out_path)
+    rows = b.select("no", "sttnm", "ancdt", "kind", "payload_id", "ancnm")
+    back = write_by_group(rows, out_path, F.substring("ancdt", 1, 8), F.col("ancnm"), names=("day", "announcer"))
     return back.select("day", "announcer", "no", "sttnm", "ancdt", "kind", "payload_id")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.text import field, join_rest, split_words
 from hazardlake.operators.aggregates import latest_per_key
-from hazardlake.operators.filters import drop_sentinels, replace_sentinels
+from hazardlake.operators.filters import drop_sentinels, replace_sentinels, same_calendar_day
 from hazardlake.operators.joins import small_side
 from hazardlake.operators.tables import merge_into, require_rows
 from hazardlake.sources.framed import framed_rejects, scan_framed_text
@@ -173,9 +173,8 @@ def on_this_day(obs: DataFrame, stations: DataFrame, as_of: dt.date = DEFAULT_OB
     Stored observation tables should carry a month-day partition column so
     this filter prunes files instead of scanning all history.
     """
-    mmdd = as_of.strftime("%m%d")
     o = obs.select("tm_id", "stn_id", *TEMPERATURES, *CLEANED, "data_key", "created_at", "updated_at")
-    o = o.where(F.substring("tm_id", 5, 4) == mmdd)
+    o = same_calendar_day(o, "tm_id", as_of)
     o = replace_sentinels(drop_sentinels(o, TEMPERATURES))
     names = stations.select("stn_id", "stn_ko")
     j = o.join(small_side(names), "stn_id", "left")

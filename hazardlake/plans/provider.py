@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from hazardlake.functions.codes import NO_INFO, PRECIP_LABELS, decode
 from hazardlake.functions.times import parse_time
 from hazardlake.operators.aggregates import latest_per_key
+from hazardlake.operators.filters import union_sources
 from hazardlake.operators.joins import small_side
 from hazardlake.plans.forecasts import best_land_match, join_land, region_names
-from hazardlake.sources.records import explode_json
+from hazardlake.sources.records import scan_json_records
 from hazardlake.sources.tables import read_payloads, read_table
 
 DAY_ITEM = ("struct<date:string, day:struct<maxtemp_c:double, mintemp_c:double, avgtemp_c:double, "
@@ -21,7 +22,7 @@ DAY_ITEM = ("struct<date:string, day:struct<maxtemp_c:double, mintemp_c:double,
 def ingest_provider_forecast(payloads: DataFrame) -> DataFrame:
     """One row per run and forecast day of the provider's payloads; a body
     without ``forecast.forecastday`` (or not JSON) yields nothing."""
-    rows = explode_json(payloads.where(F.col("source") == "weatherapi"), ["forecast", "forecastday"], DAY_ITEM)
+    rows = scan_json_records(payloads.where(F.col("source") == "weatherapi"), ["forecast", "forecastday"], DAY_ITEM)
     d = F.col("item.day")
     return rows.select(
         "payload_id",
@@ -88,7 +89,8 @@ def provider_comparison(temps: DataFrame, land: DataFrame, regions: DataFrame, p
         F.col("condition").alias("wf_info"),
         "data_key", "created_at", "updated_at",
     )
-    return latest_per_key(agency.unionByName(theirs), COMPARISON_KEYS, ["data_key", "created_at", "updated_at"])
+    both = union_sources([agency, theirs])
+    return latest_per_key(both, COMPARISON_KEYS, ["data_key", "created_at", "updated_at"])
 
 
 def provider_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def json_array(body: Column, path: list[str], item_schema: str) -> Column:
     return parsed
 
 
-def explode_json(payloads: DataFrame, path: list[str], item_schema: str,
+def scan_json_records(payloads: DataFrame, path: list[str], item_schema: str,
                  keep: list[str] = ("payload_id", "fetched_at")) -> DataFrame:
     """One row per item of the array at ``path``, with its 1-based position."""
     items = json_array(F.col("body"), path, item_schema)
@@ -46,7 +46,7 @@ def xml_elements(body: Column, tag: str) -> Column:
     return F.regexp_extract_all(body, F.lit(rf"(?s)<{tag}(?:\s[^>]*)?>.*?</{tag}>"), 0)
 
 
-def explode_xml(payloads: DataFrame, tag: str, fields: list[str],
+def scan_xml_records(payloads: DataFrame, tag: str, fields: list[str],
                 keep: list[str] = ("payload_id", "fetched_at"), skip_malformed: bool = True) -> DataFrame:
     """One row per ``<tag>`` element with its child texts as string columns.
 
@@ -88,3 +88,12 @@ def html_cell(body: Column, element_id: str, section: str, row: int, col: int) -
 def html_row_cells(body: Column, element_id: str, section: str, row: int) -> Column:
     rows = html_rows(html_section(html_table(body, element_id), section))
     return html_cells(F.try_element_at(rows, F.lit(row)))
+
+
+def scan_html_cells(payloads: DataFrame, element_id: str, section: str) -> DataFrame:
+    """Trimmed cells of one table section as (payload_id, row, col, text),
+    rows and columns numbered from 1."""
+    rows = html_rows(html_section(html_table(F.col("body"), element_id), section))
+    r = explode_numbered(payloads, ["payload_id"], rows, "tr", "row")
+    return explode_numbered(r.withColumn("cells", html_cells(F.col("tr"))), ["payload_id", "row"],
+                            F.col("cells"), "text", "col").select("payload_id", "row", "col", "text")
