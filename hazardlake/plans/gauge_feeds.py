@@ -56,27 +56,37 @@ def _items(payloads: DataFrame, envelope: str, schema: str) -> DataFrame:
 
 
 def _newest_details(payloads: DataFrame, source: str, schema: str, key: str) -> DataFrame:
+    """Newest detail record per station id (as a number), over all payloads."""
     d = _items(payloads.where(F.col("source") == source), "list", schema)
-    d = d.where(F.col(key).isNotNull())
-    return latest_per_key(d, [key], ["fetched_at", "payload_id", "item_no"])
+    d = d.withColumn("obs_id", _as_id(key)).where(F.col("obs_id").isNotNull())
+    return latest_per_key(d, ["obs_id"], ["fetched_at", "payload_id", "item_no"])
+
 
 
 def _as_id(c: str) -> Column:
     return F.col(c).try_cast("bigint")
 
 
+def _day_or_hour(c: str) -> Column:
+    """Time text given as ``yyyyMMdd`` or ``yyyyMMddHH``; anything else is NULL."""
+    text = F.col(c)
+    return (F.when(text.rlike(r"^\d{10}$"), parse_time(text, "yyyyMMddHH"))
+            .when(text.rlike(r"^\d{8}$"), parse_time(text, "yyyyMMdd")))
+
+
 def ingest_level_gauges(payloads: DataFrame, as_of: dt.datetime = LEVEL_RUN) -> DataFrame:
     """Validated water-level gauges: newest catalogue joined to newest details,
     with decimal coordinates and a freshness stamp."""
     cat = _items(newest_payload(payloads, "wl_catalog"), "content", WL_CATALOG_ITEM)
+    cat = cat.withColumn("obs_id", _as_id("wlobscd")).drop("payload_id", "fetched_at", "item_no")
     det = _newest_details(payloads, "wl_details", WL_DETAIL_ITEM, "wlobscd").drop(
-        "payload_id", "fetched_at", "item_no")
-    j = cat.drop("payload_id", "fetched_at", "item_no").join(det, "wlobscd")
+        "payload_id", "fetched_at", "item_no", "wlobscd")
+    j = cat.join(det, "obs_id")
     run = F.lit(as_of).cast("timestamp_ntz")
     first_at = parse_time("sistartobsdh", "yyyyMMddHH")
     last_at = parse_time("siendobsdh", "yyyyMMddHH")
     out = j.select(
-        _as_id("wlobscd").alias("obs_id"),
+        "obs_id",
         F.col("obsnm").alias("obs_name"),
         F.col("rivnm").alias("river"),
         F.col("bbsncd").alias("rel_river"),
@@ -104,14 +114,15 @@ def ingest_rain_gauges(payloads: DataFrame, as_of: dt.datetime = RAIN_RUN) -> Da
     """Rain gauges: newest catalogue joined to newest details; freshness is
     judged against the run's date at 00:00, one hour inclusive."""
     cat = _items(newest_payload(payloads, "rf_catalog"), "content", RF_CATALOG_ITEM)
+    cat = cat.withColumn("obs_id", _as_id("rfobscd")).drop("payload_id", "fetched_at", "item_no")
     det = _newest_details(payloads, "rf_details", RF_DETAIL_ITEM, "obscd").drop(
         "payload_id", "fetched_at", "item_no")
-    j = cat.drop("payload_id", "fetched_at", "item_no").join(det, cat["rfobscd"] == det["obscd"])
+    j = cat.join(det, "obs_id")
     day = F.lit(dt.datetime.combine(as_of.date(), dt.time())).cast("timestamp_ntz")
-    first_at = parse_compact_time("hrdtstart")
-    last_at = parse_compact_time("hrdtend")
+    first_at = _day_or_hour("hrdtstart")
+    last_at = _day_or_hour("hrdtend")
     out = j.select(
-        _as_id("rfobscd").alias("obs_id"),
+        "obs_id",
         F.col("obsnm").alias("obs_name"),
         F.col("bbsnnm").alias("rel_river"),
         dms_to_degrees("lat").alias("lat"),
