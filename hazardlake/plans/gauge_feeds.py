@@ -246,3 +246,141 @@ SELECT payload_id, CAST(k AS INTEGER) AS item_no, axis, dms,
             + TRY_CAST(split_part(dms, '-', 3) AS DOUBLE) / 3600.0 END AS degrees
 FROM c
 """
+
+
+INGEST_LEVEL_GAUGES_SQL = r"""
+WITH cat_p AS (
+  SELECT body FROM feed_payloads WHERE source = 'wl_catalog' ORDER BY fetched_at DESC, payload_id DESC LIMIT 1),
+cat AS (
+  SELECT unnest(from_json(body, '{"content":[{"wlobscd":"VARCHAR","obsnm":"VARCHAR","lat":"VARCHAR","lon":"VARCHAR",
+           "agcnm":"VARCHAR","attwl":"VARCHAR","wrnwl":"VARCHAR","almwl":"VARCHAR"}]}').content) AS c
+  FROM cat_p WHERE json_valid(body)),
+cat_c AS (
+  SELECT TRY_CAST(NULLIF(NULLIF(trim(c.wlobscd), ''), 'NULL') AS BIGINT) AS obs_id,
+         NULLIF(NULLIF(trim(c.obsnm), ''), 'NULL') AS obs_name, NULLIF(NULLIF(trim(c.lat), ''), 'NULL') AS lat,
+         NULLIF(NULLIF(trim(c.lon), ''), 'NULL') AS lon, NULLIF(NULLIF(trim(c.agcnm), ''), 'NULL') AS agcnm,
+         TRY_CAST(NULLIF(NULLIF(trim(c.attwl), ''), 'NULL') AS DOUBLE) AS attn_level,
+         TRY_CAST(NULLIF(NULLIF(trim(c.wrnwl), ''), 'NULL') AS DOUBLE) AS warn_level,
+         TRY_CAST(NULLIF(NULLIF(trim(c.almwl), ''), 'NULL') AS DOUBLE) AS danger_level
+  FROM cat),
+det_p AS (
+  SELECT payload_id, fetched_at, from_json(body, '{"list":[{"wlobscd":"VARCHAR","rivnm":"VARCHAR","bbsncd":"VARCHAR",
+           "obsopndt":"VARCHAR","sistartobsdh":"VARCHAR","siendobsdh":"VARCHAR"}]}').list AS items
+  FROM feed_payloads WHERE source = 'wl_details' AND json_valid(body)),
+det_i AS (SELECT payload_id, fetched_at, items, unnest(range(1, len(items) + 1)) AS k FROM det_p),
+det_c AS (
+  SELECT TRY_CAST(NULLIF(NULLIF(trim(items[k].wlobscd), ''), 'NULL') AS BIGINT) AS obs_id,
+         NULLIF(NULLIF(trim(items[k].rivnm), ''), 'NULL') AS river,
+         NULLIF(NULLIF(trim(items[k].bbsncd), ''), 'NULL') AS rel_river,
+         NULLIF(NULLIF(trim(items[k].obsopndt), ''), 'NULL') AS opened,
+         NULLIF(NULLIF(trim(items[k].sistartobsdh), ''), 'NULL') AS first_txt,
+         NULLIF(NULLIF(trim(items[k].siendobsdh), ''), 'NULL') AS last_txt,
+         row_number() OVER (PARTITION BY TRY_CAST(NULLIF(NULLIF(trim(items[k].wlobscd), ''), 'NULL') AS BIGINT)
+                            ORDER BY fetched_at DESC, payload_id DESC, k DESC) AS rn
+  FROM det_i),
+j AS (
+  SELECT c.*, d.river, d.rel_river,
+         CAST(TRY_STRPTIME(d.opened, '%Y%m%d') AS DATE) AS opened_at,
+         CASE WHEN regexp_full_match(d.first_txt, '\d{10}') THEN TRY_STRPTIME(d.first_txt, '%Y%m%d%H') END AS first_at,
+         CASE WHEN regexp_full_match(d.last_txt, '\d{10}') THEN TRY_STRPTIME(d.last_txt, '%Y%m%d%H') END AS last_at
+  FROM cat_c c JOIN (SELECT * FROM det_c WHERE rn = 1 AND obs_id IS NOT NULL) d ON c.obs_id = d.obs_id)
+SELECT obs_id, obs_name, river, rel_river,
+       CASE WHEN regexp_full_match(lat, '[0-9]+-[0-9]+-[0-9]+') THEN TRY_CAST(split_part(lat, '-', 1) AS DOUBLE)
+            + TRY_CAST(split_part(lat, '-', 2) AS DOUBLE) / 60.0 + TRY_CAST(split_part(lat, '-', 3) AS DOUBLE) / 3600.0 END AS lat,
+       CASE WHEN regexp_full_match(lon, '[0-9]+-[0-9]+-[0-9]+') THEN TRY_CAST(split_part(lon, '-', 1) AS DOUBLE)
+            + TRY_CAST(split_part(lon, '-', 2) AS DOUBLE) / 60.0 + TRY_CAST(split_part(lon, '-', 3) AS DOUBLE) / 3600.0 END AS lon,
+       agcnm AS gov_agency, opened_at, first_at, last_at, attn_level, warn_level, danger_level,
+       TIMESTAMP '2024-12-31 10:00:00' AS data_key, first_at AS created_at,
+       CASE WHEN date_diff('second', last_at, TIMESTAMP '2024-12-31 10:00:00') >= 0
+             AND date_diff('second', last_at, TIMESTAMP '2024-12-31 10:00:00') < 3600
+            THEN TIMESTAMP '2024-12-31 10:00:00' ELSE last_at END AS updated_at
+FROM j
+WHERE attn_level IS NOT NULL AND warn_level IS NOT NULL AND danger_level IS NOT NULL
+  AND rel_river IS NOT NULL AND first_at IS NOT NULL
+"""
+
+INGEST_WATER_LEVEL_SQL = rf"""
+WITH g AS ({INGEST_LEVEL_GAUGES_SQL}),
+r_p AS (
+  SELECT from_json(body, '{{"content":[{{"wlobscd":"VARCHAR","ymdhm":"VARCHAR","wl":"VARCHAR","fw":"VARCHAR"}}]}}').content AS items
+  FROM feed_payloads WHERE source = 'wl_readings' AND json_valid(body)),
+r AS (SELECT unnest(items) AS x FROM r_p),
+rc AS (
+  SELECT TRY_CAST(NULLIF(NULLIF(trim(x.wlobscd), ''), 'NULL') AS BIGINT) AS obs_id,
+         CASE WHEN regexp_full_match(NULLIF(NULLIF(trim(x.ymdhm), ''), 'NULL'), '\d{{8}}')
+              THEN TRY_STRPTIME(NULLIF(NULLIF(trim(x.ymdhm), ''), 'NULL'), '%Y%m%d') END AS obs_date,
+         TRY_CAST(NULLIF(NULLIF(trim(x.wl), ''), 'NULL') AS DOUBLE) AS water_level,
+         TRY_CAST(NULLIF(NULLIF(trim(x.fw), ''), 'NULL') AS DOUBLE) AS flow
+  FROM r)
+SELECT obs_id, obs_date, water_level, flow, TIMESTAMP '2024-12-31 10:00:00' AS data_key, obs_date AS created_at,
+       CASE WHEN CAST(obs_date AS DATE) = DATE '2024-12-31' THEN TIMESTAMP '2024-12-31 10:00:00' ELSE obs_date END
+         AS updated_at
+FROM rc WHERE obs_id IN (SELECT obs_id FROM g)
+"""
+
+
+INGEST_RAIN_GAUGES_SQL = r"""
+WITH cat_p AS (
+  SELECT body FROM feed_payloads WHERE source = 'rf_catalog' ORDER BY fetched_at DESC, payload_id DESC LIMIT 1),
+cat AS (
+  SELECT unnest(from_json(body, '{"content":[{"rfobscd":"VARCHAR","obsnm":"VARCHAR","lat":"VARCHAR","lon":"VARCHAR",
+           "agcnm":"VARCHAR","addr":"VARCHAR","etcaddr":"VARCHAR"}]}').content) AS c
+  FROM cat_p WHERE json_valid(body)),
+cat_c AS (
+  SELECT TRY_CAST(NULLIF(NULLIF(trim(c.rfobscd), ''), 'NULL') AS BIGINT) AS obs_id,
+         NULLIF(NULLIF(trim(c.obsnm), ''), 'NULL') AS obs_name, NULLIF(NULLIF(trim(c.lat), ''), 'NULL') AS lat,
+         NULLIF(NULLIF(trim(c.lon), ''), 'NULL') AS lon, NULLIF(NULLIF(trim(c.agcnm), ''), 'NULL') AS agcnm,
+         NULLIF(NULLIF(trim(c.addr), ''), 'NULL') AS addr, NULLIF(NULLIF(trim(c.etcaddr), ''), 'NULL') AS etc_addr
+  FROM cat),
+det_p AS (
+  SELECT payload_id, fetched_at, from_json(body, '{"list":[{"obscd":"VARCHAR","bbsnnm":"VARCHAR","opendt":"VARCHAR",
+           "hrdtstart":"VARCHAR","hrdtend":"VARCHAR"}]}').list AS items
+  FROM feed_payloads WHERE source = 'rf_details' AND json_valid(body)),
+det_i AS (SELECT payload_id, fetched_at, items, unnest(range(1, len(items) + 1)) AS k FROM det_p),
+det_c AS (
+  SELECT TRY_CAST(NULLIF(NULLIF(trim(items[k].obscd), ''), 'NULL') AS BIGINT) AS obs_id,
+         NULLIF(NULLIF(trim(items[k].bbsnnm), ''), 'NULL') AS rel_river,
+         NULLIF(NULLIF(trim(items[k].opendt), ''), 'NULL') AS opened,
+         NULLIF(NULLIF(trim(items[k].hrdtstart), ''), 'NULL') AS first_txt,
+         NULLIF(NULLIF(trim(items[k].hrdtend), ''), 'NULL') AS last_txt,
+         row_number() OVER (PARTITION BY TRY_CAST(NULLIF(NULLIF(trim(items[k].obscd), ''), 'NULL') AS BIGINT)
+                            ORDER BY fetched_at DESC, payload_id DESC, k DESC) AS rn
+  FROM det_i),
+j AS (
+  SELECT c.*, d.rel_river,
+         CAST(TRY_STRPTIME(d.opened, '%Y%m%d') AS DATE) AS opened_at,
+         CASE WHEN regexp_full_match(d.first_txt, '\d{10}') THEN TRY_STRPTIME(d.first_txt, '%Y%m%d%H')
+              WHEN regexp_full_match(d.first_txt, '\d{8}') THEN TRY_STRPTIME(d.first_txt, '%Y%m%d') END AS first_at,
+         CASE WHEN regexp_full_match(d.last_txt, '\d{10}') THEN TRY_STRPTIME(d.last_txt, '%Y%m%d%H')
+              WHEN regexp_full_match(d.last_txt, '\d{8}') THEN TRY_STRPTIME(d.last_txt, '%Y%m%d') END AS last_at
+  FROM cat_c c JOIN (SELECT * FROM det_c WHERE rn = 1 AND obs_id IS NOT NULL) d ON c.obs_id = d.obs_id)
+SELECT obs_id, obs_name, rel_river,
+       CASE WHEN regexp_full_match(lat, '[0-9]+-[0-9]+-[0-9]+') THEN TRY_CAST(split_part(lat, '-', 1) AS DOUBLE)
+            + TRY_CAST(split_part(lat, '-', 2) AS DOUBLE) / 60.0 + TRY_CAST(split_part(lat, '-', 3) AS DOUBLE) / 3600.0 END AS lat,
+       CASE WHEN regexp_full_match(lon, '[0-9]+-[0-9]+-[0-9]+') THEN TRY_CAST(split_part(lon, '-', 1) AS DOUBLE)
+            + TRY_CAST(split_part(lon, '-', 2) AS DOUBLE) / 60.0 + TRY_CAST(split_part(lon, '-', 3) AS DOUBLE) / 3600.0 END AS lon,
+       agcnm AS gov_agency, opened_at, first_at, last_at, addr, etc_addr,
+       TIMESTAMP '2024-12-31 00:00:00' AS data_key, first_at AS created_at,
+       CASE WHEN date_diff('second', last_at, TIMESTAMP '2024-12-31 00:00:00') >= 0
+             AND date_diff('second', last_at, TIMESTAMP '2024-12-31 00:00:00') <= 3600
+            THEN TIMESTAMP '2024-12-31 00:00:00' ELSE last_at END AS updated_at
+FROM j WHERE first_at IS NOT NULL
+"""
+
+INGEST_RAINFALL_SQL = rf"""
+WITH g AS ({INGEST_RAIN_GAUGES_SQL}),
+r_p AS (
+  SELECT from_json(body, '{{"content":[{{"rfobscd":"VARCHAR","ymdhm":"VARCHAR","rf":"VARCHAR"}}]}}').content AS items
+  FROM feed_payloads WHERE source = 'rf_readings' AND json_valid(body)),
+r AS (SELECT unnest(items) AS x FROM r_p),
+rc AS (
+  SELECT TRY_CAST(NULLIF(NULLIF(trim(x.rfobscd), ''), 'NULL') AS BIGINT) AS obs_id,
+         CASE WHEN regexp_full_match(NULLIF(NULLIF(trim(x.ymdhm), ''), 'NULL'), '\d{{8}}')
+              THEN TRY_STRPTIME(NULLIF(NULLIF(trim(x.ymdhm), ''), 'NULL'), '%Y%m%d') END AS obs_date,
+         TRY_CAST(NULLIF(NULLIF(trim(x.rf), ''), 'NULL') AS DOUBLE) AS rainfall
+  FROM r)
+SELECT obs_id, obs_date, rainfall, TIMESTAMP '2024-12-31 09:30:00' AS data_key, obs_date AS created_at,
+       CASE WHEN CAST(obs_date AS DATE) = DATE '2024-12-31' THEN TIMESTAMP '2024-12-31 09:30:00' ELSE obs_date END
+         AS updated_at
+FROM rc WHERE obs_id IN (SELECT obs_id FROM g)
+"""

@@ -20,3 +20,18 @@ ORACLE_PAIRS = [
 def test_matches_sql(spark, small_dir, odd_dir, job, sql, which):
     d = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+GAUGE_PAIRS = [
+    (GF.ingest_level_gauges_job, GF.INGEST_LEVEL_GAUGES_SQL),
+    (GF.ingest_water_level_job, GF.INGEST_WATER_LEVEL_SQL),
+    (GF.ingest_rain_gauges_job, GF.INGEST_RAIN_GAUGES_SQL),
+    (GF.ingest_rainfall_job, GF.INGEST_RAINFALL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", GAUGE_PAIRS, ids=[j.__name__ for j, _ in GAUGE_PAIRS])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_gauge_feeds_match_sql(spark, small_dir, odd_dir, job, sql, which):
+    d = small_dir if which == "small" else odd_dir
+    assert_same_rows(job(spark, d), duck(d), sql)
