@@ -21,10 +21,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
     column order.
     """
     cols = df.columns
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    order_fields = [c.alias(f"__o{i}") for i, c in enumerate(order_cols)]
-    rest = [c for c in cols if c not in keys]
-    packed = F.struct(*order_fields, *[F.col(c) for c in rest])
+    fields, named = [], []
+    for i, o in enumerate(order):
+        if isinstance(o, str) and o in cols and o not in keys and o not in named:
+            fields.append(F.col(o))
+            named.append(o)
+        else:
+            fields.append((F.col(o) if isinstance(o, str) else o).alias(f"__o{i}"))
+    rest = [c for c in cols if c not in keys and c not in named]
+    packed = F.struct(*fields, *[F.col(c) for c in rest])
     agg = F.min if smallest else F.max
     best = df.groupBy(*keys).agg(agg(packed).alias("__best"))
     return best.select(*[F.col(k) if k in keys else F.col(f"__best.{k}").alias(k) for k in cols])
