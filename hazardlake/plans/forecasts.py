@@ -549,3 +549,49 @@ FROM feed_payloads WHERE source IN ('fct_afs_dl', 'fct_shrt_reg')
 def forecast_issue_slots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_issue_slots(read_payloads(spark, tables_dir, ["fct_afs_dl", "fct_shrt_reg"],
                                               columns=["payload_id", "source", "fetched_at"]))
+
+
+def _framed_fields_sql(source: str) -> str:
+    """SQL of the comma fields of framed mid-term lines (empty fields removed,
+    a trailing '=' dropped), anchored on the header line; a test oracle."""
+    return rf"""
+WITH acc AS (
+  SELECT payload_id, fetched_at,
+         list_transform(string_split(body, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
+  FROM feed_payloads
+  WHERE source = '{source}' AND contains(body, '#START7777') AND contains(body, '#7777END')),
+s0 AS (SELECT *, list_position(list_transform(lines, lambda x: starts_with(x, '#START7777')), true) AS s FROM acc),
+s1 AS (SELECT *, coalesce(list_position(list_transform(lines[s + 1:], lambda x: starts_with(x, '# REG_ID')), true), 0)
+              AS a FROM s0),
+s2 AS (SELECT payload_id, fetched_at, lines, CASE WHEN a > 0 THEN s + a ELSE s END AS st FROM s1),
+s3 AS (SELECT *, coalesce(list_position(list_transform(lines[st + 1:], lambda x: starts_with(x, '#7777END')), true), 0)
+              AS e FROM s2),
+win AS (SELECT payload_id, fetched_at, CASE WHEN e > 0 THEN lines[st + 1:st + e - 1] ELSE lines[st + 1:] END AS w
+        FROM s3),
+l AS (SELECT payload_id, fetched_at,
+             unnest(list_filter(w, lambda x: regexp_matches(x, '\S') AND NOT starts_with(x, '#'))) AS line FROM win),
+f0 AS (SELECT payload_id, fetched_at,
+              list_filter(list_transform(string_split(line, ','), lambda x: trim(x)), lambda x: x <> '') AS f FROM l),
+f AS (SELECT payload_id, fetched_at,
+             CASE WHEN len(f) > 0 AND f[len(f)] = '=' THEN f[1:len(f) - 1] ELSE f END AS f FROM f0)"""
+
+
+INGEST_MID_TEMPERATURE_SQL = _framed_fields_sql("fct_afs_wc") + """
+SELECT f[1] AS reg_id, TRY_STRPTIME(f[2], '%Y%m%d%H%M') AS tm_fc, TRY_STRPTIME(f[3], '%Y%m%d%H%M') AS tm_ef,
+       f[4] AS mode_key, f[5] AS stn_id, f[6] AS cnt_cd,
+       TRY_CAST(f[7] AS DECIMAL(9,4)) AS min_ta, TRY_CAST(f[8] AS DECIMAL(9,4)) AS max_ta,
+       TRY_CAST(f[9] AS DECIMAL(9,4)) AS min_l_ta, TRY_CAST(f[10] AS DECIMAL(9,4)) AS min_h_ta,
+       TRY_CAST(f[11] AS DECIMAL(9,4)) AS max_l_ta, TRY_CAST(f[12] AS DECIMAL(9,4)) AS max_h_ta,
+       fetched_at AS data_key, fetched_at AS created_at, fetched_at AS updated_at
+FROM f WHERE len(f) >= 12
+"""
+
+INGEST_MID_LAND_SQL = _framed_fields_sql("fct_afs_wl") + """
+SELECT f[1] AS reg_id, TRY_STRPTIME(f[2], '%Y%m%d%H%M') AS tm_st, TRY_STRPTIME(f[3], '%Y%m%d%H%M') AS tm_ed,
+       f[4] AS mode_key, f[5] AS stn_id, f[6] AS cnt_cd, f[7] AS wf_sky_cd, f[8] AS wf_pre_cd,
+       CASE WHEN contains(f[9], '없음') THEN string_split(f[9], ' ')[1] ELSE f[9] END AS conf_lv,
+       CASE WHEN contains(f[9], '없음') THEN string_split(f[9], ' ')[2] ELSE f[10] END AS wf_info,
+       TRY_CAST(CASE WHEN contains(f[9], '없음') THEN f[10] ELSE f[11] END AS INTEGER) AS rn_st,
+       fetched_at AS data_key, fetched_at AS created_at, fetched_at AS updated_at
+FROM f WHERE len(f) >= 10
+"""

@@ -144,3 +144,28 @@ SELECT regexp_extract(object_key, 'dag_id=([^/]*)/run_id=([^/]*)/task_id=([^/]*)
        CAST(len(list_filter(kept, lambda x: contains(x, 'ERROR - '))) AS BIGINT) AS error_count
 FROM l
 """
+
+
+SCAN_FRAMED_TEXT_SQL = r"""
+WITH p AS (
+  SELECT payload_id, source, body FROM feed_payloads
+  WHERE source IN ('fct_medm_reg', 'fct_afs_wc', 'fct_afs_wl', 'kma_sfcdd3', 'stn_inf')),
+acc AS (
+  SELECT payload_id, source, list_transform(string_split(body, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
+  FROM p WHERE contains(body, '#START7777') AND contains(body, '#7777END')),
+pos AS (
+  SELECT *, list_position(list_transform(lines, lambda x: starts_with(x, '#START7777')), true) AS s FROM acc),
+pos2 AS (
+  SELECT *, coalesce(list_position(list_transform(lines[s + 1:], lambda x: starts_with(x, '#7777END')), true), 0) AS e
+  FROM pos),
+win AS (
+  SELECT payload_id, source, CASE WHEN e > 0 THEN lines[s + 1:s + e - 1] ELSE lines[s + 1:] END AS w FROM pos2),
+kept AS (
+  SELECT payload_id, source, list_filter(w, lambda x: regexp_matches(x, '\S') AND NOT starts_with(x, '#')) AS k
+  FROM win),
+numbered AS (SELECT payload_id, source, k, unnest(range(1, len(k) + 1)) AS n FROM kept)
+SELECT payload_id, source, CAST(n AS INTEGER) AS line_no, k[n] AS line, false AS rejected FROM numbered
+UNION ALL
+SELECT payload_id, source, NULL, NULL, true FROM p
+WHERE NOT coalesce(contains(body, '#START7777') AND contains(body, '#7777END'), false)
+"""

@@ -18,6 +18,8 @@ ORACLE_PAIRS = [
     (FC.mid_forecast_mart_job, FC.MID_FORECAST_MART_SQL),
     (FC.forecast_issue_slots_job, FC.FORECAST_ISSUE_SLOTS_SQL),
     (OB.clean_sentinels_job, OB.CLEAN_SENTINELS_SQL),
+    (FC.ingest_mid_temperature_job, FC.INGEST_MID_TEMPERATURE_SQL),
+    (FC.ingest_mid_land_job, FC.INGEST_MID_LAND_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ ORACLE_PAIRS = [
     (GF.dms_to_degrees_job, GF.DMS_TO_DEGREES_SQL),
     (PV.ingest_provider_forecast_job, PV.INGEST_PROVIDER_FORECAST_SQL),
     (P.run_log_digest_job, P.RUN_LOG_DIGEST_SQL),
+    (P.scan_framed_text_job, P.SCAN_FRAMED_TEXT_SQL),
 ]
 
 
