@@ -390,3 +390,15 @@ r AS (SELECT trim(items[k].no) AS no, trim(items[k].sttnm) AS sttnm, trim(items[
 SELECT no, sttnm, ancdt, ancnm, kind, day, payload_id FROM (
   SELECT *, row_number() OVER (PARTITION BY no, sttnm ORDER BY day, payload_id, k) AS rn FROM r) WHERE rn = 1
 """
+
+LAND_BULLETINS_BY_ANNOUNCER_SQL = """
+WITH b AS (
+  SELECT payload_id, unnest(from_json(body, '{"content":[{"no":"VARCHAR","sttnm":"VARCHAR","ancdt":"VARCHAR",
+           "ancnm":"VARCHAR","kind":"VARCHAR"}]}').content) AS x
+  FROM feed_payloads WHERE source = 'flood' AND json_valid(body)),
+t AS (SELECT payload_id, trim(x.no) AS no, trim(x.sttnm) AS sttnm, trim(x.ancdt) AS ancdt, trim(x.ancnm) AS ancnm,
+             trim(x.kind) AS kind FROM b)
+SELECT substring(ancdt, 1, 8) AS day, coalesce(translate(ancnm, ' /', '__'), 'unknown') AS announcer,
+       no, sttnm, ancdt, kind, payload_id
+FROM t WHERE ancdt IS NOT NULL AND ancdt <> ''
+"""

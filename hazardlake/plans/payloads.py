@@ -169,3 +169,10 @@ UNION ALL
 SELECT payload_id, source, NULL, NULL, true FROM p
 WHERE NOT coalesce(contains(body, '#START7777') AND contains(body, '#7777END'), false)
 """
+
+
+LAND_BY_TIME_SLOT_SQL = """
+SELECT payload_id, source, strftime(fetched_at, '%Y') AS yyyy, strftime(fetched_at, '%m') AS mm,
+       strftime(fetched_at, '%d') AS dd, strftime(fetched_at, '%H') AS hh, body
+FROM feed_payloads WHERE body IS NOT NULL
+"""

@@ -281,3 +281,57 @@ DIGEST_RUN = dt.datetime(2024, 12, 31, 0, 0)
 def render_warning_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     diff = warning_snapshot_diff(read_payloads(spark, tables_dir, "wrn_now"))
     return render_digest(diff, [], DIGEST_RUN)
+
+
+_WH_FIELD = "f[list_position(names, '{}')]"
+
+
+def _wh(name: str) -> str:
+    return _WH_FIELD.format(name)
+
+
+INGEST_WARNING_HISTORY_SQL = rf"""
+WITH p AS (
+  SELECT payload_id, fetched_at,
+         list_transform(string_split(body, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
+  FROM feed_payloads WHERE source = 'wrn_met'),
+n AS (SELECT *, list_transform(string_split(regexp_replace(lines[2], '^\s*#', ''), ','), lambda x: trim(x)) AS names0,
+             list_filter(lines[3:], lambda x: regexp_matches(x, '\S')) AS d0 FROM p),
+d AS (SELECT payload_id, fetched_at, names0[1:len(names0) - 1] AS names, unnest(d0[1:len(d0) - 1]) AS line FROM n),
+f AS (SELECT payload_id, fetched_at, names, list_transform(string_split(line, ','), lambda x: trim(x)) AS f FROM d)
+SELECT TRY_STRPTIME({_wh('TM_EF')}, '%Y%m%d%H%M') + INTERVAL 9 HOUR AS tm_ef,
+       CASE WHEN TRY_CAST({_wh('STN')} AS DOUBLE) = floor(TRY_CAST({_wh('STN')} AS DOUBLE))
+            THEN CAST(TRY_CAST({_wh('STN')} AS DOUBLE) AS INTEGER) END AS stn_id,
+       {_wh('REG_ID')} AS reg_id,
+       CASE {_wh('WRN')} WHEN 'W' THEN '강풍' WHEN 'R' THEN '호우' WHEN 'C' THEN '한파' WHEN 'D' THEN '건조'
+         WHEN 'O' THEN '해일' WHEN 'N' THEN '지진해일' WHEN 'V' THEN '풍랑' WHEN 'T' THEN '태풍' WHEN 'S' THEN '대설'
+         WHEN 'Y' THEN '황사' WHEN 'H' THEN '폭염' WHEN 'F' THEN '안개' ELSE {_wh('WRN')} END AS wrn_id,
+       CASE TRY_CAST({_wh('LVL')} AS DOUBLE) WHEN 1 THEN '예비' WHEN 2 THEN '주의보' WHEN 3 THEN '경보'
+         ELSE {_wh('LVL')} END AS wrn_lvl,
+       CASE TRY_CAST({_wh('CMD')} AS DOUBLE) WHEN 1 THEN '발표' WHEN 2 THEN '대치' WHEN 3 THEN '해제'
+         WHEN 4 THEN '대치해제(자동)' WHEN 5 THEN '연장' WHEN 6 THEN '변경' WHEN 7 THEN '변경해제'
+         ELSE {_wh('CMD')} END AS wrn_cmd,
+       CASE WHEN TRY_CAST({_wh('GRD')} AS DOUBLE) = floor(TRY_CAST({_wh('GRD')} AS DOUBLE))
+            THEN CAST(TRY_CAST({_wh('GRD')} AS DOUBLE) AS INTEGER) END AS wrn_grd,
+       CASE WHEN TRY_CAST({_wh('CNT')} AS DOUBLE) = floor(TRY_CAST({_wh('CNT')} AS DOUBLE))
+            THEN CAST(TRY_CAST({_wh('CNT')} AS DOUBLE) AS INTEGER) END AS cnt,
+       CASE WHEN TRY_CAST({_wh('RPT')} AS DOUBLE) = floor(TRY_CAST({_wh('RPT')} AS DOUBLE))
+            THEN CAST(TRY_CAST({_wh('RPT')} AS DOUBLE) AS INTEGER) END AS rpt,
+       fetched_at AS data_key,
+       TRY_STRPTIME({_wh('TM_FC')}, '%Y%m%d%H%M') + INTERVAL 9 HOUR AS created_at,
+       TRY_STRPTIME({_wh('TM_IN')}, '%Y%m%d%H%M') + INTERVAL 9 HOUR AS updated_at
+FROM f
+"""
+
+WARNING_CALENDAR_PARTS_SQL = f"""
+SELECT tm_ef, CAST(year(tm_ef) AS INTEGER) AS year, CAST(month(tm_ef) AS INTEGER) AS month,
+       CASE WHEN month(tm_ef) IN (12, 1, 2) THEN 'Winter' WHEN month(tm_ef) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(tm_ef) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS season
+FROM ({INGEST_WARNING_HISTORY_SQL})
+"""
+
+SEASONAL_WARNING_SUMMARY_SQL = f"""
+SELECT year, month, season, wrn_id, COUNT(*)::BIGINT AS total_warnings
+FROM ({WARNING_CALENDAR_PARTS_SQL.replace("SELECT tm_ef,", "SELECT tm_ef, wrn_id,", 1)})
+GROUP BY year, month, season, wrn_id
+"""

@@ -36,3 +36,22 @@ GAUGE_PAIRS = [
 def test_gauge_feeds_match_sql(spark, small_dir, odd_dir, job, sql, which):
     d = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, d), duck(d), sql)
+
+
+TEXT_PAIRS = [
+    (P.land_by_time_slot_job, P.LAND_BY_TIME_SLOT_SQL),
+    (H.land_bulletins_by_announcer_job, H.LAND_BULLETINS_BY_ANNOUNCER_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TEXT_PAIRS, ids=[j.__name__ for j, _ in TEXT_PAIRS])
+def test_landing_matches_sql(spark, small_dir, job, sql):
+    assert_same_rows(job(spark, small_dir), duck(small_dir), sql)
+
+
+def test_warning_history_matches_sql(spark, small_dir, odd_dir):
+    from hazardlake.plans import warnings as W
+    for d in (small_dir, odd_dir):
+        assert_same_rows(W.ingest_warning_history_job(spark, d), duck(d), W.INGEST_WARNING_HISTORY_SQL)
+        assert_same_rows(W.warning_calendar_parts_job(spark, d), duck(d), W.WARNING_CALENDAR_PARTS_SQL)
+        assert_same_rows(W.seasonal_warning_summary_job(spark, d), duck(d), W.SEASONAL_WARNING_SUMMARY_SQL)
