@@ -335,3 +335,56 @@ SELECT year, month, season, wrn_id, COUNT(*)::BIGINT AS total_warnings
 FROM ({WARNING_CALENDAR_PARTS_SQL.replace("SELECT tm_ef,", "SELECT tm_ef, wrn_id,", 1)})
 GROUP BY year, month, season, wrn_id
 """
+
+
+def _aw(name: str) -> str:
+    return f"NULLIF(NULLIF(trim(f[list_position(names, '{name}')]), ''), 'NULL')"
+
+
+INGEST_ACTIVE_WARNINGS_SQL = rf"""
+WITH p AS (
+  SELECT payload_id, fetched_at,
+         list_transform(string_split(body, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
+  FROM feed_payloads WHERE source = 'wrn_now' AND body IS NOT NULL),
+h AS (SELECT *, list_filter(lines, lambda x: starts_with(x, '# REG_UP'))[1] AS hl FROM p),
+n AS (SELECT *, list_transform(
+        regexp_split_to_array(regexp_replace(regexp_replace(hl, '^#\s*', ''), '\s+$', ''), '\s{{2,}}'),
+        lambda x: regexp_replace(trim(x), '-+$', '')) AS names FROM h),
+d AS (SELECT payload_id, fetched_at, names,
+             unnest(list_filter(lines, lambda x: regexp_matches(x, '\S') AND NOT starts_with(x, '#'))) AS line FROM n),
+f AS (SELECT payload_id, fetched_at, names, list_transform(string_split(line, ','), lambda x: trim(x)) AS f FROM d)
+SELECT payload_id, {_aw('REG_UP')} AS reg_up,
+       CASE {_aw('REG_UP_KO')} WHEN '강원도' THEN '강원특별자치도' WHEN '제주도' THEN '제주특별자치도'
+         WHEN '전북자치도' THEN '전라북도' ELSE {_aw('REG_UP_KO')} END AS reg_up_ko,
+       {_aw('REG_ID')} AS reg_id, {_aw('REG_KO')} AS reg_ko,
+       TRY_STRPTIME({_aw('TM_FC')}, '%Y%m%d%H%M') AS tm_fc, TRY_STRPTIME({_aw('TM_EF')}, '%Y%m%d%H%M') AS tm_ef,
+       {_aw('WRN')} AS wrn_id, {_aw('LVL')} AS wrn_lvl, {_aw('CMD')} AS wrn_cmd, {_aw('ED_TM')} AS ed_tm,
+       fetched_at AS data_key
+FROM f WHERE len(f) >= len(names)
+"""
+
+_NEWEST_POLLS_SQL = """
+SELECT payload_id, row_number() OVER (ORDER BY fetched_at DESC, payload_id DESC) AS k
+FROM feed_payloads WHERE source = 'wrn_now' AND body IS NOT NULL
+"""
+
+ACTIVE_WARNING_MART_SQL = f"""
+WITH s AS ({INGEST_ACTIVE_WARNINGS_SQL}),
+newest AS (SELECT payload_id FROM ({_NEWEST_POLLS_SQL}) WHERE k = 1),
+codes AS (SELECT region_name, max(map_code) AS code FROM region_codes WHERE region_name IS NOT NULL GROUP BY 1)
+SELECT s.reg_up, s.reg_up_ko, s.reg_id, s.reg_ko, s.tm_fc, s.tm_ef, s.wrn_id, s.wrn_lvl, s.wrn_cmd, s.ed_tm,
+       s.data_key, codes.code
+FROM s JOIN newest USING (payload_id) LEFT JOIN codes ON s.reg_up_ko = codes.region_name
+"""
+
+WARNING_SNAPSHOT_DIFF_SQL = f"""
+WITH s AS ({INGEST_ACTIVE_WARNINGS_SQL}),
+k AS ({_NEWEST_POLLS_SQL}),
+new AS (SELECT reg_up, reg_up_ko, reg_id, reg_ko, tm_fc, tm_ef, wrn_id, wrn_lvl, wrn_cmd
+        FROM s JOIN k USING (payload_id) WHERE k.k = 1),
+old AS (SELECT reg_up, reg_up_ko, reg_id, reg_ko, tm_fc, tm_ef, wrn_id, wrn_lvl, wrn_cmd
+        FROM s JOIN k USING (payload_id) WHERE k.k = 2)
+SELECT 'raised' AS change, * FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
+UNION ALL
+SELECT 'lifted', * FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
+"""

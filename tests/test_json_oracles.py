@@ -55,3 +55,11 @@ def test_warning_history_matches_sql(spark, small_dir, odd_dir):
         assert_same_rows(W.ingest_warning_history_job(spark, d), duck(d), W.INGEST_WARNING_HISTORY_SQL)
         assert_same_rows(W.warning_calendar_parts_job(spark, d), duck(d), W.WARNING_CALENDAR_PARTS_SQL)
         assert_same_rows(W.seasonal_warning_summary_job(spark, d), duck(d), W.SEASONAL_WARNING_SUMMARY_SQL)
+
+
+def test_active_warnings_match_sql(spark, small_dir, odd_dir):
+    from hazardlake.plans import warnings as W
+    for d in (small_dir, odd_dir):
+        assert_same_rows(W.ingest_active_warnings_job(spark, d), duck(d), W.INGEST_ACTIVE_WARNINGS_SQL)
+        assert_same_rows(W.active_warning_mart_job(spark, d), duck(d), W.ACTIVE_WARNING_MART_SQL)
+        assert_same_rows(W.warning_snapshot_diff_job(spark, d), duck(d), W.WARNING_SNAPSHOT_DIFF_SQL)
