@@ -551,9 +551,9 @@ def forecast_issue_slots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                               columns=["payload_id", "source", "fetched_at"]))
 
 
-def _framed_fields_sql(source: str) -> str:
-    """SQL of the comma fields of framed mid-term lines (empty fields removed,
-    a trailing '=' dropped), anchored on the header line; a test oracle."""
+def _framed_lines_sql(source: str) -> str:
+    """SQL of the data lines of framed mid-term payloads, anchored on the
+    header line; a test oracle."""
     return rf"""
 WITH acc AS (
   SELECT payload_id, fetched_at,
@@ -569,7 +569,13 @@ s3 AS (SELECT *, coalesce(list_position(list_transform(lines[st + 1:], lambda x:
 win AS (SELECT payload_id, fetched_at, CASE WHEN e > 0 THEN lines[st + 1:st + e - 1] ELSE lines[st + 1:] END AS w
         FROM s3),
 l AS (SELECT payload_id, fetched_at,
-             unnest(list_filter(w, lambda x: regexp_matches(x, '\S') AND NOT starts_with(x, '#'))) AS line FROM win),
+             unnest(list_filter(w, lambda x: regexp_matches(x, '\S') AND NOT starts_with(x, '#'))) AS line FROM win)"""
+
+
+def _framed_fields_sql(source: str) -> str:
+    """SQL of the comma fields of framed mid-term lines (empty fields removed,
+    a trailing '=' dropped); a test oracle."""
+    return _framed_lines_sql(source) + r""",
 f0 AS (SELECT payload_id, fetched_at,
               list_filter(list_transform(string_split(line, ','), lambda x: trim(x)), lambda x: x <> '') AS f FROM l),
 f AS (SELECT payload_id, fetched_at,
@@ -595,3 +601,65 @@ SELECT f[1] AS reg_id, TRY_STRPTIME(f[2], '%Y%m%d%H%M') AS tm_st, TRY_STRPTIME(f
        fetched_at AS data_key, fetched_at AS created_at, fetched_at AS updated_at
 FROM f WHERE len(f) >= 10
 """
+
+
+def _headed_lines_sql(source: str, require_frame: bool) -> str:
+    """SQL of the data lines after the '# REG_ID' header with the header's
+    names, per payload; a test oracle."""
+    frame = "AND contains(body, '#START7777') AND contains(body, '#7777END')" if require_frame else ""
+    return rf"""
+WITH acc AS (
+  SELECT payload_id, fetched_at,
+         list_transform(string_split(body, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
+  FROM feed_payloads WHERE source = '{source}' AND body IS NOT NULL {frame}),
+s0 AS (SELECT *, coalesce(list_position(list_transform(lines, lambda x: starts_with(x, '#START7777')), true), 0)
+              AS s FROM acc),
+s1 AS (SELECT *, coalesce(list_position(list_transform(lines[s + 1:], lambda x: starts_with(x, '# REG_ID')), true), 0)
+              AS a FROM s0),
+s2 AS (SELECT payload_id, fetched_at, lines, CASE WHEN a > 0 THEN s + a ELSE s END AS st,
+              regexp_split_to_array(regexp_replace(regexp_replace(
+                list_filter(lines, lambda x: starts_with(x, '# REG_ID'))[1], '^#\s*', ''), '\s+$', ''), '\s+')
+              AS names FROM s1),
+s3 AS (SELECT *, coalesce(list_position(list_transform(lines[st + 1:], lambda x: starts_with(x, '#7777END')), true), 0)
+              AS e FROM s2),
+l AS (SELECT payload_id, fetched_at, names,
+             unnest(list_filter(CASE WHEN e > 0 THEN lines[st + 1:st + e - 1] ELSE lines[st + 1:] END,
+                                lambda x: regexp_matches(x, '\S') AND NOT starts_with(x, '#'))) AS line FROM s3)"""
+
+
+INGEST_SHORT_FORECAST_SQL = _headed_lines_sql("fct_afs_dl", True) + """,
+f0 AS (SELECT *, string_split(line, ',') AS f0 FROM l),
+f AS (SELECT *, f0[1:len(f0) - 1] AS f FROM f0),
+b AS (SELECT f[list_position(names, 'REG_ID')] AS reg_id,
+             TRY_STRPTIME(trim(f[list_position(names, 'TM_FC')]), '%Y%m%d%H%M') AS tm_fc,
+             TRY_STRPTIME(trim(f[list_position(names, 'TM_EF')]), '%Y%m%d%H%M') AS tm_ef,
+             TRY_CAST(trim(f[list_position(names, 'TA')]) AS INTEGER) AS ta,
+             TRY_CAST(trim(f[list_position(names, 'ST')]) AS INTEGER) AS rn_st,
+             f[list_position(names, 'PREP')] AS wf_pre_cd, f[list_position(names, 'WF')] AS wf_info
+      FROM f WHERE len(f) >= len(names))
+SELECT *, date_trunc('hour', tm_fc) AS data_key, tm_fc AS created_at, tm_fc AS updated_at FROM b
+"""
+
+INGEST_SHORT_REGIONS_SQL = _headed_lines_sql("fct_shrt_reg", False) + """,
+t AS (SELECT *, regexp_split_to_array(trim(line), '\\s+') AS t FROM l),
+b AS (SELECT t[list_position(names, 'REG_ID')] AS reg_id,
+             TRY_STRPTIME(t[list_position(names, 'TM_ST')], '%Y%m%d%H%M') AS tm_st,
+             TRY_STRPTIME(t[list_position(names, 'TM_ED')], '%Y%m%d%H%M') AS tm_ed,
+             t[list_position(names, 'REG_SP')] AS reg_sp,
+             array_to_string(t[list_position(names, 'REG_NAME'):], ' ') AS reg_name,
+             date_trunc('hour', fetched_at) - INTERVAL 1 HOUR AS data_key
+      FROM t WHERE len(t) >= len(names))
+SELECT reg_id, tm_st, tm_ed, reg_sp, reg_name, data_key, tm_st AS created_at, tm_st AS updated_at
+FROM b WHERE year(tm_ed) = 2100
+"""
+
+INGEST_MID_REGIONS_SQL = _framed_lines_sql("fct_medm_reg") + r""",
+t AS (SELECT payload_id, fetched_at, regexp_split_to_array(trim(line), '\s+') AS t FROM l),
+r AS (SELECT t[1] AS reg_id, TRY_STRPTIME(t[2], '%Y%m%d%H%M') AS tm_st, TRY_STRPTIME(t[3], '%Y%m%d%H%M') AS tm_ed,
+             t[4] AS reg_sp, array_to_string(t[5:], ' ') AS reg_name, fetched_at, payload_id
+      FROM t WHERE len(t) >= 5)
+SELECT reg_id, tm_st, tm_ed, reg_sp, reg_name, fetched_at AS data_key, fetched_at AS created_at, fetched_at AS updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY reg_id, tm_st, tm_ed ORDER BY fetched_at DESC, payload_id DESC,
+                                   reg_sp DESC, reg_name DESC) AS rn
+      FROM r WHERE tm_ed = TIMESTAMP '2100-12-31 00:00:00') WHERE rn = 1
+"""

@@ -20,6 +20,9 @@ ORACLE_PAIRS = [
     (OB.clean_sentinels_job, OB.CLEAN_SENTINELS_SQL),
     (FC.ingest_mid_temperature_job, FC.INGEST_MID_TEMPERATURE_SQL),
     (FC.ingest_mid_land_job, FC.INGEST_MID_LAND_SQL),
+    (FC.ingest_short_forecast_job, FC.INGEST_SHORT_FORECAST_SQL),
+    (FC.ingest_short_regions_job, FC.INGEST_SHORT_REGIONS_SQL),
+    (FC.ingest_mid_regions_job, FC.INGEST_MID_REGIONS_SQL),
 ]
 
 
