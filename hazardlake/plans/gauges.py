@@ -153,6 +153,10 @@ SELECT obs_id, obs_date, water_level, flow, data_key, created_at, updated_at FRO
   FROM level_readings) WHERE rn = 1
 """
 
+REVISED_READINGS_SQL = f"""
+SELECT obs_id, obs_date, water_level, flow, data_key FROM ({LEVEL_READINGS_CURRENT_SQL})
+"""
+
 RAIN_READINGS_CURRENT_SQL = """
 SELECT obs_id, obs_date, rainfall, data_key, created_at, updated_at FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY obs_id, obs_date

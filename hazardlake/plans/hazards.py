@@ -402,3 +402,51 @@ SELECT substring(ancdt, 1, 8) AS day, coalesce(translate(ancnm, ' /', '__'), 'un
        no, sttnm, ancdt, kind, payload_id
 FROM t WHERE ancdt IS NOT NULL AND ancdt <> ''
 """
+
+FIRST_FLOOD_ALERTS_SQL = """
+WITH b AS (
+  SELECT payload_id, fetched_at, from_json(body, '{"content":[{"no":"VARCHAR","sttnm":"VARCHAR","ancdt":"VARCHAR",
+           "ancnm":"VARCHAR","kind":"VARCHAR","obsnm":"VARCHAR","rvrnm":"VARCHAR","sttcurhgt":"VARCHAR"}]}').content AS items
+  FROM feed_payloads WHERE source = 'flood' AND json_valid(body)),
+i AS (SELECT payload_id, fetched_at, items, unnest(range(1, len(items) + 1)) AS k FROM b),
+r AS (SELECT trim(items[k].no) AS no, trim(items[k].sttnm) AS sttnm, trim(items[k].ancdt) AS ancdt,
+             trim(items[k].ancnm) AS ancnm, trim(items[k].kind) AS kind, trim(items[k].rvrnm) AS rvrnm,
+             trim(items[k].obsnm) AS obsnm, trim(items[k].sttcurhgt) AS sttcurhgt, payload_id, fetched_at, k FROM i)
+SELECT no, sttnm, ancdt, ancnm, kind, rvrnm, obsnm, sttcurhgt, payload_id,
+       coalesce(kind, '') || ' ' || coalesce(rvrnm, '') || ' ' || coalesce(obsnm, '') || ' ' || coalesce(sttcurhgt, '')
+         || 'm ' || coalesce(ancnm, '') AS message
+FROM (SELECT *, row_number() OVER (PARTITION BY no, sttnm, ancdt ORDER BY fetched_at, payload_id, k) AS rn
+      FROM r WHERE ancdt IS NOT NULL AND ancdt <> '') WHERE rn = 1
+"""
+
+FIRST_EMERGENCY_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT payload_id, fetched_at, from_json(body, '{"body":[{"SN":"BIGINT","CRT_DT":"VARCHAR","RCPTN_RGN_NM":"VARCHAR",
+           "EMRG_STEP_NM":"VARCHAR","DST_SE_NM":"VARCHAR","MSG_CN":"VARCHAR"}]}').body AS items
+  FROM feed_payloads WHERE source = 'emr' AND json_valid(body)),
+i AS (SELECT payload_id, fetched_at, items, unnest(range(1, len(items) + 1)) AS k FROM m),
+r AS (SELECT items[k].SN AS SN, items[k].CRT_DT AS CRT_DT, items[k].RCPTN_RGN_NM AS RCPTN_RGN_NM,
+             items[k].EMRG_STEP_NM AS EMRG_STEP_NM, items[k].DST_SE_NM AS DST_SE_NM, items[k].MSG_CN AS MSG_CN,
+             payload_id, fetched_at, k FROM i)
+SELECT SN, CRT_DT, RCPTN_RGN_NM, EMRG_STEP_NM, DST_SE_NM,
+       trim(regexp_replace(MSG_CN, '\r\n|\r|\n', ' ', 'g')) AS MSG_CN,
+       coalesce(contains(DST_SE_NM, '지진'), false) OR coalesce(contains(MSG_CN, '지진'), false) AS is_quake, payload_id
+FROM (SELECT *, row_number() OVER (PARTITION BY SN ORDER BY fetched_at, payload_id, k) AS rn
+      FROM r WHERE SN IS NOT NULL) WHERE rn = 1
+"""
+
+EMERGENCY_NEW_BY_COUNT_SQL = """
+WITH m AS (
+  SELECT payload_id, fetched_at, from_json(body, '{"body":[{"SN":"BIGINT","CRT_DT":"VARCHAR","MSG_CN":"VARCHAR"}]}').body
+           AS items
+  FROM feed_payloads WHERE source = 'emr' AND json_valid(body)),
+i AS (SELECT payload_id, fetched_at, items, unnest(range(1, len(items) + 1)) AS k FROM m),
+r AS (SELECT items[k].SN AS SN, items[k].CRT_DT AS CRT_DT, substring(items[k].CRT_DT, 1, 10) AS day,
+             items[k].MSG_CN AS MSG_CN, payload_id, fetched_at, k FROM i),
+stored AS (SELECT day, count(DISTINCT SN) AS n FROM r WHERE fetched_at < TIMESTAMP '2024-07-01 00:00:00' GROUP BY day),
+polled AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY SN ORDER BY fetched_at, payload_id, k) AS rn
+                         FROM r WHERE fetched_at >= TIMESTAMP '2024-07-01 00:00:00' AND SN IS NOT NULL) WHERE rn = 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY SN) AS pos FROM polled)
+SELECT SN, CRT_DT, ranked.day, MSG_CN FROM ranked LEFT JOIN stored ON ranked.day IS NOT DISTINCT FROM stored.day
+WHERE pos > coalesce(n, 0)
+"""

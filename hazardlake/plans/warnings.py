@@ -388,3 +388,22 @@ SELECT 'raised' AS change, * FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
 UNION ALL
 SELECT 'lifted', * FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
 """
+
+WARNING_CHANGES_SQL = f"""
+WITH s AS ({INGEST_ACTIVE_WARNINGS_SQL}),
+polls AS (SELECT payload_id, fetched_at AS polled_at,
+                 lag(payload_id) OVER (ORDER BY fetched_at, payload_id) AS prev_id
+          FROM feed_payloads WHERE source = 'wrn_now' AND body IS NOT NULL),
+snap AS (SELECT DISTINCT payload_id, reg_up, reg_up_ko, reg_id, reg_ko, tm_fc, tm_ef, wrn_id, wrn_lvl, wrn_cmd FROM s),
+new AS (SELECT p.payload_id, p.polled_at, snap.reg_up, snap.reg_up_ko, snap.reg_id, snap.reg_ko, snap.tm_fc,
+               snap.tm_ef, snap.wrn_id, snap.wrn_lvl, snap.wrn_cmd
+        FROM polls p JOIN snap ON snap.payload_id = p.payload_id),
+old AS (SELECT p.payload_id, p.polled_at, snap.reg_up, snap.reg_up_ko, snap.reg_id, snap.reg_ko, snap.tm_fc,
+               snap.tm_ef, snap.wrn_id, snap.wrn_lvl, snap.wrn_cmd
+        FROM polls p JOIN snap ON snap.payload_id = p.prev_id)
+SELECT payload_id, polled_at, 'raised' AS change, * EXCLUDE (payload_id, polled_at)
+FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
+UNION ALL
+SELECT payload_id, polled_at, 'lifted', * EXCLUDE (payload_id, polled_at)
+FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
+"""

@@ -63,3 +63,20 @@ def test_active_warnings_match_sql(spark, small_dir, odd_dir):
         assert_same_rows(W.ingest_active_warnings_job(spark, d), duck(d), W.INGEST_ACTIVE_WARNINGS_SQL)
         assert_same_rows(W.active_warning_mart_job(spark, d), duck(d), W.ACTIVE_WARNING_MART_SQL)
         assert_same_rows(W.warning_snapshot_diff_job(spark, d), duck(d), W.WARNING_SNAPSHOT_DIFF_SQL)
+
+
+def test_stream_twins_match_sql(spark, small_dir, odd_dir):
+    from hazardlake.plans import gauges as G
+    from hazardlake.plans import warnings as W
+    from hazardlake.sources.tables import read_payloads
+    from hazardlake.streaming import alerts
+    for d in (small_dir, odd_dir):
+        con = duck(d)
+        flood = H.first_flood_alerts(read_payloads(spark, d, "flood")).select(*alerts.FLOOD_COLUMNS)
+        assert_same_rows(flood, con, H.FIRST_FLOOD_ALERTS_SQL)
+        assert_same_rows(H.first_emergency_messages(read_payloads(spark, d, "emr")), con, H.FIRST_EMERGENCY_MESSAGES_SQL)
+        assert_same_rows(H.emergency_new_by_count_job(spark, d), con, H.EMERGENCY_NEW_BY_COUNT_SQL)
+        assert_same_rows(W.warning_changes_job(spark, d), con, W.WARNING_CHANGES_SQL)
+        cur = G.level_readings_current_job(spark, d).select("obs_id", "obs_date", "water_level", "flow", "data_key")
+        assert_same_rows(cur, con, "SELECT obs_id, obs_date, water_level, flow, data_key FROM ("
+                         + G.LEVEL_READINGS_CURRENT_SQL + ")")
