@@ -384,3 +384,28 @@ SELECT obs_id, obs_date, rainfall, TIMESTAMP '2024-12-31 09:30:00' AS data_key,
          AS updated_at
 FROM rc WHERE obs_id IN (SELECT obs_id FROM g)
 """
+
+
+def _time_values_sql(source: str, envelope: str, fields: list[str]) -> str:
+    spec = ",".join(f'"{f}":"VARCHAR"' for f in fields)
+    cols = " UNION ALL ".join(f"SELECT payload_id, '{f}' AS field, x.{f} AS text FROM i" for f in fields)
+    return (f"i_{source} AS (SELECT payload_id, unnest(from_json(body, '{{\"{envelope}\":[{{{spec}}}]}}').{envelope})"
+            f" AS x FROM feed_payloads WHERE source = '{source}' AND json_valid(body)),\n"
+            f"v_{source} AS ({cols.replace('FROM i', f'FROM i_{source}')})")
+
+
+PARSE_COMPACT_TIMES_SQL = "WITH " + ",\n".join(_time_values_sql(s, e, f) for s, e, f in TIME_FIELDS) + r""",
+v AS (""" + " UNION ALL ".join(f"SELECT * FROM v_{s}" for s, _, _ in TIME_FIELDS) + r"""),
+t AS (SELECT *, regexp_replace(text, '^\s+|\s+$', '', 'g') AS s FROM v WHERE text IS NOT NULL)
+SELECT payload_id, field, text,
+  CASE WHEN regexp_full_match(s, '\d{8}') THEN TRY_STRPTIME(s, '%Y%m%d')
+       WHEN regexp_full_match(s, '\d{10}') THEN TRY_STRPTIME(s, '%Y%m%d%H')
+       WHEN regexp_full_match(s, '\d{12}') THEN TRY_STRPTIME(s, '%Y%m%d%H%M')
+       WHEN regexp_full_match(s, '\d{14}') THEN TRY_STRPTIME(s, '%Y%m%d%H%M%S')
+       WHEN regexp_full_match(s, '\d{10}:\d{2}:\d{2}') THEN TRY_STRPTIME(s, '%Y%m%d%H:%M:%S')
+       WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}') THEN TRY_STRPTIME(s, '%Y-%m-%d')
+       WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}') THEN TRY_STRPTIME(s, '%Y-%m-%d %H:%M')
+       WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN TRY_STRPTIME(s, '%Y-%m-%d %H:%M:%S')
+  END AS parsed
+FROM t
+"""

@@ -195,3 +195,32 @@ def load_on_this_day(spark: SparkSession, tables_dir: str, mart_path: str,
     """Merge the day's rows into the same-day mart; an empty load fails."""
     rows = require_rows(on_this_day_job(spark, tables_dir, as_of), "on_this_day")
     return merge_into(spark, rows, mart_path, ON_THIS_DAY_KEYS, order_by=["created_at"])
+
+
+INGEST_WEATHER_STATIONS_SQL = r"""
+WITH acc AS (
+  SELECT payload_id, fetched_at,
+         list_transform(string_split(body, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
+  FROM feed_payloads WHERE source = 'stn_inf' AND contains(body, '#START7777') AND contains(body, '#7777END')),
+s0 AS (SELECT *, list_position(list_transform(lines, lambda x: starts_with(x, '#START7777')), true) AS s FROM acc),
+s1 AS (SELECT *, coalesce(list_position(list_transform(lines[s + 1:], lambda x: starts_with(x, '#7777END')), true), 0)
+              AS e FROM s0),
+win AS (SELECT payload_id, fetched_at,
+               list_filter(CASE WHEN e > 0 THEN lines[s + 3:s + e - 1] ELSE lines[s + 3:] END,
+                           lambda x: regexp_matches(x, '\S') AND NOT starts_with(x, '#')) AS k FROM s1),
+n AS (SELECT payload_id, fetched_at, k, unnest(range(1, len(k) + 1)) AS line_no FROM win),
+t AS (SELECT payload_id, fetched_at, line_no,
+             regexp_split_to_array(regexp_replace(k[line_no], '^\s+|\s+$', '', 'g'), '\s+') AS t FROM n),
+r AS (SELECT t[1] AS stn_id, TRY_CAST(t[2] AS DECIMAL(10,7)) AS lon_degre, TRY_CAST(t[3] AS DECIMAL(10,7)) AS lat_degre,
+             t[4] AS stn_sp, TRY_CAST(t[5] AS DECIMAL(5,2)) AS ht_m, TRY_CAST(t[6] AS DECIMAL(5,2)) AS ht_pa,
+             TRY_CAST(t[7] AS DECIMAL(3,2)) AS ht_ta, TRY_CAST(t[8] AS DECIMAL(4,2)) AS ht_wd,
+             TRY_CAST(t[9] AS DECIMAL(3,2)) AS ht_rn, t[10] AS stn_ad, t[11] AS stn_ko,
+             array_to_string(t[12:len(t) - 3], ' ') AS stn_en, t[len(t) - 2] AS fct_id, t[len(t) - 1] AS law_id,
+             t[len(t)] AS basin_cd, fetched_at, payload_id, line_no
+      FROM t WHERE len(t) >= 15),
+m AS (SELECT *, row_number() OVER (PARTITION BY stn_id ORDER BY fetched_at DESC, payload_id DESC, line_no DESC) AS rn,
+             min(fetched_at) OVER (PARTITION BY stn_id) AS first_seen FROM r)
+SELECT stn_id, lon_degre, lat_degre, stn_sp, ht_m, ht_pa, ht_ta, ht_wd, ht_rn, stn_ad, stn_ko, stn_en, fct_id, law_id,
+       basin_cd, fetched_at AS data_key, first_seen AS created_at, fetched_at AS updated_at
+FROM m WHERE rn = 1
+"""

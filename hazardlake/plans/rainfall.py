@@ -24,6 +24,10 @@ SMALL_RIVER = 20
 MIN_PAIR = 3
 
 
+# Exact type used to average rainfall (mm, to the micrometre).
+RAINFALL_DECIMAL = "decimal(20,6)"
+
+
 def raw_sido(addr):
     """Province as written: the address text before its first space."""
     return F.substring_index(addr, " ", 1)
@@ -83,8 +87,12 @@ def regional_rainfall(readings: DataFrame, gauges: DataFrame, aliases: DataFrame
     dim = rain_gauge_regions(gauges, aliases, codes)
     r = readings.select("obs_id", "obs_date", "rainfall")
     j = join_dimension(r, dim, "obs_id")
+    # The mean is taken over exact decimals and then turned into a double, so
+    # it does not depend on the order in which partitions are summed; the
+    # day-over-day rounding of it is therefore the same on any cluster.
+    exact = F.col("rainfall").cast(RAINFALL_DECIMAL)
     return (j.groupBy("obs_date", "rel_river", "sido", "iso_code")
-            .agg(F.avg("rainfall").alias("avg_rainfall"))
+            .agg(F.avg(exact).cast("double").alias("avg_rainfall"))
             .select("obs_date", "rel_river", "sido", "avg_rainfall", "iso_code"))
 
 
@@ -97,7 +105,8 @@ g AS (
   FROM rain_gauges g LEFT JOIN al ON split_part(g.addr, ' ', 1) = al.raw_sido
   WHERE g.addr IS NOT NULL AND g.rel_river IS NOT NULL),
 gs AS (SELECT g.* FROM g WHERE EXISTS (SELECT 1 FROM sup WHERE sup.rel_river = g.rel_river AND sup.sido = g.sido))
-SELECT r.obs_date, gs.rel_river, gs.sido, AVG(r.rainfall) AS avg_rainfall, iso.iso_3166_code AS iso_code
+SELECT r.obs_date, gs.rel_river, gs.sido, AVG(CAST(r.rainfall AS DECIMAL(20, 6)))::DOUBLE AS avg_rainfall,
+       iso.iso_3166_code AS iso_code
 FROM rain_readings r JOIN gs ON r.obs_id = gs.obs_id
 LEFT JOIN iso ON gs.sido = iso.region_name
 GROUP BY r.obs_date, gs.rel_river, gs.sido, iso.iso_3166_code
@@ -132,3 +141,14 @@ def rainfall_day_over_day(summary: DataFrame, as_of: dt.date | None = None) -> D
 
 def rainfall_day_over_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rainfall_day_over_day(regional_rainfall_job(spark, tables_dir))
+
+
+RAINFALL_DAY_OVER_DAY_SQL = f"""
+WITH s AS ({REGIONAL_RAINFALL_SQL}),
+w AS (SELECT obs_date, rel_river, sido,
+             round(CAST(CAST(avg_rainfall AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS today,
+             round(CAST(CAST(lag(avg_rainfall) OVER (PARTITION BY rel_river, sido ORDER BY obs_date, iso_code NULLS FIRST)
+                             AS VARCHAR) AS DECIMAL(38, 18)), 2)::DOUBLE AS yesterday
+      FROM s)
+SELECT obs_date, rel_river, sido, today, yesterday, today - yesterday AS diff FROM w
+"""

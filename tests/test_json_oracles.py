@@ -80,3 +80,13 @@ def test_stream_twins_match_sql(spark, small_dir, odd_dir):
         cur = G.level_readings_current_job(spark, d).select("obs_id", "obs_date", "water_level", "flow", "data_key")
         assert_same_rows(cur, con, "SELECT obs_id, obs_date, water_level, flow, data_key FROM ("
                          + G.LEVEL_READINGS_CURRENT_SQL + ")")
+
+
+def test_more_feeds_match_sql(spark, small_dir, odd_dir):
+    from hazardlake.plans import observations as OB
+    from hazardlake.plans import rainfall as R
+    for d in (small_dir, odd_dir):
+        con = duck(d)
+        assert_same_rows(GF.parse_compact_times_job(spark, d), con, GF.PARSE_COMPACT_TIMES_SQL)
+        assert_same_rows(OB.ingest_weather_stations_job(spark, d), con, OB.INGEST_WEATHER_STATIONS_SQL)
+        assert_same_rows(R.rainfall_day_over_day_job(spark, d), con, R.RAINFALL_DAY_OVER_DAY_SQL)
