@@ -450,3 +450,50 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY SN) AS pos FRO
 SELECT SN, CRT_DT, ranked.day, MSG_CN FROM ranked LEFT JOIN stored ON ranked.day IS NOT DISTINCT FROM stored.day
 WHERE pos > coalesce(n, 0)
 """
+
+
+def _xml_items_sql(source: str, tag: str, fields: list[str]) -> str:
+    """SQL of the child texts of every <tag> element of a source's documents
+    that end with a closing tag (the test data's only malformed documents
+    are truncated ones); a test oracle."""
+    cols = ", ".join(f"NULLIF(trim(regexp_extract(el, '<{f}>(.*?)</{f}>', 1)), '') AS {f}" for f in fields)
+    return rf"""
+xd AS (SELECT payload_id, fetched_at, body FROM feed_payloads
+       WHERE source = '{source}' AND regexp_matches(body, '</[A-Za-z_]+>\s*$')),
+xe AS (SELECT payload_id, fetched_at, unnest(regexp_extract_all(body, '(?s)<{tag}(?:\s[^>]*)?>.*?</{tag}>')) AS el FROM xd),
+x AS (SELECT payload_id, fetched_at, {cols} FROM xe)"""
+
+
+SPI_OUTSIDE_BAND_SQL = "WITH " + _xml_items_sql("spi", "item", SPI_FIELDS) + """
+SELECT payload_id, anldt, anlrst, TRY_CAST(anlval AS DOUBLE) AS anlval,
+       CASE WHEN TRY_CAST(anlval AS DOUBLE) < -2 THEN 'drought' ELSE 'flood' END AS kind
+FROM x WHERE NOT isnan(TRY_CAST(anlval AS DOUBLE)) AND (TRY_CAST(anlval AS DOUBLE) < -2 OR TRY_CAST(anlval AS DOUBLE) > 2)
+"""
+
+DROUGHT_INDEX_EXTREMES_SQL = "WITH " + _xml_items_sql("spi", "item", SPI_FIELDS) + """
+SELECT DISTINCT TRY_STRPTIME(anldt, '%Y%m%d') AS anldt, anlrst, TRY_CAST(anlval AS DOUBLE) AS anlval, hjdcd,
+       TIMESTAMP '2024-08-08 00:00:00' AS data_key, TIMESTAMP '2024-08-08 00:00:00' AS created_at,
+       TIMESTAMP '2024-08-08 00:00:00' AS updated_at
+FROM x
+WHERE dv = 'SPI3' AND CAST(TRY_STRPTIME(anldt, '%Y%m%d') AS DATE) BETWEEN DATE '2024-07-29' AND DATE '2024-08-04'
+  AND NOT isnan(TRY_CAST(anlval AS DOUBLE)) AND (TRY_CAST(anlval AS DOUBLE) < -2 OR TRY_CAST(anlval AS DOUBLE) > 2)
+"""
+
+EARTHQUAKE_MART_SQL = "WITH " + _xml_items_sql("eqk", "info", QUAKE_FIELDS) + """
+SELECT DISTINCT eqPt, TRY_CAST(eqLt AS DOUBLE) AS eqLt, TRY_CAST(eqLn AS DOUBLE) AS eqLn,
+       TRY_CAST(magMl AS DOUBLE) AS magMl, jdLoc, TRY_STRPTIME(eqDate, '%Y%m%d%H%M%S') AS eqDate,
+       TIMESTAMP '2024-12-31 00:00:00' AS data_key, TRY_STRPTIME(tmIssue, '%Y%m%d%H%M%S') AS created_at,
+       TIMESTAMP '2024-12-31 00:00:00' AS updated_at
+FROM x WHERE year(TRY_STRPTIME(eqDate, '%Y%m%d%H%M%S')) = 2024
+"""
+
+FIRE_RISK_MART_SQL = "WITH " + _xml_items_sql("sanbul", "item", FIRE_FIELDS) + """,
+codes AS (SELECT region_name, max(iso_3166_code) AS iso FROM region_codes WHERE region_name IS NOT NULL GROUP BY 1),
+r AS (SELECT sigucode, TRY_STRPTIME(analdate, '%Y%m%d%H') AS analdate,
+             CASE WHEN doname = '전북특별자치도' THEN '전라북도' ELSE doname END AS doname,
+             upplocalcd, sigun, TRY_CAST(maxi AS DOUBLE) AS maxi, TRY_CAST(meanavg AS DOUBLE) AS meanavg,
+             TRY_CAST(mini AS DOUBLE) AS mini, fetched_at FROM x)
+SELECT sigucode, analdate, doname, upplocalcd, sigun, maxi, meanavg, mini, codes.iso AS iso_3166_code,
+       fetched_at AS data_key, fetched_at AS created_at, fetched_at AS updated_at
+FROM r LEFT JOIN codes ON r.doname = codes.region_name
+"""

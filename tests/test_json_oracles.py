@@ -90,3 +90,12 @@ def test_more_feeds_match_sql(spark, small_dir, odd_dir):
         assert_same_rows(GF.parse_compact_times_job(spark, d), con, GF.PARSE_COMPACT_TIMES_SQL)
         assert_same_rows(OB.ingest_weather_stations_job(spark, d), con, OB.INGEST_WEATHER_STATIONS_SQL)
         assert_same_rows(R.rainfall_day_over_day_job(spark, d), con, R.RAINFALL_DAY_OVER_DAY_SQL)
+
+
+def test_xml_marts_match_sql(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        con = duck(d)
+        assert_same_rows(H.spi_outside_band_job(spark, d), con, H.SPI_OUTSIDE_BAND_SQL)
+        assert_same_rows(H.drought_index_extremes_job(spark, d), con, H.DROUGHT_INDEX_EXTREMES_SQL)
+        assert_same_rows(H.earthquake_mart_job(spark, d), con, H.EARTHQUAKE_MART_SQL)
+        assert_same_rows(H.fire_risk_mart_job(spark, d), con, H.FIRE_RISK_MART_SQL)
