@@ -21,7 +21,7 @@ from hazardlake.operators.filters import outside_band
 from hazardlake.operators.joins import anti_join_null_safe, lookup_value
 from hazardlake.operators.tables import write_by_group
 from hazardlake.session import scratch_path
-from hazardlake.sources.records import scan_json_records, scan_xml_records, html_cell, html_row_cells
+from hazardlake.sources.records import html_cell, html_row_cells, json_array, scan_json_records, scan_xml_records
 from hazardlake.sources.tables import read_payloads, read_table
 
 YEAR_END_RUN = dt.datetime(2024, 12, 31, 0, 0)
@@ -303,10 +303,16 @@ def first_flood_alerts(payloads: DataFrame) -> DataFrame:
 
 def unseen_bulletins(payloads: DataFrame) -> DataFrame:
     """Bulletins of the newest poll that neither an earlier poll nor the sent
-    ledger holds, compared null-safely on (no, sttnm, ancdt)."""
-    b = flood_bulletins(payloads, trim=False)
-    polls = b.select("payload_id", "fetched_at").distinct()
-    newest = newest_row(polls, ["fetched_at", "payload_id"]).select(F.col("payload_id").alias("__new"))
+    ledger holds, compared null-safely on (no, sttnm, ancdt).
+
+    Polls are flood payloads that carry a content list (an empty list is a
+    poll with no bulletin); the newest is chosen on the narrow columns.
+    """
+    flood = payloads.where(F.col("source") == "flood")
+    listed = flood.where(json_array(F.col("body"), ["content"], FLOOD_ITEM).isNotNull())
+    newest = newest_row(listed.select("payload_id", "fetched_at"), ["fetched_at", "payload_id"]).select(
+        F.col("payload_id").alias("__new"))
+    b = flood_bulletins(listed, trim=False)
     tagged = b.join(F.broadcast(newest), F.col("payload_id") == F.col("__new"), "left")
     current = tagged.where(F.col("__new").isNotNull() & F.col("ancdt").isNotNull())
     earlier = tagged.where(F.col("__new").isNull())
@@ -497,3 +503,21 @@ SELECT sigucode, analdate, doname, upplocalcd, sigun, maxi, meanavg, mini, codes
        fetched_at AS data_key, fetched_at AS created_at, fetched_at AS updated_at
 FROM r LEFT JOIN codes ON r.doname = codes.region_name
 """
+
+
+UNSEEN_BULLETINS_SQL = """
+WITH b AS (
+  SELECT payload_id, fetched_at, from_json(body, '{"content":[{"no":"VARCHAR","sttnm":"VARCHAR","ancdt":"VARCHAR",
+           "kind":"VARCHAR","rvrnm":"VARCHAR"}]}').content AS items
+  FROM feed_payloads WHERE source = 'flood' AND json_valid(body)),
+polls AS (SELECT payload_id, fetched_at FROM b WHERE items IS NOT NULL),
+newest AS (SELECT payload_id FROM polls ORDER BY fetched_at DESC, payload_id DESC LIMIT 1),
+i AS (SELECT payload_id, unnest(items) AS x FROM b WHERE items IS NOT NULL),
+cur AS (SELECT x.no AS no, x.sttnm AS sttnm, x.ancdt AS ancdt, x.kind AS kind, x.rvrnm AS rvrnm FROM i
+        WHERE payload_id IN (SELECT payload_id FROM newest) AND x.ancdt IS NOT NULL),
+prev AS (SELECT x.no AS no, x.sttnm AS sttnm, x.ancdt AS ancdt FROM i
+         WHERE payload_id NOT IN (SELECT payload_id FROM newest))
+SELECT DISTINCT c.* FROM cur c
+WHERE NOT EXISTS (SELECT 1 FROM prev p WHERE p.no IS NOT DISTINCT FROM c.no AND p.sttnm IS NOT DISTINCT FROM c.sttnm
+                                         AND p.ancdt IS NOT DISTINCT FROM c.ancdt)
+"""

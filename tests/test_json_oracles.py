@@ -99,3 +99,8 @@ def test_xml_marts_match_sql(spark, small_dir, odd_dir):
         assert_same_rows(H.drought_index_extremes_job(spark, d), con, H.DROUGHT_INDEX_EXTREMES_SQL)
         assert_same_rows(H.earthquake_mart_job(spark, d), con, H.EARTHQUAKE_MART_SQL)
         assert_same_rows(H.fire_risk_mart_job(spark, d), con, H.FIRE_RISK_MART_SQL)
+
+
+def test_unseen_bulletins_match_sql(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same_rows(H.unseen_bulletins_job(spark, d), duck(d), H.UNSEEN_BULLETINS_SQL)
