@@ -15,7 +15,7 @@ from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads
 from hazardlake.operators.tables import read_back
 from hazardlake.streaming.common import (
-    BATCH, earlier_batches, empty_payloads, land_payloads, payload_stream, run_available_now, with_batch, write_batch,
+    earlier_batches, empty_payloads, land_payloads, payload_stream, run_available_now, with_batch, write_batch,
 )
 
 FLOOD_COLUMNS = ["no", "sttnm", "ancdt", "ancnm", "kind", "rvrnm", "obsnm", "sttcurhgt", "payload_id", "message"]
