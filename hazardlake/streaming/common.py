@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from hazardlake.operators.tables import read_back, read_or_none
 
 PAYLOAD_FILE_SCHEMA = ("payload_id bigint, object_key string, fetched_at timestamp_ntz, body string, "
-                       "source string, day string")
+                       "source string, month string")
 BATCH = "batch_id"
 
 
 def land_payloads(payloads: DataFrame, landing_dir: str) -> None:
-    """Land payload rows as files partitioned by source and fetch day; a
-    rerun of a day replaces that day only."""
+    """Land newly fetched payloads as stream input: files are appended under
+    source and fetch month (few files per slot), so earlier landings stay
+    and the stream picks up only the new files. Each payload lands once."""
     rows = payloads.select("payload_id", "object_key", "fetched_at", "body", "source",
-                           F.date_format("fetched_at", "yyyyMMdd").alias("day"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source", "day").parquet(landing_dir))
+                           F.date_format("fetched_at", "yyyyMM").alias("month"))
+    rows.hint("rebalance", "source", "month").write.mode("append").partitionBy("source", "month").parquet(landing_dir)
 
 
 def payload_stream(spark: SparkSession, landing_dir: str, source: str,

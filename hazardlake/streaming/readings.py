@@ -24,9 +24,10 @@ MONTH = "obs_month"
 
 
 def land_readings(readings: DataFrame, landing_dir: str) -> None:
-    """Land a reading log as files partitioned by landing month."""
+    """Land newly landed readings as stream input, appended under the landing
+    month; earlier landings stay and the stream picks up only new files."""
     rows = readings.select(*READING_COLUMNS, F.date_format("data_key", "yyyyMM").alias("landed"))
-    overwrite_slots(rows, landing_dir, ["landed"])
+    rows.hint("rebalance", "landed").write.mode("append").partitionBy("landed").parquet(landing_dir)
 
 
 def revise_handler(current_path: str):
