@@ -104,8 +104,10 @@ def emergency_handler(out: EmergencyOutputs, quake_payloads: DataFrame | None =
         stats = written.agg(F.count(F.lit(1)).alias("new_messages"),
                             F.coalesce(F.max(F.col("is_quake").cast("int")), F.lit(0)).alias("quakes")).first()
         if stats["new_messages"]:
-            archive_rows = written.select(*EMR_COLUMNS).withColumn("day", F.substring("CRT_DT", 1, 10))
-            merge_into(spark, archive_rows, out.archive, ["SN"], order_by=["payload_id"], partition_by=["day"])
+            # The archive is dated by the month of the message time (yyyyMM).
+            month = F.concat(F.substring("CRT_DT", 1, 4), F.substring("CRT_DT", 6, 2))
+            archive_rows = written.select(*EMR_COLUMNS).withColumn("month", month)
+            merge_into(spark, archive_rows, out.archive, ["SN"], order_by=["payload_id"], partition_by=["month"])
         refreshed = bool(stats["quakes"]) and quake_payloads is not None
         equake = None
         if refreshed:
