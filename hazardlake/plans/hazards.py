@@ -521,3 +521,43 @@ SELECT DISTINCT c.* FROM cur c
 WHERE NOT EXISTS (SELECT 1 FROM prev p WHERE p.no IS NOT DISTINCT FROM c.no AND p.sttnm IS NOT DISTINCT FROM c.sttnm
                                          AND p.ancdt IS NOT DISTINCT FROM c.ancdt)
 """
+
+
+ANNUAL_DISASTER_COUNTS_SQL = rf"""
+WITH newest AS (
+  SELECT source, arg_max(body, (fetched_at, payload_id)) AS body
+  FROM feed_payloads WHERE source IN ('dust', 'frfire', 'typhoon') AND year(fetched_at) = 2024 GROUP BY source),
+dust AS (
+  SELECT list_sum(list_transform(
+           list_transform(regexp_extract_all(
+             regexp_extract_all(regexp_extract(regexp_extract(body,
+               '(?s)<table[^>]*\bid\s*=\s*["'']pm10-stat["''][^>]*>(.*?)</table>', 1),
+               '(?s)<tbody(?:\s[^>]*)?>(.*?)</tbody>', 1), '(?s)<tr(?:\s[^>]*)?>(.*?)</tr>', 1)[1],
+             '(?s)<t[dh](?:\s[^>]*)?>(.*?)</t[dh]>', 1), lambda c: regexp_replace(c, '^\s+|\s+$', '', 'g'))[2:12],
+           lambda c: coalesce(TRY_CAST(c AS INTEGER), 0))) AS n
+  FROM newest WHERE source = 'dust'),
+fire AS (
+  SELECT TRY_CAST(regexp_replace(regexp_extract_all(
+           regexp_extract_all(regexp_extract(regexp_extract(body,
+             '(?s)<table[^>]*\bid\s*=\s*["'']Tab02["''][^>]*>(.*?)</table>', 1),
+             '(?s)<tfoot(?:\s[^>]*)?>(.*?)</tfoot>', 1), '(?s)<tr(?:\s[^>]*)?>(.*?)</tr>', 1)[1],
+           '(?s)<t[dh](?:\s[^>]*)?>(.*?)</t[dh]>', 1)[2], '^\s+|\s+$', '', 'g') AS BIGINT) AS n
+  FROM newest WHERE source = 'frfire'),
+typhoon AS (
+  SELECT len(list_filter(string_split_regex(body, '\r?\n'), lambda l: string_split(l, ',')[4] IN ('1', '2'))) AS n
+  FROM newest WHERE source = 'typhoon'),
+quakes AS (SELECT count(*) AS n FROM ({EARTHQUAKE_MART_SQL})),
+spi AS (
+  SELECT count(*) FILTER (WHERE v > 2) AS flood, count(*) FILTER (WHERE v < -2) AS drought FROM (
+    SELECT DISTINCT anldt, anlrst, anlval, hjdcd, TRY_CAST(anlval AS DOUBLE) AS v
+    FROM ({"WITH " + _xml_items_sql("spi", "item", SPI_FIELDS) + " SELECT * FROM x"})
+    WHERE dv = 'SPI3' AND year(TRY_STRPTIME(anldt, '%Y%m%d')) = 2024))
+SELECT 2024 AS year,
+       CAST(coalesce((SELECT n FROM dust), 0) AS BIGINT) AS dust,
+       CAST(coalesce((SELECT n FROM fire), 0) AS BIGINT) AS frfire,
+       CAST(coalesce((SELECT n FROM typhoon), 0) AS BIGINT) AS typhoon,
+       CAST((SELECT n FROM quakes) AS BIGINT) AS equake,
+       CAST((SELECT flood FROM spi) AS BIGINT) AS flood,
+       CAST((SELECT drought FROM spi) AS BIGINT) AS drought,
+       TIMESTAMP '2024-12-31 00:00:00' AS updated_at
+"""

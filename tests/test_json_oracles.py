@@ -104,3 +104,8 @@ def test_xml_marts_match_sql(spark, small_dir, odd_dir):
 def test_unseen_bulletins_match_sql(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert_same_rows(H.unseen_bulletins_job(spark, d), duck(d), H.UNSEEN_BULLETINS_SQL)
+
+
+def test_annual_counts_match_sql(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same_rows(H.annual_disaster_counts_job(spark, d), duck(d), H.ANNUAL_DISASTER_COUNTS_SQL)
