@@ -224,3 +224,23 @@ SELECT stn_id, lon_degre, lat_degre, stn_sp, ht_m, ht_pa, ht_ta, ht_wd, ht_rn, s
        basin_cd, fetched_at AS data_key, first_seen AS created_at, fetched_at AS updated_at
 FROM m WHERE rn = 1
 """
+
+ON_THIS_DAY_SQL = f"""
+WITH st AS ({INGEST_WEATHER_STATIONS_SQL}),
+o AS (
+  SELECT tm_id, stn_id, ta_avg, ta_min, ta_max,
+         CAST(CASE WHEN ws_max = -9 THEN 0 ELSE ws_max END AS DECIMAL(9,4)) AS ws_max,
+         CAST(CASE WHEN hm_min = -9 THEN NULL ELSE hm_min END AS DECIMAL(9,4)) AS hm_min,
+         CAST(CASE WHEN rn_day = -9 THEN 0 ELSE rn_day END AS DECIMAL(9,4)) AS rn_day,
+         CAST(CASE WHEN sd_max = -9 THEN 0 ELSE sd_max END AS DECIMAL(9,4)) AS sd_max,
+         data_key, created_at, updated_at
+  FROM daily_obs
+  WHERE substring(tm_id, 5, 4) = '0717' AND ta_avg <> -99 AND ta_min <> -99 AND ta_max <> -99),
+j AS (SELECT st.stn_ko, o.* FROM o LEFT JOIN st ON o.stn_id = st.stn_id)
+SELECT stn_ko, tm_id, ta_avg, ta_min, ta_max, ws_max, hm_min, rn_day, sd_max, stn_id, data_key, created_at, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY stn_ko, tm_id, data_key, stn_id
+        ORDER BY created_at DESC NULLS LAST, updated_at DESC NULLS LAST, ta_avg DESC NULLS LAST, ta_min DESC NULLS LAST,
+                 ta_max DESC NULLS LAST, ws_max DESC NULLS LAST, hm_min DESC NULLS LAST, rn_day DESC NULLS LAST,
+                 sd_max DESC NULLS LAST) AS rn FROM j)
+WHERE rn = 1
+"""

@@ -109,3 +109,12 @@ def test_unseen_bulletins_match_sql(spark, small_dir, odd_dir):
 def test_annual_counts_match_sql(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert_same_rows(H.annual_disaster_counts_job(spark, d), duck(d), H.ANNUAL_DISASTER_COUNTS_SQL)
+
+
+def test_on_this_day_matches_sql_where_the_day_has_rows(spark):
+    from hazardlake.plans import observations as OB
+    import os
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    if not os.path.isdir(d):
+        pytest.skip("no sf0.1 tables")
+    assert_same_rows(OB.on_this_day_job(spark, d), duck(d), OB.ON_THIS_DAY_SQL)
