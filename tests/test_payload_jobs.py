@@ -96,3 +96,16 @@ def test_scan_framed_text(spark):
     rows = sorted(scan_framed_with_rejects(p).collect(), key=lambda r: (r.payload_id, r.line_no or 0))
     assert [(r.payload_id, r.line_no, r.line, r.rejected) for r in rows] == [
         (1, 1, " a ", False), (1, 2, "b", False), (2, None, None, True), (3, None, None, True)]
+
+
+def test_load_audit_report_counts_and_reasons(spark):
+    good = ("#START7777\n# REG_ID TM_FC TM_EF MOD STN C MIN MAX MIN_L MIN_H MAX_L MAX_H\n"
+            "11A,202304171800,202304200000,A01,109,2,17,27,15,18,26,29,=\n"
+            "11A,202304171800,202304210000,A01\n#7777END\n")
+    p = payloads(spark, [(1, "fct_afs_wc", T(2024, 1, 1), good), (2, "fct_afs_wc", T(2024, 1, 1), "no frame"),
+                         (3, "fct_afs_wc", T(2024, 1, 1), None), (4, "stn_inf", T(2024, 1, 1), None)])
+    rows = {r.source: r for r in P.load_audit_report(p).collect()}
+    wc = rows["fct_afs_wc"]
+    assert (wc.payloads_read, wc.payloads_rejected, wc.lines_read, wc.lines_rejected, wc.lines_loaded) == (3, 2, 2, 1, 1)
+    assert wc.reasons == "empty body: 1; missing start marker: 1; short line: 1"
+    assert rows["stn_inf"].payloads_rejected == 1 and rows["stn_inf"].lines_loaded == 0
