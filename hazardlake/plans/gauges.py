@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hazardlake.functions.gauges import fresh_stamp, level_ratio, risk_band
 from hazardlake.operators.aggregates import count_if, latest_per_key
 from hazardlake.operators.joins import join_dimension, restrict_to
+from hazardlake.operators.tables import publish_view
 from hazardlake.sources.tables import read_table
 
 THRESHOLDS = ["attn_level", "warn_level", "danger_level"]
@@ -63,10 +64,12 @@ HAVING SUM(CASE WHEN r.water_level >= g.attn_level THEN 1 ELSE 0 END) > 0
 
 
 def water_level_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return water_level_summary(
+    """The threshold summary, also published as the view ``water_level_summary``."""
+    out = water_level_summary(
         read_table(spark, tables_dir, "level_readings"),
         read_table(spark, tables_dir, "level_gauges"),
     )
+    return publish_view(out, "water_level_summary")
 
 
 # ------------------------------------------------------------ risk detail

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazardlake.operators.joins import join_dimension, small_side
+from hazardlake.operators.tables import publish_view
 from hazardlake.sources.tables import read_table
 
 # Gauge counts deciding whether a river-province pair is reported: a river
@@ -114,12 +115,13 @@ GROUP BY r.obs_date, gs.rel_river, gs.sido, iso.iso_3166_code
 
 
 def regional_rainfall_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return regional_rainfall(
+    """Regional rainfall, also published as the view ``rainfall_data_local_summary``."""
+    return publish_view(regional_rainfall(
         read_table(spark, tables_dir, "rain_readings"),
         read_table(spark, tables_dir, "rain_gauges"),
         read_table(spark, tables_dir, "sido_aliases"),
         read_table(spark, tables_dir, "region_codes"),
-    )
+    ), "rainfall_data_local_summary")
 
 
 def rainfall_day_over_day(summary: DataFrame, as_of: dt.date | None = None) -> DataFrame:
@@ -140,7 +142,9 @@ def rainfall_day_over_day(summary: DataFrame, as_of: dt.date | None = None) -> D
 
 
 def rainfall_day_over_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rainfall_day_over_day(regional_rainfall_job(spark, tables_dir))
+    """Day-over-day rainfall, also published as ``rainfall_data_local_summary_final``."""
+    return publish_view(rainfall_day_over_day(regional_rainfall_job(spark, tables_dir)),
+                        "rainfall_data_local_summary_final")
 
 
 RAINFALL_DAY_OVER_DAY_SQL = f"""
