@@ -116,3 +116,15 @@ def calendar_parts(c: Column | str) -> dict[str, Column]:
 
 def yyyymmdd(c: Column | str) -> Column:
     return F.date_format(_col(c), "yyyyMMdd")
+
+
+# Output forms of dates and amounts in marts and landing paths.
+VALUE_FORMATS = {"date": "yyyyMMdd", "path": "yyyy/MM/dd", "hour_path": "yyyy/MM/dd/HH"}
+
+
+def format_values(c: Column | str, kind: str) -> Column:
+    """Dates as ``yyyyMMdd`` or path parts; precipitation (``kind='precip'``)
+    as unpadded two-decimal text."""
+    if kind == "precip":
+        return F.format_string("%.2f", _col(c))
+    return F.date_format(_col(c), VALUE_FORMATS[kind])

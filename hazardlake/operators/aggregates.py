@@ -95,3 +95,8 @@ def pick_first(df: DataFrame, keys: list[str], order: list[tuple[str, str]]) ->
     packed = F.struct(*fields, *[F.col(c) for c in rest])
     best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
     return best.select(*[F.col(k) if k in keys else F.col(f"__best.{k}").alias(k) for k in cols])
+
+
+def count_by(df: DataFrame, keys: list[Column | str], name: str = "n") -> DataFrame:
+    """Rows per group (or in total when ``keys`` is empty), as BIGINT."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

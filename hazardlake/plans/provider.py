@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.codes import NO_INFO, PRECIP_LABELS, decode
-from hazardlake.functions.times import parse_time
+from hazardlake.functions.times import format_values, parse_time
 from hazardlake.operators.aggregates import latest_per_key
 from hazardlake.operators.filters import union_sources
 from hazardlake.operators.joins import small_side
@@ -26,7 +26,7 @@ def ingest_provider_forecast(payloads: DataFrame) -> DataFrame:
     d = F.col("item.day")
     return rows.select(
         "payload_id",
-        F.date_format(parse_time(F.col("item.date"), "yyyy-MM-dd"), "yyyyMMdd").alias("date"),
+        format_values(parse_time(F.col("item.date"), "yyyy-MM-dd"), "date").alias("date"),
         d.getField("maxtemp_c").alias("max_temp_c"),
         d.getField("mintemp_c").alias("min_temp_c"),
         d.getField("avgtemp_c").alias("avg_temp_c"),
@@ -69,7 +69,7 @@ def provider_comparison(temps: DataFrame, land: DataFrame, regions: DataFrame, p
     best = best_land_match(land.join(issues, F.col("tm_st") == F.col("__i"), "left_semi"))
     agency = join_land(t, best).select(
         F.lit(AGENCY_LABEL).alias("div_nm"), "reg_name",
-        F.date_format("tm_ef", "yyyyMMdd").alias("tm_ef"),
+        format_values("tm_ef", "date").alias("tm_ef"),
         "min_ta", "max_ta",
         decode(F.col("v.wf_pre_cd"), PRECIP_LABELS, NO_INFO).alias("wf_pre_cd"),
         F.coalesce(F.col("v.wf_info"), F.lit(NO_INFO)).alias("wf_info"),
@@ -85,7 +85,7 @@ def provider_comparison(temps: DataFrame, land: DataFrame, regions: DataFrame, p
         F.col("date").alias("tm_ef"),
         F.col("min_temp_c").cast("decimal(9,4)").alias("min_ta"),
         F.col("max_temp_c").cast("decimal(9,4)").alias("max_ta"),
-        F.format_string("%.2f", F.col("total_precip_mm")).alias("wf_pre_cd"),
+        format_values("total_precip_mm", "precip").alias("wf_pre_cd"),
         F.col("condition").alias("wf_info"),
         "data_key", "created_at", "updated_at",
     )

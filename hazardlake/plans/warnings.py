@@ -19,7 +19,7 @@ from hazardlake.functions.codes import (
 )
 from hazardlake.functions.text import clean_text
 from hazardlake.functions.times import calendar_parts, parse_time, to_local_time
-from hazardlake.operators.aggregates import newest_row
+from hazardlake.operators.aggregates import count_by, newest_row
 from hazardlake.operators.joins import lookup_value, null_safe_condition
 from hazardlake.sources.framed import LINES, explode_numbered, with_lines
 from hazardlake.sources.headed import bind, header_names
@@ -102,9 +102,8 @@ def seasonal_warning_summary(history: DataFrame) -> DataFrame:
     """Warning commands per year, month, season and type; every command
     counts, lifts included."""
     parts = calendar_parts("tm_ef")
-    return history.groupBy(parts["year"].alias("year"), parts["month"].alias("month"),
-                           parts["season"].alias("season"), "wrn_id").agg(
-        F.count(F.lit(1)).alias("total_warnings"))
+    keys = [parts["year"].alias("year"), parts["month"].alias("month"), parts["season"].alias("season"), "wrn_id"]
+    return count_by(history, keys, "total_warnings")
 
 
 def seasonal_warning_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
