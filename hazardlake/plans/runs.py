@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.tables import merge_into, overwrite_slots, publish_view, read_back, replace_table
+from hazardlake.operators.tables import (
+    merge_into, overwrite_slots, publish_view, read_back, replace_table, require_rows,
+)
 from hazardlake.plans import forecasts, gauge_feeds, gauges, rainfall
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads, read_table
@@ -40,7 +42,7 @@ def mid_forecast_refresh(spark: SparkSession, payloads: DataFrame, regions: Data
     """Parse the region, temperature and land payloads, append the raw tables
     (a rerun replaces its issue slot), merge the region list, then merge the
     forecast mart for the newest issue. Returns the mart."""
-    region_rows = forecasts.ingest_mid_regions(payloads)
+    region_rows = require_rows(forecasts.ingest_mid_regions(payloads), "fct_medm_reg_list")
     merge_into(spark, region_rows, _at(warehouse, "fct_medm_reg_list"), forecasts.REGION_KEYS, order_by=["data_key"])
     temps = forecasts.ingest_mid_temperature(payloads).withColumn("issue", _slot("tm_fc"))
     overwrite_slots(temps, _at(warehouse, "fct_afs_wc_info"), ["issue"])
