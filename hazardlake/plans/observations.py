@@ -244,3 +244,22 @@ FROM (SELECT *, row_number() OVER (PARTITION BY stn_ko, tm_id, data_key, stn_id
                  sd_max DESC NULLS LAST) AS rn FROM j)
 WHERE rn = 1
 """
+
+
+INGEST_DAILY_OBSERVATIONS_SQL = r"""
+WITH acc AS (
+  SELECT payload_id, fetched_at,
+         list_transform(string_split(body, chr(10)), lambda x: regexp_replace(x, '\r$', '')) AS lines
+  FROM feed_payloads WHERE source = 'kma_sfcdd3' AND contains(body, '#START7777') AND contains(body, '#7777END')),
+s0 AS (SELECT *, list_position(list_transform(lines, lambda x: starts_with(x, '#START7777')), true) AS s FROM acc),
+s1 AS (SELECT *, coalesce(list_position(list_transform(lines[s + 1:], lambda x: starts_with(x, '#7777END')), true), 0)
+              AS e FROM s0),
+l AS (SELECT fetched_at, unnest(list_filter(CASE WHEN e > 0 THEN lines[s + 5:s + e - 1] ELSE lines[s + 5:] END,
+                                            lambda x: regexp_matches(x, '\S') AND NOT starts_with(x, '#'))) AS line
+      FROM s1),
+t AS (SELECT fetched_at, regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS t FROM l)
+SELECT t[1] AS tm_id, t[2] AS stn_id, """ + ", ".join(
+    f"TRY_CAST(t[{i}] AS DECIMAL(9,4)) AS {name.lower()}" for i, name in enumerate(DAILY_OBS_FIELDS[2:], start=3)
+) + """, fetched_at AS data_key, fetched_at AS created_at, fetched_at AS updated_at
+FROM t WHERE len(t) >= 56
+"""

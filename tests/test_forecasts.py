@@ -135,3 +135,9 @@ def test_on_this_day_empty_load_fails(spark, small_dir, scratch_dir):
     from hazardlake.operators.tables import EmptyLoadError
     with pytest.raises(EmptyLoadError):
         OB.load_on_this_day(spark, small_dir, f"{scratch_dir}/empty_mart", dt.date(2024, 7, 17))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_daily_observations_match_sql(spark, small_dir, odd_dir, which):
+    d = small_dir if which == "small" else odd_dir
+    assert_same_rows(OB.ingest_daily_observations_job(spark, d), duck(d), OB.INGEST_DAILY_OBSERVATIONS_SQL)
