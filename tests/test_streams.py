@@ -88,3 +88,11 @@ def test_revise_stream_equals_current_rows(spark, small_dir, scratch_dir):
     readings.revise_readings_stream(spark, f"{base}/landing", f"{base}/current", f"{base}/ck")
     got = spark.read.parquet(f"{base}/current").select(*readings.READING_COLUMNS)
     assert rows(got) == rows(G.level_readings_current_job(spark, small_dir))
+
+
+def test_triggered_refresh_log(spark, small_dir):
+    log = alerts.earthquake_triggered_refresh_job(spark, small_dir).collect()
+    assert log, "the stream ran at least one batch"
+    for r in log:
+        assert r.refreshed == r.new_quake_messages
+        assert (r.equake is not None) == r.refreshed

@@ -68,3 +68,11 @@ def test_warning_history(spark):
     assert parts[T(2024, 1, 1, 1)] == (2024, 1, "Winter")
     summary = W.seasonal_warning_summary(W.ingest_warning_history(p)).collect()
     assert sum(r.total_warnings for r in summary) == 2
+
+
+def test_digest_job_has_one_text_per_change(spark, small_dir):
+    rows = W.render_warning_digest_job(spark, small_dir).collect()
+    kinds = [r.change for r in rows]
+    assert len(kinds) == len(set(kinds)) and set(kinds) <= {"raised", "lifted"}
+    for r in rows:
+        assert r.text.count("지역 : ") == r.warnings
