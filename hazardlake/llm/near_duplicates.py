@@ -53,7 +53,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
         _signatures(shingle_words, similarity), "doc_id long, n_shingles long, set_hash long, bands array<long>"), "signatures")
     sets = saved(signed.where("set_hash IS NOT NULL").groupBy("set_hash").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "sets")
-    roots = connected_components(_links(documents, sets, shingle_words, similarity))
+    roots = connected_components(saved(_links(documents, sets, shingle_words, similarity), "links"))
     ids = sets.select("set_hash", "first_id").join(roots.withColumnRenamed("node", "set_hash"), "set_hash")
     smallest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = ids.join(smallest, "root").select("set_hash", "component_id")
