@@ -83,8 +83,8 @@ def _signatures(size: int, similarity: float):
     factors = rng.integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     # So many values to a band that a pair at the threshold shares one band in four.
     rows = max(1, min(16, round(math.log(0.26) / math.log(similarity)))) if similarity < 1 else 16
-    order = np.concatenate([rng.permutation(2 * FUNCTIONS)[: 2 * FUNCTIONS // rows * rows] for _ in range(rows)]).reshape(-1, rows)
-    order = np.concatenate([order, *[rng.permuted(order, axis=0) for _ in range(BANDS)]])[:BANDS] if len(order) < BANDS else order[:BANDS]
+    order = np.concatenate([rng.permutation(2 * FUNCTIONS)[: 2 * FUNCTIONS // rows * rows] for _ in range(rows)])
+    order = order.reshape(-1, rows)[:BANDS]
     weights = rng.integers(1, 2**63, (BANDS, rows), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(sets: list[np.ndarray]) -> np.ndarray:
