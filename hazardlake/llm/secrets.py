@@ -45,24 +45,23 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
         s["start"].alias("start"), s["kind"].alias("kind"), s["finish"].alias("finish"), F.get(names, s["kind"]).alias("name")))
 
 
-def fit_randomness(documents: DataFrame, max_documents: int = 20_000) -> list[float]:
+def fit_randomness(documents: DataFrame, max_documents: int = 10_000) -> list[float]:
     """Log-likelihood ratios of character pairs, random strings against identifiers.
 
-    Learns from at most ``max_documents`` texts with a pattern's match and as
-    many of any kind, drawn by a hash of the text: the matched values are the
-    random strings, and words of eight letters or more the identifiers. Each
-    pair counts one more than it was seen, so an empty table gives zeros.
+    Random strings are the values that the patterns match in all texts. Identifiers
+    are words of eight letters or more from about ``max_documents`` whole texts,
+    drawn by a hash of the text. Each pair counts one more than it was seen, so
+    an empty table gives zeros.
     """
-    order = F.xxhash64("text")
     texts = documents.where("text IS NOT NULL").select("text")
-    keyed = texts.where(F.col("text").rlike("|".join(p[1] for p in PATTERNS))).orderBy(order).limit(max_documents)
+    share = max(1, documents.count() // max_documents)
 
     def values(pattern: str, group: int, least: int) -> Column:
         return F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), lambda v: (F.length(v) >= least) & v.rlike("[0-9]"))
 
-    secrets = keyed.select(F.explode(F.concat(*[values(*p[1:]) for p in PATTERNS])).alias("value"), F.lit(True).alias("random"))
-    plain = texts.orderBy(order).limit(max_documents)
-    words = plain.select(F.explode(F.slice(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{8,}"), F.lit(0)), 1, 50)).alias("value"),
+    secrets = texts.select(F.explode(F.concat(*[values(*p[1:]) for p in PATTERNS])).alias("value"), F.lit(True).alias("random"))
+    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
+    words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{8,}"), F.lit(0))).alias("value"),
                          F.lit(False).alias("random"))
     pairs = secrets.unionByName(words).select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {r["pair"]: (r["r"], r["w"]) for r in pairs.groupBy("pair").agg(
