@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ SEQUENCE = 2048
 # Parts of a document's rest below this length are not cut further.
 LEAST_CUT = 64
 
+# Characters up to U+024F that are neither blank nor control characters, nor change when lower-cased by other rules.
+PLAIN = regex.compile("[!-~\u00a1-\u012f\u0131-\u024f]+")
+# How the tokenizer splits words.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# Byte-level models write a byte as its Latin-1 character if that is visible, the others as characters from U+0100.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+SHOWN = {b: chr(b) for b in VISIBLE} | {b: chr(256 + n) for n, b in enumerate(sorted({*range(256)} - {*VISIBLE}))}
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -36,7 +45,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENC
     Takes doc_id and text and returns one row for each piece of a document:
     doc_id, start (its document's tokens before it), length, ids (32-bit
     little-endian), doc_tokens, sequence_id and offset (its place in the
-    sequence). ``tokenizer`` is the path of a tokenizer file on every machine.
+    sequence). ``tokenizer`` is the path, on every machine, of a
+    lower-casing byte-level BPE file with word ends.
     Each document ends with one END token, so a null or empty text is one
     token long. Repeated rows are packed as often as they come. A sequence is
     numbered by the partition that packed it and a counter there; a partition
@@ -57,21 +67,33 @@ class WordIds(dict):
     """Token ids of words between blanks, each word encoded once; starts over beyond ``limit`` words.
 
     The tokenizer never joins text across white space, so a text's ids are
-    those of its words in a row.
+    those of its words in a row. Words of plain Latin characters are split as
+    the tokenizer's file says and go straight to its model; all others, and
+    those that may hold a special token, take the tokenizer's whole path.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 400_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.parts: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > self.limit:
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.limit:
             self.clear()
-            new = list(words)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, np.uint32).tobytes()
+            self.parts.clear()
+        if PLAIN.fullmatch(word) and "<|" not in word:
+            ids = b"".join([self.parts.get(part) or self._part(part) for part in PARTS.findall(word.lower())])
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+        self[word] = ids
+        return ids
+
+    def _part(self, part: str) -> bytes:
+        shown = part if part.isascii() else "".join([SHOWN[b] for b in part.encode()])
+        ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(shown)], np.uint32).tobytes()
+        return ids
 
 
 def cut(tokens: int, capacity: int) -> list[int]:
@@ -123,7 +145,6 @@ def _slices(batch: pa.RecordBatch, characters: int = 4_000_000) -> Iterator[list
 
 def _placed(documents: list, known: WordIds, open_classes: dict, capacity: int, number: int) -> tuple[list[tuple], int]:
     """Pieces of the sequences that these documents complete, and the next sequence's number."""
-    known.learn(set().union(*(words for _, words in documents)))
     done, end = [], np.uint32(END).tobytes()
     for doc, words in documents:
         ids = b"".join(map(known.__getitem__, words)) + end
