@@ -10,10 +10,9 @@ exactly 1/k long.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
@@ -83,16 +82,19 @@ class WordIds(dict):
         if len(self) >= self.limit:
             self.clear()
             self.parts.clear()
-        if PLAIN.fullmatch(word) and "<|" not in word:
+        if word.isascii() and word.isalpha():
+            part = word.lower()
+            ids = self.parts.get(part) or self._part(part)
+        elif PLAIN.fullmatch(word) and "<|" not in word:
             ids = b"".join([self.parts.get(part) or self._part(part) for part in PARTS.findall(word.lower())])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         self[word] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
         shown = part if part.isascii() else "".join([SHOWN[b] for b in part.encode()])
-        ids = self.parts[part] = np.array([t.id for t in self.model.tokenize(shown)], np.uint32).tobytes()
+        ids = self.parts[part] = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
         return ids
 
 
@@ -135,7 +137,7 @@ def _slices(batch: pa.RecordBatch, characters: int = 4_000_000) -> Iterator[list
     """Documents as words, in lists of a few megabytes."""
     found, held = [], 0
     for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-        found.append((doc, re.split("[ \n]+", text or "")))
+        found.append((doc, (text or "").replace("\n", " ").split(" ")))
         held += len(text or "")
         if held >= characters:
             yield found
@@ -145,7 +147,7 @@ def _slices(batch: pa.RecordBatch, characters: int = 4_000_000) -> Iterator[list
 
 def _placed(documents: list, known: WordIds, open_classes: dict, capacity: int, number: int) -> tuple[list[tuple], int]:
     """Pieces of the sequences that these documents complete, and the next sequence's number."""
-    done, end = [], np.uint32(END).tobytes()
+    done, end = [], array("I", [END]).tobytes()
     for doc, words in documents:
         ids = b"".join(map(known.__getitem__, words)) + end
         start, total = 0, len(ids) // 4
