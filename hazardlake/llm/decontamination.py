@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 PASSAGE, STEP = 64, 32
 TOPICS, SPARE = 224, 16
 # A word in more than this share of the passages tells nothing about an item.
-COMMON = 0.02
+COMMON = 0.005
 CLOSE = 0.45
 # Passages with fewer listed words are far from any item, unless an item itself has fewer.
 LEAST_WORDS = 3
@@ -170,6 +170,17 @@ def _rows(passages: np.ndarray, words: np.ndarray, counts: np.ndarray, weights:
     return names, heads, sizes, words, values
 
 
+def _combined(values: np.ndarray, table: np.ndarray, rows: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """For each group of values, the sum of their rows of the table, scaled by them; some groups at a time fit the cache."""
+    sums, ends, at = np.empty((len(heads), table.shape[1]), np.float32), np.append(heads, len(rows)), 0
+    while at < len(heads):
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + 512, "right")) - 1)
+        part = slice(ends[at], ends[end])
+        sums[at:end] = np.add.reduceat(values[part, None] * table[rows[part]], heads[at:end] - ends[at])
+        at = end
+    return sums
+
+
 def _frequencies(numbers: dict[bytes, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(len(numbers) + 1)
@@ -189,11 +200,11 @@ def _products(numbers: dict[bytes, int], weights: np.ndarray, start: np.ndarray,
             passages, words, counts, _ = _passages([_split(t) for t in batch.column("text").to_pylist()], numbers)
             names, heads, sizes, words, values = _rows(passages, words, counts, weights, least)
             if len(names):
-                turned = np.add.reduceat(values[:, None] * start[words], heads)
+                turned = _combined(values, start, words, heads)
                 order = np.argsort(words, kind="stable")
                 first = np.flatnonzero(np.diff(words[order], prepend=-1))
                 row = np.repeat(np.arange(len(names)), sizes)[order]
-                sums[words[order][first]] += np.add.reduceat(values[order][:, None] * turned[row], first)
+                sums[words[order][first]] += _combined(values[order], turned, row, first)
         yield _one(sums)
 
     return run
@@ -206,6 +217,7 @@ def _one(sums: np.ndarray) -> pa.RecordBatch:
 
 def _compare(items: Items):
     masks = [_masks(words) for words in items.words]
+    closeness = items.topics @ items.places.T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
@@ -214,7 +226,7 @@ def _compare(items: Items):
             names, heads, _, words, values = _rows(passages, words, counts, items.weights, items.least)
             leaks: dict[tuple[int, int], float] = {}
             if len(names):
-                near = np.add.reduceat(values[:, None] * items.topics[words], heads) @ items.places.T
+                near = _combined(values, closeness, words, heads)
                 for row, item in np.argwhere(near >= CLOSE).tolist():
                     text = int(np.searchsorted(starts, names[row], "right")) - 1
                     at, size = int(names[row] - starts[text]) * STEP, len(items.words[item])
