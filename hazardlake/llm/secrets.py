@@ -50,8 +50,7 @@ def fit_randomness(documents: DataFrame, max_documents: int = 10_000) -> list[fl
 
     Random strings are the values that the patterns match in all texts. Identifiers
     are words of eight letters or more from about ``max_documents`` whole texts,
-    drawn by a hash of the text. Each pair counts one more than it was seen, so
-    an empty table gives zeros.
+    drawn by a hash of the text. An empty table gives zeros.
     """
     texts = documents.where("text IS NOT NULL").select("text")
     share = max(1, documents.count() // max_documents)
@@ -66,12 +65,15 @@ def fit_randomness(documents: DataFrame, max_documents: int = 10_000) -> list[fl
     pairs = secrets.unionByName(words).select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {r["pair"]: (r["r"], r["w"]) for r in pairs.groupBy("pair").agg(
         F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("w")).collect()}
-    ratios = []
-    for first in range(CLASSES):
-        rows = [counts.get(first * CLASSES + second, (0, 0)) for second in range(CLASSES)]
-        random, word = (sum(row[side] for row in rows) + CLASSES for side in (0, 1))
-        ratios += [math.log((r + 1) / random) - math.log((w + 1) / word) for r, w in rows]
-    return ratios
+    random, words = (_chances([[counts.get(a * CLASSES + b, (0, 0))[side] for b in range(CLASSES)] for a in range(CLASSES)]) for side in (0, 1))
+    return [math.log(r) - math.log(w) for r, w in zip(random, words, strict=True)]
+
+
+def _chances(counts: list[list[int]], weight: float = 10) -> list[float]:
+    """How likely each class follows each other one; where pairs are rare, the following class's own frequency decides."""
+    total = sum(map(sum, counts)) + CLASSES
+    own = [(sum(column) + 1) / total for column in zip(*counts, strict=True)]
+    return [(n + weight * share) / (sum(row) + weight) for row in counts for n, share in zip(row, own, strict=True)]
 
 
 def redact(text: Column, spans: Column) -> Column:
