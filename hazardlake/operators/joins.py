@@ -1,9 +1,8 @@
 """Joins used by the marts.
 
-Dimension tables (gauges, regions, code lookups) are broadcast only after a
-bounded row count proves them small; past the bound the join falls back to a
-shuffle join, which AQE may still turn into a broadcast from runtime sizes or
-split when one key is skewed.
+Spark chooses how to join from the sizes in bytes, before and during the run:
+a small dimension (gauges, regions, code lookups) is broadcast, a large one is
+shuffled, and a skewed key is split.
 """
 
 from __future__ import annotations
@@ -13,33 +12,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven under the bound."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join facts to a dimension, broadcasting the dimension when it is small."""
-    return facts.join(small_side(dim, max_rows), on, how)
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join facts to a dimension."""
+    return facts.join(dim, on, how)
 
 
 def restrict_to(df: DataFrame, valid: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose keys occur in ``valid``; never multiplies rows."""
-    return df.join(small_side(valid.select(*keys).distinct()), keys, "left_semi")
+    return df.join(valid.select(*keys).distinct(), keys, "left_semi")
 
 
 def anti_join_null_safe(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
@@ -60,5 +45,5 @@ def lookup_value(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str
     one = (lookup.where(F.col(right_key).isNotNull())
            .groupBy(F.col(right_key).alias("__lk"))
            .agg(agg(value).alias(out)))
-    joined = df.join(small_side(one), df[left_key] == F.col("__lk"), "left")
+    joined = df.join(one, df[left_key] == F.col("__lk"), "left")
     return joined.drop("__lk")

@@ -163,8 +163,7 @@ def merge_into(spark: SparkSession, source: DataFrame, path: str, keys: list[str
         return read_back(spark, path, first)
     target = stored
     if partition_by:
-        touched = source.select(*partition_by).distinct()
-        target = target.join(F.broadcast(touched) if _is_small(touched) else touched, partition_by, "left_semi")
+        target = target.where(in_partitions_of(source, partition_by))
     stage = scratch_path(spark, "stage")
     new_state = merged(target)
     new_state.write.mode("overwrite").parquet(stage)
@@ -176,8 +175,19 @@ def merge_into(spark: SparkSession, source: DataFrame, path: str, keys: list[str
     return read_back(spark, path, staged)
 
 
-def _is_small(df: DataFrame, max_rows: int = 100_000) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
+def in_partitions_of(source: DataFrame, columns: list[str]) -> Column:
+    """Holds for rows in the partitions that ``source`` has rows in.
+
+    The partitions' values are listed in the condition, so only their files
+    are read. There are as many as the source touches.
+    """
+    rows = source.select(*columns).distinct().collect()
+    if len(columns) > 1:
+        each = [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(r[c]) for c in columns]) for r in rows]
+        return reduce(lambda a, b: a | b, each, F.lit(False))
+    values = [r[0] for r in rows]
+    listed = F.col(columns[0]).isin([v for v in values if v is not None])
+    return listed | F.col(columns[0]).isNull() if None in values else listed
 
 
 def write_time_partitioned(df: DataFrame, path: str, ts: str, grain: str = "hour",

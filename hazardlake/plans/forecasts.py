@@ -19,7 +19,6 @@ from hazardlake.functions.text import field, join_rest, split_fields, split_word
 from hazardlake.functions.times import issue_slot, is_short_term_slot, parse_time, truncate_hour
 from hazardlake.operators.aggregates import latest_per_key, pick_first, rows_at_min
 from hazardlake.operators.filters import current_rows, delete_where
-from hazardlake.operators.joins import small_side
 from hazardlake.operators.tables import require_rows
 from hazardlake.sources.framed import LINES, explode_lines, framed_rejects, is_framed, with_data_lines, with_lines
 from hazardlake.sources.headed import bind, header_names
@@ -100,14 +99,14 @@ SHORT_COLUMNS = ["reg_id", "tm_fc", "tm_ef", "ta", "rn_st", "wf_pre_cd", "wf_inf
 def _same_run(forecasts: DataFrame, regions: DataFrame) -> DataFrame:
     """Forecasts joined to the region list of the same run (reg_id and data_key)."""
     r = regions.select("reg_id", "data_key", "reg_name")
-    return forecasts.select(*SHORT_COLUMNS).join(small_side(r), ["reg_id", "data_key"])
+    return forecasts.select(*SHORT_COLUMNS).join(r, ["reg_id", "data_key"])
 
 
 def short_forecast_mart(forecasts: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
     """Same-run forecasts with province name and ISO code; ``ta = -99`` removed,
     NULL ``ta`` kept. A city listed under several provinces yields one row each."""
     c = codes.where(F.col("reg_name").isNotNull()).select("reg_name", "region_name", "iso_3166_code")
-    j = _same_run(forecasts, regions).join(small_side(c), "reg_name")
+    j = _same_run(forecasts, regions).join(c, "reg_name")
     j = delete_where(j, F.col("ta") == -99)
     return j.select("reg_id", "region_name", "reg_name", "iso_3166_code", "tm_fc", "tm_ef", "ta", "rn_st",
                     "wf_pre_cd", "wf_info", "data_key")
@@ -157,7 +156,7 @@ HISTORY_COLUMNS = ["reg_id", "doname", "reg_name", "tm_fc", "tm_ef", "ta", "rn_s
 def short_forecast_history_rows(forecasts: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
     """Source rows of the history merge: same run, province, ISO code."""
     c = codes.where(F.col("reg_name").isNotNull()).select("reg_name", "iso_3166_code")
-    j = _same_run(forecasts, regions).join(small_side(c), "reg_name", "left")
+    j = _same_run(forecasts, regions).join(c, "reg_name", "left")
     j = j.where(F.col("ta") != -99)
     iso = F.when(F.col("reg_id") == DUPLICATE_NAME_CITY, F.lit(None).cast("string")).otherwise(F.col("iso_3166_code"))
     return j.withColumns({"iso_3166_code": iso, "doname": province_of_region("reg_id")}).select(*HISTORY_COLUMNS)
@@ -296,7 +295,7 @@ def mid_forecast_mart(temps: DataFrame, land: DataFrame, regions: DataFrame,
     else:
         which = F.broadcast(temps.sparkSession.range(1).select(F.lit(issue).cast("timestamp_ntz").alias("__issue")))
     t = temps.join(which, F.col("tm_fc") == F.col("__issue")).drop("__issue")
-    t = t.join(small_side(region_names(regions)), "reg_id", "left")
+    t = t.join(region_names(regions), "reg_id", "left")
     best = best_land_match(land.join(which, F.col("tm_st") == F.col("__issue")).drop("__issue"))
     j = join_land(t, best)
     out = j.select(

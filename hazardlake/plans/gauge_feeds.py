@@ -144,6 +144,11 @@ def ingest_rain_gauges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_rain_gauges(read_payloads(spark, tables_dir, ["rf_catalog", "rf_details"]))
 
 
+def _last_fetched(readings: DataFrame, key: str) -> DataFrame:
+    rows = readings.withColumn("__gauge", _as_id(key))
+    return latest_per_key(rows, ["__gauge", "ymdhm"], ["fetched_at", "payload_id", "item_no"]).drop("__gauge")
+
+
 def _reading_audit(obs_date: Column, run: dt.datetime):
     r = F.lit(run).cast("timestamp_ntz")
     return [
@@ -153,9 +158,13 @@ def _reading_audit(obs_date: Column, run: dt.datetime):
     ]
 
 
-def ingest_water_level(payloads: DataFrame, valid_gauges: DataFrame, as_of: dt.datetime = LEVEL_RUN) -> DataFrame:
-    """Daily water-level readings of validated gauges; repeats kept."""
+def ingest_water_level(payloads: DataFrame, valid_gauges: DataFrame, as_of: dt.datetime = LEVEL_RUN,
+                       newest_only: bool = False) -> DataFrame:
+    """Daily water-level readings of validated gauges. Repeats are kept, or with
+    ``newest_only`` the one that was fetched last for each gauge and day."""
     r = _items(payloads.where(F.col("source") == "wl_readings"), "content", WL_READING_ITEM)
+    if newest_only:
+        r = _last_fetched(r, "wlobscd")
     obs_date = parse_time("ymdhm", "yyyyMMdd")
     rows = r.select(
         _as_id("wlobscd").alias("obs_id"),
@@ -172,9 +181,13 @@ def ingest_water_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_water_level(p, ingest_level_gauges(p))
 
 
-def ingest_rainfall(payloads: DataFrame, valid_gauges: DataFrame, as_of: dt.datetime = RAIN_RUN) -> DataFrame:
-    """Daily rainfall readings of validated gauges; repeats kept."""
+def ingest_rainfall(payloads: DataFrame, valid_gauges: DataFrame, as_of: dt.datetime = RAIN_RUN,
+                    newest_only: bool = False) -> DataFrame:
+    """Daily rainfall readings of validated gauges. Repeats are kept, or with
+    ``newest_only`` the one that was fetched last for each gauge and day."""
     r = _items(payloads.where(F.col("source") == "rf_readings"), "content", RF_READING_ITEM)
+    if newest_only:
+        r = _last_fetched(r, "rfobscd")
     obs_date = parse_time("ymdhm", "yyyyMMdd")
     rows = r.select(
         _as_id("rfobscd").alias("obs_id"),

@@ -281,7 +281,7 @@ def backfill_ranges(as_of: dt.date, years=None) -> list[tuple[dt.date, dt.date,
         except ValueError:
             continue
         start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
-        if as_of < end:
+        if as_of <= end:
             end = as_of.replace(day=1) - dt.timedelta(days=1)
         if end >= start:
             out.append((start, end, str(y).strip()))

@@ -193,7 +193,8 @@ def annual_disaster_counts(payloads: DataFrame, years: list[int] = (2024,),
            .select("anldt", "anlrst", "anlval", "hjdcd", "dv", "value").distinct()
            .withColumn("year", F.year(parse_time(F.trim("anldt"), "yyyyMMdd"))))
     spi_counts = spi.where(F.col("year").isin(years)).groupBy("year").agg(
-        count_if(F.col("value") > 2).alias("flood"), count_if(F.col("value") < -2).alias("drought"))
+        count_if(outside_band("value") & (F.col("value") > 0)).alias("flood"),
+        count_if(outside_band("value") & (F.col("value") < 0)).alias("drought"))
     out = base
     for part in (dust, fire, typhoon, quakes, spi_counts):
         out = out.join(part, "year", "left")
@@ -255,10 +256,9 @@ def emergency_new_by_count_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def emergency_alert_text(m: DataFrame) -> Column:
-    """Alert text of an emergency message."""
-    return F.format_string(
-        "<긴급 재난 문자 알림!>\n\n<지역> \n%s\n\n<발생 시간> \n%s\n\n<긴급단계> \n%s\n\n<재해 구분명> \n%s\n\n<내용> \n%s",
-        F.col("RCPTN_RGN_NM"), F.col("CRT_DT"), F.col("EMRG_STEP_NM"), F.col("DST_SE_NM"), F.col("MSG_CN"))
+    """Alert text of an emergency message: what and how urgent, the message itself, then where and when."""
+    return F.format_string("[%s · %s] %s\n↳ %s, %s", F.col("DST_SE_NM"), F.col("EMRG_STEP_NM"), F.col("MSG_CN"),
+                           F.col("RCPTN_RGN_NM"), F.col("CRT_DT"))
 
 
 def first_emergency_messages(payloads: DataFrame) -> DataFrame:
@@ -283,7 +283,7 @@ def flood_bulletins(payloads: DataFrame, trim: bool = True) -> DataFrame:
     """Every bulletin item of the flood payloads that carry a content list."""
     rows = scan_json_records(payloads.where(F.col("source") == "flood"), ["content"], FLOOD_ITEM)
     vals = [(F.trim(F.col("item").getField(f)) if trim else F.col("item").getField(f)).alias(f) for f in FLOOD_FIELDS]
-    return rows.select("payload_id", "fetched_at", "item_no", *vals)
+    return rows.select("payload_id", "fetched_at", "item_no", *vals, F.col("item.ancnm").alias("announced_by"))
 
 
 def flood_message() -> Column:
@@ -317,7 +317,7 @@ def unseen_bulletins(payloads: DataFrame) -> DataFrame:
     current = tagged.where(F.col("__new").isNotNull() & F.col("ancdt").isNotNull())
     earlier = tagged.where(F.col("__new").isNull())
     out = anti_join_null_safe(current, earlier, BULLETIN_KEYS)
-    return out.select("no", "sttnm", "ancdt", "kind", "rvrnm").distinct()
+    return first_per_key(out, BULLETIN_KEYS, ["item_no"]).select("no", "sttnm", "ancdt", "kind", "rvrnm")
 
 
 def unseen_bulletins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,8 +347,8 @@ def land_bulletins_by_announcer(payloads: DataFrame, out_path: str) -> DataFrame
     """Write bulletins partitioned by announcement day and announcer, then read
     them back (the written data set is the result)."""
     b = flood_bulletins(payloads).where(F.col("ancdt").isNotNull() & (F.col("ancdt") != ""))
-    rows = b.select("no", "sttnm", "ancdt", "kind", "payload_id", "ancnm")
-    back = write_by_group(rows, out_path, F.substring("ancdt", 1, 8), F.col("ancnm"), names=("day", "announcer"))
+    rows = b.select("no", "sttnm", "ancdt", "kind", "payload_id", "announced_by")
+    back = write_by_group(rows, out_path, F.substring("ancdt", 1, 8), F.col("announced_by"), names=("day", "announcer"))
     return back.select("day", "announcer", "no", "sttnm", "ancdt", "kind", "payload_id")
 
 
@@ -548,7 +548,7 @@ typhoon AS (
   FROM newest WHERE source = 'typhoon'),
 quakes AS (SELECT count(*) AS n FROM ({EARTHQUAKE_MART_SQL})),
 spi AS (
-  SELECT count(*) FILTER (WHERE v > 2) AS flood, count(*) FILTER (WHERE v < -2) AS drought FROM (
+  SELECT count(*) FILTER (WHERE v > 2 AND NOT isnan(v)) AS flood, count(*) FILTER (WHERE v < -2) AS drought FROM (
     SELECT DISTINCT anldt, anlrst, anlval, hjdcd, TRY_CAST(anlval AS DOUBLE) AS v
     FROM ({"WITH " + _xml_items_sql("spi", "item", SPI_FIELDS) + " SELECT * FROM x"})
     WHERE dv = 'SPI3' AND year(TRY_STRPTIME(anldt, '%Y%m%d')) = 2024))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from hazardlake.functions.times import parse_time
+from hazardlake.operators.filters import outside_band
 from hazardlake.operators.joins import anti_join_null_safe
 from hazardlake.operators.tables import (
     merge_into, overwrite_slots, read_back, read_or_none, replace_table, require_rows, safe_name,
@@ -173,7 +175,7 @@ def load_drought_index(payloads: DataFrame, warehouse: str, as_of: dt.datetime =
     week = hazards.drought_week_items(payloads, as_of).withColumn("run", run)
     overwrite_slots(week, table(warehouse, "spi_archive"), ["run"])
     stored = read_back(payloads.sparkSession, table(warehouse, "spi_archive"), week).where(F.col("run") == run)
-    extremes = stored.where((F.col("anlval") < -2) | (F.col("anlval") > 2))
+    extremes = stored.where(outside_band("anlval"))
     overwrite_slots(extremes, table(warehouse, "SPI"), ["run"])
     return read_back(payloads.sparkSession, table(warehouse, "SPI"), extremes).drop("run")
 
@@ -201,13 +203,13 @@ def load_annual_disaster_counts(payloads: DataFrame, warehouse: str, years=(2024
     ledger = table(warehouse, "natural_disasters_spi_counted")
     items = (hazards.spi_items(payloads).where(F.col("dv") == hazards.DROUGHT_INDEX)
              .select("anldt", "anlrst", F.col("value").alias("anlval"), "hjdcd").distinct()
-             .withColumn("year", F.year(F.to_date("anldt", "yyyyMMdd"))).where(F.col("year").isin(list(years))))
+             .withColumn("year", F.year(parse_time(F.trim("anldt"), "yyyyMMdd"))).where(F.col("year").isin(list(years))))
     counted = read_or_none(spark, ledger)
     fresh = items if counted is None else anti_join_null_safe(items, counted, SPI_ITEM_KEY)
     fresh.write.mode("append").parquet(ledger)
     totals = read_back(spark, ledger, items).groupBy("year").agg(
-        F.sum(F.when(F.col("anlval") > 2, 1).otherwise(0)).cast("bigint").alias("flood"),
-        F.sum(F.when(F.col("anlval") < -2, 1).otherwise(0)).cast("bigint").alias("drought"))
+        F.count_if(outside_band("anlval") & (F.col("anlval") > 0)).alias("flood"),
+        F.count_if(outside_band("anlval") & (F.col("anlval") < 0)).alias("drought"))
     counts = hazards.annual_disaster_counts(payloads, years, as_of).drop("flood", "drought")
     new = counts.join(totals, "year", "left").select(
         "year", "dust", "frfire", "typhoon", "equake",

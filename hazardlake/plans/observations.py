@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hazardlake.functions.text import field, join_rest, split_words
 from hazardlake.operators.aggregates import latest_per_key
 from hazardlake.operators.filters import drop_sentinels, replace_sentinels, same_calendar_day
-from hazardlake.operators.joins import small_side
 from hazardlake.operators.tables import merge_into, require_rows
 from hazardlake.sources.framed import framed_rejects, scan_framed_text
 from hazardlake.sources.tables import read_payloads, read_table
@@ -177,7 +176,7 @@ def on_this_day(obs: DataFrame, stations: DataFrame, as_of: dt.date = DEFAULT_OB
     o = same_calendar_day(o, "tm_id", as_of)
     o = replace_sentinels(drop_sentinels(o, TEMPERATURES))
     names = stations.select("stn_id", "stn_ko")
-    j = o.join(small_side(names), "stn_id", "left")
+    j = o.join(names, "stn_id", "left")
     out = j.select("stn_ko", "tm_id", *TEMPERATURES, *CLEANED, "stn_id", "data_key", "created_at", "updated_at")
     return latest_per_key(out, ON_THIS_DAY_KEYS, ["created_at", "updated_at", *TEMPERATURES, *CLEANED])
 

@@ -10,7 +10,6 @@ from hazardlake.functions.codes import NO_INFO, PRECIP_LABELS, decode
 from hazardlake.functions.times import format_values, parse_time
 from hazardlake.operators.aggregates import latest_per_key
 from hazardlake.operators.filters import union_sources
-from hazardlake.operators.joins import small_side
 from hazardlake.plans.forecasts import best_land_match, join_land, region_names
 from hazardlake.sources.records import scan_json_records
 from hazardlake.sources.tables import read_payloads, read_table
@@ -64,7 +63,7 @@ def provider_comparison(temps: DataFrame, land: DataFrame, regions: DataFrame, p
     millimetres is shown as two-decimal text in the precipitation column.
     """
     t = temps.where((F.col("reg_id") == city) & (F.hour("tm_fc") == AGENCY_ISSUE_HOUR) & (F.minute("tm_fc") == 0))
-    t = t.join(small_side(region_names(regions)), "reg_id", "left")
+    t = t.join(region_names(regions), "reg_id", "left")
     issues = t.select(F.col("tm_fc").alias("__i")).distinct()
     best = best_land_match(land.join(issues, F.col("tm_st") == F.col("__i"), "left_semi"))
     agency = join_land(t, best).select(

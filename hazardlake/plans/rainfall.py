@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazardlake.operators.joins import join_dimension, small_side
+from hazardlake.operators.joins import join_dimension
 from hazardlake.operators.tables import publish_view
 from hazardlake.sources.tables import read_table
 
@@ -74,11 +74,11 @@ def rain_gauge_regions(gauges: DataFrame, aliases: DataFrame, codes: DataFrame)
     iso = codes.select(F.col("region_name").alias("__rn"), F.col("iso_3166_code").alias("iso_code")).distinct()
     g = gauges.where(F.col("addr").isNotNull() & F.col("rel_river").isNotNull()).select(
         "obs_id", "rel_river", raw_sido(F.col("addr")).alias("__raw"))
-    g = g.join(small_side(alias), g["__raw"] == alias["raw_sido"], "left").select(
+    g = g.join(alias, g["__raw"] == alias["raw_sido"], "left").select(
         "obs_id", "rel_river", F.coalesce("standard_sido", "__raw").alias("sido"))
-    g = g.join(small_side(supported), (g["rel_river"] == supported["rel_river"]) & (g["sido"] == supported["__sup"]),
+    g = g.join(supported, (g["rel_river"] == supported["rel_river"]) & (g["sido"] == supported["__sup"]),
                "left_semi")
-    g = g.join(small_side(iso), g["sido"] == iso["__rn"], "left").drop("__rn")
+    g = g.join(iso, g["sido"] == iso["__rn"], "left").drop("__rn")
     return g
 
 

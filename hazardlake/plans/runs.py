@@ -43,7 +43,8 @@ def mid_forecast_refresh(spark: SparkSession, payloads: DataFrame, regions: Data
     (a rerun replaces its issue slot), merge the region list, then merge the
     forecast mart for the newest issue. Returns the mart."""
     region_rows = require_rows(forecasts.ingest_mid_regions(payloads), "fct_medm_reg_list")
-    merge_into(spark, region_rows, _at(warehouse, "fct_medm_reg_list"), forecasts.REGION_KEYS, order_by=["data_key"])
+    regions = merge_into(spark, region_rows, _at(warehouse, "fct_medm_reg_list"), forecasts.REGION_KEYS,
+                         order_by=["data_key"], base=regions)
     temps = forecasts.ingest_mid_temperature(payloads).withColumn("issue", _slot("tm_fc"))
     overwrite_slots(temps, _at(warehouse, "fct_afs_wc_info"), ["issue"])
     land = forecasts.ingest_mid_land(payloads).withColumn("issue", _slot("tm_st"))
@@ -82,7 +83,7 @@ def water_level_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFra
     replace_table(level_gauges, info)
     stations = read_back(spark, info, level_gauges)
     replace_table(stations.select("obs_id"), _at(warehouse, "valid_level_ids"))
-    readings = upsert_readings(spark, gauge_feeds.ingest_water_level(payloads, stations, as_of), data, log,
+    readings = upsert_readings(spark, gauge_feeds.ingest_water_level(payloads, stations, as_of, newest_only=True), data, log,
                                ["water_level", "flow"]).drop(MONTH)
     publish_view(gauges.water_level_detail(readings, stations), "water_level_detail")
     return publish_view(gauges.water_level_summary(readings, stations), "water_level_summary")
@@ -102,7 +103,7 @@ def rainfall_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFrame,
     rain_gauges = gauge_feeds.ingest_rain_gauges(payloads, as_of)
     replace_table(rain_gauges, info)
     stations = read_back(spark, info, rain_gauges)
-    readings = upsert_readings(spark, gauge_feeds.ingest_rainfall(payloads, stations, as_of), data, log,
+    readings = upsert_readings(spark, gauge_feeds.ingest_rainfall(payloads, stations, as_of, newest_only=True), data, log,
                                ["rainfall"]).drop(MONTH)
     summary = publish_view(rainfall.regional_rainfall(readings, stations, aliases, codes),
                            "rainfall_data_local_summary")
@@ -133,8 +134,8 @@ def gauge_backfill(spark: SparkSession, payloads: DataFrame, level_gauges: DataF
     range tag, the stations planned and readings loaded.
     """
     plan = gauges.plan_backfill(level_gauges, rain_gauges, as_of, years)
-    level_new = gauge_feeds.ingest_water_level(payloads, gauge_feeds.ingest_level_gauges(payloads))
-    rain_new = gauge_feeds.ingest_rainfall(payloads, gauge_feeds.ingest_rain_gauges(payloads))
+    level_new = gauge_feeds.ingest_water_level(payloads, gauge_feeds.ingest_level_gauges(payloads), newest_only=True)
+    rain_new = gauge_feeds.ingest_rainfall(payloads, gauge_feeds.ingest_rain_gauges(payloads), newest_only=True)
 
     def in_plan(rows: DataFrame, kind: str) -> DataFrame:
         p = plan.where(F.col("kind") == kind)

@@ -239,12 +239,8 @@ def warning_snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ------------------------------------------------------------ digests
 
-DIGEST_HEADERS = {
-    "raised": "|| 특보 발생 || 현재시각: {time} || \n",
-    "lifted": "|| 특보 해제 || 현재시각: {time} || \n",
-}
-DIGEST_RULE = "=================================="
-DIGEST_ITEM_RULE = "----------------------------------"
+# What a digest says about the warnings it lists.
+DIGEST_NEWS = {"raised": "새로 발표", "lifted": "해제"}
 
 
 def render_digest(changes: DataFrame, keys: list[str], as_of: dt.datetime | None = None) -> DataFrame:
@@ -254,11 +250,9 @@ def render_digest(changes: DataFrame, keys: list[str], as_of: dt.datetime | None
     The warnings of one text are gathered with ``collect_list``; a digest is
     one chat message, so its size is bounded by the warnings active at once.
     """
-    item = F.format_string(
-        "지역 : %s\n상세 위치 : %s\n발효시간 : %s\n특보명 : %s\n수준 : %s\n" + DIGEST_ITEM_RULE,
-        F.coalesce(F.col("reg_up_ko"), F.lit("N/A")), F.coalesce(F.col("reg_ko"), F.lit("N/A")),
-        F.coalesce(F.date_format("tm_ef", "yyyy-MM-dd HH:mm:ss"), F.lit("N/A")),
-        F.coalesce(F.col("wrn_id"), F.lit("N/A")), F.coalesce(F.col("wrn_lvl"), F.lit("N/A")))
+    shown = [F.coalesce(c, F.lit("-")) for c in (
+        F.col("wrn_id"), F.col("wrn_lvl"), F.col("reg_up_ko"), F.col("reg_ko"), F.date_format("tm_ef", "MM/dd HH:mm"))]
+    item = F.format_string("* %s\n  단계 %s\n  시도 %s\n  구역 %s\n  발효 %s", *shown)
     order = F.struct("reg_up_ko", "reg_ko", "tm_ef", "wrn_id", "wrn_lvl", "reg_id", "wrn_cmd")
     g = changes.groupBy(*keys, "change").agg(
         F.sort_array(F.collect_list(F.struct(order.alias("o"), item.alias("t")))).alias("items"),
@@ -267,10 +261,9 @@ def render_digest(changes: DataFrame, keys: list[str], as_of: dt.datetime | None
     )
     stamp = F.date_format(F.coalesce(F.col("stamp").cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz")),
                           "yyyy-MM-dd HH:mm:ss")
-    header = (F.when(F.col("change") == "raised", F.format_string(DIGEST_HEADERS["raised"].replace("{time}", "%s"), stamp))
-              .otherwise(F.format_string(DIGEST_HEADERS["lifted"].replace("{time}", "%s"), stamp)))
-    body = F.array_join(F.transform("items", lambda x: x.getField("t")), "\n")
-    text = F.concat_ws("\n", header, F.lit(DIGEST_RULE), body, F.lit(DIGEST_RULE))
+    news = F.when(F.col("change") == "raised", DIGEST_NEWS["raised"]).otherwise(DIGEST_NEWS["lifted"])
+    header = F.format_string("%s 기상특보 %d건 %s", stamp, F.col("warnings"), news)
+    text = F.concat_ws("\n", header, F.transform("items", lambda x: x.getField("t")))
     return g.select(*keys, "change", "warnings", text.alias("text"))
 
 

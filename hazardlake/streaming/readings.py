@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.joins import small_side
-from hazardlake.operators.tables import overwrite_slots, read_back, read_or_none
+from hazardlake.operators.tables import in_partitions_of, overwrite_slots, read_back, read_or_none
 from hazardlake.plans.gauges import readings_current
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_table
@@ -34,10 +33,9 @@ def revise_handler(current_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*READING_COLUMNS).withColumn(MONTH, F.date_format("obs_date", "yyyyMM"))
-        touched = rows.select(MONTH).distinct()
         current = read_or_none(spark, current_path)
         if current is not None:
-            rows = rows.unionByName(current.join(small_side(touched, 100_000), MONTH, "left_semi"))
+            rows = rows.unionByName(current.where(in_partitions_of(rows, [MONTH])))
         new_state = readings_current(rows.drop(MONTH), ["water_level", "flow"]).withColumn(
             MONTH, F.date_format("obs_date", "yyyyMM"))
         stage = scratch_path(spark, "revise-stage")

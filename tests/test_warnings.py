@@ -48,7 +48,7 @@ def test_changes_across_polls_and_days(spark):
                    (4, "raised", "L2")]
     digest = W.render_digest(W.warning_changes(p).where("payload_id = 3"), ["payload_id"]).collect()
     assert len(digest) == 1 and digest[0].warnings == 2
-    assert digest[0].text.startswith("|| 특보 해제 || 현재시각: 2024-01-02 02:00:00 || ")
+    assert digest[0].text.startswith("2024-01-02 02:00:00 기상특보 2건 해제\n")
     assert digest[0].text.count("지역 : ") == 2
 
 
@@ -75,4 +75,4 @@ def test_digest_job_has_one_text_per_change(spark, small_dir):
     kinds = [r.change for r in rows]
     assert len(kinds) == len(set(kinds)) and set(kinds) <= {"raised", "lifted"}
     for r in rows:
-        assert r.text.count("지역 : ") == r.warnings
+        assert r.text.count("구역 ") == r.warnings
