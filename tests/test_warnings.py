@@ -49,7 +49,7 @@ def test_changes_across_polls_and_days(spark):
     digest = W.render_digest(W.warning_changes(p).where("payload_id = 3"), ["payload_id"]).collect()
     assert len(digest) == 1 and digest[0].warnings == 2
     assert digest[0].text.startswith("2024-01-02 02:00:00 기상특보 2건 해제\n")
-    assert digest[0].text.count("지역 : ") == 2
+    assert digest[0].text.count("구역 ") == 2
 
 
 def test_warning_history(spark):
