@@ -102,8 +102,10 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table stored at ``path``, or None when nothing is stored there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
