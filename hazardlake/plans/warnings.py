@@ -168,8 +168,8 @@ def newest_poll(payloads: DataFrame) -> DataFrame:
 def active_warning_mart(payloads: DataFrame, codes: DataFrame) -> DataFrame:
     """The newest snapshot with each province's map code (greatest when the
     lookup lists several); the lookup never adds or removes rows."""
-    snap = ingest_active_warnings(payloads).join(F.broadcast(newest_poll(payloads)), "payload_id", "left_semi")
-    out = lookup_value(snap, codes, "reg_up_ko", "region_name", "map_code", "code", "max")
+    newest = payloads.join(F.broadcast(newest_poll(payloads)), "payload_id", "left_semi")
+    out = lookup_value(ingest_active_warnings(newest), codes, "reg_up_ko", "region_name", "map_code", "code", "max")
     return out.select(*SNAPSHOT_COLUMNS, "data_key", "code")
 
 
@@ -220,14 +220,46 @@ def warning_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warning_changes(read_payloads(spark, tables_dir, "wrn_now"))
 
 
+def numbered_polls(payloads: DataFrame) -> DataFrame:
+    """Polls numbered from 1 in order, counted within each day and then over days."""
+    p = polls(payloads).select("payload_id", "fetched_at", F.to_date("fetched_at").alias("day"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = count_by(p, ["day"]).select("day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("before"))
+    in_day = F.row_number().over(Window.partitionBy("day").orderBy("fetched_at", "payload_id"))
+    p = p.withColumn("in_day", in_day).join(F.broadcast(days), "day")
+    return p.select("payload_id", "fetched_at", (F.col("before") + F.col("in_day")).alias("poll"))
+
+
+def warning_spells(payloads: DataFrame) -> DataFrame:
+    """How long each warning stayed in force: one row per unbroken run of polls that show it.
+
+    ``lifted_at`` is the time of the first poll that no longer shows the
+    warning, NULL while the newest one does. A warning that comes back, or
+    changes its level, starts anew.
+    """
+    numbered = numbered_polls(payloads)
+    shown = ingest_active_warnings(payloads).select("payload_id", *COMPARED).distinct().join(numbered, "payload_id")
+    rank = F.row_number().over(Window.partitionBy(*COMPARED).orderBy("poll"))
+    spells = shown.withColumn("run", F.col("poll") - rank).groupBy(*COMPARED, "run").agg(
+        F.min("fetched_at").alias("raised_at"), F.max("fetched_at").alias("last_seen_at"),
+        (F.max("poll") + 1).alias("next_poll"), F.count(F.lit(1)).alias("polls"))
+    after = numbered.select(F.col("poll").alias("next_poll"), F.col("fetched_at").alias("lifted_at"))
+    return spells.join(after, "next_poll", "left").select(*COMPARED, "raised_at", "last_seen_at", "lifted_at", "polls")
+
+
+def warning_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warning_spells(read_payloads(spark, tables_dir, "wrn_now"))
+
+
 def warning_snapshot_diff(payloads: DataFrame) -> DataFrame:
     """Raised and lifted rows between the two newest polls."""
-    pairs = poll_pairs(payloads)
-    newest = F.broadcast(newest_poll(payloads))
-    pair = pairs.join(newest, "payload_id").select(F.col("payload_id").alias("__new"), F.col("prev_id").alias("__old"))
-    snap = ingest_active_warnings(payloads).select("payload_id", *COMPARED)
-    new = snap.join(F.broadcast(pair.select("__new")), F.col("payload_id") == F.col("__new")).select(*COMPARED)
-    old = snap.join(F.broadcast(pair.select("__old")), F.col("payload_id") == F.col("__old")).select(*COMPARED)
+    newest = newest_poll(payloads)
+    before = poll_pairs(payloads).join(F.broadcast(newest), "payload_id").select(F.col("prev_id").alias("payload_id"))
+
+    def shown(poll):
+        return ingest_active_warnings(payloads.join(F.broadcast(poll), "payload_id", "left_semi")).select(*COMPARED)
+
+    new, old = shown(newest), shown(before)
     raised = new.subtract(old).withColumn("change", F.lit("raised"))
     lifted = old.subtract(new).withColumn("change", F.lit("lifted"))
     return raised.unionByName(lifted).select("change", *COMPARED)
@@ -399,3 +431,18 @@ UNION ALL
 SELECT payload_id, polled_at, 'lifted', * EXCLUDE (payload_id, polled_at)
 FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
 """
+
+WARNING_SPELLS_SQL = f"""
+WITH polls AS (SELECT payload_id, fetched_at, row_number() OVER (ORDER BY fetched_at, payload_id) AS poll
+               FROM feed_payloads WHERE source = 'wrn_now' AND body IS NOT NULL),
+snap AS (SELECT DISTINCT payload_id, reg_up, reg_up_ko, reg_id, reg_ko, tm_fc, tm_ef, wrn_id, wrn_lvl, wrn_cmd
+         FROM ({INGEST_ACTIVE_WARNINGS_SQL})),
+runs AS (SELECT snap.* EXCLUDE (payload_id), fetched_at, poll, poll - row_number() OVER (
+                  PARTITION BY reg_up, reg_up_ko, reg_id, reg_ko, tm_fc, tm_ef, wrn_id, wrn_lvl, wrn_cmd ORDER BY poll) AS run
+         FROM snap JOIN polls USING (payload_id)),
+spells AS (SELECT reg_up, reg_up_ko, reg_id, reg_ko, tm_fc, tm_ef, wrn_id, wrn_lvl, wrn_cmd, min(fetched_at) AS raised_at,
+                  max(fetched_at) AS last_seen_at, max(poll) + 1 AS next_poll, count(*) AS polls
+           FROM runs GROUP BY reg_up, reg_up_ko, reg_id, reg_ko, tm_fc, tm_ef, wrn_id, wrn_lvl, wrn_cmd, run)
+SELECT spells.* EXCLUDE (next_poll, polls), polls.fetched_at AS lifted_at, spells.polls
+FROM spells LEFT JOIN polls ON polls.poll = next_poll
+"""
