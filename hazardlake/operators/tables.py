@@ -94,18 +94,25 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     reads back as an empty table instead of failing."""
     try:
         return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return spark.createDataFrame([], like.schema)
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because no data lies at the path."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table stored at ``path``, or None when nothing is stored there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+        if not nothing_stored(error):
+            raise
+        return None
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

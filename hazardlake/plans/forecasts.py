@@ -2,9 +2,8 @@
 provinces and ISO codes, and mid-term temperature forecasts paired with the
 area's sky, precipitation and rain probability.
 
-Region and code lookups are fixed-size dimensions and are broadcast behind a
-row-count check; forecasts, which grow with issues and regions, are only
-ever scanned and shuffled by their own keys.
+Region and code lookups are small dimensions; forecasts, which grow with
+issues and regions, are only ever scanned and shuffled by their own keys.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from hazardlake.operators.aggregates import latest_per_key, pick_first, rows_at_
 from hazardlake.operators.filters import current_rows, delete_where
 from hazardlake.operators.tables import require_rows
 from hazardlake.sources.framed import LINES, explode_lines, framed_rejects, is_framed, with_data_lines, with_lines
-from hazardlake.sources.headed import bind, header_names
+from hazardlake.sources.headed import bind, header_names, short_line_rejects
 from hazardlake.sources.tables import read_payloads, read_table
 
 REGION_COLUMNS = ["reg_id", "tm_st", "tm_ed", "reg_sp", "reg_name"]
@@ -251,6 +250,7 @@ def mid_temp_land_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 MID_ISSUE_HOURS = (6, 18)
 MID_MART_KEYS = ["wc_reg_id", "tm_fc", "tm_ef", "data_key"]
+MID_MERGE_KEYS = ["reg_name", *MID_MART_KEYS]
 
 
 def latest_mid_issue(temps: DataFrame) -> DataFrame:
@@ -470,16 +470,35 @@ def _short_lines(payloads: DataFrame, source: str, require_frame: bool) -> DataF
     return explode_lines(with_data_lines(p, anchor=HEADER), ["payload_id", "fetched_at", "names"])
 
 
+def short_forecast_lines(payloads: DataFrame) -> DataFrame:
+    """Lines of framed short-term forecast payloads with their fields ``f``, the end-of-row mark dropped."""
+    fields = F.split(F.col("line"), ",")
+    return _short_lines(payloads, "fct_afs_dl", True).withColumn(
+        "f", F.slice(fields, 1, F.greatest(F.size(fields) - 1, F.lit(0))))
+
+
+def short_region_lines(payloads: DataFrame) -> DataFrame:
+    """Lines of short-term region lists with their words ``f``."""
+    return _short_lines(payloads, "fct_shrt_reg", False).withColumn("f", split_words(F.col("line")))
+
+
+def short_rejects(payloads: DataFrame) -> DataFrame:
+    """Refused payloads and lines of the two short-term feeds."""
+    unframed = framed_rejects(payloads.where(F.col("source") == "fct_afs_dl"))
+    empty = payloads.where((F.col("source") == "fct_shrt_reg") & F.col("body").isNull()).select(
+        "payload_id", "source", F.lit("empty body").alias("reason"))
+    return (unframed.unionByName(empty).withColumn("line_no", F.lit(None).cast("int"))
+            .unionByName(short_line_rejects(short_forecast_lines(payloads), "fct_afs_dl"))
+            .unionByName(short_line_rejects(short_region_lines(payloads), "fct_shrt_reg")))
+
+
 def ingest_short_forecast(payloads: DataFrame) -> DataFrame:
     """Short-term forecast rows, fields bound to the payload's header names.
 
-    The last comma field (end-of-row mark) is dropped; lines with fewer
-    fields than names are refused. ``data_key`` is the issue slot.
+    Lines with fewer fields than names are refused. ``data_key`` is the issue slot.
     """
-    f = _short_lines(payloads, "fct_afs_dl", True)
-    fields = F.split(F.col("line"), ",")
-    f = f.withColumn("f", F.slice(fields, 1, F.greatest(F.size(fields) - 1, F.lit(0))))
-    f = f.where(F.size("f") >= F.size("names"))
+    f = short_forecast_lines(payloads).where(F.size("f") >= F.size("names"))
+
     def b(name):
         return bind(F.col("f"), F.col("names"), name)
 
@@ -505,8 +524,7 @@ def ingest_short_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def ingest_short_regions(payloads: DataFrame) -> DataFrame:
     """Current short-term region rows: white-space fields bound by header
     position, the last name taking the remaining words."""
-    f = _short_lines(payloads, "fct_shrt_reg", False).withColumn("t", split_words(F.col("line")))
-    f = f.where(F.size("t") >= F.size("names"))
+    f = short_region_lines(payloads).withColumnRenamed("f", "t").where(F.size("t") >= F.size("names"))
     last = F.element_at(F.col("names"), -1)
 
     def b(name):

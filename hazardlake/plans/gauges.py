@@ -29,37 +29,35 @@ THRESHOLDS = ["attn_level", "warn_level", "danger_level"]
 def water_level_summary(readings: DataFrame, gauges: DataFrame) -> DataFrame:
     """Per day and river, readings at or above each gauge threshold.
 
-    Counts are cumulative (a danger reading also counts as warning and
-    attention). Only groups with at least one attention-level reading are
-    kept. Every landed reading row counts, repeats included.
+    A danger reading also counts as warning and attention, even where a
+    gauge's thresholds are out of order; a NULL threshold is never reached.
+    Only groups with at least one attention-level reading are kept. Every
+    landed reading row counts, repeats included.
     """
-    g = gauges.select("obs_id", "rel_river", *THRESHOLDS).where(
-        F.col("rel_river").isNotNull()
-        & F.col("attn_level").isNotNull()
-        & F.col("warn_level").isNotNull()
-        & F.col("danger_level").isNotNull()
-    )
+    g = gauges.select("obs_id", "rel_river", *THRESHOLDS)
     r = readings.select("obs_id", "obs_date", "water_level").where(F.col("water_level").isNotNull())
     j = join_dimension(r, g, "obs_id")
     wl = F.col("water_level")
+    danger = wl >= F.col("danger_level")
+    warning = danger | (wl >= F.col("warn_level"))
     out = j.groupBy("obs_date", "rel_river").agg(
-        count_if(wl >= F.col("attn_level")).alias("attn_count"),
-        count_if(wl >= F.col("warn_level")).alias("warn_count"),
-        count_if(wl >= F.col("danger_level")).alias("danger_count"),
+        count_if(warning | (wl >= F.col("attn_level"))).alias("attn_count"),
+        count_if(warning).alias("warn_count"),
+        count_if(danger).alias("danger_count"),
     )
     return out.where(F.col("attn_count") > 0)
 
 
 WATER_LEVEL_SUMMARY_SQL = """
-SELECT r.obs_date, g.rel_river,
-       SUM(CASE WHEN r.water_level >= g.attn_level THEN 1 ELSE 0 END)::BIGINT AS attn_count,
-       SUM(CASE WHEN r.water_level >= g.warn_level THEN 1 ELSE 0 END)::BIGINT AS warn_count,
-       SUM(CASE WHEN r.water_level >= g.danger_level THEN 1 ELSE 0 END)::BIGINT AS danger_count
-FROM level_readings r JOIN level_gauges g ON r.obs_id = g.obs_id
-WHERE r.water_level IS NOT NULL AND g.rel_river IS NOT NULL
-  AND g.attn_level IS NOT NULL AND g.warn_level IS NOT NULL AND g.danger_level IS NOT NULL
-GROUP BY r.obs_date, g.rel_river
-HAVING SUM(CASE WHEN r.water_level >= g.attn_level THEN 1 ELSE 0 END) > 0
+SELECT * FROM (
+  SELECT r.obs_date, g.rel_river,
+         count(*) FILTER (WHERE water_level >= attn_level OR water_level >= warn_level OR water_level >= danger_level)
+           AS attn_count,
+         count(*) FILTER (WHERE water_level >= warn_level OR water_level >= danger_level) AS warn_count,
+         count(*) FILTER (WHERE water_level >= danger_level) AS danger_count
+  FROM level_readings r JOIN level_gauges g ON r.obs_id = g.obs_id
+  WHERE r.water_level IS NOT NULL GROUP BY r.obs_date, g.rel_river)
+WHERE attn_count > 0
 """
 
 
@@ -267,8 +265,8 @@ def backfill_ranges(as_of: dt.date, years=None) -> list[tuple[dt.date, dt.date,
     """Date ranges a reading fetch needs, as plain parameters.
 
     Without years: month start to ``as_of``, tagged ``yyyyMM``. With years:
-    Jan 1 to Dec 31 per year, except that a year not yet finished on
-    ``as_of`` ends with the last day of the previous month. Ranges that end
+    Jan 1 to Dec 31 per year, except that the year of ``as_of`` ends
+    with the last day of the previous month. Ranges that end
     before they start, and years that are not numbers, are skipped.
     """
     if not years:
@@ -281,7 +279,7 @@ def backfill_ranges(as_of: dt.date, years=None) -> list[tuple[dt.date, dt.date,
         except ValueError:
             continue
         start, end = dt.date(year, 1, 1), dt.date(year, 12, 31)
-        if as_of <= end:
+        if year >= as_of.year:
             end = as_of.replace(day=1) - dt.timedelta(days=1)
         if end >= start:
             out.append((start, end, str(y).strip()))

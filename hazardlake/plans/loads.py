@@ -19,10 +19,13 @@ from hazardlake.functions.times import parse_time
 from hazardlake.operators.filters import outside_band
 from hazardlake.operators.joins import anti_join_null_safe
 from hazardlake.operators.tables import (
-    merge_into, overwrite_slots, read_back, read_or_none, replace_table, require_rows, safe_name,
+    append_rows, in_partitions_of, merge_into, nothing_stored, overwrite_slots, read_back, read_or_none, replace_table,
+    require_rows, safe_name,
 )
-from hazardlake.plans import forecasts, gauges, hazards, observations, provider, warnings
+from hazardlake.plans import forecasts, gauge_feeds, gauges, hazards, observations, provider, warnings
+from hazardlake.session import scratch_path
 from hazardlake.sources.csv_files import scan_csv
+from hazardlake.sources.tables import read_payloads, read_table
 
 
 def table(warehouse: str, name: str) -> str:
@@ -42,18 +45,25 @@ def land_csv(df: DataFrame, path: str, ts: str, grain: str = "hour") -> None:
     if grain == "hour":
         parts["hh"] = F.date_format(ts, "HH")
     out = df.withColumns(parts)
-    mode = "dynamic" if read_or_none_csv(df.sparkSession, path) else "static"
+    mode = "dynamic" if csv_stored(df.sparkSession, path) else "static"
     (out.hint("rebalance", *parts.keys()).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .option("header", True).partitionBy(*parts.keys()).csv(path))
 
 
-def read_or_none_csv(spark: SparkSession, path: str) -> bool:
+def csv_stored(spark: SparkSession, path: str) -> bool:
     """True when CSV files are stored at ``path``."""
     try:
-        spark.read.option("header", True).csv(path).schema
-        return True
-    except AnalysisException:
+        spark.read.option("header", True).csv(path)
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return False
+    return True
+
+
+def store_rejects(rejects: DataFrame, warehouse: str, source: str) -> None:
+    """Keep the payloads and lines that a source's newest load refused, each with its reason."""
+    replace_table(rejects.where(F.col("source") == source), table(warehouse, f"rejects/{source}"))
 
 
 SHORT_FORECAST_CSV_SCHEMA = ("reg_id string, tm_fc timestamp_ntz, tm_ef timestamp_ntz, ta int, rn_st int, "
@@ -64,6 +74,7 @@ SHORT_FORECAST_CSV_SCHEMA = ("reg_id string, tm_fc timestamp_ntz, tm_ef timestam
 def load_short_forecast(payloads: DataFrame, warehouse: str) -> DataFrame:
     """Land the parsed short-term forecasts as CSV by issue hour and append
     them to the raw table, a rerun replacing its issue slot."""
+    store_rejects(forecasts.short_rejects(payloads), warehouse, "fct_afs_dl")
     rows = forecasts.ingest_short_forecast(payloads)
     land_csv(rows, table(warehouse, "landing/fct_afs_dl"), "data_key", "hour")
     rows = rows.withColumn("issue", _slot("data_key"))
@@ -86,9 +97,44 @@ def load_warning_history(payloads: DataFrame, warehouse: str) -> DataFrame:
 
 
 def load_seasonal_warning_summary(history: DataFrame, warehouse: str) -> DataFrame:
-    summary = warnings.seasonal_warning_summary(history)
-    replace_table(summary, table(warehouse, "seasonal_warning_summary"))
-    return read_back(history.sparkSession, table(warehouse, "seasonal_warning_summary"), summary)
+    """Replace the counts of warnings by season."""
+    return _replaced(warnings.seasonal_warning_summary(history), table(warehouse, "seasonal_warning_summary"))
+
+
+# ------------------------------------------------------------ mid-term feeds
+
+def _append_issues(rows: DataFrame, issued_at: str, path: str) -> DataFrame:
+    """Append forecasts, a rerun replacing its issues; returns the rows of these issues as stored."""
+    rows = rows.withColumn("issue", _slot(issued_at))
+    overwrite_slots(rows, path, ["issue"])
+    return read_back(rows.sparkSession, path, rows).where(in_partitions_of(rows, ["issue"])).drop("issue")
+
+
+def load_mid_temperature(payloads: DataFrame, warehouse: str) -> DataFrame:
+    """Append mid-term temperatures by issue and keep what was refused."""
+    store_rejects(forecasts.mid_rejects(payloads), warehouse, "fct_afs_wc")
+    return _append_issues(forecasts.ingest_mid_temperature(payloads), "tm_fc", table(warehouse, "fct_afs_wc_info"))
+
+
+def load_mid_land(payloads: DataFrame, warehouse: str) -> DataFrame:
+    """Append mid-term sky and rain forecasts by issue and keep what was refused."""
+    store_rejects(forecasts.mid_rejects(payloads), warehouse, "fct_afs_wl")
+    return _append_issues(forecasts.ingest_mid_land(payloads), "tm_st", table(warehouse, "fct_afs_wl_info"))
+
+
+def load_mid_regions(payloads: DataFrame, warehouse: str, base: DataFrame | None = None) -> DataFrame:
+    """Merge the current regions into the region list, which starts as ``base``; an empty load fails."""
+    store_rejects(forecasts.mid_rejects(payloads), warehouse, "fct_medm_reg")
+    rows = require_rows(forecasts.ingest_mid_regions(payloads), "fct_medm_reg_list")
+    return merge_into(payloads.sparkSession, rows, table(warehouse, "fct_medm_reg_list"), forecasts.REGION_KEYS,
+                      order_by=["data_key"], base=base)
+
+
+def load_mid_forecast_mart(temps: DataFrame, land: DataFrame, regions: DataFrame, warehouse: str) -> DataFrame:
+    """Merge the newest issue's forecasts into the mart, which is kept by issue."""
+    mart = forecasts.mid_forecast_mart(temps, land, regions).withColumn("issue", _slot("tm_fc"))
+    return merge_into(temps.sparkSession, mart, table(warehouse, "fct_afs_info"), forecasts.MID_MERGE_KEYS,
+                      order_by=["created_at"], partition_by=["issue"]).drop("issue")
 
 
 # ------------------------------------------------------------ regions and stations
@@ -104,6 +150,7 @@ def load_short_regions(payloads: DataFrame, warehouse: str) -> DataFrame:
 
 def load_weather_stations(payloads: DataFrame, warehouse: str) -> DataFrame:
     """Merge stations by id; a station already stored keeps its created_at."""
+    store_rejects(observations.station_rejects(payloads), warehouse, "stn_inf")
     rows = observations.ingest_weather_stations(payloads)
     return merge_into(payloads.sparkSession, rows, table(warehouse, "stn_inf_info"), ["stn_id"], keep=["created_at"])
 
@@ -117,34 +164,84 @@ def load_provider_forecast(payloads: DataFrame, warehouse: str) -> DataFrame:
 
 # ------------------------------------------------------------ short-term marts
 
-def load_short_forecast_marts(forecasts_df: DataFrame, regions: DataFrame, codes: DataFrame,
-                              warehouse: str) -> dict[str, DataFrame]:
-    """Replace the short-term mart and its nearest-time table; merge the
-    history (failing on an empty load) and report rows read and loaded."""
-    spark = forecasts_df.sparkSession
-    mart = forecasts.short_forecast_mart(forecasts_df, regions, codes)
-    replace_table(mart, table(warehouse, "fcst_shrt_mart"))
-    stored = read_back(spark, table(warehouse, "fcst_shrt_mart"), mart)
-    nearest = forecasts.nearest_forecast(stored)
-    replace_table(nearest, table(warehouse, "fcst_shrt_close_time"))
-    rows = require_rows(forecasts.short_forecast_history_rows(forecasts_df, regions, codes), "short_forecast_history")
-    history = forecasts.short_forecast_history(forecasts_df, regions, codes)
-    merged = merge_into(spark, history, table(warehouse, "fcst_shrt_mart_st"), forecasts.HISTORY_KEYS)
-    report = spark.createDataFrame([(rows.count(), history.count(), merged.count())],
-                                   "rows_read bigint, rows_loaded bigint, rows_stored bigint")
-    return {"fcst_shrt_mart": stored, "fcst_shrt_close_time": read_back(spark, table(warehouse, "fcst_shrt_close_time"),
-                                                                          nearest),
-            "fcst_shrt_mart_st": merged, "report": report}
+def _replaced(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as stored, after it has replaced the table at ``path``."""
+    replace_table(df, path)
+    return read_back(df.sparkSession, path, df)
+
+
+def load_short_forecast_mart(issued: DataFrame, regions: DataFrame, codes: DataFrame, warehouse: str) -> DataFrame:
+    """Replace the mart of named short-term forecasts."""
+    return _replaced(forecasts.short_forecast_mart(issued, regions, codes), table(warehouse, "fcst_shrt_mart"))
+
+
+def load_nearest_forecast(mart: DataFrame, warehouse: str) -> DataFrame:
+    """Replace the table of the forecasts for the nearest time."""
+    return _replaced(forecasts.nearest_forecast(mart), table(warehouse, "fcst_shrt_close_time"))
+
+
+def load_short_forecast_history(issued: DataFrame, regions: DataFrame, codes: DataFrame, warehouse: str) -> DataFrame:
+    """Merge forecasts into the history, which is kept by issue; an empty load fails.
+
+    The table ``fcst_shrt_mart_st_report`` tells how many rows this load read and loaded.
+    """
+    spark = issued.sparkSession
+    run = forecasts.short_forecast_history(issued, regions, codes).withColumn("issue", _slot("tm_fc"))
+    run = require_rows(_replaced(run, scratch_path(spark, "history-run")), "short_forecast_history")
+    merged = merge_into(spark, run, table(warehouse, "fcst_shrt_mart_st"), forecasts.HISTORY_KEYS, partition_by=["issue"])
+    read = forecasts.short_forecast_history_rows(issued, regions, codes).select(F.lit(False).alias("loaded"))
+    both = read.unionByName(run.select(F.lit(True).alias("loaded")))
+    report = both.agg(F.count_if(~F.col("loaded")).alias("rows_read"), F.count_if("loaded").alias("rows_loaded"))
+    replace_table(report, table(warehouse, "fcst_shrt_mart_st_report"))
+    return merged.drop("issue")
 
 
 # ------------------------------------------------------------ gauges
 
+MONTH = "obs_month"
+
+
+def load_level_gauges(payloads: DataFrame, warehouse: str, as_of: dt.datetime = gauge_feeds.LEVEL_RUN) -> DataFrame:
+    """Replace the level gauges and the list of those to fetch readings of."""
+    stations = _replaced(gauge_feeds.ingest_level_gauges(payloads, as_of), table(warehouse, "water_level_info"))
+    replace_table(stations.select("obs_id"), table(warehouse, "valid_level_ids"))
+    return stations
+
+
+def load_rain_gauges(payloads: DataFrame, warehouse: str, as_of: dt.datetime = gauge_feeds.RAIN_RUN) -> DataFrame:
+    """Replace the rain gauges."""
+    return _replaced(gauge_feeds.ingest_rain_gauges(payloads, as_of), table(warehouse, "rainfall_info"))
+
+
+def upsert_readings(new: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:
+    """Upsert readings by gauge and time, rewriting only the months they touch; a new table starts as ``base``."""
+    src = new.withColumn(MONTH, gauges.month_of())
+    start = None if base is None else base.withColumn(MONTH, gauges.month_of())
+    return merge_into(new.sparkSession, src, path, ["obs_id", "obs_date"], order_by=["data_key", "updated_at"],
+                      partition_by=[MONTH], base=start).drop(MONTH)
+
+
+def load_water_level(payloads: DataFrame, warehouse: str) -> DataFrame:
+    """Upsert the last fetched readings of valid gauges; returns every parsed reading, repeats included."""
+    stations = load_level_gauges(payloads, warehouse)
+    upsert_readings(gauge_feeds.ingest_water_level(payloads, stations, newest_only=True),
+                    table(warehouse, "water_level_data"))
+    return gauge_feeds.ingest_water_level(payloads, stations)
+
+
+def load_rainfall(payloads: DataFrame, warehouse: str) -> DataFrame:
+    """Upsert the last fetched readings of known gauges; returns every parsed reading, repeats included."""
+    stations = load_rain_gauges(payloads, warehouse)
+    upsert_readings(gauge_feeds.ingest_rainfall(payloads, stations, newest_only=True), table(warehouse, "rainfall_data"))
+    return gauge_feeds.ingest_rainfall(payloads, stations)
+
+
 def write_current_readings(current: DataFrame, path: str) -> DataFrame:
     """Store a current reading table partitioned by month of the reading; a
     rerun with the same input leaves it unchanged."""
-    current = current.withColumn("obs_month", gauges.month_of())
-    replace_table(current, path, ["obs_month"])
-    return read_back(current.sparkSession, path, current).drop("obs_month")
+    current = current.withColumn(MONTH, gauges.month_of())
+    replace_table(current, path, [MONTH])
+    return read_back(current.sparkSession, path, current).drop(MONTH)
 
 
 # ------------------------------------------------------------ warnings
@@ -152,8 +249,8 @@ def write_current_readings(current: DataFrame, path: str) -> DataFrame:
 def load_active_warnings(payloads: DataFrame, codes: DataFrame, warehouse: str) -> DataFrame:
     """Replace the raw active-warning table with the newest poll and the mart
     with that poll plus each province's map code."""
-    newest = warnings.newest_poll(payloads)
-    raw = warnings.ingest_active_warnings(payloads).join(F.broadcast(newest), "payload_id", "left_semi")
+    newest = payloads.join(F.broadcast(warnings.newest_poll(payloads)), "payload_id", "left_semi")
+    raw = warnings.ingest_active_warnings(newest)
     replace_table(raw.drop("payload_id"), table(warehouse, "raw/WRN_NOW_DATA"))
     mart = warnings.active_warning_mart(payloads, codes)
     replace_table(mart, table(warehouse, "WRN_NOW_DATA"))
@@ -163,9 +260,8 @@ def load_active_warnings(payloads: DataFrame, codes: DataFrame, warehouse: str)
 # ------------------------------------------------------------ hazards
 
 def load_earthquake_mart(payloads: DataFrame, warehouse: str, year: int = 2024) -> DataFrame:
-    mart = hazards.earthquake_mart(payloads, year)
-    replace_table(mart, table(warehouse, f"equake{year}"))
-    return read_back(payloads.sparkSession, table(warehouse, f"equake{year}"), mart)
+    """Replace the year's earthquakes."""
+    return _replaced(hazards.earthquake_mart(payloads, year), table(warehouse, f"equake{year}"))
 
 
 def load_drought_index(payloads: DataFrame, warehouse: str, as_of: dt.datetime = hazards.SPI_RUN) -> DataFrame:
@@ -206,7 +302,7 @@ def load_annual_disaster_counts(payloads: DataFrame, warehouse: str, years=(2024
              .withColumn("year", F.year(parse_time(F.trim("anldt"), "yyyyMMdd"))).where(F.col("year").isin(list(years))))
     counted = read_or_none(spark, ledger)
     fresh = items if counted is None else anti_join_null_safe(items, counted, SPI_ITEM_KEY)
-    fresh.write.mode("append").parquet(ledger)
+    append_rows(fresh, ledger)
     totals = read_back(spark, ledger, items).groupBy("year").agg(
         F.count_if(outside_band("anlval") & (F.col("anlval") > 0)).alias("flood"),
         F.count_if(outside_band("anlval") & (F.col("anlval") < 0)).alias("drought"))
@@ -225,12 +321,99 @@ def land_resumed_bulletins(payloads: DataFrame, warehouse: str) -> DataFrame:
     rows = hazards.resume_flood_ingest(payloads)
     out = rows.withColumn("ancday", F.substring("ancdt", 1, 8)).withColumn("announcer", safe_name("ancnm"))
     overwrite_slots(out, table(warehouse, "flood_bulletins"), ["ancday", "announcer"])
-    return read_back(payloads.sparkSession, table(warehouse, "flood_bulletins"), out)
+    return read_back(payloads.sparkSession, table(warehouse, "flood_bulletins"), out).select(*rows.columns)
 
 
 def load_on_this_day(obs: DataFrame, stations: DataFrame, warehouse: str,
                      as_of: dt.date = observations.DEFAULT_OBS_DAY) -> DataFrame:
-    """Merge the day's rows into the same-day mart; an empty load fails."""
+    """Merge the day's rows into the same-day mart, which is kept by year; an empty load fails."""
     rows = require_rows(observations.on_this_day(obs, stations, as_of), "on_this_day")
-    return merge_into(obs.sparkSession, rows, table(warehouse, "kma_sfcdd3_stn_iist"), observations.ON_THIS_DAY_KEYS,
-                      order_by=["created_at"])
+    return merge_into(obs.sparkSession, rows.withColumn("year", F.substring("tm_id", 1, 4)),
+                      table(warehouse, "kma_sfcdd3_stn_iist"), observations.ON_THIS_DAY_KEYS, order_by=["created_at"],
+                      partition_by=["year"]).drop("year")
+
+
+# ------------------------------------------------------------ jobs over a dataset folder
+
+# Each job fills tables of a warehouse folder of its own and returns what it stored.
+
+def _from_payloads(load, *sources: str):
+    """A job that loads the payloads of ``sources``."""
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return load(read_payloads(spark, tables_dir, sources), scratch_path(spark, "warehouse"))
+    return job
+
+
+level_gauges_job = _from_payloads(load_level_gauges, "wl_catalog", "wl_details")
+rain_gauges_job = _from_payloads(load_rain_gauges, "rf_catalog", "rf_details")
+water_level_job = _from_payloads(load_water_level, "wl_catalog", "wl_details", "wl_readings")
+rainfall_job = _from_payloads(load_rainfall, "rf_catalog", "rf_details", "rf_readings")
+short_forecast_job = _from_payloads(load_short_forecast, "fct_afs_dl")
+mid_regions_job = _from_payloads(load_mid_regions, "fct_medm_reg")
+mid_temperature_job = _from_payloads(load_mid_temperature, "fct_afs_wc")
+mid_land_job = _from_payloads(load_mid_land, "fct_afs_wl")
+weather_stations_job = _from_payloads(load_weather_stations, "stn_inf")
+provider_forecast_job = _from_payloads(load_provider_forecast, "weatherapi")
+warning_history_job = _from_payloads(load_warning_history, "wrn_met")
+resumed_bulletins_job = _from_payloads(land_resumed_bulletins, "flood")
+earthquake_mart_job = _from_payloads(load_earthquake_mart, "eqk")
+drought_index_job = _from_payloads(load_drought_index, "spi")
+annual_disaster_counts_job = _from_payloads(load_annual_disaster_counts, "dust", "frfire", "typhoon", "eqk", "spi")
+
+
+def short_regions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the region list with the newest payload's rows; returns the rows of all payloads."""
+    payloads = read_payloads(spark, tables_dir, "fct_shrt_reg")
+    load_short_regions(payloads, scratch_path(spark, "warehouse"))
+    return forecasts.ingest_short_regions(payloads)
+
+
+def _short_inputs(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, t) for t in ("short_forecasts", "forecast_regions", "region_codes")]
+
+
+def short_forecast_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_short_forecast_mart(*_short_inputs(spark, tables_dir), scratch_path(spark, "warehouse"))
+
+
+def nearest_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_nearest_forecast(short_forecast_mart_job(spark, tables_dir), scratch_path(spark, "warehouse"))
+
+
+def short_forecast_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_short_forecast_history(*_short_inputs(spark, tables_dir), scratch_path(spark, "warehouse"))
+
+
+def mid_forecast_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = [read_table(spark, tables_dir, t) for t in ("mid_temps", "mid_land", "forecast_regions")]
+    return load_mid_forecast_mart(*tables, scratch_path(spark, "warehouse"))
+
+
+def on_this_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stations = observations.ingest_weather_stations(read_payloads(spark, tables_dir, "stn_inf"))
+    return load_on_this_day(read_table(spark, tables_dir, "daily_obs"), stations, scratch_path(spark, "warehouse"))
+
+
+def seasonal_warning_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_seasonal_warning_summary(warnings.ingest_warning_history(read_payloads(spark, tables_dir, "wrn_met")),
+                                         scratch_path(spark, "warehouse"))
+
+
+def active_warning_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_active_warnings(read_payloads(spark, tables_dir, "wrn_now"), read_table(spark, tables_dir, "region_codes"),
+                                scratch_path(spark, "warehouse"))
+
+
+def fire_risk_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_fire_risk(read_payloads(spark, tables_dir, "sanbul"), read_table(spark, tables_dir, "region_codes"),
+                          scratch_path(spark, "warehouse"))
+
+
+def level_readings_current_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_current_readings(gauges.level_readings_current_job(spark, tables_dir),
+                                  table(scratch_path(spark, "warehouse"), "water_level_data"))
+
+
+def rain_readings_current_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_current_readings(gauges.rain_readings_current_job(spark, tables_dir),
+                                  table(scratch_path(spark, "warehouse"), "rainfall_data"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hazardlake.functions.text import field, join_rest, split_words
 from hazardlake.operators.aggregates import latest_per_key
 from hazardlake.operators.filters import drop_sentinels, replace_sentinels, same_calendar_day
-from hazardlake.operators.tables import merge_into, require_rows
 from hazardlake.sources.framed import framed_rejects, scan_framed_text
 from hazardlake.sources.tables import read_payloads, read_table
 
@@ -161,7 +160,7 @@ def clean_sentinels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ same day mart
 
-DEFAULT_OBS_DAY = dt.date(2024, 7, 17)
+DEFAULT_OBS_DAY = dt.date(2024, 12, 31)
 ON_THIS_DAY_KEYS = ["stn_ko", "tm_id", "data_key", "stn_id"]
 
 
@@ -189,13 +188,6 @@ def on_this_day_job(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAU
     )
 
 
-def load_on_this_day(spark: SparkSession, tables_dir: str, mart_path: str,
-                     as_of: dt.date = DEFAULT_OBS_DAY) -> DataFrame:
-    """Merge the day's rows into the same-day mart; an empty load fails."""
-    rows = require_rows(on_this_day_job(spark, tables_dir, as_of), "on_this_day")
-    return merge_into(spark, rows, mart_path, ON_THIS_DAY_KEYS, order_by=["created_at"])
-
-
 INGEST_WEATHER_STATIONS_SQL = r"""
 WITH acc AS (
   SELECT payload_id, fetched_at,
@@ -234,7 +226,7 @@ o AS (
          CAST(CASE WHEN sd_max = -9 THEN 0 ELSE sd_max END AS DECIMAL(9,4)) AS sd_max,
          data_key, created_at, updated_at
   FROM daily_obs
-  WHERE substring(tm_id, 5, 4) = '0717' AND ta_avg <> -99 AND ta_min <> -99 AND ta_max <> -99),
+  WHERE substring(tm_id, 5, 4) = '1231' AND ta_avg <> -99 AND ta_min <> -99 AND ta_max <> -99),
 j AS (SELECT st.stn_ko, o.* FROM o LEFT JOIN st ON o.stn_id = st.stn_id)
 SELECT stn_ko, tm_id, ta_avg, ta_min, ta_max, ws_max, hm_min, rn_day, sd_max, stn_id, data_key, created_at, updated_at
 FROM (SELECT *, row_number() OVER (PARTITION BY stn_ko, tm_id, data_key, stn_id

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.operators.aggregates import count_if
 from hazardlake.operators.tables import write_time_partitioned
-from hazardlake.plans import forecasts, observations
+from hazardlake.plans import forecasts, observations, warnings
 from hazardlake.session import scratch_path
 from hazardlake.sources.framed import FRAMED_SOURCES, body_lines, scan_framed_with_rejects
 from hazardlake.sources.tables import read_payloads
@@ -84,12 +84,21 @@ def run_log_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ load audit
 
-TEXT_FEEDS = ["fct_medm_reg", "fct_afs_wc", "fct_afs_wl", "kma_sfcdd3", "stn_inf"]
+# Text feeds whose columns are named by a header line.
+HEADED_LINES = {
+    "fct_afs_dl": forecasts.short_forecast_lines,
+    "fct_shrt_reg": forecasts.short_region_lines,
+    "wrn_met": warnings.warning_history_lines,
+    "wrn_now": warnings.active_warning_lines,
+}
+TEXT_FEEDS = [*FRAMED_SOURCES, *HEADED_LINES]
 
 
 def parser_rejects(payloads: DataFrame) -> DataFrame:
-    """Refused payloads and lines of the framed text parsers, with reasons."""
+    """Refused payloads and lines of the text parsers, with reasons."""
     return (forecasts.mid_rejects(payloads)
+            .unionByName(forecasts.short_rejects(payloads))
+            .unionByName(warnings.warning_rejects(payloads))
             .unionByName(observations.daily_observation_rejects(payloads))
             .unionByName(observations.station_rejects(payloads)))
 
@@ -102,7 +111,9 @@ def load_audit_report(payloads: DataFrame) -> DataFrame:
     the report also shows why rows were refused.
     """
     p = payloads.where(F.col("source").isin(TEXT_FEEDS))
-    lines = scan_framed_with_rejects(p).where(~F.col("rejected"))
+    lines = scan_framed_with_rejects(p.where(F.col("source").isin(FRAMED_SOURCES))).where("NOT rejected").select("source")
+    for source, lines_of in HEADED_LINES.items():
+        lines = lines.unionByName(lines_of(p).select(F.lit(source).alias("source")))
     read = p.groupBy("source").agg(F.count(F.lit(1)).alias("payloads_read"))
     line_counts = lines.groupBy("source").agg(F.count(F.lit(1)).alias("lines_read"))
     rej = parser_rejects(p)

@@ -14,77 +14,40 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.tables import (
-    merge_into, overwrite_slots, publish_view, read_back, replace_table, require_rows,
-)
-from hazardlake.plans import forecasts, gauge_feeds, gauges, rainfall
+from hazardlake.operators.tables import publish_view, read_back
+from hazardlake.plans import gauge_feeds, gauges, loads, rainfall
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads, read_table
 
-MONTH = "obs_month"
-READING_KEYS = ["obs_id", "obs_date"]
-
-
-def _at(warehouse: str, name: str) -> str:
-    return f"{warehouse.rstrip('/')}/{name}"
-
-
-def _slot(c: str):
-    return F.date_format(c, "yyyyMMddHH")
-
-
 # ------------------------------------------------------------ mid-term refresh
 
-MART_KEYS = ["reg_name", "tm_fc", "tm_ef", "data_key", "wc_reg_id"]
-
-
-def mid_forecast_refresh(spark: SparkSession, payloads: DataFrame, regions: DataFrame, warehouse: str) -> DataFrame:
+def mid_forecast_refresh(payloads: DataFrame, regions: DataFrame, warehouse: str) -> DataFrame:
     """Parse the region, temperature and land payloads, append the raw tables
-    (a rerun replaces its issue slot), merge the region list, then merge the
+    (a rerun replaces its issues), merge the region list, then merge the
     forecast mart for the newest issue. Returns the mart."""
-    region_rows = require_rows(forecasts.ingest_mid_regions(payloads), "fct_medm_reg_list")
-    regions = merge_into(spark, region_rows, _at(warehouse, "fct_medm_reg_list"), forecasts.REGION_KEYS,
-                         order_by=["data_key"], base=regions)
-    temps = forecasts.ingest_mid_temperature(payloads).withColumn("issue", _slot("tm_fc"))
-    overwrite_slots(temps, _at(warehouse, "fct_afs_wc_info"), ["issue"])
-    land = forecasts.ingest_mid_land(payloads).withColumn("issue", _slot("tm_st"))
-    overwrite_slots(land, _at(warehouse, "fct_afs_wl_info"), ["issue"])
-    raw_temps = read_back(spark, _at(warehouse, "fct_afs_wc_info"), temps).drop("issue")
-    raw_land = read_back(spark, _at(warehouse, "fct_afs_wl_info"), land).drop("issue")
-    mart = forecasts.mid_forecast_mart(raw_temps, raw_land, regions)
-    return merge_into(spark, mart, _at(warehouse, "fct_afs_info"), MART_KEYS, order_by=["created_at"])
+    regions = loads.load_mid_regions(payloads, warehouse, base=regions)
+    temps = loads.load_mid_temperature(payloads, warehouse)
+    land = loads.load_mid_land(payloads, warehouse)
+    return loads.load_mid_forecast_mart(temps, land, regions, warehouse)
 
 
 def mid_forecast_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mid_forecast_refresh(
-        spark, read_payloads(spark, tables_dir, ["fct_medm_reg", "fct_afs_wc", "fct_afs_wl"]),
+        read_payloads(spark, tables_dir, ["fct_medm_reg", "fct_afs_wc", "fct_afs_wl"]),
         read_table(spark, tables_dir, "forecast_regions"), scratch_path(spark, "warehouse"))
 
 
 # ------------------------------------------------------------ gauge runs
 
-def upsert_readings(spark: SparkSession, new: DataFrame, path: str, log: DataFrame, values: list[str]) -> DataFrame:
-    """Upsert readings by (obs_id, obs_date) into the current table at
-    ``path``, rewriting only the months they touch. A table not stored yet
-    starts from the current rows of the landing ``log``."""
-    src = new.withColumn(MONTH, gauges.month_of())
-    base = gauges.readings_current(log, values).withColumn(MONTH, gauges.month_of())
-    return merge_into(spark, src, path, READING_KEYS, order_by=["data_key", "updated_at"],
-                      partition_by=[MONTH], base=base)
-
-
 def water_level_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFrame, warehouse: str,
                           as_of: dt.datetime = gauge_feeds.LEVEL_RUN) -> DataFrame:
     """Refresh the station table from catalogue and detail payloads, write the
     valid station list, upsert readings, publish the two level views.
     Returns the threshold summary view."""
-    info, data = _at(warehouse, "water_level_info"), _at(warehouse, "water_level_data")
-    level_gauges = gauge_feeds.ingest_level_gauges(payloads, as_of)
-    replace_table(level_gauges, info)
-    stations = read_back(spark, info, level_gauges)
-    replace_table(stations.select("obs_id"), _at(warehouse, "valid_level_ids"))
-    readings = upsert_readings(spark, gauge_feeds.ingest_water_level(payloads, stations, as_of, newest_only=True), data, log,
-                               ["water_level", "flow"]).drop(MONTH)
+    stations = loads.load_level_gauges(payloads, warehouse, as_of)
+    readings = loads.upsert_readings(gauge_feeds.ingest_water_level(payloads, stations, as_of, newest_only=True),
+                                     loads.table(warehouse, "water_level_data"),
+                                     base=gauges.readings_current(log, ["water_level", "flow"]))
     publish_view(gauges.water_level_detail(readings, stations), "water_level_detail")
     return publish_view(gauges.water_level_summary(readings, stations), "water_level_summary")
 
@@ -99,12 +62,10 @@ def rainfall_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFrame,
                        codes: DataFrame, warehouse: str, as_of: dt.datetime = gauge_feeds.RAIN_RUN) -> DataFrame:
     """Refresh rain stations, upsert readings, publish the regional and
     day-over-day rainfall views. Returns the day-over-day view."""
-    info, data = _at(warehouse, "rainfall_info"), _at(warehouse, "rainfall_data")
-    rain_gauges = gauge_feeds.ingest_rain_gauges(payloads, as_of)
-    replace_table(rain_gauges, info)
-    stations = read_back(spark, info, rain_gauges)
-    readings = upsert_readings(spark, gauge_feeds.ingest_rainfall(payloads, stations, as_of, newest_only=True), data, log,
-                               ["rainfall"]).drop(MONTH)
+    stations = loads.load_rain_gauges(payloads, warehouse, as_of)
+    readings = loads.upsert_readings(gauge_feeds.ingest_rainfall(payloads, stations, as_of, newest_only=True),
+                                     loads.table(warehouse, "rainfall_data"),
+                                     base=gauges.readings_current(log, ["rainfall"]))
     summary = publish_view(rainfall.regional_rainfall(readings, stations, aliases, codes),
                            "rainfall_data_local_summary")
     return publish_view(rainfall.rainfall_day_over_day(summary), "rainfall_data_local_summary_final")
@@ -145,8 +106,12 @@ def gauge_backfill(spark: SparkSession, payloads: DataFrame, level_gauges: DataF
     loaded = []
     for kind, rows, log, values, name in (("level", level_new, level_log, ["water_level", "flow"], "water_level_data"),
                                           ("rain", rain_new, rain_log, ["rainfall"], "rainfall_data")):
-        matched = in_plan(rows, kind)
-        upsert_readings(spark, matched.select(*rows.columns), _at(warehouse, name), log, values)
+        run = in_plan(rows, kind)
+        fetched = scratch_path(spark, "backfill")
+        run.write.parquet(fetched)
+        matched = read_back(spark, fetched, run)
+        loads.upsert_readings(matched.select(*rows.columns), loads.table(warehouse, name),
+                              base=gauges.readings_current(log, values))
         loaded.append(matched.groupBy("kind", "tag").agg(F.count(F.lit(1)).alias("readings_loaded")))
     planned = plan.groupBy("kind", "tag", "start_date", "end_date").agg(F.count(F.lit(1)).alias("stations_planned"))
     counts = loaded[0].unionByName(loaded[1])

@@ -22,7 +22,7 @@ from hazardlake.functions.times import calendar_parts, parse_time, to_local_time
 from hazardlake.operators.aggregates import count_by, newest_row
 from hazardlake.operators.joins import lookup_value, null_safe_condition
 from hazardlake.sources.framed import LINES, explode_numbered, with_lines
-from hazardlake.sources.headed import bind, header_names
+from hazardlake.sources.headed import bind, header_names, short_line_rejects
 from hazardlake.sources.tables import read_payloads, read_table
 
 FEED_TIME = "yyyyMMddHHmm"
@@ -125,15 +125,26 @@ def polls(payloads: DataFrame) -> DataFrame:
     return payloads.where((F.col("source") == "wrn_now") & F.col("body").isNotNull())
 
 
-def ingest_active_warnings(payloads: DataFrame) -> DataFrame:
-    """Snapshot rows of every active-warning poll, aliases normalised."""
+def active_warning_lines(payloads: DataFrame) -> DataFrame:
+    """Data lines of every active-warning poll with their fields ``f`` and the header's names."""
     p = with_lines(polls(payloads).select("payload_id", "fetched_at", "body"))
     names = header_names(F.col(LINES), "# REG_UP", splitter=r"\s{2,}", strip_dashes=True)
     data = F.filter(F.col(LINES), lambda x: x.rlike(r"\S") & ~x.startswith("#"))
     p = p.withColumn("names", names).withColumn("data", data)
     rows = explode_numbered(p, ["payload_id", "fetched_at", "names"], F.col("data"), "line", "line_no")
-    rows = rows.withColumn("f", F.transform(F.split("line", ","), lambda x: F.trim(x)))
-    rows = rows.where(F.size("f") >= F.size("names"))
+    return rows.withColumn("f", F.transform(F.split("line", ","), lambda x: F.trim(x)))
+
+
+def warning_rejects(payloads: DataFrame) -> DataFrame:
+    """Refused payloads and lines of the two warning feeds."""
+    empty = payloads.where(F.col("source").isin("wrn_met", "wrn_now") & F.col("body").isNull()).select(
+        "payload_id", "source", F.lit(None).cast("int").alias("line_no"), F.lit("empty body").alias("reason"))
+    return empty.unionByName(short_line_rejects(active_warning_lines(payloads), "wrn_now"))
+
+
+def ingest_active_warnings(payloads: DataFrame) -> DataFrame:
+    """Snapshot rows of every active-warning poll, aliases normalised."""
+    rows = active_warning_lines(payloads).where(F.size("f") >= F.size("names"))
 
     def b(col_name):
         header = next((k for k, v in RENAMED.items() if v == col_name), col_name.upper())

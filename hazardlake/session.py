@@ -50,12 +50,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is only read.
-    Where it is unset (local runs, tests) a folder under the session's
-    warehouse directory is chosen and registered once.
+    Where it is unset in a local run, a folder under the session's warehouse
+    directory is chosen and registered once.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = _join(warehouse, "hazardlake-checkpoints")
         spark.conf.set("spark.checkpoint.dir", root)

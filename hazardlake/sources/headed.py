@@ -3,9 +3,10 @@ fields are bound to them by name, per payload."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def header_names(lines: Column, prefix: str, splitter: str = r"\s+", strip_dashes: bool = False) -> Column:
     """Names from the first line starting with ``prefix`` (without the ``#``),
     taken from a body's line array."""
@@ -24,25 +25,8 @@ def bind(fields: Column, names: Column, name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(fields, idx.cast("int")))
 
 
-def scan_headed_text(payloads, header_prefix: str, sep: str = ",", columns: list[str] | None = None,
-                     header_split: str = r"\s+", drop_last_field: bool = False):
-    """Rows of header-named text payloads with fields bound by name.
-
-    Names come from the first line starting with ``header_prefix``; every
-    later non-blank line not starting with ``#`` is split on ``sep`` and
-    bound to the names by position. Lines with fewer fields than names are
-    dropped. Returns ``payload_id``, ``fetched_at``, ``line_no`` and one
-    string column per requested name (all names when not given).
-    """
-    from hazardlake.sources.framed import LINES, explode_lines, with_data_lines, with_lines
-
-    p = with_lines(payloads.select("payload_id", "fetched_at", "body"))
-    p = p.withColumn("names", header_names(F.col(LINES), header_prefix, header_split))
-    rows = explode_lines(with_data_lines(p, anchor=header_prefix), ["payload_id", "fetched_at", "names"])
-    f = F.split(F.col("line"), sep)
-    if drop_last_field:
-        f = F.slice(f, 1, F.greatest(F.size(f) - 1, F.lit(0)))
-    rows = rows.withColumn("f", f).where(F.size("f") >= F.size("names"))
-    wanted = columns or []
-    return rows.select("payload_id", "fetched_at", "line_no",
-                       *[bind(F.col("f"), F.col("names"), n).alias(n) for n in wanted])
+def short_line_rejects(lines: DataFrame, source: str) -> DataFrame:
+    """Lines with fewer fields ``f`` than the header has ``names``, or without a header."""
+    reason = F.when(F.col("names").isNull(), "no header line").otherwise("short line")
+    return lines.where(~F.coalesce(F.size("f") >= F.size("names"), F.lit(False))).select(
+        "payload_id", F.lit(source).alias("source"), "line_no", reason.alias("reason"))

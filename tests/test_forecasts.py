@@ -118,23 +118,13 @@ def test_stations_merge_keeps_first_created(spark):
     assert sorted(x.reason for x in OB.station_rejects(p).collect()) == ["short line"]
 
 
-def test_on_this_day_runs_on_tables(spark, small_dir, scratch_dir):
+def test_on_this_day_runs_on_tables(spark, small_dir):
     day = dt.date(2024, 12, 20)
     out = OB.on_this_day_job(spark, small_dir, day)
     rows = out.collect()
     assert rows and all(r.tm_id[4:8] == "1220" for r in rows)
     keys = [(r.stn_ko, r.tm_id, r.data_key, r.stn_id) for r in rows]
     assert len(keys) == len(set(keys))
-    mart = f"{scratch_dir}/kma_sfcdd3_stn_iist"
-    first = OB.load_on_this_day(spark, small_dir, mart, day).collect()
-    again = OB.load_on_this_day(spark, small_dir, mart, day).collect()
-    assert sorted(first) == sorted(again) == sorted(rows)
-
-
-def test_on_this_day_empty_load_fails(spark, small_dir, scratch_dir):
-    from hazardlake.operators.tables import EmptyLoadError
-    with pytest.raises(EmptyLoadError):
-        OB.load_on_this_day(spark, small_dir, f"{scratch_dir}/empty_mart", dt.date(2024, 7, 17))
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

@@ -56,6 +56,15 @@ def test_summary_counts_are_cumulative(spark):
     assert (row.attn_count, row.warn_count, row.danger_count) == (3, 2, 1)
 
 
+def test_summary_counts_a_stage_whatever_the_lower_thresholds(spark):
+    gauges = spark.createDataFrame([(1, None, 9.0, None, 4.0)],
+                                   "obs_id long, rel_river string, attn_level double, warn_level double, danger_level double")
+    readings = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), v) for v in (3.0, 5.0)],
+                                     "obs_id long, obs_date timestamp_ntz, water_level double")
+    row = G.water_level_summary(readings, gauges).first()
+    assert (row.rel_river, row.attn_count, row.warn_count, row.danger_count) == (None, 1, 1, 1)
+
+
 def test_readings_current_is_idempotent(spark, small_dir):
     cur = G.level_readings_current_job(spark, small_dir)
     again = G.readings_current(cur, ["water_level", "flow"])
@@ -69,6 +78,7 @@ def test_backfill_years(spark):
         (dt.date(2024, 1, 1), dt.date(2024, 6, 30), "2024"),
     ]
     assert G.backfill_ranges(dt.date(2024, 1, 10), ["2024"]) == []
+    assert G.backfill_ranges(dt.date(2024, 12, 31), ["2024"])[0][1] == dt.date(2024, 11, 30)
 
 
 def test_supported_pairs_worked_case(spark):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hazardlake.operators import aggregates as A
 from hazardlake.operators import filters as FL
 from hazardlake.operators import tables as TB
-from hazardlake.sources.headed import scan_headed_text
 from hazardlake.sources.records import scan_html_cells
 from payload_rows import payloads
 
@@ -82,11 +81,7 @@ def test_pick_first_directions(spark):
     assert (r.c, r.iso) == (T(2024, 1, 2), "A")
 
 
-def test_headed_text_and_html_cells(spark):
-    body = "# TITLE\n# A B C\n1,2,3,=\n4,5\n\n6,7,8,9,=\n"
-    p = payloads(spark, [(1, "x", T(2024, 1, 1), body)])
-    rows = scan_headed_text(p, "# A", columns=["A", "C"], drop_last_field=True).collect()
-    assert [(r.line_no, r.A, r.C) for r in rows] == [(1, "1", "3"), (3, "6", "8")]
+def test_html_cells(spark):
     html = '<table id="t"><tfoot><tr><td> a </td><td>b</td></tr><tr><th>c</th></tr></tfoot></table>'
     cells = scan_html_cells(payloads(spark, [(1, "h", T(2024, 1, 1), html)]), "t", "tfoot").collect()
     assert [(r.row, r.col, r.text) for r in cells] == [(1, 1, "a"), (1, 2, "b"), (2, 1, "c")]
