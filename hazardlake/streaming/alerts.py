@@ -5,15 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.operators.joins import anti_join_null_safe
-from hazardlake.operators.tables import merge_into, replace_table
+from hazardlake.operators.tables import in_partitions_of, merge_into, read_back, replace_table
 from hazardlake.plans import hazards
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads
-from hazardlake.operators.tables import read_back
 from hazardlake.streaming.common import (
     earlier_batches, empty_payloads, land_payloads, payload_stream, run_available_now, with_batch, write_batch,
 )
@@ -21,17 +20,26 @@ from hazardlake.streaming.common import (
 FLOOD_COLUMNS = ["no", "sttnm", "ancdt", "ancnm", "kind", "rvrnm", "obsnm", "sttcurhgt", "payload_id", "message"]
 
 
+ANNOUNCED = "announced"
+
+
+def announced_day() -> Column:
+    """Partition column of the outbox; the leading letter keeps it a text when folders are read."""
+    return F.concat(F.lit("d"), F.substring("ancdt", 1, 8)).alias(ANNOUNCED)
+
+
 def flood_alert_handler(outbox: str):
     """foreachBatch handler: first occurrence of each bulletin key in the
-    batch, minus keys an earlier batch already alerted (the outbox is the
-    sent ledger)."""
+    batch, minus keys an earlier batch already alerted. The outbox is the
+    sent ledger; only the batch's announcement days of it are read."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = hazards.first_flood_alerts(batch)
+        fresh = hazards.first_flood_alerts(batch).select(*FLOOD_COLUMNS, announced_day())
         sent = earlier_batches(spark, outbox, batch_id)
         if sent is not None:
+            sent = sent.where(in_partitions_of(fresh, [ANNOUNCED]))
             fresh = anti_join_null_safe(fresh, sent.select(*hazards.BULLETIN_KEYS), hazards.BULLETIN_KEYS)
-        write_batch(fresh.select(*FLOOD_COLUMNS), outbox, batch_id)
+        write_batch(fresh, outbox, batch_id, by=(ANNOUNCED,))
     return handle
 
 
@@ -42,7 +50,7 @@ def flood_alert_stream(spark: SparkSession, landing_dir: str, outbox: str, check
 
 
 def flood_outbox_shape(spark: SparkSession) -> DataFrame:
-    return with_batch(hazards.first_flood_alerts(empty_payloads(spark)).select(*FLOOD_COLUMNS))
+    return with_batch(hazards.first_flood_alerts(empty_payloads(spark)).select(*FLOOD_COLUMNS, announced_day()))
 
 
 def read_outbox(spark: SparkSession, outbox: str, shape: DataFrame, columns: list[str]) -> DataFrame:

@@ -32,11 +32,12 @@ def payload_stream(spark: SparkSession, landing_dir: str, source: str,
     return reader.parquet(landing_dir).where(F.col("source") == source)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Write one micro-batch's rows under ``batch_id=N`` (a replay of the
-    batch replaces exactly those rows) and return them as stored."""
+def write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write one micro-batch's rows under ``batch_id=N``, inside folders of the
+    columns ``by`` (a replay of the batch replaces exactly those rows), and
+    return them as stored."""
     out = df.withColumn(BATCH, F.lit(int(batch_id)))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, BATCH).parquet(path)
     return read_back(df.sparkSession, path, out).where(F.col(BATCH) == batch_id)
 
 

@@ -1,24 +1,31 @@
 """Warning change stream: each active-warning poll compared with the one
 before it, raised and lifted digests written to an outbox, and the active
-warning mart refreshed only when something changed."""
+warning mart refreshed only when something changed.
+
+Polls may land late and in any order. All outputs are kept by day of the
+poll, and a batch works out anew the days that its polls can affect: their
+own, and the next day with polls, whose first poll may have got another
+predecessor.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.aggregates import newest_row
-from hazardlake.operators.tables import replace_table
+from hazardlake.operators.tables import overwrite_slots, read_back, replace_table
 from hazardlake.plans import warnings as W
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads, read_table
-from hazardlake.operators.tables import read_back
-from hazardlake.streaming.common import (
-    BATCH, earlier_batches, empty_payloads, land_payloads, payload_stream, run_available_now, with_batch, write_batch,
-)
+from hazardlake.streaming.common import empty_payloads, land_payloads, payload_stream, run_available_now, write_batch
 
 CHANGE_COLUMNS = ["payload_id", "polled_at", "change", *W.COMPARED]
 POLL_COLUMNS = ["payload_id", "source", "object_key", "fetched_at", "body"]
+DAY = "day"
+
+
+def _day(time: str):
+    return F.date_format(time, "'d'yyyyMMdd").alias(DAY)
 
 
 class WarningOutputs:
@@ -31,29 +38,56 @@ class WarningOutputs:
         self.mart = at("WRN_NOW_DATA")
 
 
+def affected_days(days: list[str], arrived: set[str]) -> tuple[list[str], list[str]]:
+    """Days whose changes the polls of ``arrived`` days can alter, and those with the days before them.
+
+    ``days`` are all days with polls, in order.
+    """
+    at = [i for i, day in enumerate(days) if day in arrived or (i > 0 and days[i - 1] in arrived)]
+    return [days[i] for i in at], [days[i] for i in sorted({*at, *(i - 1 for i in at if i > 0)})]
+
+
 def warning_change_handler(out: WarningOutputs, codes: DataFrame):
-    """foreachBatch handler: the batch's polls plus the newest poll of
-    earlier batches (its predecessor) go through the batch change logic."""
+    """foreachBatch handler: stores the batch's polls, then replaces the changes and digests of affected days.
+
+    Every poll of a day keeps a row, with a NULL change if it has none, so a
+    correction also clears a day that has no changes any more.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        polls = W.polls(batch).select(*POLL_COLUMNS)
-        prior = earlier_batches(spark, out.polls, batch_id)
-        scope = polls
-        if prior is not None:
-            last = newest_row(prior.select(*POLL_COLUMNS), ["fetched_at", "payload_id"])
-            scope = polls.unionByName(last)
-            changes = W.warning_changes(scope).join(last.select("payload_id"), "payload_id", "left_anti")
-        else:
-            changes = W.warning_changes(scope)
-        written = write_batch(changes.select(*CHANGE_COLUMNS), out.changes, batch_id).drop(BATCH)
-        write_batch(W.render_digest(written, ["payload_id"]), out.digests, batch_id)
-        stored_polls = write_batch(polls, out.polls, batch_id)
-        if written.limit(1).count() > 0:
-            latest = read_back(spark, out.polls, stored_polls).where(F.col(BATCH) <= batch_id).drop(BATCH)
-            replace_table(W.active_warning_mart(latest, codes), out.mart)
+        landed = write_batch(W.polls(batch).select(*POLL_COLUMNS, _day("fetched_at")), out.polls, batch_id, by=(DAY,))
+        arrived = {r[DAY] for r in landed.select(DAY).distinct().collect()}
+        if not arrived:
+            return
+        stored = read_back(spark, out.polls, landed)
+        days = sorted(r[DAY] for r in stored.select(DAY).distinct().collect())
+        affected, needed = affected_days(days, arrived)
+
+        changes = W.warning_changes(stored.where(F.col(DAY).isin(needed))).drop("polled_at")
+        shown = stored.where(F.col(DAY).isin(affected)).select("payload_id", F.col("fetched_at").alias("polled_at"), DAY)
+        rows = shown.join(changes, "payload_id", "left").select(*CHANGE_COLUMNS, DAY)
+        overwrite_slots(rows, out.changes, [DAY])
+        written = read_back(spark, out.changes, rows).where(F.col(DAY).isin(affected))
+
+        digests = W.render_digest(written.where("change IS NOT NULL"), [DAY, "payload_id"])
+        quiet = shown.select(DAY, "payload_id").distinct()
+        overwrite_slots(quiet.join(digests, [DAY, "payload_id"], "left"), out.digests, [DAY])
+        if written.where("change IS NOT NULL").limit(1).count() > 0:
+            replace_table(W.active_warning_mart(stored.where(F.col(DAY) == days[-1]), codes), out.mart)
     return handle
 
 
+def read_changes(spark: SparkSession, out: WarningOutputs) -> DataFrame:
+    """Raised and lifted warnings of all polls so far."""
+    shape = W.warning_changes(empty_payloads(spark)).select(*CHANGE_COLUMNS, _day("polled_at"))
+    return read_back(spark, out.changes, shape).where("change IS NOT NULL").select(*CHANGE_COLUMNS)
+
+
+def read_digests(spark: SparkSession, out: WarningOutputs) -> DataFrame:
+    """Notification texts, one for each poll and kind of change."""
+    return spark.read.parquet(out.digests).where("change IS NOT NULL").drop(DAY)
+
+
 def warning_change_stream(spark: SparkSession, landing_dir: str, out: WarningOutputs, codes: DataFrame,
                           checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     stream = payload_stream(spark, landing_dir, "wrn_now", max_files_per_trigger)
@@ -65,5 +99,4 @@ def warning_change_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     land_payloads(read_payloads(spark, tables_dir, "wrn_now"), landing)
     warning_change_stream(spark, landing, out, read_table(spark, tables_dir, "region_codes"),
                           scratch_path(spark, "wrn-checkpoint"))
-    shape = with_batch(W.warning_changes(empty_payloads(spark)).select(*CHANGE_COLUMNS))
-    return read_back(spark, out.changes, shape).select(*CHANGE_COLUMNS)
+    return read_changes(spark, out)

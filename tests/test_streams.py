@@ -55,12 +55,34 @@ def test_warning_stream_matches_batch(spark, small_dir, scratch_dir):
     SW.warning_change_stream(spark, f"{base}/landing", out, codes, f"{base}/ck")
     land_payloads(p.where(F.col("fetched_at") > cut), f"{base}/landing")
     SW.warning_change_stream(spark, f"{base}/landing", out, codes, f"{base}/ck")
-    got = spark.read.parquet(out.changes).select(*SW.CHANGE_COLUMNS)
+    got = SW.read_changes(spark, out)
     assert rows(got) == rows(W.warning_changes(p))
-    digests = spark.read.parquet(out.digests)
+    digests = SW.read_digests(spark, out)
     assert digests.count() == got.select("payload_id", "change").distinct().count()
 
 
+def test_late_polls_correct_the_changes_after_them(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "wrn-late")
+    head = "# REG_UP  REG_UP_KO  REG_ID  REG_KO  TM_FC  TM_EF  WRN  LVL  CMD  ED_TM\n"
+    # Made-up warnings of three regions.
+    line = "L1,P,{},Q,202401010000,202401010100,W,1,1,x\n"
+    shown = {1: "A", 2: "AB", 3: "A", 4: "C", 5: ""}
+    at = {1: T(2024, 1, 1, 3), 2: T(2024, 1, 1, 9), 3: T(2024, 1, 3, 1), 4: T(2024, 1, 3, 2), 5: T(2024, 1, 7)}
+    polls = {k: payloads(spark, [(k, "wrn_now", at[k], head + "".join(line.format(r) for r in shown[k]))]) for k in shown}
+    out = SW.WarningOutputs(spark, f"{base}/out")
+    codes = spark.createDataFrame([("P", "1")], "region_name string, map_code string")
+    everything = polls[1]
+    for k in (3, 1, 5, 2, 4):
+        land_payloads(polls[k], f"{base}/landing")
+        SW.warning_change_stream(spark, f"{base}/landing", out, codes, f"{base}/ck")
+        everything = everything if k == 1 else everything.unionByName(polls[k])
+    changes = rows(SW.read_changes(spark, out).select("payload_id", "change", "reg_id"))
+    assert changes == [(1, "raised", "A"), (2, "raised", "B"), (3, "lifted", "B"), (4, "lifted", "A"),
+                       (4, "raised", "C"), (5, "lifted", "C")]
+    assert rows(SW.read_changes(spark, out)) == rows(W.warning_changes(everything))
+    assert SW.read_digests(spark, out).count() == 6
+
+
 def test_emergency_stream_matches_batch(spark, small_dir, scratch_dir):
     base = os.path.join(scratch_dir, "emr-restart")
     p = read_payloads(spark, small_dir, "emr")
