@@ -48,6 +48,12 @@ def newest_payload(payloads: DataFrame, source: str) -> DataFrame:
     return p.join(F.broadcast(pick), "payload_id", "left_semi")
 
 
+def newest_fetch(pages: DataFrame, source: str) -> DataFrame:
+    """All pages of a source's newest fetch, which together list everything."""
+    p = pages.where(F.col("source") == source)
+    return p.join(F.broadcast(p.select(F.max("fetched_at").alias("fetched_at"))), "fetched_at", "left_semi")
+
+
 def _items(payloads: DataFrame, envelope: str, schema: str) -> DataFrame:
     rows = scan_json_records(payloads, [envelope], schema)
     names = [f.split(":")[0].strip() for f in schema[len("struct<"):-1].split(",")]
@@ -110,11 +116,16 @@ def ingest_level_gauges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_level_gauges(read_payloads(spark, tables_dir, ["wl_catalog", "wl_details"]))
 
 
-def ingest_rain_gauges(payloads: DataFrame, as_of: dt.datetime = RAIN_RUN) -> DataFrame:
+def ingest_rain_gauges(payloads: DataFrame, as_of: dt.datetime = RAIN_RUN, paged: bool = False) -> DataFrame:
     """Rain gauges: newest catalogue joined to newest details; freshness is
-    judged against the run's date at 00:00, one hour inclusive."""
-    cat = _items(newest_payload(payloads, "rf_catalog"), "content", RF_CATALOG_ITEM)
-    cat = cat.withColumn("obs_id", _as_id("rfobscd")).drop("payload_id", "fetched_at", "item_no")
+    judged against the run's date at 00:00, one hour inclusive. A ``paged``
+    catalogue is spread over all payloads of a fetch; of a gauge listed on
+    several pages the last one counts."""
+    listed = (newest_fetch if paged else newest_payload)(payloads, "rf_catalog")
+    cat = _items(listed, "content", RF_CATALOG_ITEM).withColumn("obs_id", _as_id("rfobscd"))
+    if paged:
+        cat = latest_per_key(cat, ["obs_id"], ["payload_id", "item_no"])
+    cat = cat.drop("payload_id", "fetched_at", "item_no")
     det = _newest_details(payloads, "rf_details", RF_DETAIL_ITEM, "obscd").drop(
         "payload_id", "fetched_at", "item_no")
     j = cat.join(det, "obs_id")

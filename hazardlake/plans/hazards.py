@@ -17,10 +17,11 @@ from hazardlake.functions.codes import FIRE_RISK_ALIASES, replace_whole
 from hazardlake.functions.text import concat_text, contains_word, one_line
 from hazardlake.functions.times import parse_time, previous_week
 from hazardlake.operators.aggregates import count_if, first_per_key, newest_row
-from hazardlake.operators.filters import outside_band
+from hazardlake.operators.filters import clean_strings, outside_band
 from hazardlake.operators.joins import anti_join_null_safe, lookup_value
 from hazardlake.operators.tables import write_by_group
 from hazardlake.session import scratch_path
+from hazardlake.sources.csv_files import scan_encoded_csv
 from hazardlake.sources.records import html_cell, html_row_cells, json_array, scan_json_records, scan_xml_records
 from hazardlake.sources.tables import read_payloads, read_table
 
@@ -359,18 +360,24 @@ def land_bulletins_by_announcer_job(spark: SparkSession, tables_dir: str) -> Dat
 
 # ------------------------------------------------------------ drought areas
 
-DROUGHT_AREA_SCHEMA = "area_code string, area_name string"
+# Header names of the district lists.
+DROUGHT_AREA_COLUMNS = {"행정구역코드": "area_code", "행정구역명": "area_name"}
 
 
-def read_drought_areas(spark: SparkSession, paths, encoding: str = "EUC-KR") -> DataFrame:
-    """The drought-index area list, shipped as headed CSV in a legacy Korean
-    encoding: one row per area with code and name, text trimmed, rows
-    without a code dropped."""
-    from hazardlake.sources.csv_files import scan_encoded_csv
+def read_drought_areas(files: DataFrame) -> DataFrame:
+    """Every district of the drought index with the name that the newest file gives it.
 
-    areas = scan_encoded_csv(spark, paths, DROUGHT_AREA_SCHEMA, encoding)
-    return areas.select(F.trim("area_code").alias("area_code"), F.trim("area_name").alias("area_name")).where(
-        F.col("area_code").isNotNull() & (F.col("area_code") != ""))
+    A district list covers part of the districts, and later lists rename some.
+    A row without a code is dropped; one without a name leaves the earlier name.
+    """
+    rows = clean_strings(scan_encoded_csv(files, DROUGHT_AREA_COLUMNS), ["area_code", "area_name"])
+    named = F.when(F.col("area_name").isNotNull(), F.struct("fetched_at", "file_id", "line_no", "area_name"))
+    return (rows.where(F.col("area_code").isNotNull()).groupBy("area_code").agg(F.max(named).alias("newest"))
+            .select("area_code", F.col("newest.area_name").alias("area_name")))
+
+
+def read_drought_areas_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_drought_areas(read_table(spark, tables_dir, "area_files", ["file_id", "fetched_at", "content"]))
 
 
 EARTHQUAKE_KEYWORD_FLAG_SQL = """

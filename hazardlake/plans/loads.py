@@ -208,9 +208,10 @@ def load_level_gauges(payloads: DataFrame, warehouse: str, as_of: dt.datetime =
     return stations
 
 
-def load_rain_gauges(payloads: DataFrame, warehouse: str, as_of: dt.datetime = gauge_feeds.RAIN_RUN) -> DataFrame:
+def load_rain_gauges(payloads: DataFrame, warehouse: str, as_of: dt.datetime = gauge_feeds.RAIN_RUN,
+                     paged: bool = False) -> DataFrame:
     """Replace the rain gauges."""
-    return _replaced(gauge_feeds.ingest_rain_gauges(payloads, as_of), table(warehouse, "rainfall_info"))
+    return _replaced(gauge_feeds.ingest_rain_gauges(payloads, as_of, paged), table(warehouse, "rainfall_info"))
 
 
 def upsert_readings(new: DataFrame, path: str, base: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hazardlake.operators.tables import publish_view, read_back
 from hazardlake.plans import gauge_feeds, gauges, loads, rainfall
 from hazardlake.session import scratch_path
-from hazardlake.sources.tables import read_payloads, read_table
+from hazardlake.sources.tables import read_gauge_pages, read_payloads, read_table
 
 # ------------------------------------------------------------ mid-term refresh
 
@@ -58,11 +58,12 @@ def water_level_gauge_run_job(spark: SparkSession, tables_dir: str) -> DataFrame
         read_table(spark, tables_dir, "level_readings"), scratch_path(spark, "warehouse"))
 
 
-def rainfall_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFrame, aliases: DataFrame,
+def rainfall_gauge_run(pages: DataFrame, payloads: DataFrame, log: DataFrame, aliases: DataFrame,
                        codes: DataFrame, warehouse: str, as_of: dt.datetime = gauge_feeds.RAIN_RUN) -> DataFrame:
-    """Refresh rain stations, upsert readings, publish the regional and
-    day-over-day rainfall views. Returns the day-over-day view."""
-    stations = loads.load_rain_gauges(payloads, warehouse, as_of)
+    """Refresh rain stations from catalogue and detail pages, upsert the readings
+    of reading payloads, publish the regional and day-over-day rainfall views.
+    Returns the day-over-day view."""
+    stations = loads.load_rain_gauges(pages, warehouse, as_of, paged=True)
     readings = loads.upsert_readings(gauge_feeds.ingest_rainfall(payloads, stations, as_of, newest_only=True),
                                      loads.table(warehouse, "rainfall_data"),
                                      base=gauges.readings_current(log, ["rainfall"]))
@@ -73,7 +74,7 @@ def rainfall_gauge_run(spark: SparkSession, payloads: DataFrame, log: DataFrame,
 
 def rainfall_gauge_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rainfall_gauge_run(
-        spark, read_payloads(spark, tables_dir, ["rf_catalog", "rf_details", "rf_readings"]),
+        read_gauge_pages(spark, tables_dir), read_payloads(spark, tables_dir, "rf_readings"),
         read_table(spark, tables_dir, "rain_readings"), read_table(spark, tables_dir, "sido_aliases"),
         read_table(spark, tables_dir, "region_codes"), scratch_path(spark, "warehouse"))
 

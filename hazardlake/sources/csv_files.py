@@ -3,7 +3,8 @@ CSV files in a legacy Korean encoding."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scan_csv(spark: SparkSession, paths, schema: str, sep: str = ",", null_value: str = "",
@@ -18,13 +19,30 @@ def scan_csv(spark: SparkSession, paths, schema: str, sep: str = ",", null_value
     return r.csv(paths)
 
 
-def scan_encoded_csv(spark: SparkSession, paths, schema: str, encoding: str = "EUC-KR",
-                     sep: str = ",") -> DataFrame:
-    """Headed CSV in a legacy character set (the encoding is given, not
-    guessed). Legacy charsets other than UTF-8/16/32 need Spark's
-    ``spark.sql.legacy.javaCharsets`` switch, which is enabled here."""
-    if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8", "US-ASCII", "ISO-8859-1",
-                                                  "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"):
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("encoding", encoding).option("escape", '"').csv(paths))
+def scan_encoded_csv(files: DataFrame, columns: dict[str, str], encoding: str = "EUC-KR") -> DataFrame:
+    """Rows of small headed CSV files in a legacy character set.
+
+    ``files`` holds one whole file per row as ``content``, as the table of
+    shipped files or Spark's ``binaryFile`` source give them. ``columns`` maps
+    header names to output names. Each file may have them in its own order; a
+    column it lacks is NULL. The other columns of ``files`` stay, and
+    ``line_no`` counts a file's lines from 1, the header not included. The
+    encoding is given, not guessed.
+    """
+    # Character sets other than UTF-8/16/32 need this switch.
+    files.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
+    kept = [c for c in files.columns if c != "content"]
+    lines = files.select(*kept, F.split(F.decode("content", encoding), "\r?\n").alias("lines"))
+    rows = lines.select(*kept, _fields(F.get("lines", F.lit(0))).alias("header"),
+                        F.posexplode_outer("lines").alias("line_no", "line"))
+    rows = rows.where((F.col("line_no") > 0) & (F.trim("line") != "")).withColumn("fields", _fields(F.col("line")))
+    return rows.select(*kept, "line_no", *[
+        F.get("fields", F.nullif(F.array_position("header", F.lit(name)), F.lit(0)).cast("int") - 1).alias(out)
+        for name, out in columns.items()])
+
+
+def _fields(line: Column) -> Column:
+    """Trimmed fields of a comma-separated line; quoted ones may hold commas and doubled quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',(\s*"(?:[^"]++|"")*+"\s*|[^,]*)'), F.lit(1))
+    return F.transform(found, lambda f: F.when(
+        F.trim(f).startswith('"'), F.replace(F.regexp_replace(F.trim(f), '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(F.trim(f)))

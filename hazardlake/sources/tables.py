@@ -46,3 +46,8 @@ def read_payloads(
         wanted = [sources] if isinstance(sources, str) else list(sources)
         df = df.where(F.col("source").isin(wanted))
     return df
+
+
+def read_gauge_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched pages of the rain gauge catalogue and details, with the column names of payloads."""
+    return read_table(spark, base_dir, "gauge_pages").withColumnRenamed("page_key", "payload_id")
