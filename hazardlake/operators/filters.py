@@ -111,7 +111,7 @@ def select_issue(df: DataFrame, issue_col: str, issue, target_col: str | None =
                  horizon: tuple[int, int] | None = None) -> DataFrame:
     """Keep one forecast issue; optionally only targets ``horizon`` days after
     the issue date (inclusive)."""
-    out = df.where(F.col(issue_col) == F.lit(issue))
+    out = df.where(F.col(issue_col) == F.lit(str(issue)).cast(df.schema[issue_col].dataType))
     if horizon and target_col:
         day = F.to_date(F.lit(issue))
         out = out.where(F.to_date(target_col).between(F.date_add(day, horizon[0]), F.date_add(day, horizon[1])))

@@ -248,16 +248,13 @@ def write_by_group(df: DataFrame, path: str, day: Column, key: Column, names=("d
     return read_back(df.sparkSession, path, out)
 
 
-def publish_latest(df: DataFrame, latest_path: str, archive_path: str, changed: bool,
-                   partition_by: list[str] | None = None) -> bool:
-    """Always refresh the latest copy; rewrite the archive only when the feed
-    changed. Returns whether the archive was written."""
-    replace_table(df, latest_path)
-    if changed and partition_by:
-        overwrite_slots(df, archive_path, partition_by)
-    elif changed:
-        replace_table(df, archive_path)
-    return changed
+def publish_latest(latest: DataFrame, latest_path: str, fresh: DataFrame | None, archive_path: str, keys: list[str],
+                   order_by: list[Column | str] | None = None, partition_by: list[str] | None = None) -> None:
+    """Always refresh the latest copy; merge ``fresh`` rows into the archive
+    only when the feed brought some (None: nothing new)."""
+    replace_table(latest, latest_path)
+    if fresh is not None:
+        merge_into(latest.sparkSession, fresh, archive_path, keys, order_by, partition_by)
 
 
 def load_audit(rows: DataFrame, rejects: DataFrame | None = None, what: str = "load",

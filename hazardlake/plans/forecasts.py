@@ -17,8 +17,8 @@ from hazardlake.functions.codes import NO_INFO, PRECIP_LABELS, SKY_LABELS, decod
 from hazardlake.functions.text import field, join_rest, split_fields, split_words
 from hazardlake.functions.times import issue_slot, is_short_term_slot, parse_time, truncate_hour
 from hazardlake.operators.aggregates import latest_per_key, pick_first, rows_at_min
-from hazardlake.operators.filters import current_rows, delete_where
-from hazardlake.operators.tables import require_rows
+from hazardlake.operators.filters import current_rows, delete_where, select_issue, stamp_audit
+from hazardlake.operators.tables import require_rows, update_where
 from hazardlake.sources.framed import LINES, explode_lines, framed_rejects, is_framed, with_data_lines, with_lines
 from hazardlake.sources.headed import bind, header_names, short_line_rejects
 from hazardlake.sources.tables import read_payloads, read_table
@@ -30,11 +30,6 @@ FEED_TIME = "yyyyMMddHHmm"
 HEADER = "# REG_ID"
 
 
-def _audit(ts):
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return [ts.alias("data_key"), ts.alias("created_at"), ts.alias("updated_at")]
-
-
 # ------------------------------------------------------------ regions
 
 def current_region_rows(regions: DataFrame) -> DataFrame:
@@ -157,8 +152,8 @@ def short_forecast_history_rows(forecasts: DataFrame, regions: DataFrame, codes:
     c = codes.where(F.col("reg_name").isNotNull()).select("reg_name", "iso_3166_code")
     j = _same_run(forecasts, regions).join(c, "reg_name", "left")
     j = j.where(F.col("ta") != -99)
-    iso = F.when(F.col("reg_id") == DUPLICATE_NAME_CITY, F.lit(None).cast("string")).otherwise(F.col("iso_3166_code"))
-    return j.withColumns({"iso_3166_code": iso, "doname": province_of_region("reg_id")}).select(*HISTORY_COLUMNS)
+    j = update_where(j, F.col("reg_id") == DUPLICATE_NAME_CITY, {"iso_3166_code": F.lit(None).cast("string")})
+    return j.withColumn("doname", province_of_region("reg_id")).select(*HISTORY_COLUMNS)
 
 
 def short_forecast_history(forecasts: DataFrame, regions: DataFrame, codes: DataFrame) -> DataFrame:
@@ -292,12 +287,11 @@ def mid_forecast_mart(temps: DataFrame, land: DataFrame, regions: DataFrame,
     """
     if issue is None:
         which = F.broadcast(latest_mid_issue(temps))
+        temps = temps.join(which, F.col("tm_fc") == F.col("__issue")).drop("__issue")
+        land = land.join(which, F.col("tm_st") == F.col("__issue")).drop("__issue")
     else:
-        which = F.broadcast(temps.sparkSession.range(1).select(F.lit(issue).cast("timestamp_ntz").alias("__issue")))
-    t = temps.join(which, F.col("tm_fc") == F.col("__issue")).drop("__issue")
-    t = t.join(region_names(regions), "reg_id", "left")
-    best = best_land_match(land.join(which, F.col("tm_st") == F.col("__issue")).drop("__issue"))
-    j = join_land(t, best)
+        temps, land = select_issue(temps, "tm_fc", issue), select_issue(land, "tm_st", issue)
+    j = join_land(temps.join(region_names(regions), "reg_id", "left"), best_land_match(land))
     out = j.select(
         "reg_name", "tm_fc", "tm_ef", "min_ta", "max_ta",
         decode(F.col("v.wf_sky_cd"), SKY_LABELS, NO_INFO).alias("wf_sky_cd"),
@@ -370,7 +364,7 @@ def ingest_mid_temperature(payloads: DataFrame) -> DataFrame:
         elif i > 6:
             v = v.try_cast("decimal(9,4)")
         cols.append(v.alias(name))
-    return f.select(*cols, *_audit("fetched_at"))
+    return stamp_audit(f.select(*cols, "fetched_at"), "fetched_at").drop("fetched_at")
 
 
 def ingest_mid_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,7 +385,7 @@ def ingest_mid_land(payloads: DataFrame) -> DataFrame:
     f9 = field(F.col("f"), 9)
     merged = F.coalesce(F.instr(f9, NONE_WORD) > 0, F.lit(False))
     words = F.split(f9, " ")
-    return f.select(
+    rows = f.select(
         field(F.col("f"), 1).alias("reg_id"),
         parse_time(field(F.col("f"), 2), FEED_TIME).alias("tm_st"),
         parse_time(field(F.col("f"), 3), FEED_TIME).alias("tm_ed"),
@@ -403,8 +397,9 @@ def ingest_mid_land(payloads: DataFrame) -> DataFrame:
         F.when(merged, field(words, 1)).otherwise(f9).alias("conf_lv"),
         F.when(merged, field(words, 2)).otherwise(field(F.col("f"), 10)).alias("wf_info"),
         F.when(merged, field(F.col("f"), 10)).otherwise(field(F.col("f"), 11)).try_cast("int").alias("rn_st"),
-        *_audit("fetched_at"),
+        "fetched_at",
     )
+    return stamp_audit(rows, "fetched_at").drop("fetched_at")
 
 
 def ingest_mid_land_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,7 +428,7 @@ def ingest_mid_regions(payloads: DataFrame) -> DataFrame:
     (reg_id, tm_st, tm_ed) the latest payload's row wins."""
     rows = parse_mid_regions(payloads).where(F.col("tm_ed") == F.lit(OPEN_END).cast("timestamp_ntz"))
     best = latest_per_key(rows, REGION_KEYS, ["fetched_at", "payload_id", "line_no"])
-    return best.select(*REGION_COLUMNS, *_audit("fetched_at"))
+    return stamp_audit(best.select(*REGION_COLUMNS, "fetched_at"), "fetched_at").drop("fetched_at")
 
 
 def ingest_mid_regions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -502,19 +497,16 @@ def ingest_short_forecast(payloads: DataFrame) -> DataFrame:
     def b(name):
         return bind(F.col("f"), F.col("names"), name)
 
-    tm_fc = parse_time(F.trim(b("TM_FC")), FEED_TIME)
-    return f.select(
+    rows = f.select(
         b("REG_ID").alias("reg_id"),
-        tm_fc.alias("tm_fc"),
+        parse_time(F.trim(b("TM_FC")), FEED_TIME).alias("tm_fc"),
         parse_time(F.trim(b("TM_EF")), FEED_TIME).alias("tm_ef"),
         F.trim(b("TA")).try_cast("int").alias("ta"),
         F.trim(b("ST")).try_cast("int").alias("rn_st"),
         b("PREP").alias("wf_pre_cd"),
         b("WF").alias("wf_info"),
-        truncate_hour(tm_fc).alias("data_key"),
-        tm_fc.alias("created_at"),
-        tm_fc.alias("updated_at"),
     )
+    return stamp_audit(rows, truncate_hour(F.col("tm_fc")), created="tm_fc", updated="tm_fc")
 
 
 def ingest_short_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:

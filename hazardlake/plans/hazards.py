@@ -17,7 +17,7 @@ from hazardlake.functions.codes import FIRE_RISK_ALIASES, replace_whole
 from hazardlake.functions.text import concat_text, contains_word, one_line
 from hazardlake.functions.times import parse_time, previous_week
 from hazardlake.operators.aggregates import count_if, first_per_key, newest_row
-from hazardlake.operators.filters import clean_strings, outside_band
+from hazardlake.operators.filters import clean_strings, outside_band, stamp_audit
 from hazardlake.operators.joins import anti_join_null_safe, lookup_value
 from hazardlake.operators.tables import write_by_group
 from hazardlake.session import scratch_path
@@ -90,12 +90,11 @@ def spi_outside_band_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drought_week_items(payloads: DataFrame, as_of: dt.datetime = SPI_RUN) -> DataFrame:
     """Distinct SPI3 items dated in the Monday-to-Sunday week before ``as_of``."""
     start, end = previous_week(F.lit(as_of.date()))
-    run = F.lit(dt.datetime.combine(as_of.date(), dt.time())).cast("timestamp_ntz")
     x = spi_items(payloads).where(F.col("dv") == DROUGHT_INDEX)
     day = parse_time(F.trim("anldt"), "yyyyMMdd")
-    x = x.select(day.alias("anldt"), "anlrst", F.col("value").alias("anlval"), "hjdcd",
-                 run.alias("data_key"), run.alias("created_at"), run.alias("updated_at"))
-    return x.where(F.to_date("anldt").between(start, end)).distinct()
+    x = x.select(day.alias("anldt"), "anlrst", F.col("value").alias("anlval"), "hjdcd")
+    x = x.where(F.to_date("anldt").between(start, end)).distinct()
+    return stamp_audit(x, dt.datetime.combine(as_of.date(), dt.time()))
 
 
 def drought_index_extremes(payloads: DataFrame, as_of: dt.datetime = SPI_RUN) -> DataFrame:
@@ -142,10 +141,9 @@ def fire_risk_mart(payloads: DataFrame, codes: DataFrame) -> DataFrame:
         F.trim("maxi").try_cast("double").alias("maxi"),
         F.trim("meanavg").try_cast("double").alias("meanavg"),
         F.trim("mini").try_cast("double").alias("mini"),
-        F.col("fetched_at").alias("data_key"), F.col("fetched_at").alias("created_at"),
-        F.col("fetched_at").alias("updated_at"),
+        "fetched_at",
     )
-    out = lookup_value(rows, codes, "doname", "region_name", "iso_3166_code", "iso_3166_code", "max")
+    out = lookup_value(stamp_audit(rows, "fetched_at"), codes, "doname", "region_name", "iso_3166_code", "iso_3166_code", "max")
     return out.select("sigucode", "analdate", "doname", "upplocalcd", "sigun", "maxi", "meanavg", "mini",
                       "iso_3166_code", "data_key", "created_at", "updated_at")
 

@@ -19,8 +19,8 @@ from hazardlake.functions.times import parse_time
 from hazardlake.operators.filters import outside_band
 from hazardlake.operators.joins import anti_join_null_safe
 from hazardlake.operators.tables import (
-    append_rows, in_partitions_of, merge_into, nothing_stored, overwrite_slots, read_back, read_or_none, replace_table,
-    require_rows, safe_name,
+    append_rows, in_partitions_of, increment_counters, merge_into, nothing_stored, overwrite_slots, read_back, read_or_none,
+    replace_table, require_rows, safe_name,
 )
 from hazardlake.plans import forecasts, gauge_feeds, gauges, hazards, observations, provider, warnings
 from hazardlake.session import scratch_path
@@ -132,7 +132,9 @@ def load_mid_regions(payloads: DataFrame, warehouse: str, base: DataFrame | None
 
 def load_mid_forecast_mart(temps: DataFrame, land: DataFrame, regions: DataFrame, warehouse: str) -> DataFrame:
     """Merge the newest issue's forecasts into the mart, which is kept by issue."""
-    mart = forecasts.mid_forecast_mart(temps, land, regions).withColumn("issue", _slot("tm_fc"))
+    # With the issue's time at hand, the scans skip all other issues.
+    newest = forecasts.latest_mid_issue(temps).first()[0]
+    mart = forecasts.mid_forecast_mart(temps, land, regions, newest).withColumn("issue", _slot("tm_fc"))
     return merge_into(temps.sparkSession, mart, table(warehouse, "fct_afs_info"), forecasts.MID_MERGE_KEYS,
                       order_by=["created_at"], partition_by=["issue"]).drop("issue")
 
@@ -307,11 +309,9 @@ def load_annual_disaster_counts(payloads: DataFrame, warehouse: str, years=(2024
     totals = read_back(spark, ledger, items).groupBy("year").agg(
         F.count_if(outside_band("anlval") & (F.col("anlval") > 0)).alias("flood"),
         F.count_if(outside_band("anlval") & (F.col("anlval") < 0)).alias("drought"))
-    counts = hazards.annual_disaster_counts(payloads, years, as_of).drop("flood", "drought")
-    new = counts.join(totals, "year", "left").select(
-        "year", "dust", "frfire", "typhoon", "equake",
-        F.coalesce("flood", F.lit(0).cast("bigint")).alias("flood"),
-        F.coalesce("drought", F.lit(0).cast("bigint")).alias("drought"), "updated_at")
+    none = F.lit(0).cast("bigint")
+    counts = hazards.annual_disaster_counts(payloads, years, as_of).withColumns({"flood": none, "drought": none})
+    new = increment_counters(counts, totals, ["year"], ["flood", "drought"])
     return merge_into(spark, new, table(warehouse, "natural_disasters"), ["year"])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.text import field, join_rest, split_words
 from hazardlake.operators.aggregates import latest_per_key
-from hazardlake.operators.filters import drop_sentinels, replace_sentinels, same_calendar_day
+from hazardlake.operators.filters import conform, drop_sentinels, replace_sentinels, same_calendar_day, stamp_audit
 from hazardlake.sources.framed import framed_rejects, scan_framed_text
 from hazardlake.sources.tables import read_payloads, read_table
 
@@ -34,10 +34,6 @@ STATION_OFFSET = 3
 MEASURE = "decimal(9,4)"
 
 
-def _audit(ts: str = "fetched_at"):
-    return [F.col(ts).alias("data_key"), F.col(ts).alias("created_at"), F.col(ts).alias("updated_at")]
-
-
 # ------------------------------------------------------------ observations
 
 def ingest_daily_observations(payloads: DataFrame) -> DataFrame:
@@ -48,10 +44,10 @@ def ingest_daily_observations(payloads: DataFrame) -> DataFrame:
     lines = scan_framed_text(payloads.where(F.col("source") == "kma_sfcdd3"), offset=DAILY_OBS_OFFSET)
     tok = lines.select("payload_id", "fetched_at", "line_no", split_words(F.col("line")).alias("t"))
     ok = tok.where(F.size("t") >= len(DAILY_OBS_FIELDS))
-    cols = [field(F.col("t"), 1).alias("tm_id"), field(F.col("t"), 2).alias("stn_id")]
-    for i, name in enumerate(DAILY_OBS_FIELDS[2:], start=3):
-        cols.append(field(F.col("t"), i).try_cast(MEASURE).alias(name.lower()))
-    return ok.select(*cols, *_audit())
+    texts = ok.select(*[field(F.col("t"), i).alias(name) for i, name in enumerate(DAILY_OBS_FIELDS, start=1)], "fetched_at")
+    types = {"tm_id": "string", "stn_id": "string"} | {name.lower(): MEASURE for name in DAILY_OBS_FIELDS[2:]}
+    rows = conform(texts, types | {"fetched_at": "timestamp_ntz"}, rename={"TM": "tm_id", "STN": "stn_id"})
+    return stamp_audit(rows, "fetched_at").drop("fetched_at")
 
 
 def daily_observation_rejects(payloads: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazardlake.functions.codes import NO_INFO, PRECIP_LABELS, decode
 from hazardlake.functions.times import format_values, parse_time
 from hazardlake.operators.aggregates import latest_per_key
-from hazardlake.operators.filters import union_sources
+from hazardlake.operators.filters import stamp_audit, union_sources
 from hazardlake.plans.forecasts import best_land_match, join_land, region_names
 from hazardlake.sources.records import scan_json_records
 from hazardlake.sources.tables import read_payloads, read_table
@@ -23,7 +23,7 @@ def ingest_provider_forecast(payloads: DataFrame) -> DataFrame:
     without ``forecast.forecastday`` (or not JSON) yields nothing."""
     rows = scan_json_records(payloads.where(F.col("source") == "weatherapi"), ["forecast", "forecastday"], DAY_ITEM)
     d = F.col("item.day")
-    return rows.select(
+    days = rows.select(
         "payload_id",
         format_values(parse_time(F.col("item.date"), "yyyy-MM-dd"), "date").alias("date"),
         d.getField("maxtemp_c").alias("max_temp_c"),
@@ -33,9 +33,9 @@ def ingest_provider_forecast(payloads: DataFrame) -> DataFrame:
         d.getField("totalprecip_mm").alias("total_precip_mm"),
         d.getField("avghumidity").alias("avg_humidity"),
         d.getField("condition").getField("text").alias("condition"),
-        F.col("fetched_at").alias("data_key"), F.col("fetched_at").alias("created_at"),
-        F.col("fetched_at").alias("updated_at"),
+        "fetched_at",
     )
+    return stamp_audit(days, "fetched_at").drop("fetched_at")
 
 
 def ingest_provider_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:

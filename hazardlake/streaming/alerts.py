@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.operators.filters import sort_rows
 from hazardlake.operators.joins import anti_join_null_safe
-from hazardlake.operators.tables import in_partitions_of, merge_into, read_back, replace_table
+from hazardlake.operators.tables import in_partitions_of, merge_into, publish_latest, read_back, replace_table
 from hazardlake.plans import hazards
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads
@@ -73,9 +74,17 @@ EMR_COLUMNS = ["SN", "CRT_DT", "RCPTN_RGN_NM", "EMRG_STEP_NM", "DST_SE_NM", "MSG
 REFRESH_LOG_SCHEMA = "new_messages bigint, new_quake_messages boolean, refreshed boolean, equake bigint"
 
 
+SERIAL_BLOCK = "serial_block"
+
+
+def serial_block() -> Column:
+    """Partition column of the outbox. Serial numbers grow, so new messages meet only the last blocks."""
+    return F.floor(F.col("SN") / 10_000).alias(SERIAL_BLOCK)
+
+
 def emergency_outbox_shape(spark: SparkSession) -> DataFrame:
     first = hazards.first_emergency_messages(empty_payloads(spark))
-    return with_batch(first.withColumn("alert", hazards.emergency_alert_text(first)).select(*EMR_COLUMNS, "alert"))
+    return with_batch(first.withColumn("alert", hazards.emergency_alert_text(first)).select(*EMR_COLUMNS, "alert", serial_block()))
 
 
 class EmergencyOutputs:
@@ -96,26 +105,27 @@ def emergency_handler(out: EmergencyOutputs, quake_payloads: DataFrame | None =
                       as_of: dt.datetime = hazards.YEAR_END_RUN):
     """foreachBatch handler for emergency polls.
 
-    Refreshes the latest-messages copy every batch; rewrites the dated
-    archive and writes alert texts only when new serial numbers arrived;
+    Refreshes the latest-messages copy, newest first, every batch; adds to the
+    dated archive and writes alert texts only when new serial numbers arrived;
     rebuilds the earthquake mart and its yearly count only when a new
     message mentions an earthquake.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = hazards.first_emergency_messages(batch)
+        fresh = first.withColumn(SERIAL_BLOCK, serial_block())
         seen = earlier_batches(spark, out.outbox, batch_id)
-        fresh = first if seen is None else first.join(seen.select("SN"), "SN", "left_anti")
-        alerts = fresh.withColumn("alert", hazards.emergency_alert_text(fresh)).select(*EMR_COLUMNS, "alert")
-        written = write_batch(alerts, out.outbox, batch_id)
-        replace_table(hazards.emergency_messages(batch).drop("fetched_at"), out.latest)
+        if seen is not None:
+            fresh = fresh.join(seen.where(in_partitions_of(fresh, [SERIAL_BLOCK])).select("SN"), "SN", "left_anti")
+        alerts = fresh.withColumn("alert", hazards.emergency_alert_text(fresh)).select(*EMR_COLUMNS, "alert", SERIAL_BLOCK)
+        written = write_batch(alerts, out.outbox, batch_id, by=(SERIAL_BLOCK,))
         stats = written.agg(F.count(F.lit(1)).alias("new_messages"),
                             F.coalesce(F.max(F.col("is_quake").cast("int")), F.lit(0)).alias("quakes")).first()
-        if stats["new_messages"]:
-            # The archive is dated by the month of the message time (yyyyMM).
-            month = F.concat(F.substring("CRT_DT", 1, 4), F.substring("CRT_DT", 6, 2))
-            archive_rows = written.select(*EMR_COLUMNS).withColumn("month", month)
-            merge_into(spark, archive_rows, out.archive, ["SN"], order_by=["payload_id"], partition_by=["month"])
+        # The archive is dated by the month of the message time (yyyyMM).
+        month = F.concat(F.substring("CRT_DT", 1, 4), F.substring("CRT_DT", 6, 2))
+        news = written.select(*EMR_COLUMNS).withColumn("month", month) if stats["new_messages"] else None
+        latest = sort_rows(hazards.emergency_messages(batch).drop("fetched_at"), [("SN", "desc")])
+        publish_latest(latest, out.latest, news, out.archive, ["SN"], order_by=["payload_id"], partition_by=["month"])
         refreshed = bool(stats["quakes"]) and quake_payloads is not None
         equake = None
         if refreshed:

@@ -91,7 +91,10 @@ def test_write_by_group_and_publish_latest(spark, scratch_dir):
     df = spark.createDataFrame([Row(a="2024010112", who="x y/z", v=1), Row(a="2024010213", who=None, v=2)])
     out = TB.write_by_group(df, f"{scratch_dir}/groups", F.substring("a", 1, 8), F.col("who"))
     assert sorted((r.day, r.group) for r in out.collect()) == [("20240101", "x_y_z"), ("20240102", "unknown")]
-    assert TB.publish_latest(df, f"{scratch_dir}/latest", f"{scratch_dir}/archive", changed=False) is False
-    assert spark.read.parquet(f"{scratch_dir}/latest").count() == 2
+    latest, archive = f"{scratch_dir}/latest", f"{scratch_dir}/archive"
+    TB.publish_latest(df, latest, None, archive, ["a"])
+    assert spark.read.parquet(latest).count() == 2 and TB.read_or_none(spark, archive) is None
+    TB.publish_latest(df.limit(1), latest, df, archive, ["a"])
+    assert spark.read.parquet(latest).count() == 1 and spark.read.parquet(archive).count() == 2
     audit = TB.load_audit(df, df.limit(1))
     assert audit == {"read": 3, "rejected": 1, "loaded": 2}
