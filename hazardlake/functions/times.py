@@ -53,10 +53,6 @@ def parse_compact_time(c: Column | str, formats=COMPACT_FORMATS) -> Column:
     )
 
 
-def parse_date(c: Column | str, pattern: str = "yyyyMMdd") -> Column:
-    return parse_time(c, pattern).cast("date")
-
-
 def to_local_time(
     c: Column | str, source_tz: str = "UTC", target_tz: str = "Asia/Seoul"
 ) -> Column:
@@ -114,10 +110,6 @@ def calendar_parts(c: Column | str) -> dict[str, Column]:
     }
 
 
-def yyyymmdd(c: Column | str) -> Column:
-    return F.date_format(_col(c), "yyyyMMdd")
-
-
 # Output forms of dates and amounts in marts and landing paths.
 VALUE_FORMATS = {"date": "yyyyMMdd", "path": "yyyy/MM/dd", "hour_path": "yyyy/MM/dd/HH"}
 

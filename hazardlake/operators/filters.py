@@ -49,6 +49,7 @@ def current_rows(df: DataFrame, valid_to: str = "tm_ed", rule: str = "year") ->
 
 
 def require_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows in which none of the columns is NULL or NaN."""
     return df.na.drop(subset=list(columns))
 
 

@@ -20,6 +20,7 @@ from hazardlake.functions.text import clean_text
 from hazardlake.functions.times import parse_compact_time, parse_time
 from hazardlake.operators.aggregates import latest_per_key
 from hazardlake.operators.joins import restrict_to
+from hazardlake.plans.gauges import valid_level_gauges
 from hazardlake.sources.records import scan_json_records
 from hazardlake.sources.tables import read_payloads
 
@@ -109,7 +110,7 @@ def ingest_level_gauges(payloads: DataFrame, as_of: dt.datetime = LEVEL_RUN) ->
         first_at.alias("created_at"),
         fresh_stamp(last_at, run, inclusive=False).alias("updated_at"),
     )
-    return out.na.drop(subset=["attn_level", "warn_level", "danger_level", "rel_river", "first_at"])
+    return valid_level_gauges(out)
 
 
 def ingest_level_gauges_job(spark: SparkSession, tables_dir: str) -> DataFrame:

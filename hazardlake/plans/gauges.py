@@ -2,10 +2,10 @@
 readings, station validation, freshness stamps and backfill planning.
 
 Readings are the large, growing side. Gauges are a dimension joined by
-``obs_id``; it is broadcast when a bounded count proves it small, so the
-readings are scanned once and shuffled only by the final aggregate. The hot
-telemetry gauge (a tenth of all readings) therefore never lands in a single
-join partition, and aggregates combine map-side before the shuffle.
+``obs_id``; Spark broadcasts it while its bytes are few, so the readings are
+scanned once and shuffled only by the final aggregate, and splits the skewed
+key of the hot telemetry gauge (a tenth of all readings) where it must shuffle
+both sides. Aggregates combine map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.gauges import fresh_stamp, level_ratio, risk_band
 from hazardlake.operators.aggregates import count_if, latest_per_key
+from hazardlake.operators.filters import require_columns
 from hazardlake.operators.joins import join_dimension, restrict_to
 from hazardlake.operators.tables import publish_view
 from hazardlake.sources.tables import read_table
@@ -183,7 +184,7 @@ def month_of(c: str = "obs_date"):
 
 def valid_level_gauges(gauges: DataFrame) -> DataFrame:
     """Gauges that pass catalogue validation: thresholds, river and first report."""
-    return gauges.na.drop(subset=[*THRESHOLDS, "rel_river", "first_at"])
+    return require_columns(gauges, [*THRESHOLDS, "rel_river", "first_at"])
 
 
 def restrict_to_valid_stations(readings: DataFrame, gauges: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hazardlake.operators.aggregates import previous_in_series
 from hazardlake.operators.joins import join_dimension
 from hazardlake.operators.tables import publish_view
 from hazardlake.sources.tables import read_table
@@ -131,9 +132,9 @@ def rainfall_day_over_day(summary: DataFrame, as_of: dt.date | None = None) -> D
     The optional day filter applies after the previous-row lookup. The
     window runs over the aggregated summary (days x series), not readings.
     """
-    w = Window.partitionBy("rel_river", "sido").orderBy(F.col("obs_date"), F.col("iso_code").asc_nulls_first())
-    today = F.round("avg_rainfall", 2)
-    yesterday = F.round(F.lag("avg_rainfall").over(w), 2)
+    before = previous_in_series(F.col("avg_rainfall"), ["rel_river", "sido"],
+                                [F.col("obs_date"), F.col("iso_code").asc_nulls_first()])
+    today, yesterday = F.round("avg_rainfall", 2), F.round(before, 2)
     out = summary.select("obs_date", "rel_river", "sido", today.alias("today"), yesterday.alias("yesterday"))
     out = out.withColumn("diff", F.col("today") - F.col("yesterday"))
     if as_of is not None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazardlake.functions.times import parse_time
 from hazardlake.operators.aggregates import latest_per_key
+from hazardlake.operators.filters import require_columns
 from hazardlake.plans.provider import (
     AGENCY_CITY, AGENCY_LABEL, INGEST_PROVIDER_FORECAST_SQL, PROVIDER_LABEL, ingest_provider_forecast,
 )
@@ -41,7 +42,7 @@ def forecast_verification(temps: DataFrame, provider: DataFrame, observations: D
     observed = latest_per_key(observed, ["day"], ["created_at", "data_key"]).drop("created_at", "data_key")
     observed = observed.where((F.col("observed_min") != NOT_OBSERVED) & (F.col("observed_max") != NOT_OBSERVED))
 
-    pairs = last.join(observed, "day").na.drop(subset=TEMPERATURES)
+    pairs = require_columns(last.join(observed, "day"), TEMPERATURES)
     return pairs.groupBy("div_nm", F.datediff("day", "issue_day").alias("lead_days")).agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.avg(F.abs(F.col("forecast_min") - F.col("observed_min"))).alias("min_error"),
