@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 
 PASSAGE, STEP = 64, 32
 TOPICS, SPARE = 224, 16
-# A word in more than this share of the passages tells nothing about an item.
-COMMON = 0.005
 CLOSE = 0.45
 # Passages with fewer listed words are far from any item, unless an item itself has fewer.
 LEAST_WORDS = 3
@@ -93,19 +91,19 @@ def _fit(documents: DataFrame, benchmark: DataFrame) -> Items:
     counts = _counted(words, numbers)
     total = seen[-1] + len(words)
     share = (seen[:-1] + (counts > 0).sum(axis=0)) / total
-    weights = np.where((share > COMMON) & (total > 1000), 0, 0.001 - np.log(share)).astype(np.float32)
-    told = {w: n for w, n in numbers.items() if weights[n] > 0}
-    least = int(min(LEAST_WORDS, ((counts > 0) & (weights > 0)).sum(axis=1).min()))
+    # Frequent words weigh little, but never nothing: an item may be what made them frequent.
+    weights = (0.001 - np.log(share)).astype(np.float32)
+    least = int(min(LEAST_WORDS, (counts > 0).sum(axis=1).min()))
     own = _unit(counts * weights)
     # The passages' matrix times its transpose times random directions shows its main topics. Together, the items weigh as much as all else.
     width = min(TOPICS + SPARE, len(numbers))
     start = np.linalg.qr(np.random.default_rng(3).normal(size=(len(numbers), width)))[0].astype(np.float32)
-    turned = total / len(words) * own.T @ (own @ start) + _summed(texts, _products(told, weights, start, least), start.size).reshape(start.shape)
+    turned = total / len(words) * own.T @ (own @ start) + _summed(texts, _products(numbers, weights, start, least), start.size).reshape(start.shape)
     inner = start.T @ turned
     size, sides = np.linalg.eigh((inner + inner.T) / 2)
     kept = size > size.max() * 1e-7
     topics = np.linalg.svd(turned @ (sides[:, kept] / np.sqrt(size[kept])), full_matrices=False)[0][:, :TOPICS].astype(np.float32)
-    return Items(ids, words, answers, told, least, weights, topics, _unit(own @ topics).astype(np.float32))
+    return Items(ids, words, answers, numbers, least, weights, topics, _unit(own @ topics).astype(np.float32))
 
 
 def _last_sentence(text: str) -> str:

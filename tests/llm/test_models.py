@@ -75,6 +75,15 @@ def test_leaks_and_paraphrases(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_a_third_of_the_passages(spark):
+    vocabulary = ["".join(rng.choices("abcdefghijklmno", k=7)) for _ in range(4000)]
+    items = [" ".join(rng.choices(vocabulary, k=30)) for _ in range(20)]
+    texts = [" ".join(rng.choices(vocabulary, k=30)) + (" " + items[4] if n % 3 == 0 else "") for n in range(1500)]
+    leaks = decontamination.find_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                       spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(n, 4) for n in range(0, 1500, 3)}
+
+
 def test_common_subsequence():
     masks = decontamination._masks([b"a", b"b", b"a", b"c"])
     assert decontamination.common_length(masks, 4, [b"b", b"x", b"a", b"a", b"c"]) == 3
