@@ -1,34 +1,31 @@
-"""Documents that hold benchmark passages, found by latent semantic retrieval.
-
-All documents and benchmark items are cut into overlapping passages. A
-randomised singular value decomposition of their TF-IDF matrix, summed up by
-Spark over all passages, gives a small space of topics in which a passage is
-close to an item even if words were changed. Close pairs are then compared
-word by word: the longest common subsequence decides, together with the
-item's answer where the wording differs.
+"""Documents that hold benchmark items, copied or paraphrased.
+
+Each document is compared with each item in stretches of 128 words. First the words that both have are counted, whatever their order: where
+too few are shared, no copy can stand. In the other stretches the longest
+common subsequence decides, together with the item's answer where the wording
+differs. So nothing depends on how frequent an item or its words are, or on
+how many items there are.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PASSAGE, STEP = 64, 32
-TOPICS, SPARE = 224, 16
-CLOSE = 0.45
-# Passages with fewer listed words are far from any item, unless an item itself has fewer.
-LEAST_WORDS = 3
+# Stretches begin at every so many words.
+STEP = 16
 # Shares of an item's words, in order, that make a copy, and a paraphrase if the answer is there too.
 COPIED, PARAPHRASED = 0.8, 0.6
+# Counts of shared words, for a step and an item each, that a task holds at once.
+CELLS = 1 << 21
 
 # Characters that part words, as blanks: all of ASCII but letters and digits; A-Z become lower case.
 _WORDS = bytes(b if b >= 128 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
@@ -36,16 +33,14 @@ _WORDS = bytes(b if b >= 128 or chr(b).isdigit() or chr(b).islower() else b + 32
 
 @dataclass
 class Items:
-    """The benchmark, as every task holds it: words, answers, and their place among the topics."""
+    """The benchmark, as every task holds it: words, answers, how often each item has each word, and the steps in a stretch."""
 
     ids: list[int]
     words: list[list[bytes]]
     answers: list[set[bytes]]
     numbers: dict[bytes, int]
-    least: int
-    weights: np.ndarray
-    topics: np.ndarray
-    places: np.ndarray
+    counts: np.ndarray
+    steps: np.ndarray
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -53,13 +48,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``documents`` has doc_id and text, ``benchmark`` item_id, text and, if
     known, answer; without it the words of an item's last sentence count as
-    the answer. An item has leaked if COPIED of its words stand in a passage
+    the answer. An item has leaked if COPIED of its words stand in a stretch
     in their order, or PARAPHRASED of them and every word of the answer. Items
     are compared in lower case without punctuation; those of fewer than eight
     words, or null, are left out, as any text may hold them. The benchmark is
     a stated set of queries that fits every task. Repeated rows give one.
     """
-    items = _fit(documents, benchmark)
+    items = _items(benchmark)
     if not items.ids:
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
     found = documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
@@ -76,34 +71,19 @@ def _split(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORDS).split()
 
 
-def _fit(documents: DataFrame, benchmark: DataFrame) -> Items:
-    """Word weights from all passages, and the topics that tell most of them apart."""
+def _items(benchmark: DataFrame) -> Items:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.where("text IS NOT NULL").select("item_id", "text", answer.alias("answer")).distinct().collect()
-    rows = [(r["item_id"], words, set(_split((r["answer"] or _last_sentence(r["text"])).encode())))
+    rows = [(r["item_id"], words, _split((r["answer"] or "").encode()), _split(_last_sentence(r["text"]).encode()))
             for r in rows if len(words := _split(r["text"].encode())) >= 8]
-    ids, words, answers = ([r[k] for r in rows] for k in range(3))
+    ids, words, answers, endings = ([r[k] for r in rows] for k in range(4))
     numbers = {w: n for n, w in enumerate(sorted({w for line in words for w in line}))}
-    if not rows:
-        return Items([], [], [], {}, 0, *[np.empty((0, 0))] * 3)
-    texts = documents.select(F.col("text").cast("binary").alias("text"))
-    seen = _summed(texts, _frequencies(numbers), len(numbers) + 1)
-    counts = _counted(words, numbers)
-    total = seen[-1] + len(words)
-    share = (seen[:-1] + (counts > 0).sum(axis=0)) / total
-    # Frequent words weigh little, but never nothing: an item may be what made them frequent.
-    weights = (0.001 - np.log(share)).astype(np.float32)
-    least = int(min(LEAST_WORDS, (counts > 0).sum(axis=1).min()))
-    own = _unit(counts * weights)
-    # The passages' matrix times its transpose times random directions shows its main topics. Together, the items weigh as much as all else.
-    width = min(TOPICS + SPARE, len(numbers))
-    start = np.linalg.qr(np.random.default_rng(3).normal(size=(len(numbers), width)))[0].astype(np.float32)
-    turned = total / len(words) * own.T @ (own @ start) + _summed(texts, _products(numbers, weights, start, least), start.size).reshape(start.shape)
-    inner = start.T @ turned
-    size, sides = np.linalg.eigh((inner + inner.T) / 2)
-    kept = size > size.max() * 1e-7
-    topics = np.linalg.svd(turned @ (sides[:, kept] / np.sqrt(size[kept])), full_matrices=False)[0][:, :TOPICS].astype(np.float32)
-    return Items(ids, words, answers, numbers, least, weights, topics, _unit(own @ topics).astype(np.float32))
+    counts = np.zeros((len(numbers), len(rows)), np.uint8)
+    for item, line in enumerate(words):
+        for word, count in Counter(line).items():
+            counts[numbers[word], item] = min(STEP, count)
+    steps = np.full(len(words), 8)
+    return Items(ids, words, [set(a or e) for a, e in zip(answers, endings, strict=True)], numbers, counts, steps)
 
 
 def _last_sentence(text: str) -> str:
@@ -111,127 +91,88 @@ def _last_sentence(text: str) -> str:
     return sentences[-1] if sentences else text
 
 
-def _summed(texts: DataFrame, part, size: int) -> np.ndarray:
-    """The sum of a vector over all partitions, added up in two steps on the executors."""
-    parts = texts.mapInArrow(part, "part int, sums binary")
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"part": [0], "sums": [np.sum([np.frombuffer(s, np.float32) for s in group["sums"]], axis=0).tobytes()]})
-
-    sums = parts.groupBy("part").applyInPandas(add, "part int, sums binary").groupBy("part").applyInPandas(add, "part int, sums binary").collect()
-    return np.frombuffer(sums[0]["sums"], np.float32).astype(float) if sums else np.zeros(size)
-
-
-def _counted(texts: list[list[bytes]], numbers: dict[bytes, int]) -> np.ndarray:
-    rows = np.zeros((len(texts), len(numbers)), np.float32)
-    for row, words in zip(rows, texts, strict=True):
-        np.add.at(row, [numbers[w] for w in words], 1)
-    return rows
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), 256):
             yield batch.slice(at, 256)
 
 
-def _passages(texts: list[list[bytes]], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The listed words of all passages: passage, word's number and count, ordered by passage; and each text's first passage."""
-    starts, passages, found = [0], [], []
-    for words in texts:
-        known = np.fromiter(map(numbers.get, words, repeat(-1)), np.int64, len(words))
+def _portions(texts: list[list[bytes]], items: Items) -> Iterator[tuple[list[int], list[list[bytes]]]]:
+    """Texts with their numbers, some at a time; a long text comes in pieces that overlap by the longest stretch."""
+    overlap = int(items.steps.max()) * STEP
+    most = max(overlap, CELLS // len(items.ids) * STEP)
+    names, pieces, held = [], [], 0
+    for name, words in enumerate(texts):
+        for at in range(0, max(1, len(words) - overlap), most):
+            names.append(name)
+            pieces.append(words[at: at + most + overlap])
+            held += len(pieces[-1])
+            if held >= most:
+                yield names, pieces
+                names, pieces, held = [], [], 0
+    if names:
+        yield names, pieces
+
+
+def _shared(texts: list[list[bytes]], items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each step of the texts shares with each item, and each text's first step."""
+    starts = np.cumsum([0] + [-(-len(words) // STEP) for words in texts])
+    found = []
+    for start, words in zip(starts.tolist(), texts, strict=False):
+        known = np.fromiter(map(items.numbers.get, words, repeat(-1)), np.int64, len(words))
         at = np.flatnonzero(known >= 0)
-        part, known = at // STEP, known[at]
-        # A word lies in the passage that starts in its step and in the one before.
-        again = part > 0
-        passages += [part + starts[-1], part[again] - 1 + starts[-1]]
-        found += [known, known[again]]
-        starts.append(starts[-1] + max(1, -(-len(words) // STEP)))
-    keys, counts = np.unique(np.concatenate(passages) << 32 | np.concatenate(found), return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, counts, np.array(starts)
-
-
-def _rows(passages: np.ndarray, words: np.ndarray, counts: np.ndarray, weights: np.ndarray, least: int):
-    """Passages with enough listed words: their numbers, where each begins, its words and their values, scaled to length one."""
-    heads = np.flatnonzero(np.diff(passages, prepend=-1))
-    sizes = np.diff(np.append(heads, len(passages)))
-    keep = np.repeat(sizes >= least, sizes)
-    names, sizes, words = passages[heads][sizes >= least], sizes[sizes >= least], words[keep]
-    heads = np.cumsum(sizes) - sizes
-    values = counts[keep].astype(np.float32) * weights[words]
-    if len(names):
-        values /= np.repeat(np.sqrt(np.add.reduceat(values**2, heads)), sizes)
-    return names, heads, sizes, words, values
-
-
-def _combined(values: np.ndarray, table: np.ndarray, rows: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """For each group of values, the sum of their rows of the table, scaled by them; some groups at a time fit the cache."""
-    sums, ends, at = np.empty((len(heads), table.shape[1]), np.float32), np.append(heads, len(rows)), 0
-    while at < len(heads):
-        end = max(at + 1, int(np.searchsorted(ends, ends[at] + 512, "right")) - 1)
-        part = slice(ends[at], ends[end])
-        sums[at:end] = np.add.reduceat(values[part, None] * table[rows[part]], heads[at:end] - ends[at])
-        at = end
-    return sums
-
-
-def _frequencies(numbers: dict[bytes, int]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(len(numbers) + 1)
-        for batch in _slices(batches):
-            _, words, _, starts = _passages([_split(t) for t in batch.column("text").to_pylist()], numbers)
-            sums[:-1] += np.bincount(words, minlength=len(numbers))
-            sums[-1] += starts[-1]
-        yield _one(sums)
-
-    return run
-
-
-def _products(numbers: dict[bytes, int], weights: np.ndarray, start: np.ndarray, least: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(start.shape, np.float64)
-        for batch in _slices(batches):
-            passages, words, counts, _ = _passages([_split(t) for t in batch.column("text").to_pylist()], numbers)
-            names, heads, sizes, words, values = _rows(passages, words, counts, weights, least)
-            if len(names):
-                turned = _combined(values, start, words, heads)
-                order = np.argsort(words, kind="stable")
-                first = np.flatnonzero(np.diff(words[order], prepend=-1))
-                row = np.repeat(np.arange(len(names)), sizes)[order]
-                sums[words[order][first]] += _combined(values[order], turned, row, first)
-        yield _one(sums)
-
-    return run
-
-
-def _one(sums: np.ndarray) -> pa.RecordBatch:
-    part = TaskContext.get().partitionId() % 16
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["part", "sums"])
+        found.append(at // STEP + start << 32 | known[at])
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    steps, words, counts = keys >> 32, keys & 0xFFFFFFFF, counts.astype(np.uint8)
+    shared = np.zeros((starts[-1], len(items.ids)), np.uint8)
+    heads = np.append(np.flatnonzero(np.diff(steps, prepend=-1)), len(steps))
+    for at in range(0, len(heads) - 1, 64):  # some steps at a time fit the cache
+        some = heads[at: at + 65]
+        part = slice(some[0], some[-1])
+        least = np.minimum(items.counts[words[part]], counts[part, None])
+        shared[steps[some[:-1]]] = np.add.reduceat(least, some[:-1] - some[0], dtype=np.uint8)
+    return shared, starts
+
+
+def _near(shared: np.ndarray, starts: np.ndarray, items: Items, least: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Text, first step in it, and item of all stretches that share at least ``least`` words with the item."""
+    sums = np.zeros((len(shared) + 1, shared.shape[1]), np.int32)
+    np.cumsum(shared, axis=0, out=sums[1:])
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    first = np.arange(len(shared))
+    for steps in np.unique(items.steps):
+        own = np.flatnonzero(items.steps == steps)
+        # A stretch that the text's end cuts short lies in the one before.
+        whole = first[(first == starts[text]) | (first + steps <= starts[text + 1])]
+        ends = np.minimum(whole + steps, starts[text[whole] + 1])
+        of = sums[:, own]
+        row, item = np.nonzero(of[ends] - of[whole] >= least[own])
+        at = whole[row]
+        yield from zip(text[at].tolist(), (at - starts[text[at]]).tolist(), own[item].tolist(), strict=True)
 
 
 def _compare(items: Items):
     masks = [_masks(words) for words in items.words]
-    closeness = items.topics @ items.places.T
+    sizes = np.array([len(words) for words in items.words])
+    least = np.ceil(PARAPHRASED * sizes - 1e-9).astype(int)
+
+    def overlap(item: int, stretch: list[bytes]) -> float:
+        """The share of the item's words that the stretch has in order, or 0 if that is no leak."""
+        words, answer = items.words[item], items.answers[item]
+        share = common_length(masks[item], len(words), stretch) / len(words)
+        return share if share >= COPIED or share >= PARAPHRASED and answer <= set(stretch) else 0.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             texts = [_split(t) for t in batch.column("text").to_pylist()]
-            passages, words, counts, starts = _passages(texts, items.numbers)
-            names, heads, _, words, values = _rows(passages, words, counts, items.weights, items.least)
             leaks: dict[tuple[int, int], float] = {}
-            if len(names):
-                near = _combined(values, closeness, words, heads)
-                for row, item in np.argwhere(near >= CLOSE).tolist():
-                    text = int(np.searchsorted(starts, names[row], "right")) - 1
-                    at, size = int(names[row] - starts[text]) * STEP, len(items.words[item])
-                    around = texts[text][max(0, at - size): at + PASSAGE + size]
-                    share = common_length(masks[item], size, around) / size
-                    if share >= COPIED or share >= PARAPHRASED and items.answers[item] <= set(around):
-                        leaks[text, item] = max(share, leaks.get((text, item), 0.0))
+            for names, pieces in _portions(texts, items):
+                for piece, step, item in _near(*_shared(pieces, items), items, least):
+                    key = names[piece], item
+                    if leaks.get(key, 0.0) < 1:
+                        share = overlap(item, pieces[piece][step * STEP: (step + int(items.steps[item])) * STEP])
+                        if share:
+                            leaks[key] = max(share, leaks.get(key, 0.0))
             docs = batch.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_arrays([
                 pa.array([docs[t] for t, _ in leaks], pa.int64()), pa.array([items.ids[i] for _, i in leaks], pa.int64()),
@@ -252,7 +193,7 @@ def common_length(masks: dict[bytes, int], size: int, passage: list[bytes]) -> i
     """Length of the longest common subsequence of a passage and the text of ``masks``, a row of the table at a time as bits."""
     every = (1 << size) - 1
     rest = every
-    for word in passage:
-        met = rest & masks.get(word, 0)
+    for places in filter(None, map(masks.get, passage)):
+        met = rest & places
         rest = (rest + met | rest - met) & every
     return size - rest.bit_count()

@@ -84,6 +84,15 @@ def test_leaks_in_a_third_of_the_passages(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(n, 4) for n in range(0, 1500, 3)}
 
 
+def test_leaks_of_thousands_of_items(spark):
+    vocabulary = ["".join(rng.choices("abcdefghijklmno", k=7)) for _ in range(4000)]
+    items = [" ".join(rng.choices(vocabulary, k=30)) for _ in range(3000)]
+    texts = [" ".join(f"{' '.join(rng.choices(vocabulary, k=35))} {item}" for item in items[n::100]) for n in range(100)]
+    leaks = decontamination.find_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                       spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(n % 100, n) for n in range(3000)}
+
+
 def test_common_subsequence():
     masks = decontamination._masks([b"a", b"b", b"a", b"c"])
     assert decontamination.common_length(masks, 4, [b"b", b"x", b"a", b"a", b"c"]) == 3
