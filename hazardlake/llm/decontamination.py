@@ -1,10 +1,11 @@
 """Documents that hold benchmark items, copied or paraphrased.
 
-Each document is compared with each item in stretches of 128 words. First the words that both have are counted, whatever their order: where
+Each document is compared with each item in stretches somewhat longer than the
+item. First the words that both have are counted, whatever their order: where
 too few are shared, no copy can stand. In the other stretches the longest
 common subsequence decides, together with the item's answer where the wording
-differs. So nothing depends on how frequent an item or its words are, or on
-how many items there are.
+differs. So nothing depends on how frequent an item or its words are, on the
+item's length, or on how many items there are.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Stretches begin at every so many words.
+# Stretches begin at every so many words, and are longer than an item by at least as many.
 STEP = 16
 # Shares of an item's words, in order, that make a copy, and a paraphrase if the answer is there too.
 COPIED, PARAPHRASED = 0.8, 0.6
@@ -82,7 +83,8 @@ def _items(benchmark: DataFrame) -> Items:
     for item, line in enumerate(words):
         for word, count in Counter(line).items():
             counts[numbers[word], item] = min(STEP, count)
-    steps = np.full(len(words), 8)
+    # A paraphrase may be longer by a quarter, and the answer may follow. A stretch begins up to a step before.
+    steps = np.array([-(-(len(w) * 5 // 4 + len(a)) // STEP) + 2 for w, a in zip(words, answers, strict=True)])
     return Items(ids, words, [set(a or e) for a, e in zip(answers, endings, strict=True)], numbers, counts, steps)
 
 

@@ -93,6 +93,16 @@ def test_leaks_of_thousands_of_items(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(n % 100, n) for n in range(3000)}
 
 
+def test_leaks_of_long_items(spark):
+    vocabulary = ["".join(rng.choices("abcdefghijklmno", k=7)) for _ in range(4000)]
+    items = [" ".join(rng.choices(vocabulary, k=k)) for k in (20, 100, 400, 600, 1500)]
+    texts = [" ".join([*rng.choices(vocabulary, k=77), item, *rng.choices(vocabulary, k=500)]) for item in items]
+    texts += [" ".join(item.split()[: len(item.split()) // 2]) for item in items]
+    leaks = decontamination.find_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                       spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(n, n) for n in range(5)}
+
+
 def test_common_subsequence():
     masks = decontamination._masks([b"a", b"b", b"a", b"c"])
     assert decontamination.common_length(masks, 4, [b"b", b"x", b"a", b"a", b"c"]) == 3
