@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 STEP = 16
 # Shares of an item's words, in order, that make a copy, and a paraphrase if the answer is there too.
 COPIED, PARAPHRASED = 0.8, 0.6
+# Items of fewer words must stand word for word.
+SHORT = 8
 # Counts of shared words, for a step and an item each, that a task holds at once.
 CELLS = 1 << 21
 
@@ -50,10 +52,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents`` has doc_id and text, ``benchmark`` item_id, text and, if
     known, answer; without it the words of an item's last sentence count as
     the answer. An item has leaked if COPIED of its words stand in a stretch
-    in their order, or PARAPHRASED of them and every word of the answer. Items
-    are compared in lower case without punctuation; those of fewer than eight
-    words, or null, are left out, as any text may hold them. The benchmark is
-    a stated set of queries that fits every task. Repeated rows give one.
+    in their order, or PARAPHRASED of them and every word of the answer. An
+    item of fewer than SHORT words has leaked if it stands there word for word,
+    with every word of the answer if that is known. Items are compared in lower
+    case without punctuation; those without words are left out. The benchmark
+    is a stated set of queries that fits every task. Repeated rows give one.
     """
     items = _items(benchmark)
     if not items.ids:
@@ -76,7 +79,7 @@ def _items(benchmark: DataFrame) -> Items:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.where("text IS NOT NULL").select("item_id", "text", answer.alias("answer")).distinct().collect()
     rows = [(r["item_id"], words, _split((r["answer"] or "").encode()), _split(_last_sentence(r["text"]).encode()))
-            for r in rows if len(words := _split(r["text"].encode())) >= 8]
+            for r in rows if (words := _split(r["text"].encode()))]
     ids, words, answers, endings = ([r[k] for r in rows] for k in range(4))
     numbers = {w: n for n, w in enumerate(sorted({w for line in words for w in line}))}
     counts = np.zeros((len(numbers), len(rows)), np.uint8)
@@ -156,11 +159,13 @@ def _near(shared: np.ndarray, starts: np.ndarray, items: Items, least: np.ndarra
 def _compare(items: Items):
     masks = [_masks(words) for words in items.words]
     sizes = np.array([len(words) for words in items.words])
-    least = np.ceil(PARAPHRASED * sizes - 1e-9).astype(int)
+    least = np.where(sizes < SHORT, sizes, np.ceil(PARAPHRASED * sizes - 1e-9)).astype(int)
 
     def overlap(item: int, stretch: list[bytes]) -> float:
         """The share of the item's words that the stretch has in order, or 0 if that is no leak."""
         words, answer = items.words[item], items.answers[item]
+        if len(words) < SHORT:
+            return float(any(stretch[n: n + len(words)] == words for n in range(len(stretch))) and answer <= set(stretch))
         share = common_length(masks[item], len(words), stretch) / len(words)
         return share if share >= COPIED or share >= PARAPHRASED and answer <= set(stretch) else 0.0
 

@@ -103,6 +103,16 @@ def test_leaks_of_long_items(spark):
     assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(n, n) for n in range(5)}
 
 
+def test_leaks_of_short_items(spark):
+    # Made-up questions and answers.
+    benchmark = [(0, "Which gauge is highest?", "Gauge nine"), (1, "Name the longest river.", None), (2, "?!", None)]
+    texts = ["Q: which gauge is highest? A: gauge nine.", "Which gauge is highest? Nobody knows.", "Nine asked which is the highest gauge.",
+             "They said: name the longest river!", "Name the river, the longest."]
+    leaks = decontamination.find_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
+                                       spark.createDataFrame(benchmark, "item_id long, text string, answer string"))
+    assert {tuple(r) for r in leaks.collect()} == {(0, 0, 1.0), (3, 1, 1.0)}
+
+
 def test_common_subsequence():
     masks = decontamination._masks([b"a", b"b", b"a", b"c"])
     assert decontamination.common_length(masks, 4, [b"b", b"x", b"a", b"a", b"c"]) == 3
