@@ -21,6 +21,8 @@ from hazardlake.llm.storage import saved
 
 MOST_NODES, NODE_ROWS = 256, 4_096
 BLOCK_ROWS, GROUP_ROWS = 32_768, 1_024
+# Queries that a task compares with a block, and scores that it computes at once.
+SENT_ROWS, SCORES = 8_192, 1 << 22
 LEAF, FANOUT = 256, 16
 
 FOUND = "query_id long, vec_id long, score long"
@@ -49,13 +51,14 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     blocks = _number(nodes, lambda n: n[1])
     data = data.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(blocks, "node")).cast("int"))
     asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.get(_number(groups, int), "node")).cast("int")).withColumn("worst", F.lit(None).cast("double"))
-    near = saved(_search(asked.withColumn("target", F.col("node")), data, blocks, k), "near")
+    own = asked.withColumn("target", F.col("node"))
+    near = saved(_search(own, own.groupBy("target").agg(F.count("*").alias("rows")), data, blocks, k), "near")
     beaten = _best(near, k).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("worst"))
     asked = asked.drop("worst").join(beaten.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
     bounds = asked.groupBy("node", "part").agg(
-        F.max("distance").alias("radius"), F.min(F.coalesce("worst", F.lit(float("-inf")))).alias("worst"))
-    targets = bounds.select("node", "part", F.explode(_reachable(pivots, nodes)("node", "radius", "worst")).alias("target"))
-    far = _search(asked.join(targets, ["node", "part"]), data, blocks, k)
+        F.max("distance").alias("radius"), F.min(F.coalesce("worst", F.lit(float("-inf")))).alias("worst"), F.count("*").alias("rows"))
+    targets = saved(bounds.select("node", "part", "rows", F.explode(_reachable(pivots, nodes)("node", "radius", "worst")).alias("target")), "targets")
+    far = _search(asked.join(targets.drop("rows"), ["node", "part"]), targets.groupBy("target").agg(F.sum("rows").alias("rows")), data, blocks, k)
     return _best(near.unionByName(far), k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -128,11 +131,19 @@ def _reachable(pivots: np.ndarray, nodes: dict):
     return reachable
 
 
-def _search(asked: DataFrame, data: DataFrame, blocks: F.Column, k: int) -> DataFrame:
-    """The best k of every block that a group of queries is sent to."""
-    sent = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, "target") - 1))).select(
-        "vec_id", "vector", "worst", F.col("target").alias("node"), "block")
-    return sent.groupBy("node", "block").cogroup(data.groupBy("node", "block")).applyInPandas(_search_block(k), FOUND)
+def _search(asked: DataFrame, counts: DataFrame, data: DataFrame, blocks: F.Column, k: int) -> DataFrame:
+    """The best k of every block that a group of queries is sent to; ``counts`` has the queries (rows) of each target.
+
+    Where many queries meet a node, they come in shares, and each share gets its own copy of the node's blocks.
+    """
+    found = {r["target"]: -(-r["rows"] // SENT_ROWS) for r in counts.collect()}
+    shares = _number(found, int)
+    share = F.pmod(F.xxhash64("vec_id", "target"), F.coalesce(F.get(shares, "target"), F.lit(1))).cast("int")
+    sent = asked.withColumn("share", share).withColumn("block", F.explode(F.sequence(F.lit(0), F.get(blocks, "target") - 1))).select(
+        "vec_id", "vector", "worst", F.col("target").alias("node"), "block", "share")
+    copies = data.withColumn("share", F.explode(F.sequence(F.lit(0), F.coalesce(F.get(shares, "node"), F.lit(1)) - 1)))
+    keys = ["node", "block", "share"]
+    return sent.groupBy(*keys).cogroup(copies.groupBy(*keys)).applyInPandas(_search_block(k), FOUND)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -179,12 +190,16 @@ def search_trees(queries, query_ids, worst, points, ids, k: int) -> tuple[np.nda
             pairs = [(a, b) for a in q.children or [q] for b in d.children or [d]]
             stack += sorted(pairs, key=lambda p: float(p[0].centre @ p[1].centre))
             continue
-        scores = queries[q.rows] @ points[d.rows].T
-        scores[query_ids[q.rows][:, None] == ids[d.rows]] = -np.inf
-        floor = np.maximum(best[q.rows, -1], worst[q.rows])
-        for at in np.flatnonzero((scores >= floor[:, None]).any(axis=1)):
-            row, better = q.rows[at], np.flatnonzero((scores[at] >= floor[at]) & (scores[at] > -np.inf))
-            all_scores, all_ids = np.append(best[row], scores[at][better]), np.append(best_ids[row], ids[d.rows[better]])
-            order = np.lexsort((all_ids, -all_scores))[:k]
-            best[row], best_ids[row] = all_scores[order], all_ids[order]
+        # Equal vectors make leaves of any size.
+        step = max(1, SCORES // len(d.rows))
+        for start in range(0, len(q.rows), step):
+            rows = q.rows[start: start + step]
+            scores = queries[rows] @ points[d.rows].T
+            scores[query_ids[rows][:, None] == ids[d.rows]] = -np.inf
+            floor = np.maximum(best[rows, -1], worst[rows])
+            for at in np.flatnonzero((scores >= floor[:, None]).any(axis=1)):
+                row, better = rows[at], np.flatnonzero((scores[at] >= floor[at]) & (scores[at] > -np.inf))
+                all_scores, all_ids = np.append(best[row], scores[at][better]), np.append(best_ids[row], ids[d.rows[better]])
+                order = np.lexsort((all_ids, -all_scores))[:k]
+                best[row], best_ids[row] = all_scores[order], all_ids[order]
     return best, best_ids

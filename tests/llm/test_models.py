@@ -1,6 +1,7 @@
 """URL rules, quality scores, vector search, benchmark leaks and the pipeline."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -55,6 +56,35 @@ def test_search_matches_brute_force(spark, k):
         assert [got[q, r + 1] for r in range(k)] == [(n, -s) for s, n in best]
 
 
+def test_search_splits_queries_of_equal_vectors(spark, monkeypatch):
+    whole = vector_search._search_block
+
+    def bounded(k):
+        run = whole(k)
+
+        def search(asked, data):
+            assert len(asked) < 150
+            return run(asked, data)
+
+        return search
+
+    monkeypatch.setattr(vector_search, "SENT_ROWS", 64, raising=False)
+    monkeypatch.setattr(vector_search, "_search_block", bounded)
+    vectors = spark.createDataFrame([(n, [3, 4]) for n in range(600)], "vec_id long, vector array<long>")
+    got = vector_search.top_matches(vectors, vectors, 2).collect()
+    assert {tuple(r) for r in got} == {(n, r + 1, v, 25) for n in range(600) for r, v in enumerate([v for v in range(3) if v != n][:2])}
+
+
+def test_search_scores_equal_vectors_in_slices():
+    points = np.ones((30_000, 2))
+    tracemalloc.start()
+    scores, ids = vector_search.search_trees(points[:1000], np.arange(1000), np.full(1000, -np.inf), points, np.arange(30_000), 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (scores == 2).all() and ids[:, 0].tolist() == [1] + [0] * 999
+    assert peak < 100e6
+
+
 def test_search_with_few_rows(spark):
     vectors = spark.createDataFrame([(0, [1]), (1, [2])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in vector_search.top_matches(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 1, 2)]
