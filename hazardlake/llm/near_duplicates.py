@@ -124,6 +124,20 @@ def _signatures(size: int, similarity: float):
     return run
 
 
+def _set_hashes(size: int):
+    """Reads text; adds the hash of its set, and leaves out texts without words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows = [(xxhash.xxh3_64_intdigest(found.tobytes()), text) for text in batch.column("text").to_pylist()
+                    if len(found := _shingles(text, size, hashes))]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([h for h, _ in rows], pa.uint64()).view(pa.int64()), pa.array([t for _, t in rows], pa.binary())], ["set_hash", "text"])
+
+    return run
+
+
 def _links(documents: DataFrame, sets: DataFrame, size: int, similarity: float) -> DataFrame:
     """Confirmed links (a, b: set hashes) that connect whatever the full comparison connects."""
     banded = sets.select("set_hash", F.explode("bands").alias("band"))
@@ -131,9 +145,14 @@ def _links(documents: DataFrame, sets: DataFrame, size: int, similarity: float)
               .where("b < last").select("band", "b"))
     near = banded.join(shared, "band").select(F.col("set_hash").alias("a"), "b")
     clusters = connected_components(near).withColumnRenamed("node", "set_hash")
-    texts = (documents.select("doc_id", "text").join(
-        clusters.join(sets.select("set_hash", "first_id"), "set_hash").withColumnRenamed("first_id", "doc_id"), "doc_id")
-        .withColumn("text", F.col("text").cast("binary")))
+    wanted = clusters.join(sets.select("set_hash", "first_id"), "set_hash")
+    named = (documents.select("doc_id", "text").join(wanted.withColumnRenamed("first_id", "doc_id"), "doc_id")
+             .select("root", "set_hash", F.col("text").cast("binary").alias("text")))
+    # Sets that only rows without a doc_id have are found by their hash.
+    unnamed = (documents.where("doc_id IS NULL").select(F.col("text").cast("binary").alias("text"))
+               .mapInArrow(_set_hashes(size), "set_hash long, text binary").groupBy("set_hash").agg(F.first("text").alias("text"))
+               .join(wanted.where("first_id IS NULL"), "set_hash").select("root", "set_hash", "text"))
+    texts = named.unionByName(unnamed)
     blocks = (texts.groupBy("root").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("blocks")))
     # A document meets each block of its cluster once, so it goes to one task for every other block.
     own = F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int")
