@@ -77,12 +77,18 @@ def draw_bounds(counts: list[int], shards: int, seed: int) -> list[list[int]]:
 
 
 def _draw_large(rng: np.random.Generator, room: np.ndarray, count: int) -> np.ndarray:
-    """The same draw by its normal limit, for totals that the exact generator doesn't take."""
+    """The same draw for totals that numpy's generator doesn't take, by the law's own probabilities around its mode."""
     drawn, total = np.zeros_like(room), int(room.sum())
     for s, good in enumerate(room.tolist()):
         bad = total - good
-        mean = count * good / max(total, 1)
-        spread = (mean * bad / max(total, 1) * (total - count) / max(total - 1, 1)) ** 0.5
-        drawn[s] = min(max(round(rng.normal(mean, spread)), count - bad, 0), good, count)
+        mode = (good + 1) * (count + 1) // (total + 2)
+        # What lies farther out is less likely than a double can tell from nothing.
+        reach = 40 + int(12 * (count * good / max(total, 1)) ** 0.5)
+        least, most = max(0, count - bad, mode - reach), min(good, count, mode + reach)
+        k = np.arange(least, most, dtype=float)
+        steps = np.log((good - k) * (count - k)) - np.log((k + 1) * (bad - count + k + 1))
+        chances = np.append(0, np.cumsum(steps))
+        sums = np.cumsum(np.exp(chances - chances.max()))
+        drawn[s] = least + int(np.searchsorted(sums[:-1], rng.random() * sums[-1], "right"))
         total, count = bad, count - int(drawn[s])
     return drawn
