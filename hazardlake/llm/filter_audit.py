@@ -18,6 +18,7 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,48 +27,53 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from hazardlake.llm.storage import saved
 
 # Bytes of text that go into one shard, except for a longer single text.
-SHARD_BYTES = 4 << 20
-# The dictionary is sorted in so many parts.
-DICTIONARY_PARTS = 1_024
+SHARD_BYTES = 16 << 20
+# The dictionary is numbered in so many parts, each of a few words.
+DICTIONARY_PARTS = 1 << 20
 # A word's number in its shard and its column share one 64-bit number.
-COLUMN_BITS = 40
+COLUMN_BITS = 38
 
 
-def document_term_matrix(documents: DataFrame) -> DataFrame:
-    """Shards of the matrix that says how often each document has each word.
+def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The matrix that says how often each document has each word, in shards, and the columns of each shard's words.
 
-    Takes text and at least one other column. Returns shard, documents (the
-    other columns of its rows, in order), starts (where each row's entries
-    begin, and the end of the last), columns and counts (of all entries in a
-    row, one after the other). Columns count from 0 without gaps, over all
-    shards. Words are what space, tab, line feed, vertical tab, form feed and
-    carriage return part, as they are written. Null and empty texts have rows
-    without entries. Repeated rows stay, and an empty table has no shards.
+    Takes text and at least one other column. The first table has shard,
+    documents (the other columns of its rows, in order), starts (where each
+    row's entries begin, and the end of the last), numbers and counts (of all
+    entries in a row, one after the other) and words, by their numbers. Numbers
+    are a shard's own; in the second table, ``columns`` lists for each shard the matrix's column of every
+    number, which is the same for a word in all shards. Words are what space,
+    tab, line feed, vertical tab, form feed and carriage return part, as they
+    are written. Null and empty texts have rows without entries. Repeated rows
+    stay, and an empty table has no shards.
     """
     others = F.struct(*[c for c in documents.columns if c != "text"]).alias("document")
     rows = documents.select(others, F.col("text").cast("binary").alias("text"))
     numbers = StructType.fromDDL("starts array<int>, numbers array<int>, counts array<int>, words array<binary>")
     shards = saved(rows.mapInArrow(_count_words, StructType(
-        [*StructType.fromDDL("shard long"), StructField("documents", ArrayType(rows.schema["document"].dataType)), *numbers])), "shards")
+        [*StructType.fromDDL("shard long"), StructField("documents", ArrayType(rows.schema["document"].dataType)), *numbers])), "document-term-matrix")
 
     words = shards.select("shard", F.posexplode("words").alias("number", "word")).withColumn(
-        "part", F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS)).cast("int"))
-    sizes = {r["part"]: r["size"] for r in words.groupBy("part").agg(F.count_distinct("word").alias("size")).collect()}
-    before = np.cumsum([0, *(sizes.get(part, 0) for part in range(DICTIONARY_PARTS - 1))]).tolist()
-    place = F.dense_rank().over(Window.partitionBy("part").orderBy("word")) - 1
-    columns = words.select("shard", F.shiftleft(F.col("number").cast("long"), COLUMN_BITS).bitwiseOR(
-        F.get(F.lit(before), "part") + place).alias("numbered")).groupBy("shard").agg(F.sort_array(F.collect_list("numbered")).alias("numbered"))
-    column = F.transform("numbers", lambda n: F.get("numbered", n).bitwiseAND(F.lit((1 << COLUMN_BITS) - 1)))
-    return saved(shards.drop("words").join(columns, "shard", "left").select(
-        "shard", "documents", "starts", F.coalesce(column, F.array().cast("array<long>")).alias("columns"), "counts"), "document-term-matrix")
-
-
-def count_words(matrix: DataFrame) -> DataFrame:
-    """The documents of a matrix, each with n_words (its row's sum) and n_distinct (its row's entries)."""
+        "part", F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS)))
+    column = (F.dense_rank().over(Window.partitionBy("part").orderBy("word")) - 1) * DICTIONARY_PARTS + F.col("part")
+    numbered = F.shiftleft(F.col("number").cast("long"), COLUMN_BITS).bitwiseOR(column)
+    columns = words.select("shard", numbered.alias("numbered")).groupBy("shard").agg(F.sort_array(F.collect_list("numbered")).alias("numbered"))
+    return shards, saved(columns.select("shard", F.transform(
+        "numbered", lambda n: n.bitwiseAND(F.lit((1 << COLUMN_BITS) - 1))).alias("columns")), "columns")
+
+
+def count_words(matrix: DataFrame, patterns: dict[str, str]) -> DataFrame:
+    """The documents of a matrix's shards, each with n_words (its row's sum) and n_distinct (its row's entries).
+
+    ``patterns`` names more columns, each with a pattern of a word's parts to
+    count: a pattern is looked for once in each word, and the matrix then gives
+    the sum for every document.
+    """
     document = matrix.schema["documents"].dataType.elementType
-    sums = matrix.select("documents", "starts", "counts").mapInArrow(_row_sums, StructType(
-        [StructField("document", document), *StructType.fromDDL("n_words long, n_distinct long")]))
-    return sums.select("document.*", "n_words", "n_distinct")
+    names = ["n_words", "n_distinct", *patterns]
+    sums = matrix.select("documents", "starts", "numbers", "counts", "words").mapInArrow(
+        _row_sums(patterns), StructType([StructField("document", document), *StructType.fromDDL(", ".join(f"{n} long" for n in names))]))
+    return sums.select("document.*", *names)
 
 
 def audit_filters(judged: DataFrame, filters: str, losses: list[str]) -> DataFrame:
@@ -125,10 +131,12 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     toxic 1; if a document has several labels, one of them is enough.
     """
     text = F.coalesce("text", F.lit(""))
-    matrix = document_term_matrix(documents.select(
-        "doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest"),
-        (F.regexp_count(text, F.lit("[A-Z]")) * 100 > F.length(text) * 2).alias("C"), text.rlike("[#$%&*|]").alias("D")))
-    words = count_words(matrix).withColumns({"A": F.col("n_words") < 200, "B": F.col("n_distinct") * 100 < F.col("n_words") * 50})
+    matrix, _ = document_term_matrix(documents.select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"),
+        F.length(text).alias("n_chars"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("digest")))
+    words = count_words(matrix, {"n_capitals": "[A-Z]", "n_marks": "[#$%&*|]"}).withColumns({
+        "A": F.col("n_words") < 200, "B": F.col("n_distinct") * 100 < F.col("n_words") * 50,
+        "C": F.col("n_capitals") * 100 > F.col("n_chars") * 2, "D": F.col("n_marks") > 0})
     failed = F.array_compact(F.array(*[F.when(F.col(name), F.lit(name)) for name in "ABCD"]))
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         F.coalesce(F.max((F.col("quality") == 1).cast("int")), F.lit(0)).alias("good_lost"),
@@ -185,10 +193,16 @@ def _one_row(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(len(batch)):
-            starts, counts = (batch[c][k].values.to_numpy() for c in ("starts", "counts"))
-            sums = np.diff(np.append(0, np.cumsum(counts, dtype=np.int64))[starts])
-            yield pa.RecordBatch.from_arrays([batch["documents"][k].values, pa.array(sums), pa.array(np.diff(starts).astype(np.int64))],
-                                             ["document", "n_words", "n_distinct"])
+def _row_sums(patterns: dict[str, str]):
+    names = ["document", "n_words", "n_distinct", *patterns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                documents, starts, numbers, counts, words = (batch[c][k].values for c in ("documents", "starts", "numbers", "counts", "words"))
+                starts, numbers, counts = (x.to_numpy() for x in (starts, numbers, counts))
+                found = [pc.count_substring_regex(words, pattern).to_numpy()[numbers] * counts for pattern in patterns.values()]
+                sums = [np.diff(np.append(0, np.cumsum(x, dtype=np.int64))[starts]) for x in (counts, *found)]
+                yield pa.RecordBatch.from_arrays([documents, pa.array(sums[0]), pa.array(np.diff(starts).astype(np.int64)), *map(pa.array, sums[1:])], names)
+
+    return run

@@ -54,10 +54,11 @@ def test_encoded_documents(spark, tokenizer, tmp_path):
 def test_matrix_holds_every_count(spark):
     docs = spark.createDataFrame([(n, t, "kept") for n, t in enumerate(TEXTS)], "doc_id long, text string, word string").repartition(3)
     rows, words = {}, defaultdict(set)
-    for shard in filter_audit.document_term_matrix(docs).collect():
+    shards, columns = filter_audit.document_term_matrix(docs)
+    for shard in shards.join(columns, "shard", "left").collect():
         for k, doc in enumerate(shard.documents):
             part = slice(shard.starts[k], shard.starts[k + 1])
-            rows[doc.doc_id] = dict(zip(shard.columns[part], shard.counts[part], strict=True))
+            rows[doc.doc_id] = dict(zip([shard.columns[n] for n in shard.numbers[part]], shard.counts[part], strict=True))
             assert doc.word == "kept"
     for n, text in enumerate(TEXTS):
         counts = defaultdict(int)
@@ -65,8 +66,9 @@ def test_matrix_holds_every_count(spark):
             counts[word] += 1
         assert sorted(rows[n].values()) == sorted(counts.values())
         for column in rows[n]:
-            words[column] |= {w for w, c in counts.items() if c == rows[n][column]}
-    assert sorted(words) == list(range(len({w for t in TEXTS for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")})))
+            here = {w for w, c in counts.items() if c == rows[n][column]}
+            words[column] = words[column] & here if column in words else here
+    assert all(words.values()) and len(words) == len({w for t in TEXTS for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")})
 
 
 def test_filter_audit_matches_brute_force(spark, tmp_path):
