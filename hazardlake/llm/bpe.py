@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from hazardlake.llm.packing import PARTS, PLAIN, SHOWN, TOKENIZER_FILE
 
 # Stands for the end of a word; byte-level vocabularies write no token with it.
 ENDS = "\n"
+# Bytes of ids that are decoded and handed on at once.
+SLICE_BYTES = 4 << 20
 
 
 def encode(text: Column, tokenizer: str) -> Column:
@@ -42,7 +45,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = WordTokens(tokenizer)
         for texts in batches:
-            yield pd.Series([b"".join(map(words.__getitem__, (t or "").replace("\n", " ").split(" "))) for t in texts], dtype=object)
+            yield pd.Series([words.encode(t) for t in texts], dtype=object)
 
     return ids(text)
 
@@ -55,24 +58,45 @@ def decode(ids: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("string")
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        names = {n: token for token, n in Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).items()}
+        names = _names(tokenizer)
         for encoded in batches:
             yield pd.Series([_joined(names, e or b"") for e in encoded], dtype=object)
 
     return tokens(ids)
 
 
+def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id, ids and decoded of all documents, in one pass and a few megabytes of text at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, names = WordTokens(tokenizer), _names(tokenizer)
+        for batch in batches:
+            start, held, ids = 0, 0, []
+            for n, text in enumerate(batch["text"]):
+                ids.append(words.encode(text.as_py()))
+                held += len(ids[-1])
+                if held > SLICE_BYTES or n == len(batch) - 1:
+                    decoded = pa.array([_joined(names, e) for e in ids], pa.string())
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(ids)), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
+                    start, held, ids = n + 1, 0, []
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary, decoded string")
+
+
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many tokens every document has, with digests of its ids and of the text that they decode to."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    encoded = documents.select("doc_id", encode(F.col("text"), tokenizer).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(F.col("ids"), tokenizer).alias("decoded"))
+    decoded = encode_and_decode(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer)
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def _names(tokenizer: str) -> dict[int, str]:
+    """Every id's token."""
+    return {n: token for token, n in Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).items()}
+
+
 def _joined(names: dict[int, str], encoded: bytes) -> str:
     ids = array("I", encoded)
     try:
@@ -117,7 +141,7 @@ class PrefixEncoder:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether two tokens in a row stay as they are, so that no merge joins parts of both."""
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 400_000:
             self.known.clear()
         fits = self.known[left << 32 | right] = left >= 0 and not self._merges_across(left, right)
         return fits
@@ -149,7 +173,7 @@ class WordTokens(dict):
     tokens in them.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 250_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(path)
@@ -161,12 +185,16 @@ class WordTokens(dict):
         self.borders = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.parts: dict[str, bytes] = {}
 
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
             self.parts.clear()
         if word.isascii() and word.isalpha():
-            ids = self._part(word.lower())
+            part = word.lower()
+            ids = array("I", self.encoder.encode(word)).tobytes() if part == word else self[part]
         elif PLAIN.fullmatch(word) and "<|" not in word:
             ids = b"".join([self._part(p if p.isascii() else "".join([SHOWN[b] for b in p.encode()])) for p in PARTS.findall(word.lower())])
         else:
@@ -181,6 +209,8 @@ class WordTokens(dict):
         return b"".join([self._part(part) for part, _ in shown])
 
     def _part(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():
+            return self[part]
         ids = self.parts.get(part)
         if ids is None:
             ids = self.parts[part] = array("I", self.encoder.encode(part)).tobytes()
