@@ -2,9 +2,9 @@
 conditional updates and partitioned landing.
 
 Parquet has no row-level MERGE, so every mutation is a function from the old
-state to the new one. Writers compute the new state, stage it in a fresh
-folder, then replace only the partitions it touches (dynamic partition
-overwrite), which keeps reruns idempotent. One writer per table is assumed.
+state to the new one. Writers compute the new state in a fresh folder, then
+replace only the partitions it touches (dynamic partition overwrite) or the
+whole table, which keeps reruns idempotent. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -107,6 +107,8 @@ def nothing_stored(error: AnalysisException) -> bool:
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table stored at ``path``, or None when nothing is stored there yet."""
+    if not _Folders(spark, path).settle():
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -115,17 +117,62 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Full refresh: the stored table becomes exactly ``df``."""
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
+    """Full refresh: the stored table becomes exactly ``df``, which may be computed from it.
+
+    The new rows are written beside the old ones, and only when all of them are
+    there do both folders change names. So a write that fails leaves the old
+    rows as they were. They stay in a hidden folder beside the table until the
+    refresh after this one writes over them. ``sort_by`` orders the rows of
+    each file, which lets readers skip blocks that a filter on these columns
+    rules out. Object stores copy a folder to rename it.
+    """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
+    folders = _Folders(df.sparkSession, path)
+    replaces = folders.settle()
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(folders.spare if replaces else path)
+    if replaces:
+        folders.switch()
+
+
+class _Folders:
+    """A table's folder, and the two hidden ones beside it that a replacement uses."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        self.spark, self.table = spark, path.rstrip("/")
+        self.spare, self.moved = (f"{parent}/_{name}.{role}" if parent else f"_{name}.{role}" for role in ("spare", "moved"))
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def settle(self) -> bool:
+        """Whether a table is stored; a switch that was cut short is undone or finished first."""
+        if self._exists(self.moved):
+            self._rename(self.moved, self.spare if self._exists(self.table) else self.table)
+        return self._exists(self.table)
+
+    def switch(self) -> None:
+        """The new rows take the table's place, and the old ones theirs."""
+        self._rename(self.table, self.moved)
+        self._rename(self.spare, self.table)
+        self._rename(self.moved, self.spare)
+        self.spark.catalog.refreshByPath(self.table)
+
+    def _exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def _rename(self, old: str, new: str) -> None:
+        if not self._files.rename(self._path(old), self._path(new)):
+            raise OSError(f"could not rename {old} to {new}")
 
 
-def overwrite_slots(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_slots(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str] | None = None) -> None:
     """Append in slots: partitions present in ``df`` are replaced, others kept.
 
     A rerun of the same batch therefore replaces its own slot instead of
@@ -136,10 +183,11 @@ def overwrite_slots(df: DataFrame, path: str, partition_by: list[str]) -> None:
     # A table not stored yet has no slots to keep: a plain write skips the
     # staging pass of a dynamic partition overwrite.
     mode = "dynamic" if read_or_none(df.sparkSession, path) is not None else "static"
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", mode)
-       .partitionBy(*partition_by)
-       .parquet(path))
+    rows = df.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy(*partition_by).parquet(path))
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -150,14 +198,14 @@ def merge_into(spark: SparkSession, source: DataFrame, path: str, keys: list[str
                order_by: list[Column | str] | None = None,
                partition_by: list[str] | None = None,
                keep: list[str] | None = None,
-               base: DataFrame | None = None) -> DataFrame:
+               base: DataFrame | None = None, sort_by: list[str] | None = None) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``path`` and return it.
 
     When nothing is stored at ``path`` yet, ``base`` (if given) stands for
     the table's current state, e.g. state derived from a landing log, and
-    the whole new state is written in one pass. When a table is stored, only
-    the partitions the source touches are read, merged, staged in a fresh
-    folder (a table cannot be overwritten while it is being read) and
+    the whole new state is written in one pass. When a partitioned table is
+    stored, only the partitions the source touches are read, merged, staged in
+    a fresh folder (partitions cannot be overwritten while they are read) and
     written back over those partitions.
     """
     def merged(target):
@@ -168,20 +216,19 @@ def merge_into(spark: SparkSession, source: DataFrame, path: str, keys: list[str
     stored = read_or_none(spark, path)
     if stored is None:
         first = merged(base)
-        replace_table(first, path, partition_by)
+        replace_table(first, path, partition_by, sort_by)
         return read_back(spark, path, first)
     target = stored
     if partition_by:
         target = target.where(in_partitions_of(source, partition_by))
-    stage = scratch_path(spark, "stage")
     new_state = merged(target)
-    new_state.write.mode("overwrite").parquet(stage)
-    staged = read_back(spark, stage, new_state)
     if partition_by:
-        overwrite_slots(staged, path, partition_by)
+        stage = scratch_path(spark, "stage")
+        new_state.write.parquet(stage)
+        overwrite_slots(read_back(spark, stage, new_state), path, partition_by, sort_by)
     else:
-        replace_table(staged, path)
-    return read_back(spark, path, staged)
+        replace_table(new_state, path, sort_by=sort_by)
+    return read_back(spark, path, new_state)
 
 
 def in_partitions_of(source: DataFrame, columns: list[str]) -> Column:
@@ -239,11 +286,16 @@ def require_rows(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def write_by_group(df: DataFrame, path: str, day: Column, key: Column, names=("day", "group")) -> DataFrame:
+def write_by_group(df: DataFrame, path: str, day: Column, key: Column, names=("day", "group"),
+                   batch: str | None = None) -> DataFrame:
     """One output per day and group: the group's value is made path-safe
-    (spaces and ``/`` become ``_``, NULL becomes ``unknown``); a rerun
-    replaces only the outputs it writes. Returns the rows as stored."""
+    (spaces and ``/`` become ``_``, NULL becomes ``unknown``). A rerun
+    replaces only the outputs it writes, or, with ``batch``, only the rows
+    with the same value there, so that other batches add to an output.
+    Returns the rows as stored."""
     out = df.withColumns({names[0]: day, names[1]: safe_name(key)})
+    if batch:
+        return merge_into(df.sparkSession, out, path, [batch], partition_by=list(names))
     overwrite_slots(out, path, list(names))
     return read_back(df.sparkSession, path, out)
 

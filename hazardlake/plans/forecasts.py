@@ -348,13 +348,22 @@ MID_TEMP_FIELDS = ["reg_id", "tm_fc", "tm_ef", "mode_key", "stn_id", "cnt_cd",
                    "min_ta", "max_ta", "min_l_ta", "min_h_ta", "max_l_ta", "max_h_ta"]
 
 
+def mid_temperature_lines(payloads: DataFrame) -> DataFrame:
+    return _mid_lines(payloads, "fct_afs_wc")
+
+
 def ingest_mid_temperature(payloads: DataFrame) -> DataFrame:
     """Mid-term temperature rows of framed payloads.
 
     Empty comma fields are removed (later fields shift left) and a trailing
     ``=`` dropped; lines with fewer than 12 fields are refused.
     """
-    f = _mid_lines(payloads, "fct_afs_wc").withColumn("f", _comma_fields(F.col("line")))
+    return mid_temperature_rows(mid_temperature_lines(payloads))
+
+
+def mid_temperature_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of mid-term temperature lines, with the lines' columns ``keep``."""
+    f = lines.withColumn("f", _comma_fields(F.col("line")))
     f = f.where(F.size("f") >= len(MID_TEMP_FIELDS))
     cols = []
     for i, name in enumerate(MID_TEMP_FIELDS, start=1):
@@ -364,7 +373,7 @@ def ingest_mid_temperature(payloads: DataFrame) -> DataFrame:
         elif i > 6:
             v = v.try_cast("decimal(9,4)")
         cols.append(v.alias(name))
-    return stamp_audit(f.select(*cols, "fetched_at"), "fetched_at").drop("fetched_at")
+    return stamp_audit(f.select(*cols, *keep, F.col("fetched_at").alias("run")), "run").drop("run")
 
 
 def ingest_mid_temperature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,13 +383,22 @@ def ingest_mid_temperature_job(spark: SparkSession, tables_dir: str) -> DataFram
 NONE_WORD = "없음"
 
 
+def mid_land_lines(payloads: DataFrame) -> DataFrame:
+    return _mid_lines(payloads, "fct_afs_wl")
+
+
 def ingest_mid_land(payloads: DataFrame) -> DataFrame:
     """Mid-term sky and rain rows of framed payloads.
 
     When the ninth field holds the word for "none", that field carries both
     confidence and forecast text and the rain probability moves up one.
     """
-    f = _mid_lines(payloads, "fct_afs_wl").withColumn("f", _comma_fields(F.col("line")))
+    return mid_land_rows(mid_land_lines(payloads))
+
+
+def mid_land_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of mid-term sky and rain lines, with the lines' columns ``keep``."""
+    f = lines.withColumn("f", _comma_fields(F.col("line")))
     f = f.where(F.size("f") >= 10)
     f9 = field(F.col("f"), 9)
     merged = F.coalesce(F.instr(f9, NONE_WORD) > 0, F.lit(False))
@@ -397,9 +415,9 @@ def ingest_mid_land(payloads: DataFrame) -> DataFrame:
         F.when(merged, field(words, 1)).otherwise(f9).alias("conf_lv"),
         F.when(merged, field(words, 2)).otherwise(field(F.col("f"), 10)).alias("wf_info"),
         F.when(merged, field(F.col("f"), 10)).otherwise(field(F.col("f"), 11)).try_cast("int").alias("rn_st"),
-        "fetched_at",
+        *keep, F.col("fetched_at").alias("run"),
     )
-    return stamp_audit(rows, "fetched_at").drop("fetched_at")
+    return stamp_audit(rows, "run").drop("run")
 
 
 def ingest_mid_land_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,16 +457,20 @@ def mid_rejects(payloads: DataFrame) -> DataFrame:
     """Refused payloads and lines of the three framed mid-term feeds."""
     p = payloads.where(F.col("source").isin("fct_afs_wc", "fct_afs_wl", "fct_medm_reg"))
     bad_payloads = framed_rejects(p).withColumn("line_no", F.lit(None).cast("int"))
-    out = [bad_payloads]
-    for source, need, split in (("fct_afs_wc", 12, _comma_fields), ("fct_afs_wl", 10, _comma_fields),
-                                ("fct_medm_reg", 5, split_words)):
-        lines = _mid_lines(p, source)
-        out.append(lines.where(F.size(split(F.col("line"))) < need).select(
-            "payload_id", F.lit(source).alias("source"), "line_no", F.lit("short line").alias("reason")))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    for source in MID_FIELDS:
+        bad_payloads = bad_payloads.unionByName(mid_line_rejects(_mid_lines(p, source), source))
+    return bad_payloads
+
+
+# How many fields a line of each framed mid-term feed has at least, and how it is split.
+MID_FIELDS = {"fct_afs_wc": (12, _comma_fields), "fct_afs_wl": (10, _comma_fields), "fct_medm_reg": (5, split_words)}
+
+
+def mid_line_rejects(lines: DataFrame, source: str) -> DataFrame:
+    """Lines of a framed mid-term feed with too few fields."""
+    least, split = MID_FIELDS[source]
+    return lines.where(F.size(split(F.col("line"))) < least).select(
+        "payload_id", F.lit(source).alias("source"), "line_no", F.lit("short line").alias("reason"))
 
 
 # ------------------------------------------------------------ short-term ingest
@@ -492,7 +514,12 @@ def ingest_short_forecast(payloads: DataFrame) -> DataFrame:
 
     Lines with fewer fields than names are refused. ``data_key`` is the issue slot.
     """
-    f = short_forecast_lines(payloads).where(F.size("f") >= F.size("names"))
+    return short_forecast_rows(short_forecast_lines(payloads))
+
+
+def short_forecast_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of short-term forecast lines, with the lines' columns ``keep``."""
+    f = lines.where(F.size("f") >= F.size("names"))
 
     def b(name):
         return bind(F.col("f"), F.col("names"), name)
@@ -505,6 +532,7 @@ def ingest_short_forecast(payloads: DataFrame) -> DataFrame:
         F.trim(b("ST")).try_cast("int").alias("rn_st"),
         b("PREP").alias("wf_pre_cd"),
         b("WF").alias("wf_info"),
+        *keep,
     )
     return stamp_audit(rows, truncate_hour(F.col("tm_fc")), created="tm_fc", updated="tm_fc")
 

@@ -344,10 +344,12 @@ def resume_flood_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_bulletins_by_announcer(payloads: DataFrame, out_path: str) -> DataFrame:
     """Write bulletins partitioned by announcement day and announcer, then read
-    them back (the written data set is the result)."""
+    them back (the written data set is the result). Later payloads add to what
+    is stored; the same ones again change nothing."""
     b = flood_bulletins(payloads).where(F.col("ancdt").isNotNull() & (F.col("ancdt") != ""))
     rows = b.select("no", "sttnm", "ancdt", "kind", "payload_id", "announced_by")
-    back = write_by_group(rows, out_path, F.substring("ancdt", 1, 8), F.col("announced_by"), names=("day", "announcer"))
+    back = write_by_group(rows, out_path, F.substring("ancdt", 1, 8), F.col("announced_by"), names=("day", "announcer"),
+                          batch="payload_id")
     return back.select("day", "announcer", "no", "sttnm", "ancdt", "kind", "payload_id")
 
 

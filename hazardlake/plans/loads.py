@@ -3,19 +3,23 @@ replacing and merging marts, archives and counters.
 
 Each function takes the job's input DataFrames and a warehouse folder (on a
 cluster, shared storage), performs the writes, and returns what is stored.
-All of them are safe to rerun: appends replace their own slot, merges are
+All of them are safe to rerun: archives add each payload once, merges are
 keyed, and counters only add items not counted before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hazardlake.functions.times import parse_time
+from hazardlake.operators.archives import add_load, read_loads, stored_once, write_load
 from hazardlake.operators.filters import outside_band
 from hazardlake.operators.joins import anti_join_null_safe
 from hazardlake.operators.tables import (
@@ -25,6 +29,8 @@ from hazardlake.operators.tables import (
 from hazardlake.plans import forecasts, gauge_feeds, gauges, hazards, observations, provider, warnings
 from hazardlake.session import scratch_path
 from hazardlake.sources.csv_files import scan_csv
+from hazardlake.sources.framed import framed_rejects
+from hazardlake.sources.headed import short_line_rejects
 from hazardlake.sources.tables import read_payloads, read_table
 
 
@@ -66,20 +72,104 @@ def store_rejects(rejects: DataFrame, warehouse: str, source: str) -> None:
     replace_table(rejects.where(F.col("source") == source), table(warehouse, f"rejects/{source}"))
 
 
+# ------------------------------------------------------------ archives
+
+# Columns that tell which payload an archived row came from.
+ORIGIN = ("payload_id", "fetched_at")
+
+
+@dataclass(frozen=True)
+class Archive:
+    """A raw table that keeps the rows of every payload of one feed.
+
+    ``lines`` splits payloads and ``rows`` types their lines, so that refused
+    lines and rows come from one pass over the bodies. Files are sorted by
+    ``sort_by``. ``csv`` names the column and the grain by which rows are also landed as CSV.
+    """
+
+    source: str
+    lines: Callable[[DataFrame], DataFrame]
+    rows: Callable[..., DataFrame]
+    sort_by: str
+    refused: Callable[[DataFrame, str], DataFrame] | None = None
+    csv: tuple[str, str] | None = None
+
+
+ARCHIVES = {
+    "fct_afs_dl_info": Archive("fct_afs_dl", forecasts.short_forecast_lines, forecasts.short_forecast_rows, "tm_fc",
+                               short_line_rejects, ("data_key", "hour")),
+    "fct_afs_wc_info": Archive("fct_afs_wc", forecasts.mid_temperature_lines, forecasts.mid_temperature_rows, "tm_fc",
+                               forecasts.mid_line_rejects),
+    "fct_afs_wl_info": Archive("fct_afs_wl", forecasts.mid_land_lines, forecasts.mid_land_rows, "tm_st",
+                               forecasts.mid_line_rejects),
+    "kma_sfcdd3_list": Archive("kma_sfcdd3", observations.daily_observation_lines, observations.daily_observation_rows, "tm_id"),
+    "WeatherAPI_LIST": Archive("weatherapi", lambda payloads: payloads, provider.ingest_provider_forecast, "data_key"),
+    "WRN_MET_DATA": Archive("wrn_met", warnings.warning_history_lines, warnings.warning_history_rows, "tm_ef", csv=("data_key", "day")),
+}
+
+
+def load_archive(payloads: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Add the rows of all payloads that the archive doesn't have yet, and return the whole archive with ORIGIN.
+
+    Payloads of one issue, region or day add up, equal rows included; the same
+    payload again adds nothing. What was refused lies in ``rejects/<source>``.
+    """
+    archive, path, ledger = ARCHIVES[name], table(warehouse, name), table(warehouse, f"loads/{name}")
+    payloads = payloads.where(F.col("source") == archive.source)
+
+    def typed(lines: DataFrame) -> DataFrame:
+        rows = archive.rows(lines, keep=ORIGIN)
+        return rows.select(*dict.fromkeys(rows.columns))
+
+    def write(fresh: DataFrame, number: int) -> None:
+        lines = archive.lines(fresh)
+        if archive.refused:
+            lines = stored_once(lines, "lines")
+            bodies = framed_rejects(fresh).withColumn("line_no", F.lit(None).cast("int"))
+            write_load(bodies.unionByName(archive.refused(lines, archive.source)), table(warehouse, f"rejects/{archive.source}"), number)
+        new = write_load(typed(lines), path, number, [archive.sort_by])
+        if archive.csv:
+            ts, grain = archive.csv
+            slot = F.date_trunc(grain, ts).cast("string")
+            if number > 1:
+                before = read_loads(path, ledger, new).withColumn("slot", slot)
+                new = new.unionByName(before.where(in_partitions_of(new.withColumn("slot", slot), ["slot"])).drop("slot"))
+            land_csv(new.drop(*ORIGIN), table(warehouse, f"landing/{archive.source}"), ts, grain)
+
+    add_load(payloads, ledger, write)
+    return read_loads(path, ledger, typed(archive.lines(payloads)))
+
+
+STORED_UNTIL = dt.datetime(2024, 6, 30, 12)
+
+
+def catch_up_archives(payloads: DataFrame, warehouse: str, stored_until: dt.datetime = STORED_UNTIL) -> DataFrame:
+    """Fill all archives with the payloads fetched up to ``stored_until``, then with those they lack.
+
+    Returns, for each archive and fetch day with rows, how many it had after the
+    first run and has after the second. The archives' ledgers tell where to go
+    on, so a missed run, a late payload or a repeated run leaves no gap and no
+    double rows.
+    """
+    def counts(loaded: DataFrame, column: str) -> DataFrame:
+        each = [load_archive(loaded, warehouse, name).groupBy(F.lit(name).alias("table_name"), F.to_date("fetched_at").alias("day"))
+                .agg(F.count("*").alias(column)) for name in ARCHIVES]
+        return stored_once(reduce(DataFrame.unionByName, each), column)
+
+    before = counts(payloads.where(F.col("fetched_at") <= F.lit(stored_until).cast("timestamp_ntz")), "rows_before")
+    after = counts(payloads, "rows_after")
+    return after.join(before, ["table_name", "day"], "left").select(
+        "table_name", "day", F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"), "rows_after")
+
+
 SHORT_FORECAST_CSV_SCHEMA = ("reg_id string, tm_fc timestamp_ntz, tm_ef timestamp_ntz, ta int, rn_st int, "
                              "wf_pre_cd string, wf_info string, data_key timestamp_ntz, created_at timestamp_ntz, "
                              "updated_at timestamp_ntz, yyyy string, mm string, dd string, hh string")
 
 
 def load_short_forecast(payloads: DataFrame, warehouse: str) -> DataFrame:
-    """Land the parsed short-term forecasts as CSV by issue hour and append
-    them to the raw table, a rerun replacing its issue slot."""
-    store_rejects(forecasts.short_rejects(payloads), warehouse, "fct_afs_dl")
-    rows = forecasts.ingest_short_forecast(payloads)
-    land_csv(rows, table(warehouse, "landing/fct_afs_dl"), "data_key", "hour")
-    rows = rows.withColumn("issue", _slot("data_key"))
-    overwrite_slots(rows, table(warehouse, "fct_afs_dl_info"), ["issue"])
-    return read_back(payloads.sparkSession, table(warehouse, "fct_afs_dl_info"), rows).drop("issue")
+    """Add new payloads' short-term forecasts to their archive, and land them as CSV by issue hour."""
+    return load_archive(payloads, warehouse, "fct_afs_dl_info").drop(*ORIGIN)
 
 
 def read_landed_short_forecast(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -87,13 +177,8 @@ def read_landed_short_forecast(spark: SparkSession, warehouse: str) -> DataFrame
 
 
 def load_warning_history(payloads: DataFrame, warehouse: str) -> DataFrame:
-    """Land the warning history as CSV per fetch day and append it to the
-    raw table, a rerun replacing its day."""
-    rows = warnings.ingest_warning_history(payloads)
-    land_csv(rows, table(warehouse, "landing/wrn_met"), "data_key", "day")
-    rows = rows.withColumn("day", _slot("data_key", "yyyyMMdd"))
-    overwrite_slots(rows, table(warehouse, "WRN_MET_DATA"), ["day"])
-    return read_back(payloads.sparkSession, table(warehouse, "WRN_MET_DATA"), rows).drop("day")
+    """Add new payloads' warning history to its archive, and land it as CSV by fetch day."""
+    return load_archive(payloads, warehouse, "WRN_MET_DATA").drop(*ORIGIN)
 
 
 def load_seasonal_warning_summary(history: DataFrame, warehouse: str) -> DataFrame:
@@ -103,23 +188,14 @@ def load_seasonal_warning_summary(history: DataFrame, warehouse: str) -> DataFra
 
 # ------------------------------------------------------------ mid-term feeds
 
-def _append_issues(rows: DataFrame, issued_at: str, path: str) -> DataFrame:
-    """Append forecasts, a rerun replacing its issues; returns the rows of these issues as stored."""
-    rows = rows.withColumn("issue", _slot(issued_at))
-    overwrite_slots(rows, path, ["issue"])
-    return read_back(rows.sparkSession, path, rows).where(in_partitions_of(rows, ["issue"])).drop("issue")
-
-
 def load_mid_temperature(payloads: DataFrame, warehouse: str) -> DataFrame:
-    """Append mid-term temperatures by issue and keep what was refused."""
-    store_rejects(forecasts.mid_rejects(payloads), warehouse, "fct_afs_wc")
-    return _append_issues(forecasts.ingest_mid_temperature(payloads), "tm_fc", table(warehouse, "fct_afs_wc_info"))
+    """Add new payloads' mid-term temperatures to their archive."""
+    return load_archive(payloads, warehouse, "fct_afs_wc_info").drop(*ORIGIN)
 
 
 def load_mid_land(payloads: DataFrame, warehouse: str) -> DataFrame:
-    """Append mid-term sky and rain forecasts by issue and keep what was refused."""
-    store_rejects(forecasts.mid_rejects(payloads), warehouse, "fct_afs_wl")
-    return _append_issues(forecasts.ingest_mid_land(payloads), "tm_st", table(warehouse, "fct_afs_wl_info"))
+    """Add new payloads' mid-term sky and rain forecasts to their archive."""
+    return load_archive(payloads, warehouse, "fct_afs_wl_info").drop(*ORIGIN)
 
 
 def load_mid_regions(payloads: DataFrame, warehouse: str, base: DataFrame | None = None) -> DataFrame:
@@ -158,10 +234,8 @@ def load_weather_stations(payloads: DataFrame, warehouse: str) -> DataFrame:
 
 
 def load_provider_forecast(payloads: DataFrame, warehouse: str) -> DataFrame:
-    """Append the provider's runs, a rerun replacing its run."""
-    rows = provider.ingest_provider_forecast(payloads).withColumn("run", _slot("data_key", "yyyyMMddHHmm"))
-    overwrite_slots(rows, table(warehouse, "WeatherAPI_LIST"), ["run"])
-    return read_back(payloads.sparkSession, table(warehouse, "WeatherAPI_LIST"), rows).drop("run")
+    """Add new payloads' provider forecasts to their archive."""
+    return load_archive(payloads, warehouse, "WeatherAPI_LIST").drop("fetched_at")
 
 
 # ------------------------------------------------------------ short-term marts
@@ -221,7 +295,7 @@ def upsert_readings(new: DataFrame, path: str, base: DataFrame | None = None) ->
     src = new.withColumn(MONTH, gauges.month_of())
     start = None if base is None else base.withColumn(MONTH, gauges.month_of())
     return merge_into(new.sparkSession, src, path, ["obs_id", "obs_date"], order_by=["data_key", "updated_at"],
-                      partition_by=[MONTH], base=start).drop(MONTH)
+                      partition_by=[MONTH], base=start, sort_by=["obs_date"]).drop(MONTH)
 
 
 def load_water_level(payloads: DataFrame, warehouse: str) -> DataFrame:
@@ -243,7 +317,7 @@ def write_current_readings(current: DataFrame, path: str) -> DataFrame:
     """Store a current reading table partitioned by month of the reading; a
     rerun with the same input leaves it unchanged."""
     current = current.withColumn(MONTH, gauges.month_of())
-    replace_table(current, path, [MONTH])
+    replace_table(current, path, [MONTH], sort_by=["obs_date"])
     return read_back(current.sparkSession, path, current).drop(MONTH)
 
 
@@ -317,12 +391,25 @@ def load_annual_disaster_counts(payloads: DataFrame, warehouse: str, years=(2024
 
 # ------------------------------------------------------------ flood bulletins
 
-def land_resumed_bulletins(payloads: DataFrame, warehouse: str) -> DataFrame:
-    """Write the resumed bulletins per announcement day and announcer."""
-    rows = hazards.resume_flood_ingest(payloads)
-    out = rows.withColumn("ancday", F.substring("ancdt", 1, 8)).withColumn("announcer", safe_name("ancnm"))
-    overwrite_slots(out, table(warehouse, "flood_bulletins"), ["ancday", "announcer"])
-    return read_back(payloads.sparkSession, table(warehouse, "flood_bulletins"), out).select(*rows.columns)
+def land_resumed_bulletins(payloads: DataFrame, warehouse: str, as_of: dt.date = hazards.FLOOD_RUN_DAY) -> DataFrame:
+    """Go on from the newest stored day: add the bulletins that are not stored yet, by announcement day and announcer.
+
+    The day up to which payloads were read is kept beside the table and moves
+    on only after the bulletins are stored, so a run that fails is made up for by
+    the next. That day itself is read again, as more may have come since.
+    """
+    spark, path, reached = payloads.sparkSession, table(warehouse, "flood_bulletins"), table(warehouse, "flood_bulletins_until")
+    until = read_or_none(spark, reached)
+    since = hazards.STORED_DAY if until is None else until.first()["day"]
+    rows = hazards.resume_flood_ingest(payloads, since, as_of)
+    stored = read_or_none(spark, path)
+    new = rows if stored is None else anti_join_null_safe(rows, stored, ["no", "sttnm"])
+    out = new.withColumn("ancday", F.substring("ancdt", 1, 8)).withColumn("announcer", safe_name("ancnm"))
+    merged = merge_into(spark, out, path, ["no", "sttnm"], partition_by=["ancday", "announcer"])
+    fetched = F.to_date("fetched_at")
+    newest = payloads.where((F.col("source") == "flood") & (fetched <= F.lit(as_of))).agg(F.greatest(F.max(fetched), F.lit(since)).alias("day"))
+    replace_table(newest, reached)
+    return merged.select(*rows.columns)
 
 
 def load_on_this_day(obs: DataFrame, stations: DataFrame, warehouse: str,
@@ -405,6 +492,11 @@ def active_warning_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 scratch_path(spark, "warehouse"))
 
 
+def catch_up_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    payloads = read_payloads(spark, tables_dir, [archive.source for archive in ARCHIVES.values()])
+    return catch_up_archives(payloads, scratch_path(spark, "warehouse"))
+
+
 def fire_risk_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_fire_risk(read_payloads(spark, tables_dir, "sanbul"), read_table(spark, tables_dir, "region_codes"),
                           scratch_path(spark, "warehouse"))

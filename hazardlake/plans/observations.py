@@ -41,13 +41,22 @@ def ingest_daily_observations(payloads: DataFrame) -> DataFrame:
 
     Rows with fewer than 56 fields are refused (see ``daily_observation_rejects``).
     """
-    lines = scan_framed_text(payloads.where(F.col("source") == "kma_sfcdd3"), offset=DAILY_OBS_OFFSET)
+    return daily_observation_rows(daily_observation_lines(payloads))
+
+
+def daily_observation_lines(payloads: DataFrame) -> DataFrame:
+    return scan_framed_text(payloads.where(F.col("source") == "kma_sfcdd3"), offset=DAILY_OBS_OFFSET)
+
+
+def daily_observation_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of observation lines, with the lines' columns ``keep``."""
     tok = lines.select("payload_id", "fetched_at", "line_no", split_words(F.col("line")).alias("t"))
     ok = tok.where(F.size("t") >= len(DAILY_OBS_FIELDS))
-    texts = ok.select(*[field(F.col("t"), i).alias(name) for i, name in enumerate(DAILY_OBS_FIELDS, start=1)], "fetched_at")
+    texts = ok.select(*[field(F.col("t"), i).alias(name) for i, name in enumerate(DAILY_OBS_FIELDS, start=1)],
+                      F.col("fetched_at").alias("run"), *keep)
     types = {"tm_id": "string", "stn_id": "string"} | {name.lower(): MEASURE for name in DAILY_OBS_FIELDS[2:]}
-    rows = conform(texts, types | {"fetched_at": "timestamp_ntz"}, rename={"TM": "tm_id", "STN": "stn_id"})
-    return stamp_audit(rows, "fetched_at").drop("fetched_at")
+    kept = {"run": "timestamp_ntz"} | {name: texts.schema[name].dataType.simpleString() for name in keep}
+    return stamp_audit(conform(texts, types | kept, rename={"TM": "tm_id", "STN": "stn_id"}), "run").drop("run")
 
 
 def daily_observation_rejects(payloads: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ DAY_ITEM = ("struct<date:string, day:struct<maxtemp_c:double, mintemp_c:double,
             "maxwind_kph:double, totalprecip_mm:double, avghumidity:double, condition:struct<text:string>>>")
 
 
-def ingest_provider_forecast(payloads: DataFrame) -> DataFrame:
+def ingest_provider_forecast(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per run and forecast day of the provider's payloads; a body
-    without ``forecast.forecastday`` (or not JSON) yields nothing."""
+    without ``forecast.forecastday`` (or not JSON) yields nothing. Rows keep
+    the payload's columns ``keep``."""
     rows = scan_json_records(payloads.where(F.col("source") == "weatherapi"), ["forecast", "forecastday"], DAY_ITEM)
     d = F.col("item.day")
     days = rows.select(
@@ -33,9 +34,9 @@ def ingest_provider_forecast(payloads: DataFrame) -> DataFrame:
         d.getField("totalprecip_mm").alias("total_precip_mm"),
         d.getField("avghumidity").alias("avg_humidity"),
         d.getField("condition").getField("text").alias("condition"),
-        "fetched_at",
+        F.col("fetched_at").alias("run"), *keep,
     )
-    return stamp_audit(days, "fetched_at").drop("fetched_at")
+    return stamp_audit(days, "run").drop("run")
 
 
 def ingest_provider_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,11 @@ def ingest_warning_history(payloads: DataFrame, source_tz: str = "UTC") -> DataF
     The feed's times are read in ``source_tz`` (UTC) and shifted to Seoul.
     Unknown codes stay as given; level and command accept ``2`` and ``2.0``.
     """
-    rows = warning_history_lines(payloads)
+    return warning_history_rows(warning_history_lines(payloads), source_tz)
+
+
+def warning_history_rows(rows: DataFrame, source_tz: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed warning commands of the history's lines, with the lines' columns ``keep``."""
 
     def b(name):
         return bind(F.col("f"), F.col("names"), name)
@@ -81,6 +85,7 @@ def ingest_warning_history(payloads: DataFrame, source_tz: str = "UTC") -> DataF
         F.col("fetched_at").alias("data_key"),
         shifted("TM_FC").alias("created_at"),
         shifted("TM_IN").alias("updated_at"),
+        *keep,
     )
 
 
