@@ -264,10 +264,14 @@ def first_emergency_messages(payloads: DataFrame) -> DataFrame:
     """Each serial number once, from its first poll, text on one line and
     flagged when it mentions an earthquake (the batch form of the stream)."""
     m = emergency_messages(payloads).where(F.col("SN").isNotNull())
-    first = first_per_key(m, ["SN"], ["fetched_at", "payload_id", "item_no"])
-    first = first.withColumn("MSG_CN", one_line("MSG_CN"))
-    return first.select("SN", "CRT_DT", "RCPTN_RGN_NM", "EMRG_STEP_NM", "DST_SE_NM", "MSG_CN",
-                        contains_word(["DST_SE_NM", "MSG_CN"], QUAKE_WORD).alias("is_quake"), "payload_id")
+    return flagged_messages(first_per_key(m, ["SN"], ["fetched_at", "payload_id", "item_no"]))
+
+
+def flagged_messages(messages: DataFrame) -> DataFrame:
+    """Emergency messages with their text on one line, flagged when they mention an earthquake."""
+    return messages.withColumn("MSG_CN", one_line("MSG_CN")).select(
+        "SN", "CRT_DT", "RCPTN_RGN_NM", "EMRG_STEP_NM", "DST_SE_NM", "MSG_CN",
+        contains_word(["DST_SE_NM", "MSG_CN"], QUAKE_WORD).alias("is_quake"), "payload_id")
 
 
 # ------------------------------------------------------------ flood bulletins
@@ -291,13 +295,21 @@ def flood_message() -> Column:
                        F.col("sttcurhgt"), F.lit("m "), F.col("ancnm"))
 
 
+def announced_bulletins(payloads: DataFrame) -> DataFrame:
+    """Bulletins that have an announcement time."""
+    return flood_bulletins(payloads).where(F.col("ancdt").isNotNull() & (F.col("ancdt") != ""))
+
+
 def first_flood_alerts(payloads: DataFrame) -> DataFrame:
     """Each (no, sttnm, ancdt) once, from its first occurrence, with its alert
     text; bulletins without an announcement time are ignored."""
-    b = flood_bulletins(payloads).where(F.col("ancdt").isNotNull() & (F.col("ancdt") != ""))
-    first = first_per_key(b, BULLETIN_KEYS, ["fetched_at", "payload_id", "item_no"])
-    return first.select("no", "sttnm", "ancdt", "ancnm", "kind", "rvrnm", "obsnm", "sttcurhgt", "payload_id",
-                        flood_message().alias("message"))
+    return flood_alerts(first_per_key(announced_bulletins(payloads), BULLETIN_KEYS, ["fetched_at", "payload_id", "item_no"]))
+
+
+def flood_alerts(bulletins: DataFrame, *keep: str) -> DataFrame:
+    """Bulletins with their alert text, and the columns ``keep``."""
+    return bulletins.select("no", "sttnm", "ancdt", "ancnm", "kind", "rvrnm", "obsnm", "sttcurhgt", "payload_id",
+                            flood_message().alias("message"), *keep)
 
 
 def unseen_bulletins(payloads: DataFrame) -> DataFrame:

@@ -1,61 +1,43 @@
-"""Alert streams: flood bulletins and emergency messages, each emitted once
-across polls and restarts, with the earthquake-triggered mart refresh."""
+"""Alert streams: flood bulletins and emergency messages, each sent once
+across polls and restarts, with the earthquake-triggered mart refresh.
+
+Which copy of a bulletin or message counts is Spark's own keyed state. If an
+earlier copy lands late, a correction follows the alert in the outbox.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazardlake.operators.archives import stored_once
 from hazardlake.operators.filters import sort_rows
-from hazardlake.operators.joins import anti_join_null_safe
-from hazardlake.operators.tables import in_partitions_of, merge_into, publish_latest, read_back, replace_table
+from hazardlake.operators.tables import merge_into, publish_latest, read_back, replace_table
 from hazardlake.plans import hazards
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads
 from hazardlake.streaming.common import (
-    earlier_batches, empty_payloads, land_payloads, payload_stream, run_available_now, with_batch, write_batch,
+    copies_so_far, empty_payloads, land_payloads, newest_versions, payload_stream, run_available_now, with_batch, write_batch,
 )
 
 FLOOD_COLUMNS = ["no", "sttnm", "ancdt", "ancnm", "kind", "rvrnm", "obsnm", "sttcurhgt", "payload_id", "message"]
 
 
-ANNOUNCED = "announced"
-
-
-def announced_day() -> Column:
-    """Partition column of the outbox; the leading letter keeps it a text when folders are read."""
-    return F.concat(F.lit("d"), F.substring("ancdt", 1, 8)).alias(ANNOUNCED)
-
-
-def flood_alert_handler(outbox: str):
-    """foreachBatch handler: first occurrence of each bulletin key in the
-    batch, minus keys an earlier batch already alerted. The outbox is the
-    sent ledger; only the batch's announcement days of it are read."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = hazards.first_flood_alerts(batch).select(*FLOOD_COLUMNS, announced_day())
-        sent = earlier_batches(spark, outbox, batch_id)
-        if sent is not None:
-            sent = sent.where(in_partitions_of(fresh, [ANNOUNCED]))
-            fresh = anti_join_null_safe(fresh, sent.select(*hazards.BULLETIN_KEYS), hazards.BULLETIN_KEYS)
-        write_batch(fresh, outbox, batch_id, by=(ANNOUNCED,))
-    return handle
-
-
 def flood_alert_stream(spark: SparkSession, landing_dir: str, outbox: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
-    stream = payload_stream(spark, landing_dir, "flood", max_files_per_trigger)
-    run_available_now(stream, flood_alert_handler(outbox), checkpoint)
+    """Write an alert for every new bulletin to the outbox, and one more, with ``corrects``, if an earlier copy lands later."""
+    bulletins = hazards.announced_bulletins(payload_stream(spark, landing_dir, "flood", max_files_per_trigger))
+    first = copies_so_far(bulletins, hazards.BULLETIN_KEYS).where("changed").select(*hazards.BULLETIN_KEYS, "first.*", "corrects")
+    alerts = hazards.flood_alerts(first, "corrects")
+    run_available_now(alerts, lambda batch, batch_id: write_batch(batch, outbox, batch_id), checkpoint, "update")
 
 
-def flood_outbox_shape(spark: SparkSession) -> DataFrame:
-    return with_batch(hazards.first_flood_alerts(empty_payloads(spark)).select(*FLOOD_COLUMNS, announced_day()))
-
-
-def read_outbox(spark: SparkSession, outbox: str, shape: DataFrame, columns: list[str]) -> DataFrame:
-    return read_back(spark, outbox, shape).select(*columns)
+def sent_flood_alerts(spark: SparkSession, outbox: str) -> DataFrame:
+    """The alert of every bulletin, as corrected."""
+    shape = with_batch(hazards.first_flood_alerts(empty_payloads(spark)).select(*FLOOD_COLUMNS))
+    return newest_versions(read_back(spark, outbox, shape), hazards.BULLETIN_KEYS).select(*FLOOD_COLUMNS)
 
 
 def flood_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +45,7 @@ def flood_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing, outbox = scratch_path(spark, "landing"), scratch_path(spark, "flood-outbox")
     land_payloads(read_payloads(spark, tables_dir, "flood"), landing)
     flood_alert_stream(spark, landing, outbox, scratch_path(spark, "flood-checkpoint"))
-    return read_outbox(spark, outbox, flood_outbox_shape(spark), FLOOD_COLUMNS)
+    return sent_flood_alerts(spark, outbox)
 
 
 # ------------------------------------------------------------ emergency messages
@@ -74,19 +56,6 @@ EMR_COLUMNS = ["SN", "CRT_DT", "RCPTN_RGN_NM", "EMRG_STEP_NM", "DST_SE_NM", "MSG
 REFRESH_LOG_SCHEMA = "new_messages bigint, new_quake_messages boolean, refreshed boolean, equake bigint"
 
 
-SERIAL_BLOCK = "serial_block"
-
-
-def serial_block() -> Column:
-    """Partition column of the outbox. Serial numbers grow, so new messages meet only the last blocks."""
-    return F.floor(F.col("SN") / 10_000).alias(SERIAL_BLOCK)
-
-
-def emergency_outbox_shape(spark: SparkSession) -> DataFrame:
-    first = hazards.first_emergency_messages(empty_payloads(spark))
-    return with_batch(first.withColumn("alert", hazards.emergency_alert_text(first)).select(*EMR_COLUMNS, "alert", serial_block()))
-
-
 class EmergencyOutputs:
     """Folders written by the emergency message stream."""
 
@@ -105,26 +74,23 @@ def emergency_handler(out: EmergencyOutputs, quake_payloads: DataFrame | None =
                       as_of: dt.datetime = hazards.YEAR_END_RUN):
     """foreachBatch handler for emergency polls.
 
-    Refreshes the latest-messages copy, newest first, every batch; adds to the
-    dated archive and writes alert texts only when new serial numbers arrived;
-    rebuilds the earthquake mart and its yearly count only when a new
-    message mentions an earthquake.
+    Takes the copies of every message that the batch holds. Refreshes the
+    latest-messages copy, newest first, every batch; adds to the dated archive
+    and writes alert texts only when new serial numbers or corrections arrived;
+    rebuilds the earthquake mart and its yearly count only when one of those
+    mentions an earthquake.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = hazards.first_emergency_messages(batch)
-        fresh = first.withColumn(SERIAL_BLOCK, serial_block())
-        seen = earlier_batches(spark, out.outbox, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.where(in_partitions_of(fresh, [SERIAL_BLOCK])).select("SN"), "SN", "left_anti")
-        alerts = fresh.withColumn("alert", hazards.emergency_alert_text(fresh)).select(*EMR_COLUMNS, "alert", SERIAL_BLOCK)
-        written = write_batch(alerts, out.outbox, batch_id, by=(SERIAL_BLOCK,))
+        known = stored_once(batch, "emergency-batch")
+        fresh = hazards.flagged_messages(known.where("changed").select("SN", "first.*"))
+        written = write_batch(fresh.withColumn("alert", hazards.emergency_alert_text(fresh)), out.outbox, batch_id)
         stats = written.agg(F.count(F.lit(1)).alias("new_messages"),
                             F.coalesce(F.max(F.col("is_quake").cast("int")), F.lit(0)).alias("quakes")).first()
         # The archive is dated by the month of the message time (yyyyMM).
         month = F.concat(F.substring("CRT_DT", 1, 4), F.substring("CRT_DT", 6, 2))
         news = written.select(*EMR_COLUMNS).withColumn("month", month) if stats["new_messages"] else None
-        latest = sort_rows(hazards.emergency_messages(batch).drop("fetched_at"), [("SN", "desc")])
+        latest = sort_rows(known.select("SN", "last.*").drop("fetched_at", "arrived"), [("SN", "desc")])
         publish_latest(latest, out.latest, news, out.archive, ["SN"], order_by=["payload_id"], partition_by=["month"])
         refreshed = bool(stats["quakes"]) and quake_payloads is not None
         equake = None
@@ -143,8 +109,14 @@ def emergency_handler(out: EmergencyOutputs, quake_payloads: DataFrame | None =
 def emergency_message_stream(spark: SparkSession, landing_dir: str, out: EmergencyOutputs, checkpoint: str,
                              quake_payloads: DataFrame | None = None,
                              max_files_per_trigger: int | None = None) -> None:
-    stream = payload_stream(spark, landing_dir, "emr", max_files_per_trigger)
-    run_available_now(stream, emergency_handler(out, quake_payloads), checkpoint)
+    messages = hazards.emergency_messages(payload_stream(spark, landing_dir, "emr", max_files_per_trigger)).where("SN IS NOT NULL")
+    run_available_now(copies_so_far(messages, ["SN"]), emergency_handler(out, quake_payloads), checkpoint, "update")
+
+
+def sent_emergency_messages(spark: SparkSession, out: EmergencyOutputs) -> DataFrame:
+    """Every emergency message once, as corrected."""
+    shape = with_batch(hazards.first_emergency_messages(empty_payloads(spark)))
+    return newest_versions(read_back(spark, out.outbox, shape), ["SN"]).select(*EMR_COLUMNS)
 
 
 def emergency_message_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +124,7 @@ def emergency_message_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
     landing, out = scratch_path(spark, "landing"), EmergencyOutputs(spark)
     land_payloads(read_payloads(spark, tables_dir, "emr"), landing)
     emergency_message_stream(spark, landing, out, scratch_path(spark, "emr-checkpoint"))
-    return read_outbox(spark, out.outbox, emergency_outbox_shape(spark), EMR_COLUMNS)
+    return sent_emergency_messages(spark, out)
 
 
 def earthquake_triggered_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.tables import overwrite_slots, read_back, replace_table
+from hazardlake.operators.tables import overwrite_slots, read_back, read_or_none, replace_table
 from hazardlake.plans import warnings as W
 from hazardlake.session import scratch_path
 from hazardlake.sources.tables import read_payloads, read_table
@@ -36,6 +36,7 @@ class WarningOutputs:
         self.digests = at("digests")
         self.polls = at("polls")
         self.mart = at("WRN_NOW_DATA")
+        self.shown = at("shown")
 
 
 def affected_days(days: list[str], arrived: set[str]) -> tuple[list[str], list[str]]:
@@ -72,11 +73,28 @@ def warning_change_handler(out: WarningOutputs, codes: DataFrame):
         digests = W.render_digest(written.where("change IS NOT NULL"), [DAY, "payload_id"])
         quiet = shown.select(DAY, "payload_id").distinct()
         overwrite_slots(quiet.join(digests, [DAY, "payload_id"], "left"), out.digests, [DAY])
-        if written.where("change IS NOT NULL").limit(1).count() > 0:
-            replace_table(W.active_warning_mart(stored.where(F.col(DAY) == days[-1]), codes), out.mart)
+        refresh_mart(stored.where(F.col(DAY) == days[-1]), codes, out)
     return handle
 
 
+def refresh_mart(polls: DataFrame, codes: DataFrame, out: WarningOutputs) -> bool:
+    """Write the active warning mart anew if the newest poll shows other warnings than the mart; returns whether it did.
+
+    A fingerprint of what the mart shows is kept beside it. It is written last,
+    so a refresh that fails is done again. The end time doesn't count as a change.
+    """
+    newest = polls.join(F.broadcast(W.newest_poll(polls)), "payload_id", "left_semi")
+    warning = F.to_json(F.struct(*W.COMPARED), {"ignoreNullFields": "false"})
+    shown = W.ingest_active_warnings(newest).select(warning.alias("warning")).distinct().agg(
+        F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("warning"))), 256).alias("fingerprint"))
+    before, now = read_or_none(polls.sparkSession, out.shown), shown.first()
+    if before is not None and before.first() == now:
+        return False
+    replace_table(W.active_warning_mart(polls, codes), out.mart)
+    replace_table(polls.sparkSession.createDataFrame([now], shown.schema), out.shown)
+    return True
+
+
 def read_changes(spark: SparkSession, out: WarningOutputs) -> DataFrame:
     """Raised and lifted warnings of all polls so far."""
     shape = W.warning_changes(empty_payloads(spark)).select(*CHANGE_COLUMNS, _day("polled_at"))

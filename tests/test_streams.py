@@ -1,7 +1,9 @@
 import datetime as dt
 import json
 import os
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazardlake.plans import gauges as G
@@ -45,6 +47,43 @@ def test_flood_stream_survives_restart(spark, scratch_dir):
     assert [r.kind for r in got.where("no = '1'").collect()] == ["k"]
 
 
+def test_late_copies_correct_alerts_in_any_order(spark, scratch_dir):
+    # Made-up bulletins and messages that several polls repeat with another text.
+    flood = [payloads(spark, [(k, "flood", T(2024, 1, k), _flood([("1", "a", "202401010000", "x", f"k{k}"), (str(k % 3), None, "2024", "y", f"m{k}")]))])
+             for k in range(1, 6)]
+    told = [payloads(spark, [(k, "emr", T(2024, 1, k), json.dumps({"body": [
+        {"SN": 7, "CRT_DT": "2024/01/01 00:00:00", "MSG_CN": f"text {k}"}, {"SN": 10 + k // 2, "CRT_DT": "2024/01/02", "MSG_CN": f"지진 {k}"}]}))])
+        for k in range(1, 6)]
+    for n, order in enumerate(([4, 2, 0, 3, 1], [0, 1, 2, 3, 4])):
+        base = os.path.join(scratch_dir, f"late-copies-{n}")
+        out = alerts.EmergencyOutputs(spark, f"{base}/emr")
+        for k in order:
+            land_payloads(flood[k].unionByName(told[k]), f"{base}/landing")
+            alerts.flood_alert_stream(spark, f"{base}/landing", f"{base}/outbox", f"{base}/ck")
+            alerts.emergency_message_stream(spark, f"{base}/landing", out, f"{base}/ck-emr")
+        everything = reduce(DataFrame.unionByName, flood)
+        assert rows(alerts.sent_flood_alerts(spark, f"{base}/outbox").fillna("")) == rows(H.first_flood_alerts(everything).select(*alerts.FLOOD_COLUMNS).fillna(""))
+        corrections = spark.read.parquet(f"{base}/outbox").where("corrects").count()
+        assert (corrections > 0) == (n == 0)
+        messages = H.first_emergency_messages(reduce(DataFrame.unionByName, told))
+        assert rows(alerts.sent_emergency_messages(spark, out).fillna("")) == rows(messages.fillna(""))
+
+
+def test_an_unchanged_poll_leaves_the_mart(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "wrn-unchanged")
+    head = "# REG_UP  REG_UP_KO  REG_ID  REG_KO  TM_FC  TM_EF  WRN  LVL  CMD  ED_TM\n"
+    # Made-up polls: the second repeats the first with another end time, the third shows no warning.
+    bodies = [head + "L1,P,A,Q,202401010000,202401010100,W,1,1,x\n", head + "L1,P,A,Q,202401010000,202401010100,W,1,1,y\n", ""]
+    out, codes = SW.WarningOutputs(spark, f"{base}/out"), spark.createDataFrame([("P", "1")], "region_name string, map_code string")
+    files = []
+    for k, body in enumerate(bodies):
+        land_payloads(payloads(spark, [(k, "wrn_now", T(2024, 1, 1, k), body)]), f"{base}/landing")
+        SW.warning_change_stream(spark, f"{base}/landing", out, codes, f"{base}/ck")
+        files.append(sorted(os.listdir(out.mart)))
+    assert files[0] == files[1] != files[2]
+    assert spark.read.parquet(out.mart).count() == 0
+
+
 def test_warning_stream_matches_batch(spark, small_dir, scratch_dir):
     base = os.path.join(scratch_dir, "wrn-restart")
     p = read_payloads(spark, small_dir, "wrn_now")
@@ -93,7 +132,7 @@ def test_emergency_stream_matches_batch(spark, small_dir, scratch_dir):
     alerts.emergency_message_stream(spark, f"{base}/landing", out, f"{base}/ck", quakes)
     land_payloads(p.where(F.col("fetched_at") > cut), f"{base}/landing")
     alerts.emergency_message_stream(spark, f"{base}/landing", out, f"{base}/ck", quakes)
-    got = spark.read.parquet(out.outbox).select(*alerts.EMR_COLUMNS)
+    got = alerts.sent_emergency_messages(spark, out)
     assert rows(got) == rows(H.first_emergency_messages(p))
     log = spark.read.parquet(out.refreshes).collect()
     assert all(r.refreshed == r.new_quake_messages for r in log)
