@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.operators.tables import read_back, read_or_none
@@ -26,6 +26,16 @@ def stored_once(df: DataFrame, name: str) -> DataFrame:
     return read_back(df.sparkSession, path, df)
 
 
+def load_audit(lines: DataFrame, name: str, reason: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Parsed lines stored once, with the ``reason`` for which one is refused, and how many were read, rejected and loaded.
+
+    Spark counts them while they are written, so the audit costs no pass of its own.
+    """
+    seen = Observation()
+    stored = stored_once(lines.withColumn("reason", reason).observe(seen, F.count(F.lit(1)).alias("read"), F.count("reason").alias("rejected")), name)
+    return stored, seen.get | {"loaded": seen.get["read"] - seen.get["rejected"]}
+
+
 def last_load(spark: SparkSession, ledger: str) -> int:
     """The number of the newest finished load, 0 before the first."""
     done = read_or_none(spark, ledger)

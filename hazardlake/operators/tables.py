@@ -307,13 +307,3 @@ def publish_latest(latest: DataFrame, latest_path: str, fresh: DataFrame | None,
     replace_table(latest, latest_path)
     if fresh is not None:
         merge_into(latest.sparkSession, fresh, archive_path, keys, order_by, partition_by)
-
-
-def load_audit(rows: DataFrame, rejects: DataFrame | None = None, what: str = "load",
-               fail_on_empty: bool = True) -> dict[str, int]:
-    """Rows read, rejected and loaded, counted by aggregates; an empty load fails."""
-    loaded = rows.count()
-    rejected = rejects.count() if rejects is not None else 0
-    if fail_on_empty and loaded == 0:
-        raise EmptyLoadError(f"{what}: no row was loaded")
-    return {"read": loaded + rejected, "rejected": rejected, "loaded": loaded}

@@ -20,7 +20,7 @@ from hazardlake.operators.aggregates import latest_per_key, pick_first, rows_at_
 from hazardlake.operators.filters import current_rows, delete_where, select_issue, stamp_audit
 from hazardlake.operators.tables import require_rows, update_where
 from hazardlake.sources.framed import LINES, explode_lines, framed_rejects, is_framed, with_data_lines, with_lines
-from hazardlake.sources.headed import bind, header_names, short_line_rejects
+from hazardlake.sources.headed import bind, header_names, header_reason, refused_lines
 from hazardlake.sources.tables import read_payloads, read_table
 
 REGION_COLUMNS = ["reg_id", "tm_st", "tm_ed", "reg_sp", "reg_name"]
@@ -348,6 +348,10 @@ MID_TEMP_FIELDS = ["reg_id", "tm_fc", "tm_ef", "mode_key", "stn_id", "cnt_cd",
                    "min_ta", "max_ta", "min_l_ta", "min_h_ta", "max_l_ta", "max_h_ta"]
 
 
+def mid_region_lines(payloads: DataFrame) -> DataFrame:
+    return _mid_lines(payloads, "fct_medm_reg")
+
+
 def mid_temperature_lines(payloads: DataFrame) -> DataFrame:
     return _mid_lines(payloads, "fct_afs_wc")
 
@@ -429,7 +433,7 @@ REGION_KEYS = ["reg_id", "tm_st", "tm_ed"]
 
 
 def parse_mid_regions(payloads: DataFrame) -> DataFrame:
-    t = _mid_lines(payloads, "fct_medm_reg").withColumn("t", split_words(F.col("line")))
+    t = mid_region_lines(payloads).withColumn("t", split_words(F.col("line")))
     t = t.where(F.size("t") >= 5)
     return t.select(
         "payload_id", "fetched_at", "line_no",
@@ -458,7 +462,7 @@ def mid_rejects(payloads: DataFrame) -> DataFrame:
     p = payloads.where(F.col("source").isin("fct_afs_wc", "fct_afs_wl", "fct_medm_reg"))
     bad_payloads = framed_rejects(p).withColumn("line_no", F.lit(None).cast("int"))
     for source in MID_FIELDS:
-        bad_payloads = bad_payloads.unionByName(mid_line_rejects(_mid_lines(p, source), source))
+        bad_payloads = bad_payloads.unionByName(refused_lines(_mid_lines(p, source), source, mid_reason(source)))
     return bad_payloads
 
 
@@ -466,11 +470,10 @@ def mid_rejects(payloads: DataFrame) -> DataFrame:
 MID_FIELDS = {"fct_afs_wc": (12, _comma_fields), "fct_afs_wl": (10, _comma_fields), "fct_medm_reg": (5, split_words)}
 
 
-def mid_line_rejects(lines: DataFrame, source: str) -> DataFrame:
-    """Lines of a framed mid-term feed with too few fields."""
+def mid_reason(source: str) -> Column:
+    """Why a line of a framed mid-term feed is refused, NULL if it isn't."""
     least, split = MID_FIELDS[source]
-    return lines.where(F.size(split(F.col("line"))) < least).select(
-        "payload_id", F.lit(source).alias("source"), "line_no", F.lit("short line").alias("reason"))
+    return F.when(F.size(split(F.col("line"))) < least, "short line")
 
 
 # ------------------------------------------------------------ short-term ingest
@@ -505,8 +508,8 @@ def short_rejects(payloads: DataFrame) -> DataFrame:
     empty = payloads.where((F.col("source") == "fct_shrt_reg") & F.col("body").isNull()).select(
         "payload_id", "source", F.lit("empty body").alias("reason"))
     return (unframed.unionByName(empty).withColumn("line_no", F.lit(None).cast("int"))
-            .unionByName(short_line_rejects(short_forecast_lines(payloads), "fct_afs_dl"))
-            .unionByName(short_line_rejects(short_region_lines(payloads), "fct_shrt_reg")))
+            .unionByName(refused_lines(short_forecast_lines(payloads), "fct_afs_dl", header_reason()))
+            .unionByName(refused_lines(short_region_lines(payloads), "fct_shrt_reg", header_reason())))
 
 
 def ingest_short_forecast(payloads: DataFrame) -> DataFrame:

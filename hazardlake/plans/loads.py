@@ -14,12 +14,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from hazardlake.functions.times import parse_time
-from hazardlake.operators.archives import add_load, read_loads, stored_once, write_load
+from hazardlake.operators.archives import add_load, load_audit, read_loads, stored_once, write_load
 from hazardlake.operators.filters import outside_band
 from hazardlake.operators.joins import anti_join_null_safe
 from hazardlake.operators.tables import (
@@ -30,7 +30,7 @@ from hazardlake.plans import forecasts, gauge_feeds, gauges, hazards, observatio
 from hazardlake.session import scratch_path
 from hazardlake.sources.csv_files import scan_csv
 from hazardlake.sources.framed import framed_rejects
-from hazardlake.sources.headed import short_line_rejects
+from hazardlake.sources.headed import header_reason
 from hazardlake.sources.tables import read_payloads, read_table
 
 
@@ -83,7 +83,7 @@ class Archive:
     """A raw table that keeps the rows of every payload of one feed.
 
     ``lines`` splits payloads and ``rows`` types their lines, so that refused
-    lines and rows come from one pass over the bodies. Files are sorted by
+    lines and rows come from one pass over the bodies; ``reason`` says why a line is refused. Files are sorted by
     ``sort_by``. ``csv`` names the column and the grain by which rows are also landed as CSV.
     """
 
@@ -91,17 +91,17 @@ class Archive:
     lines: Callable[[DataFrame], DataFrame]
     rows: Callable[..., DataFrame]
     sort_by: str
-    refused: Callable[[DataFrame, str], DataFrame] | None = None
+    reason: Callable[[], Column] | None = None
     csv: tuple[str, str] | None = None
 
 
 ARCHIVES = {
     "fct_afs_dl_info": Archive("fct_afs_dl", forecasts.short_forecast_lines, forecasts.short_forecast_rows, "tm_fc",
-                               short_line_rejects, ("data_key", "hour")),
+                               header_reason, ("data_key", "hour")),
     "fct_afs_wc_info": Archive("fct_afs_wc", forecasts.mid_temperature_lines, forecasts.mid_temperature_rows, "tm_fc",
-                               forecasts.mid_line_rejects),
+                               lambda: forecasts.mid_reason("fct_afs_wc")),
     "fct_afs_wl_info": Archive("fct_afs_wl", forecasts.mid_land_lines, forecasts.mid_land_rows, "tm_st",
-                               forecasts.mid_line_rejects),
+                               lambda: forecasts.mid_reason("fct_afs_wl")),
     "kma_sfcdd3_list": Archive("kma_sfcdd3", observations.daily_observation_lines, observations.daily_observation_rows, "tm_id"),
     "WeatherAPI_LIST": Archive("weatherapi", lambda payloads: payloads, provider.ingest_provider_forecast, "data_key"),
     "WRN_MET_DATA": Archive("wrn_met", warnings.warning_history_lines, warnings.warning_history_rows, "tm_ef", csv=("data_key", "day")),
@@ -112,9 +112,10 @@ def load_archive(payloads: DataFrame, warehouse: str, name: str) -> DataFrame:
     """Add the rows of all payloads that the archive doesn't have yet, and return the whole archive with ORIGIN.
 
     Payloads of one issue, region or day add up, equal rows included; the same
-    payload again adds nothing. What was refused lies in ``rejects/<source>``.
+    payload again adds nothing. What was refused lies in ``rejects/<source>``,
+    and how many lines each load read, refused and stored in ``audits/<archive>``.
     """
-    archive, path, ledger = ARCHIVES[name], table(warehouse, name), table(warehouse, f"loads/{name}")
+    spark, archive, path, ledger = payloads.sparkSession, ARCHIVES[name], table(warehouse, name), table(warehouse, f"loads/{name}")
     payloads = payloads.where(F.col("source") == archive.source)
 
     def typed(lines: DataFrame) -> DataFrame:
@@ -123,10 +124,13 @@ def load_archive(payloads: DataFrame, warehouse: str, name: str) -> DataFrame:
 
     def write(fresh: DataFrame, number: int) -> None:
         lines = archive.lines(fresh)
-        if archive.refused:
-            lines = stored_once(lines, "lines")
+        if archive.reason:
+            lines, counts = load_audit(lines, "lines", archive.reason())
+            refused = lines.where("reason IS NOT NULL").select("payload_id", F.lit(archive.source).alias("source"), "line_no", "reason")
             bodies = framed_rejects(fresh).withColumn("line_no", F.lit(None).cast("int"))
-            write_load(bodies.unionByName(archive.refused(lines, archive.source)), table(warehouse, f"rejects/{archive.source}"), number)
+            write_load(bodies.unionByName(refused), table(warehouse, f"rejects/{archive.source}"), number)
+            write_load(spark.createDataFrame([counts], "read long, rejected long, loaded long"), table(warehouse, f"audits/{name}"), number)
+            lines = lines.where("reason IS NULL")
         new = write_load(typed(lines), path, number, [archive.sort_by])
         if archive.csv:
             ts, grain = archive.csv

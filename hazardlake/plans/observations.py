@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazardlake.functions.text import field, join_rest, split_words
 from hazardlake.operators.aggregates import latest_per_key
 from hazardlake.operators.filters import conform, drop_sentinels, replace_sentinels, same_calendar_day, stamp_audit
 from hazardlake.sources.framed import framed_rejects, scan_framed_text
+from hazardlake.sources.headed import refused_lines
 from hazardlake.sources.tables import read_payloads, read_table
 
 # Field names of one daily observation row, in feed order (56 fields).
@@ -59,11 +60,14 @@ def daily_observation_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> Data
     return stamp_audit(conform(texts, types | kept, rename={"TM": "tm_id", "STN": "stn_id"}), "run").drop("run")
 
 
+def too_few_words(least: int) -> Column:
+    """Why a line of fewer than ``least`` words is refused, NULL if it has enough."""
+    return F.when(F.size(split_words(F.col("line"))) < least, "short line")
+
+
 def daily_observation_rejects(payloads: DataFrame) -> DataFrame:
     p = payloads.where(F.col("source") == "kma_sfcdd3")
-    lines = scan_framed_text(p, offset=DAILY_OBS_OFFSET, keep=["payload_id", "source"])
-    short = lines.where(F.size(split_words(F.col("line"))) < len(DAILY_OBS_FIELDS)).select(
-        "payload_id", "source", "line_no", F.lit("short line").alias("reason"))
+    short = refused_lines(daily_observation_lines(p), "kma_sfcdd3", too_few_words(len(DAILY_OBS_FIELDS)))
     return framed_rejects(p).withColumn("line_no", F.lit(None).cast("int")).unionByName(short)
 
 
@@ -88,14 +92,17 @@ STATION_TAIL = ["fct_id", "law_id", "basin_cd"]
 STATION_MIN_TOKENS = len(STATION_LEAD) + 1 + len(STATION_TAIL)
 
 
+def station_lines(payloads: DataFrame) -> DataFrame:
+    return scan_framed_text(payloads.where(F.col("source") == "stn_inf"), offset=STATION_OFFSET)
+
+
 def parse_stations(payloads: DataFrame) -> DataFrame:
     """Station rows of every station-list payload, with their payload's time.
 
     Eleven leading fields, a multi-word English name, then three trailing
     fields. Rows with fewer than 15 tokens are refused.
     """
-    lines = scan_framed_text(payloads.where(F.col("source") == "stn_inf"), offset=STATION_OFFSET)
-    t = lines.select("payload_id", "fetched_at", "line_no", split_words(F.col("line")).alias("t"))
+    t = station_lines(payloads).select("payload_id", "fetched_at", "line_no", split_words(F.col("line")).alias("t"))
     t = t.where(F.size("t") >= STATION_MIN_TOKENS)
     n = F.size("t")
     cols = []
@@ -127,9 +134,7 @@ def ingest_weather_stations(payloads: DataFrame) -> DataFrame:
 
 def station_rejects(payloads: DataFrame) -> DataFrame:
     p = payloads.where(F.col("source") == "stn_inf")
-    lines = scan_framed_text(p, offset=STATION_OFFSET, keep=["payload_id", "source"])
-    short = lines.where(F.size(split_words(F.col("line"))) < STATION_MIN_TOKENS).select(
-        "payload_id", "source", "line_no", F.lit("short line").alias("reason"))
+    short = refused_lines(station_lines(p), "stn_inf", too_few_words(STATION_MIN_TOKENS))
     return framed_rejects(p).withColumn("line_no", F.lit(None).cast("int")).unionByName(short)
 
 

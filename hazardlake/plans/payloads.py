@@ -7,11 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.operators.aggregates import count_if
 from hazardlake.operators.tables import write_time_partitioned
 from hazardlake.plans import forecasts, observations, warnings
 from hazardlake.session import scratch_path
-from hazardlake.sources.framed import FRAMED_SOURCES, body_lines, scan_framed_with_rejects
+from hazardlake.sources.framed import FRAMED_SOURCES, body_lines, framed_rejects, scan_framed_with_rejects
+from hazardlake.sources.headed import header_reason
 from hazardlake.sources.tables import read_payloads
 
 
@@ -84,57 +84,55 @@ def run_log_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ load audit
 
-# Text feeds whose columns are named by a header line.
-HEADED_LINES = {
-    "fct_afs_dl": forecasts.short_forecast_lines,
-    "fct_shrt_reg": forecasts.short_region_lines,
-    "wrn_met": warnings.warning_history_lines,
-    "wrn_now": warnings.active_warning_lines,
-}
-TEXT_FEEDS = [*FRAMED_SOURCES, *HEADED_LINES]
+def audited_lines(payloads: DataFrame) -> DataFrame:
+    """source, line_no and reason of every line of the text feeds, and of every refused payload (without a line_no).
 
-
-def parser_rejects(payloads: DataFrame) -> DataFrame:
-    """Refused payloads and lines of the text parsers, with reasons."""
-    return (forecasts.mid_rejects(payloads)
-            .unionByName(forecasts.short_rejects(payloads))
-            .unionByName(warnings.warning_rejects(payloads))
-            .unionByName(observations.daily_observation_rejects(payloads))
-            .unionByName(observations.station_rejects(payloads)))
+    Each feed's bodies are split once. A line that is loaded has no reason.
+    """
+    feeds = {
+        "fct_medm_reg": (forecasts.mid_region_lines, forecasts.mid_reason("fct_medm_reg")),
+        "fct_afs_wc": (forecasts.mid_temperature_lines, forecasts.mid_reason("fct_afs_wc")),
+        "fct_afs_wl": (forecasts.mid_land_lines, forecasts.mid_reason("fct_afs_wl")),
+        "kma_sfcdd3": (observations.daily_observation_lines, observations.too_few_words(len(observations.DAILY_OBS_FIELDS))),
+        "stn_inf": (observations.station_lines, observations.too_few_words(observations.STATION_MIN_TOKENS)),
+        "fct_afs_dl": (forecasts.short_forecast_lines, header_reason()),
+        "fct_shrt_reg": (forecasts.short_region_lines, header_reason()),
+        "wrn_met": (warnings.warning_history_lines, F.lit(None).cast("string")),
+        "wrn_now": (warnings.active_warning_lines, header_reason()),
+    }
+    unframed = framed_rejects(payloads.where(F.col("source").isin(*FRAMED_SOURCES, "fct_afs_dl"))).select("source", "reason")
+    empty = payloads.where(F.col("source").isin("fct_shrt_reg", "wrn_met", "wrn_now") & F.col("body").isNull()).select(
+        "source", F.lit("empty body").alias("reason"))
+    found = unframed.unionByName(empty).withColumn("line_no", F.lit(None).cast("int"))
+    for source, (lines, reason) in feeds.items():
+        found = found.unionByName(lines(payloads).select(F.lit(source).alias("source"), reason.alias("reason"), "line_no"))
+    return found
+
+
+TEXT_FEEDS = [*FRAMED_SOURCES, "fct_afs_dl", "fct_shrt_reg", "wrn_met", "wrn_now"]
 
 
 def load_audit_report(payloads: DataFrame) -> DataFrame:
     """Per text feed: payloads and lines read, rejected and loaded, and the
-    count per rejection reason.
-
-    Everything is counted by aggregates; reject rows carry their reason, so
-    the report also shows why rows were refused.
-    """
+    count per rejection reason."""
     p = payloads.where(F.col("source").isin(TEXT_FEEDS))
-    lines = scan_framed_with_rejects(p.where(F.col("source").isin(FRAMED_SOURCES))).where("NOT rejected").select("source")
-    for source, lines_of in HEADED_LINES.items():
-        lines = lines.unionByName(lines_of(p).select(F.lit(source).alias("source")))
     read = p.groupBy("source").agg(F.count(F.lit(1)).alias("payloads_read"))
-    line_counts = lines.groupBy("source").agg(F.count(F.lit(1)).alias("lines_read"))
-    rej = parser_rejects(p)
-    rej_counts = rej.groupBy("source").agg(
-        count_if(F.col("line_no").isNull()).alias("payloads_rejected"),
-        count_if(F.col("line_no").isNotNull()).alias("lines_rejected"),
-    )
-    reasons = (rej.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n"))
+    counts = audited_lines(p).groupBy("source", "reason", F.col("line_no").isNull().alias("whole")).agg(F.count(F.lit(1)).alias("n"))
+    reasons = (counts.where("reason IS NOT NULL").groupBy("source", "reason").agg(F.sum("n").alias("n"))
                .groupBy("source").agg(F.sort_array(F.collect_list(F.struct("reason", "n"))).alias("r"))
                .select("source", F.array_join(F.transform("r", lambda x: F.concat(
                    x.getField("reason"), F.lit(": "), x.getField("n").cast("string"))), "; ").alias("reasons")))
-    out = read.join(line_counts, "source", "left").join(rej_counts, "source", "left").join(reasons, "source", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "source", "payloads_read",
-        F.coalesce("payloads_rejected", zero).alias("payloads_rejected"),
-        F.coalesce("lines_read", zero).alias("lines_read"),
-        F.coalesce("lines_rejected", zero).alias("lines_rejected"),
-        (F.coalesce("lines_read", zero) - F.coalesce("lines_rejected", zero)).alias("lines_loaded"),
-        F.coalesce("reasons", F.lit("")).alias("reasons"),
-    )
+
+    def total(condition: str, name: str):
+        return F.coalesce(F.sum(F.when(F.expr(condition), F.col("n"))), F.lit(0)).alias(name)
+
+    sums = counts.groupBy("source").agg(
+        total("whole", "payloads_rejected"), total("NOT whole", "lines_read"),
+        total("NOT whole AND reason IS NOT NULL", "lines_rejected"), total("NOT whole AND reason IS NULL", "lines_loaded"))
+    totals = ["payloads_rejected", "lines_read", "lines_rejected", "lines_loaded"]
+    return read.join(sums, "source", "left").join(reasons, "source", "left").select(
+        "source", "payloads_read", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in totals],
+        F.coalesce("reasons", F.lit("")).alias("reasons"))
 
 
 def load_audit_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

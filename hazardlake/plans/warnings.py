@@ -22,7 +22,7 @@ from hazardlake.functions.times import calendar_parts, parse_time, to_local_time
 from hazardlake.operators.aggregates import count_by, newest_row
 from hazardlake.operators.joins import lookup_value, null_safe_condition
 from hazardlake.sources.framed import LINES, explode_numbered, with_lines
-from hazardlake.sources.headed import bind, header_names, short_line_rejects
+from hazardlake.sources.headed import bind, header_names, header_reason, refused_lines
 from hazardlake.sources.tables import read_payloads, read_table
 
 FEED_TIME = "yyyyMMddHHmm"
@@ -144,7 +144,7 @@ def warning_rejects(payloads: DataFrame) -> DataFrame:
     """Refused payloads and lines of the two warning feeds."""
     empty = payloads.where(F.col("source").isin("wrn_met", "wrn_now") & F.col("body").isNull()).select(
         "payload_id", "source", F.lit(None).cast("int").alias("line_no"), F.lit("empty body").alias("reason"))
-    return empty.unionByName(short_line_rejects(active_warning_lines(payloads), "wrn_now"))
+    return empty.unionByName(refused_lines(active_warning_lines(payloads), "wrn_now", header_reason()))
 
 
 def ingest_active_warnings(payloads: DataFrame) -> DataFrame:

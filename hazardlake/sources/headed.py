@@ -25,8 +25,11 @@ def bind(fields: Column, names: Column, name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(fields, idx.cast("int")))
 
 
-def short_line_rejects(lines: DataFrame, source: str) -> DataFrame:
-    """Lines with fewer fields ``f`` than the header has ``names``, or without a header."""
-    reason = F.when(F.col("names").isNull(), "no header line").otherwise("short line")
-    return lines.where(~F.coalesce(F.size("f") >= F.size("names"), F.lit(False))).select(
-        "payload_id", F.lit(source).alias("source"), "line_no", reason.alias("reason"))
+def header_reason() -> Column:
+    """Why a line with fields ``f`` is refused: its payload has no header ``names``, or it has fewer fields. NULL if it isn't."""
+    return F.when(F.col("names").isNull(), "no header line").when(~F.coalesce(F.size("f") >= F.size("names"), F.lit(False)), "short line")
+
+
+def refused_lines(lines: DataFrame, source: str, reason: Column) -> DataFrame:
+    """The lines that have a reason to be refused."""
+    return lines.select("payload_id", F.lit(source).alias("source"), "line_no", reason.alias("reason")).where("reason IS NOT NULL")

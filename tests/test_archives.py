@@ -67,6 +67,7 @@ def test_batches_of_one_issue_add_up(spark, scratch_dir):
     assert [r.reg_id for r in stored.orderBy("reg_id").collect()] == ["A", "B", "B"]
     assert rows(L.read_landed_short_forecast(spark, wh).select("reg_id")) == [("A",), ("B",), ("B",)]
     assert spark.read.parquet(L.table(wh, "rejects/fct_afs_dl")).count() == 3
+    assert rows(spark.read.parquet(L.table(wh, "audits/fct_afs_dl_info"))) == [(2, 1, 1, k) for k in (1, 2, 3)]
 
 
 def test_a_failed_load_is_made_up_for(spark, scratch_dir, monkeypatch):

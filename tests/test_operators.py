@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazardlake.operators import aggregates as A
 from hazardlake.operators import filters as FL
 from hazardlake.operators import tables as TB
+from hazardlake.operators.archives import load_audit
 from hazardlake.sources.records import scan_html_cells
 from payload_rows import payloads
 
@@ -96,5 +97,10 @@ def test_write_by_group_and_publish_latest(spark, scratch_dir):
     assert spark.read.parquet(latest).count() == 2 and TB.read_or_none(spark, archive) is None
     TB.publish_latest(df.limit(1), latest, df, archive, ["a"])
     assert spark.read.parquet(latest).count() == 1 and spark.read.parquet(archive).count() == 2
-    audit = TB.load_audit(df, df.limit(1))
+
+
+def test_load_audit_counts_what_is_written(spark):
+    df = spark.createDataFrame([Row(v=1), Row(v=2), Row(v=None)])
+    stored, audit = load_audit(df, "audited", F.when(F.col("v").isNull(), "no value"))
     assert audit == {"read": 3, "rejected": 1, "loaded": 2}
+    assert sorted((r.v or 0, r.reason) for r in stored.collect()) == [(0, "no value"), (1, None), (2, None)]
