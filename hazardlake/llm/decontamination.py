@@ -27,6 +27,8 @@ STEP = 16
 COPIED, PARAPHRASED = 0.8, 0.6
 # Items of fewer words must stand word for word.
 SHORT = 8
+# Items that are compared at once: the table of what they share with the texts stays small, however many there are.
+BLOCK = 1_000
 # Counts of shared words, for a step and an item each, that a task holds at once.
 CELLS = 1 << 21
 
@@ -36,18 +38,25 @@ _WORDS = bytes(b if b >= 128 or chr(b).isdigit() or chr(b).islower() else b + 32
 
 @dataclass
 class Items:
-    """The benchmark, as every task holds it: words, answers, how often each item has each word, and the steps in a stretch."""
+    """A block of the benchmark, as every task holds it: words, answers, numbers for the words, and the steps in a stretch."""
 
     ids: list[int]
     words: list[list[bytes]]
     answers: list[set[bytes]]
     numbers: dict[bytes, int]
-    counts: np.ndarray
     steps: np.ndarray
 
+    def counts(self) -> np.ndarray:
+        """How often each item (column) has each word (row), up to STEP."""
+        counts = np.zeros((len(self.numbers), len(self.ids)), np.uint8)
+        for item, line in enumerate(self.words):
+            for word, count in Counter(line).items():
+                counts[self.numbers[word], item] = min(STEP, count)
+        return counts
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents with a benchmark item in them: doc_id, item_id and overlap, the greatest share of the item's words.
+    """Documents with a benchmark item in them: doc_id, text_hash, item_id and overlap, the greatest share of the item's words.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id, text and, if
     known, answer; without it the words of an item's last sentence count as
@@ -56,39 +65,41 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item of fewer than SHORT words has leaked if it stands there word for word,
     with every word of the answer if that is known. Items are compared in lower
     case without punctuation; those without words are left out. The benchmark
-    is a stated set of queries that fits every task. Repeated rows give one.
+    is a stated set of queries whose texts fit every task. Repeated rows give one;
+    text_hash, Spark's xxhash64 of the text, tells others with the same doc_id apart.
     """
-    items = _items(benchmark)
-    if not items.ids:
-        return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, overlap double")
-    found = documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _compare(items), "doc_id long, item_id long, overlap double")
-    return found.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
+    blocks = _items(benchmark)
+    if not blocks:
+        return documents.sparkSession.createDataFrame([], "doc_id long, text_hash long, item_id long, overlap double")
+    found = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")).mapInArrow(
+        _compare(blocks), "doc_id long, text_hash long, item_id long, overlap double")
+    return found.groupBy("doc_id", "text_hash", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
 def find_leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that leaked into it."""
-    return find_leaks(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    leaks = find_leaks(spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return leaks.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
 def _split(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORDS).split()
 
 
-def _items(benchmark: DataFrame) -> Items:
+def _items(benchmark: DataFrame) -> list[Items]:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     rows = benchmark.where("text IS NOT NULL").select("item_id", "text", answer.alias("answer")).distinct().collect()
     rows = [(r["item_id"], words, _split((r["answer"] or "").encode()), _split(_last_sentence(r["text"]).encode()))
             for r in rows if (words := _split(r["text"].encode()))]
+    return [_block(rows[at: at + BLOCK]) for at in range(0, len(rows), BLOCK)]
+
+
+def _block(rows: list[tuple]) -> Items:
     ids, words, answers, endings = ([r[k] for r in rows] for k in range(4))
     numbers = {w: n for n, w in enumerate(sorted({w for line in words for w in line}))}
-    counts = np.zeros((len(numbers), len(rows)), np.uint8)
-    for item, line in enumerate(words):
-        for word, count in Counter(line).items():
-            counts[numbers[word], item] = min(STEP, count)
     # A paraphrase may be longer by a quarter, and the answer may follow. A stretch begins up to a step before.
     steps = np.array([-(-(len(w) * 5 // 4 + len(a)) // STEP) + 2 for w, a in zip(words, answers, strict=True)])
-    return Items(ids, words, [set(a or e) for a, e in zip(answers, endings, strict=True)], numbers, counts, steps)
+    return Items(ids, words, [set(a or e) for a, e in zip(answers, endings, strict=True)], numbers, steps)
 
 
 def _last_sentence(text: str) -> str:
@@ -119,7 +130,7 @@ def _portions(texts: list[list[bytes]], items: Items) -> Iterator[tuple[list[int
         yield names, pieces
 
 
-def _shared(texts: list[list[bytes]], items: Items) -> tuple[np.ndarray, np.ndarray]:
+def _shared(texts: list[list[bytes]], items: Items, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many words each step of the texts shares with each item, and each text's first step."""
     starts = np.cumsum([0] + [-(-len(words) // STEP) for words in texts])
     found = []
@@ -134,7 +145,7 @@ def _shared(texts: list[list[bytes]], items: Items) -> tuple[np.ndarray, np.ndar
     for at in range(0, len(heads) - 1, 64):  # some steps at a time fit the cache
         some = heads[at: at + 65]
         part = slice(some[0], some[-1])
-        least = np.minimum(items.counts[words[part]], counts[part, None])
+        least = np.minimum(table[words[part]], counts[part, None])
         shared[steps[some[:-1]]] = np.add.reduceat(least, some[:-1] - some[0], dtype=np.uint8)
     return shared, starts
 
@@ -156,7 +167,24 @@ def _near(shared: np.ndarray, starts: np.ndarray, items: Items, least: np.ndarra
         yield from zip(text[at].tolist(), (at - starts[text[at]]).tolist(), own[item].tolist(), strict=True)
 
 
-def _compare(items: Items):
+def _compare(blocks: list[Items]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With one block its table is made once, else each time anew, so that a task never holds them all.
+        finders = [_finder(items, keeps=len(blocks) == 1) for items in blocks]
+        for batch in _slices(batches):
+            texts = [_split(t) for t in batch.column("text").to_pylist()]
+            found = [(text, item, share) for find in finders for text, item, share in find(texts)]
+            rows = pa.array([f[0] for f in found], pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").cast(pa.int64()).take(rows), batch.column("text_hash").take(rows),
+                pa.array([f[1] for f in found], pa.int64()), pa.array([f[2] for f in found], pa.float64())], ["doc_id", "text_hash", "item_id", "overlap"])
+
+    return run
+
+
+def _finder(items: Items, keeps: bool):
+    """Gives the leaks of a block's items into texts: the text's number, item_id and overlap."""
+    kept = items.counts() if keeps else None
     masks = [_masks(words) for words in items.words]
     sizes = np.array([len(words) for words in items.words])
     least = np.where(sizes < SHORT, sizes, np.ceil(PARAPHRASED * sizes - 1e-9)).astype(int)
@@ -169,23 +197,18 @@ def _compare(items: Items):
         share = common_length(masks[item], len(words), stretch) / len(words)
         return share if share >= COPIED or share >= PARAPHRASED and answer <= set(stretch) else 0.0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            texts = [_split(t) for t in batch.column("text").to_pylist()]
-            leaks: dict[tuple[int, int], float] = {}
-            for names, pieces in _portions(texts, items):
-                for piece, step, item in _near(*_shared(pieces, items), items, least):
-                    key = names[piece], item
-                    if leaks.get(key, 0.0) < 1:
-                        share = overlap(item, pieces[piece][step * STEP: (step + int(items.steps[item])) * STEP])
-                        if share:
-                            leaks[key] = max(share, leaks.get(key, 0.0))
-            docs = batch.column("doc_id").to_pylist()
-            yield pa.RecordBatch.from_arrays([
-                pa.array([docs[t] for t, _ in leaks], pa.int64()), pa.array([items.ids[i] for _, i in leaks], pa.int64()),
-                pa.array(list(leaks.values()), pa.float64())], ["doc_id", "item_id", "overlap"])
-
-    return run
+    def find(texts: list[list[bytes]]) -> list[tuple[int, int, float]]:
+        table, leaks = items.counts() if kept is None else kept, {}
+        for names, pieces in _portions(texts, items):
+            for piece, step, item in _near(*_shared(pieces, items, table), items, least):
+                key = names[piece], item
+                if leaks.get(key, 0.0) < 1:
+                    share = overlap(item, pieces[piece][step * STEP: (step + int(items.steps[item])) * STEP])
+                    if share:
+                        leaks[key] = max(share, leaks.get(key, 0.0))
+        return [(text, items.ids[item], share) for (text, item), share in leaks.items()]
+
+    return find
 
 
 def _masks(words: list[bytes]) -> dict[bytes, int]:

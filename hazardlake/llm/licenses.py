@@ -8,6 +8,7 @@ a bounded number of errors decide, and say where the notice begins and ends.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -54,11 +55,13 @@ def find_notices(text: Column, notices: dict[str, str] | None = None) -> Column:
             for text in texts:
                 words = (text or b"").translate(_WORDS).split()
                 line = b" %b " % b" ".join(words)
-                hits = sorted(hit for s in searches for hit in s.hits(line))
                 counts.append(len(words))
-                found.append([{"label": label, "notice": notice, "first_word": line.count(b" ", 0, start) - 1,
-                               "n_words": line.count(b" ", start, end) + 1, "errors": errors}
-                              for start, end, errors, label, notice in hits])
+                found.append([])
+                at, before = 0, 0  # a place in the line, and the words that begin before it
+                for start, end, errors, label, notice in sorted(hit for s in searches for hit in s.hits(line)):
+                    at, before = start, before + line.count(b" ", at, start)
+                    found[-1].append({"label": label, "notice": notice, "first_word": before - 1,
+                                      "n_words": line.count(b" ", start, end) + 1, "errors": errors})
             yield pd.DataFrame({"n_words": counts, "found": found})
 
     return search(text.cast("binary"))
@@ -109,9 +112,15 @@ class _Search:
                     candidates.append(start)
                 at = line.find(part, at + 1)
         exact = sorted(found)
+
+        def free(start: int, end: int) -> bool:
+            """Whether no exact place, all of one length, overlaps."""
+            after = bisect_right(exact, start - size)
+            return after == len(exact) or exact[after] >= end
+
         for start in candidates:
             low = max(0, start - self.errors - 1)
             hit = regex.search(self.pattern, line, pos=low, endpos=min(len(line), start + size + self.errors + 1))
-            if hit and not any(a < hit.end() and hit.start() < a + size for a in exact) and line[hit.start()] != 32 and line[hit.end() - 1] != 32:
+            if hit and free(*hit.span()) and line[hit.start()] != 32 and line[hit.end() - 1] != 32:
                 found.setdefault(hit.start(), (hit.start(), hit.end(), sum(hit.fuzzy_counts), self.label, self.phrase))
         return list(found.values())

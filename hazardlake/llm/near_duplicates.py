@@ -39,8 +39,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     """Groups of documents that are linked by a Jaccard similarity of ``similarity`` or more.
 
     Takes doc_id and text and returns one row for each input row: doc_id,
-    n_shingles, component_id (the smallest doc_id that can be reached over
-    links, the document's own included) and kept (whether it is that one).
+    text_hash (Spark's xxhash64 of the text, which tells rows with the same
+    doc_id apart), n_shingles, component_id (the smallest doc_id that can be
+    reached over links, the document's own included) and kept (whether it is
+    that one).
     Words are compared with A-Z in lower case. A text with fewer words than a
     shingle is one shingle. A text without words, or null, has no shingles
     and is linked with nothing. Repeated rows are copies of each other. A
@@ -49,8 +51,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     A pair at exactly the given similarity shares no band, and is missed,
     once in about 50,000 times; more similar pairs are missed far more rarely.
     """
-    signed = saved(documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _signatures(shingle_words, similarity), "doc_id long, n_shingles long, set_hash long, bands array<long>"), "signatures")
+    signed = saved(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")).mapInArrow(
+        _signatures(shingle_words, similarity), "doc_id long, text_hash long, n_shingles long, set_hash long, bands array<long>"), "signatures")
     sets = saved(signed.where("set_hash IS NOT NULL").groupBy("set_hash").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "sets")
     roots = connected_components(saved(_links(documents, sets, shingle_words, similarity), "links"))
@@ -60,13 +62,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     found = sets.select("set_hash", "first_id").join(linked, "set_hash", "left").select(
         "set_hash", F.coalesce("component_id", "first_id").alias("component_id"))
     return (signed.join(found, "set_hash", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("set_hash").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+            .select("doc_id", "text_hash", "n_shingles", F.when(F.col("set_hash").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, similarity 0.85."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), 3, 0.85)
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), 3, 0.85).drop("text_hash")
 
 
 def _shingles(text: bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
@@ -116,10 +118,10 @@ def _signatures(size: int, similarity: float):
             ends = np.concatenate([[0], np.cumsum(np.array(sizes) > 0)]) * BANDS
             keys = np.concatenate(signed).ravel() if signed else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()),
+                batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"), pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.uint64()).view(pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
-            ], ["doc_id", "n_shingles", "set_hash", "bands"])
+            ], ["doc_id", "text_hash", "n_shingles", "set_hash", "bands"])
 
     return run
 

@@ -1,6 +1,6 @@
 """A uniform shuffle of documents into shards of exact size.
 
-Rows lie in cells by a hash of their id. A matrix says how many rows of each
+Rows lie in cells by a hash. A matrix says how many rows of each
 cell go to each shard; drawn from the multivariate hypergeometric law, it is
 what a shuffle of all rows at once would give. Each cell then permutes its own
 rows and deals them out by the matrix, and each shard permutes what it gets.
@@ -22,17 +22,19 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0) -> Dat
     Shards differ by one row at most. Every order of the rows is equally
     likely over seeds, and one seed gives the same order each time. Needs
     doc_id and keeps all other columns as they are, but for earlier ones named
-    shard or slot. Rows that share a doc_id, or have none, lie in one cell;
-    equal ones may change places. An empty table stays empty. Cells and their
+    shard or slot. Draws depend on the whole row but for maps, so rows without a
+    doc_id are shuffled like all others; equal rows lie in one cell and may
+    change places. An empty table stays empty. Cells and their
     count grow with the square root of the rows, and so does the matrix.
     """
     kept = [c for c in documents.columns if c not in ("shard", "slot")]
     total = documents.count()
     cells = max(1, int(total**0.5))
-    rows = documents.select(F.struct(*kept).alias("row")).select(
-        "row", F.pmod(F.xxhash64("row.doc_id", F.lit(f"cell {seed}")), F.lit(cells)).alias("cell"),
-        F.xxhash64("row.doc_id", F.lit(f"first {seed}")).alias("first_draw"),
-        F.xxhash64("row.doc_id", F.lit(f"second {seed}")).alias("second_draw"))
+    hashed = [c for c, kind in documents.dtypes if c in kept and "map<" not in kind and "variant" not in kind]
+    rows = documents.select(F.struct(*kept).alias("row"), F.xxhash64(*hashed).alias("key")).select(
+        "row", F.pmod(F.xxhash64("key", F.lit(f"cell {seed}")), F.lit(cells)).alias("cell"),
+        F.xxhash64("key", F.lit(f"first {seed}")).alias("first_draw"),
+        F.xxhash64("key", F.lit(f"second {seed}")).alias("second_draw"))
     counts = {r["cell"]: r["count"] for r in rows.groupBy("cell").count().collect()}
     bounds = [{"cell": cell, "bounds": line} for cell, line in zip(counts, draw_bounds(list(counts.values()), shards, seed), strict=True)]
     matrix = documents.sparkSession.range(1).select(

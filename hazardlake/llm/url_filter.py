@@ -50,8 +50,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") -
                 .where(F.col("filled").bitwiseAND(F.col("bits")) == F.col("bits")).select("url", "rule"))
     best = (possible.join(listed.select("rule", "verdict"), "rule").groupBy("url")
             .agg(F.min(F.struct(-F.length("rule"), "rule", "verdict")).alias("best")))
-    return pages.select(*kept).join(best, "url", "left").select(
-        *kept, *_parts(F.col("url")), F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
+    return pages.select("url", F.struct(*kept).alias("page")).join(best, "url", "left").select(
+        "page.*", *_parts(F.col("url")), F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

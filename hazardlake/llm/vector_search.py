@@ -35,8 +35,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
     vector goes on with zeros. A query never finds its own vec_id. Equal
     scores are ranked by the smaller vec_id. With fewer than k others, all are
     returned. Scores are exact up to 2^53. Pivots come from a sample of up to
-    2,048 vectors; they decide how much is passed over, not what is found.
+    2,048 vectors; they decide how much is passed over, not what is found. A
+    vec_id that stands in several rows of ``queries`` is searched once, with
+    the first of its vectors in order; equal rows of ``vectors`` all count.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     # Equal vectors may fill a node; it is then searched in several blocks.
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(2_048).collect()
     width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0

@@ -18,7 +18,7 @@ def test_urls_match_brute_force(spark):
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en/1", "/en?q=://a.org/", "/english#x")] + [None, "", "a.org/en", "HTTP://B.A.ORG/en/"]
     listed = [("a.org", "/en", "block"), ("org", "/", "allow"), ("net", "/en/", "block"), ("b.a.org", "", "allow")]
     listed += [(f"h{n}.example", "/", "block") for n in range(5000)]
-    pages = spark.createDataFrame([(n, u, "old") for n, u in enumerate(urls)], "page_id long, url string, verdict string")
+    pages = spark.createDataFrame([(n, u, "old", "kept") for n, u in enumerate(urls)], "page_id long, url string, verdict string, best string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_filter.filter_urls(pages, spark.createDataFrame(listed, "host string, path string, verdict string")).collect()}
     assert len(got) == len(urls)
     for n, url in enumerate(urls):
@@ -140,7 +140,7 @@ def test_leaks_of_short_items(spark):
              "They said: name the longest river!", "Name the river, the longest."]
     leaks = decontamination.find_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"),
                                        spark.createDataFrame(benchmark, "item_id long, text string, answer string"))
-    assert {tuple(r) for r in leaks.collect()} == {(0, 0, 1.0), (3, 1, 1.0)}
+    assert {(r.doc_id, r.item_id, r.overlap) for r in leaks.collect()} == {(0, 0, 1.0), (3, 1, 1.0)}
 
 
 def test_common_subsequence():
@@ -148,6 +148,24 @@ def test_common_subsequence():
     assert decontamination.common_length(masks, 4, [b"b", b"x", b"a", b"a", b"c"]) == 3
 
 
+def test_stages_tell_texts_of_one_id_apart(spark, tmp_path):
+    # Made-up texts: a third row shares its doc_id with a copy, but not its text.
+    copied, unique, item = (" ".join(rng.choices([f"w{n}" for n in range(500)], k=60)) for _ in range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(3, copied), (7, copied), (7, unique), (7, unique), (None, item)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept if r.text != item) == [(3, copied), (7, unique)]
+    leaky = spark.createDataFrame([(7, unique), (7, item), (8, None), (8, unique)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_leaks(spark, leaky, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(7, unique), (8, ""), (8, unique)]
+
+
+def test_repeated_queries_are_searched_once(spark):
+    vectors = spark.createDataFrame([(0, [1, 0]), (0, [1, 0]), (1, [3, 0]), (2, [2, 0]), (2, [2, 0])], "vec_id long, vector array<long>")
+    found = vector_search.top_matches(vectors, vectors.where("vec_id = 0"), 3).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 1, 3), (2, 2, 2), (3, 2, 2)]
+
+
 def test_pipeline_on_odd_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumn("bands", F.lit(1)).withColumn("_x", F.lit(None).cast("string"))
     before = docs.count()
