@@ -11,6 +11,7 @@ Spark expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,8 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
     text = F.coalesce(text, F.lit(""))
     found = F.concat(*[_matches(text, pattern, group, least, kind) for kind, (_, pattern, group, least) in enumerate(PATTERNS)])
     tokens = F.filter(_matches(text, TOKEN, 0, 16, len(PATTERNS)), lambda t: _looks_random(t["value"], ratios))
-    added = F.filter(tokens, lambda t: ~F.exists(found, lambda s: (s["start"] < t["finish"]) & (t["start"] < s["finish"])))
     names = F.array(*[F.lit(p[0]) for p in PATTERNS], F.lit("random"))
-    return F.transform(F.array_sort(F.concat(found, added)), lambda s: F.struct(
+    return F.transform(_once(F.array_sort(F.concat(found, tokens)), _without_overlaps), lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["finish"].alias("finish"), F.get(names, s["kind"]).alias("name")))
 
 
@@ -78,10 +78,24 @@ def _chances(counts: list[list[int]], weight: float = 10) -> list[float]:
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with ``[secret]`` in place of each span; spans that overlap become one."""
-    kept = F.aggregate(spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), lambda state, s: F.struct(
-        F.when(s["start"] >= state["at"], F.concat(state["done"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("[secret]")))
-        .otherwise(state["done"]).alias("done"), F.greatest(state["at"], s["finish"]).alias("at")))
-    return F.when(F.size(spans) > 0, F.concat(kept["done"], F.substring(text, kept["at"] + 1, F.length(text)))).otherwise(text)
+    # A place is found by counting from a string's start, so texts are cut into short strings first.
+    width = 4_096
+    cuts = F.transform(F.sequence(F.lit(0), F.length(text), F.lit(width)), lambda at: F.substring(text, at + 1, F.lit(width)))
+
+    def between(strings: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / width).cast("int")
+        near = F.slice(strings, first + 1, F.floor(end / width).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * width + 1, end - start)
+
+    def marked(strings: Column) -> Column:
+        """What stands before each span that begins after the end of all before it, with the mark, and what follows the last."""
+        ends = _before(F.transform(spans, lambda s: s["finish"]), 0, F.greatest)
+        pieces = F.zip_with(spans, ends, lambda s, end: F.when(
+            s["start"] >= end, F.concat(between(strings, end, s["start"]), F.lit("[secret]"))))
+        last = F.array_max(F.transform(spans, lambda s: s["finish"]))
+        return F.concat(F.array_join(pieces, ""), between(strings, last, F.length(text)))
+
+    return F.when(F.size(spans) > 0, _once(cuts, marked)).otherwise(text)
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,14 +121,52 @@ def _matches(text: Column, pattern: str, group: int, least: int, kind: int) -> C
                        lambda f, before: F.struct(f["value"].alias("value"), f["size"].alias("size"), F.length(before).alias("before")))
     none = F.array().cast("array<struct<start:int,kind:int,finish:int,value:string>>")
 
-    def place(state: Column, part: Column) -> Column:
-        start = state["at"] + part["before"]
-        finish = start + F.coalesce(F.length(part["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), finish.alias("finish"), part["value"].alias("value"))
-        return F.struct(finish.alias("at"), F.when(part["size"] >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = _before(F.transform(parts, lambda p: p["before"] + F.coalesce(F.length(p["value"]), F.lit(0))), 0, lambda a, b: a + b)
+        spans = F.zip_with(parts, ends, lambda p, end: F.struct(
+            (end + p["before"]).alias("start"), F.lit(kind).alias("kind"), (end + p["before"] + F.length(p["value"])).alias("finish"),
+            p["value"].alias("value"), p["size"].alias("size")))
+        return F.transform(F.filter(spans, lambda s: s["size"] >= least), lambda s: F.struct(
+            *[s[name].alias(name) for name in ("start", "kind", "finish", "value")]))
+
+    return F.when(text.rlike(pattern), _once(parts, placed)).otherwise(none)
+
 
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda state: state["spans"])
-    return F.when(text.rlike(pattern), placed).otherwise(none)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a value that is used several times computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before(values: Column, start: int, join: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all numbers before it joined, from ``start`` on.
+
+    An array only grows by being copied, so this goes by blocks of about as
+    many numbers as there are blocks, and long arrays stay cheap.
+    """
+    def run(numbers: Column) -> Column:
+        none = F.struct(F.lit(start).alias("now"), F.array().cast("array<int>").alias("found"))
+        return F.aggregate(numbers, none, lambda state, n: F.struct(
+            join(state["now"], n).alias("now"), F.concat(state["found"], F.array(state["now"])).alias("found")))
+
+    def joined(blocks: Column) -> Column:
+        return F.flatten(F.zip_with(blocks, run(blocks["now"])["found"], lambda block, at: F.transform(block["found"], lambda n: join(at, n))))
+
+    def by_blocks(numbers: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(numbers))).cast("int")
+        starts = F.when(F.size(numbers) > 0, F.sequence(F.lit(0), F.size(numbers) - 1, F.greatest(width, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+        return _once(F.transform(starts, lambda at: run(F.slice(numbers, at + 1, width))), joined)
+
+    return _once(values, by_blocks)
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """Sorted spans without those random tokens that overlap a pattern's span."""
+    fixed, never = len(PATTERNS), 2**31 - 1
+    ended = _before(F.transform(spans, lambda s: F.when(s["kind"] < fixed, s["finish"]).otherwise(0)), 0, F.greatest)
+    begins = F.reverse(_before(F.reverse(F.transform(spans, lambda s: F.when(s["kind"] < fixed, s["start"]).otherwise(never))), never, F.least))
+    near = F.zip_with(ended, begins, lambda end, begin: F.struct(end.alias("end"), begin.alias("begin")))
+    kept = F.zip_with(spans, near, lambda s, n: F.when((s["kind"] < fixed) | (n["end"] <= s["start"]) & (n["begin"] >= s["finish"]), s))
+    return F.filter(kept, lambda s: s.isNotNull())
 
 
 def _pairs(value: Column) -> Column:
