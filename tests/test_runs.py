@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import Row
 
+from hazardlake.functions.codes import NO_INFO, PRECIP_LABELS
 from hazardlake.plans import gauges as G
 from hazardlake.plans import provider as PV
 from hazardlake.plans import runs
@@ -72,3 +73,24 @@ def test_backfill_loads_only_planned_ranges(spark, small_dir, scratch_dir):
     assert {(r.kind, r.tag) for r in rows} <= {("level", "2023"), ("level", "2024"), ("rain", "2023"), ("rain", "2024")}
     for r in rows:
         assert r.start_date <= r.end_date and r.end_date <= dt.date(2024, 6, 30)
+
+
+def test_provider_comparison_takes_the_newest_agency_issue(spark):
+    # Made-up forecasts: issues of 06:00 count, the later one wins, and a day without a land row has no text.
+    def temp(issue, day, low, region=PV.AGENCY_CITY):
+        return Row(reg_id=region, tm_fc=issue, tm_ef=day, min_ta=low, max_ta=low + 9, data_key=issue, created_at=issue, updated_at=issue)
+
+    def land(area, issue, day, text):
+        return Row(reg_id=area, tm_st=issue, tm_ed=day, wf_sky_cd="WB01", wf_pre_cd="WB09", wf_info=text, rn_st=10)
+
+    first, second, evening, day, next_day = T(2024, 7, 1, 6), T(2024, 7, 2, 6), T(2024, 7, 2, 18), T(2024, 7, 5), T(2024, 7, 6)
+    temps = spark.createDataFrame([temp(first, day, 1), temp(second, day, 2), temp(evening, day, 3), temp(first, next_day, 4),
+                                   temp(second, next_day, 5, "11B20201")])
+    lands = spark.createDataFrame([land("11B00000", first, day, "old"), land("11B00000", second, day, "new"),
+                                   land("11B10000", second, day, "other area"), land("11B00000", evening, day, "evening")])
+    regions = spark.createDataFrame([Row(reg_id=PV.AGENCY_CITY, tm_st=T(2010, 1, 1), tm_ed=T(2100, 12, 31), reg_sp="C", reg_name="서울")])
+    out = PV.provider_comparison(temps, lands, regions, PV.ingest_provider_forecast(payloads(spark, []))).collect()
+    rows = {r.tm_ef: (r.div_nm, r.reg_name, int(r.min_ta), int(r.max_ta), r.wf_pre_cd, r.wf_info, r.data_key) for r in out}
+    assert rows == {
+        "20240705": (PV.AGENCY_LABEL, "서울", 2, 11, PRECIP_LABELS["WB09"], "new", second),
+        "20240706": (PV.AGENCY_LABEL, "서울", 4, 13, NO_INFO, NO_INFO, first)}
