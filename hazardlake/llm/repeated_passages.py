@@ -8,25 +8,29 @@ covered place in both. Anchors that stand only once are dropped after one
 exchange; around the others, the anchors are extended to whole windows, and a
 second exchange finds where each window stands first.
 
-Documents are dealt into cells of some megabytes. A cell sends each distinct
-hash once, so a passage that a third of the corpus shares takes one entry for
-each cell, whatever the number of its copies.
+Documents are dealt into cells of some megabytes by a hash of the whole row, so
+rows that share a doc_id, or have none, spread like all others. A cell sends
+each distinct hash once, so a passage that a third of the corpus shares takes
+one entry for each cell, whatever the number of its copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazardlake.llm.words import WordHashes, window_hashes
+from hazardlake.llm.words import HALF, WordHashes, window_hashes
 
 # Every difference modulo 13 is a difference of two of these places.
 PERIOD, COVER = 13, np.array([0, 1, 3, 9])
 CELL_BYTES = 16 << 20
+# Stands for a missing doc_id, after all others.
+LAST = np.iinfo(np.int64).max
 
 _PART = "bucket int, cell int, hashes binary, first_doc binary, first_at binary"
 
@@ -40,15 +44,16 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20) -> Da
     a smaller doc_id, or further to the front of the same document. Windows are
     judged on the input, not on what is left. Words are what stands between
     white space, unchanged. A null text has no words. Rows that share a doc_id
-    are ordered by their text; of equal rows the first keeps its words. A null
-    doc_id comes after all others.
+    are ordered by a hash of their text; of equal rows one keeps its words. A
+    null doc_id comes after all others.
     """
     if window_words < PERIOD + 1:
         raise ValueError(f"a window needs {PERIOD + 1} words at least")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = max(1, -(-size // CELL_BYTES))
-    placed = documents.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn(
-        "cell", F.pmod(F.xxhash64("doc_id"), F.lit(cells)).cast("int"))
+    # Cells rise with the turn, so the cell tells which of two rows with one doc_id comes first.
+    placed = documents.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("doc_id", "text").alias("turn")).withColumn(
+        "cell", F.shiftright((F.shiftright("turn", 32) + F.lit(1 << 31)) * F.lit(cells), 32).cast("int"))
     anchors = placed.groupBy("cell").applyInPandas(_anchors(window_words, cells), "bucket int, cell int, hashes binary")
     shared = anchors.groupBy("bucket").applyInPandas(_shared, "cell int, hashes binary")
     windows = (placed.groupBy("cell").cogroup(shared.groupBy("cell"))
@@ -66,17 +71,16 @@ def deduplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _read(documents: pd.DataFrame) -> Iterator[tuple[int, int, list[bytes]]]:
     """Place in the frame, order key and words of each document, in the corpus's order."""
-    last = np.iinfo(np.int64).max
-    keys = [(last if pd.isna(i) else int(i), t or b"") for i, t in zip(documents["doc_id"], documents["text"], strict=True)]
+    keys = [(LAST if pd.isna(i) else max(int(i), -LAST), turn, t or b"")
+            for i, turn, t in zip(documents["doc_id"], documents["turn"], documents["text"], strict=True)]
     for at in sorted(range(len(keys)), key=keys.__getitem__):
-        yield at, keys[at][0], keys[at][1].split()
+        yield at, keys[at][0], keys[at][2].split()
 
 
 def _dealt(hashes: np.ndarray, cells: int) -> list[tuple[int, slice]]:
-    """Sorted hashes cut into one slice for each bucket of the exchange."""
-    edges = np.searchsorted(hashes, np.array([(b << 64) // cells for b in range(1, cells)], np.uint64))
-    ends = [0, *edges.tolist(), len(hashes)]
-    return [(b, slice(ends[b], ends[b + 1])) for b in range(cells) if ends[b] < ends[b + 1]]
+    """Sorted hashes cut into one slice for each bucket of the exchange that gets any."""
+    buckets, starts = np.unique(((hashes >> HALF) * np.uint64(cells)) >> HALF, return_index=True)
+    return [(b, slice(*ends)) for b, ends in zip(buckets.tolist(), pairwise([*starts.tolist(), len(hashes)]), strict=True)]
 
 
 def _loaded(column: pd.Series, kind=np.uint64) -> np.ndarray:
@@ -107,16 +111,22 @@ def _anchors(window: int, cells: int):
 
 def _shared(parts: pd.DataFrame) -> pd.DataFrame:
     """For each cell, its anchors that stand more than once in the corpus."""
-    values, counts = np.unique(_loaded(parts["hashes"]), return_counts=True)
-    values = values[counts > 1]
+    hashes = _loaded(parts["hashes"])
+    _, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = counts[places] > 1
     rows = []
-    for cell, own in zip(parts["cell"], parts["hashes"], strict=True):
-        own = np.unique(np.frombuffer(own, np.uint64))
-        if len(own := own[np.isin(own, values, assume_unique=True)]):
-            rows.append((cell, own.tobytes()))
+    for cell, own in _by_cell(parts):
+        if again[own].any():
+            rows.append((cell, np.unique(hashes[own][again[own]]).tobytes()))
     return pd.DataFrame(rows, columns=["cell", "hashes"])
 
 
+def _by_cell(parts: pd.DataFrame) -> Iterator[tuple[int, slice]]:
+    """Each cell with the place of its hashes among those of all parts."""
+    ends = np.cumsum([0, *(len(x) // 8 for x in parts["hashes"])]).tolist()
+    return zip(parts["cell"], (slice(*own) for own in pairwise(ends)), strict=True)
+
+
 def _windows(window: int, cells: int):
     """Whole windows around the shared anchors: each distinct one with its first place in the cell."""
 
@@ -153,24 +163,24 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def _earlier(parts: pd.DataFrame) -> pd.DataFrame:
-    """For each cell, those of its windows that stand more than once, with their first document."""
-    sizes = [len(x) // 8 for x in parts["hashes"]]
+    """For each cell, those of its windows that stand more than once; the window is a repeat in any doc_id above first_doc."""
     hashes, docs, places = _loaded(parts["hashes"]), _loaded(parts["first_doc"], np.int64), _loaded(parts["first_at"], np.int64)
-    order = np.lexsort((docs, hashes))
+    cells = np.repeat(parts["cell"].to_numpy(), [len(x) // 8 for x in parts["hashes"]])
+    order = np.lexsort((cells, docs, hashes))
     heads = np.flatnonzero(np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]]))
     lengths = np.diff(np.append(heads, len(order)))
     first = np.empty(len(order), np.int64)
-    first[order] = np.repeat(docs[order][heads], lengths)
+    first[order] = np.repeat(order[heads], lengths)
     more = np.empty(len(order), bool)
     more[order] = np.repeat(lengths > 1, lengths)
     more |= places % 2 == 1
-    rows, end = [], 0
-    for cell, size in zip(parts["cell"], sizes, strict=True):
-        own = slice(end, end + size)
-        end += size
+    # In a later cell, rows with the first one's own doc_id come after it too.
+    above = docs[first] - (cells[first] < cells)
+    rows = []
+    for cell, own in _by_cell(parts):
         keep = more[own]
         if keep.any():
-            rows.append((cell, hashes[own][keep].tobytes(), first[own][keep].tobytes(), (places[own][keep] // 2).tobytes()))
+            rows.append((cell, hashes[own][keep].tobytes(), above[own][keep].tobytes(), (places[own][keep] // 2).tobytes()))
     return pd.DataFrame(rows, columns=["cell", "hashes", "first_doc", "first_at"])
 
 
