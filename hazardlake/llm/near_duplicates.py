@@ -8,8 +8,9 @@ candidates. Candidates are linked only after their full sets are compared.
 
 A group of copies never becomes all of its pairs: equal sets count as one
 document from the start, a band links its documents to one of them only, and
-the clusters that these links form are compared inside tasks, a large cluster
-in blocks.
+the clusters that these links form are compared inside tasks. A large cluster is
+cut into blocks, which are all compared with one of them; most often that links
+the whole cluster. Only texts that it leaves apart are compared with all others.
 """
 
 from __future__ import annotations
@@ -52,10 +53,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     once in about 50,000 times; more similar pairs are missed far more rarely.
     """
     signed = saved(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        _signatures(shingle_words, similarity), "doc_id long, text_hash long, n_shingles long, set_hash long, bands array<long>"), "signatures")
+        _signatures(shingle_words, similarity), "doc_id long, text_hash long, n_bytes long, n_shingles long, set_hash long, bands array<long>"), "signatures")
     sets = saved(signed.where("set_hash IS NOT NULL").groupBy("set_hash").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "sets")
-    roots = connected_components(saved(_links(documents, sets, shingle_words, similarity), "links"))
+        F.min("doc_id").alias("first_id"), F.max("n_bytes").alias("n_bytes"), F.first("bands").alias("bands")), "sets")
+    roots = connected_components(_links(documents, sets, shingle_words, similarity))
     ids = sets.select("set_hash", "first_id").join(roots.withColumnRenamed("node", "set_hash"), "set_hash")
     smallest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = ids.join(smallest, "root").select("set_hash", "component_id")
@@ -80,7 +81,7 @@ def _shingles(text: bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
 
 
 def _signatures(size: int, similarity: float):
-    """Reads doc_id and text; adds the set's size, its hash and a hash of each band of its signature."""
+    """Reads doc_id and text; adds the text's bytes, the set's size, its hash and a hash of each band of its signature."""
     rng = np.random.default_rng(7)
     factors = rng.integers(1, 2**63, FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     # So many values to a band that a pair at the threshold shares one band in four.
@@ -102,9 +103,10 @@ def _signatures(size: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, digests, waiting, signed, held = [], [], [], [], 0
+            lengths, sizes, digests, waiting, signed, held = [], [], [], [], [], 0
             for text in batch.column("text").to_pylist():
                 found = _shingles(text, size, hashes)
+                lengths.append(len(text or b""))
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_64_intdigest(found.tobytes()) if len(found) else None)
                 if len(found):
@@ -118,10 +120,11 @@ def _signatures(size: int, similarity: float):
             ends = np.concatenate([[0], np.cumsum(np.array(sizes) > 0)]) * BANDS
             keys = np.concatenate(signed).ravel() if signed else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"), pa.array(sizes, pa.int64()),
+                batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"),
+                pa.array(lengths, pa.int64()), pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.uint64()).view(pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64))),
-            ], ["doc_id", "text_hash", "n_shingles", "set_hash", "bands"])
+            ], ["doc_id", "text_hash", "n_bytes", "n_shingles", "set_hash", "bands"])
 
     return run
 
@@ -146,21 +149,52 @@ def _links(documents: DataFrame, sets: DataFrame, size: int, similarity: float)
     shared = (banded.groupBy("band").agg(F.min("set_hash").alias("b"), F.max("set_hash").alias("last"))
               .where("b < last").select("band", "b"))
     near = banded.join(shared, "band").select(F.col("set_hash").alias("a"), "b")
-    clusters = connected_components(near).withColumnRenamed("node", "set_hash")
-    wanted = clusters.join(sets.select("set_hash", "first_id"), "set_hash")
+    members = connected_components(near).withColumnRenamed("node", "set_hash").join(sets.drop("bands"), "set_hash")
+    members = saved(_in_blocks(members, "blocks", "own"), "members")
+    every_block = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
+    met = members.withColumn("pairs", F.transform(every_block, lambda other: F.struct(F.lit(0).alias("low"), other.alias("high"))))
+    links = saved(_compared(documents, met, size, similarity), "links")
+    apart = _apart(members.where("blocks > 1"), links)
+    if apart is None:
+        return links
+    return links.unionByName(saved(_compared(documents, apart, size, similarity), "more-links"))
+
+
+def _in_blocks(members: DataFrame, blocks: str, own: str) -> DataFrame:
+    """``members`` with the number of blocks that their cluster fills and the one they belong to."""
+    count = F.greatest(F.lit(1), F.ceil(F.sum("n_bytes") / BLOCK_BYTES)).cast("int")
+    return members.join(members.groupBy("root").agg(count.alias(blocks)), "root").withColumn(
+        own, F.pmod(F.xxhash64("set_hash", F.lit(own)), F.col(blocks)).cast("int"))
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame | None:
+    """Comparisons left in large clusters: texts outside the largest linked part, with every text of their cluster."""
+    if members.isEmpty():
+        return None
+    parts = connected_components(links.join(members.select(F.col("set_hash").alias("a")), "a"))
+    placed = members.join(parts.select(F.col("node").alias("set_hash"), F.col("root").alias("part")), "set_hash", "left").withColumn(
+        "part", F.coalesce("part", "set_hash"))
+    largest = placed.groupBy("root", "part").count().groupBy("root").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    outside = saved(_in_blocks(placed.join(largest, "root").where("part <> largest").select("root", "set_hash", "n_bytes"), "rest", "turn"), "apart")
+    if outside.isEmpty():
+        return None
+    rests = outside.select("root", "rest").distinct()
+    as_any = F.transform(F.sequence(F.lit(0), F.col("rest") - 1), lambda turn: F.struct(turn.alias("low"), F.col("own").alias("high")))
+    as_outside = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: F.struct(F.col("turn").alias("low"), block.alias("high")))
+    return members.join(rests, "root").join(outside.select("set_hash", "turn"), "set_hash", "left").withColumn(
+        "pairs", F.when(F.col("turn").isNull(), as_any).otherwise(F.array_union(as_any, as_outside)))
+
+
+def _compared(documents: DataFrame, members: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between the texts of ``members`` that meet: those of one cluster (root) with one of their ``pairs`` in common."""
+    wanted = members.select("root", "set_hash", "first_id", "pairs")
     named = (documents.select("doc_id", "text").join(wanted.withColumnRenamed("first_id", "doc_id"), "doc_id")
-             .select("root", "set_hash", F.col("text").cast("binary").alias("text")))
+             .select("root", "set_hash", "pairs", F.col("text").cast("binary").alias("text")))
     # Sets that only rows without a doc_id have are found by their hash.
     unnamed = (documents.where("doc_id IS NULL").select(F.col("text").cast("binary").alias("text"))
                .mapInArrow(_set_hashes(size), "set_hash long, text binary").groupBy("set_hash").agg(F.first("text").alias("text"))
-               .join(wanted.where("first_id IS NULL"), "set_hash").select("root", "set_hash", "text"))
-    texts = named.unionByName(unnamed)
-    blocks = (texts.groupBy("root").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).cast("int").alias("blocks")))
-    # A document meets each block of its cluster once, so it goes to one task for every other block.
-    own = F.pmod(F.xxhash64("set_hash"), F.col("blocks")).cast("int")
-    dealt = (texts.join(blocks, "root").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "text"))
+               .join(wanted.where("first_id IS NULL"), "set_hash").select("root", "set_hash", "pairs", "text"))
+    dealt = named.unionByName(unnamed).select("root", F.explode("pairs").alias("pair"), "text").select("root", "pair.low", "pair.high", "text")
     return dealt.groupBy("root", "low", "high").applyInPandas(_compare(size, similarity), "a long, b long")
 
 
