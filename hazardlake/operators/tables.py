@@ -176,14 +176,19 @@ def overwrite_slots(df: DataFrame, path: str, partition_by: list[str], sort_by:
     """Append in slots: partitions present in ``df`` are replaced, others kept.
 
     A rerun of the same batch therefore replaces its own slot instead of
-    adding its rows a second time. Rows are rebalanced on the partition
-    columns first, so each slot is written by few tasks (no file per task
-    and slot), while AQE still splits a slot that holds a large share.
+    adding its rows a second time. Rows are ordered by the partition columns
+    over all tasks first, so each slot is written by few tasks (no file per
+    task and slot), while a slot that holds a large share is still split.
     """
     # A table not stored yet has no slots to keep: a plain write skips the
     # staging pass of a dynamic partition overwrite.
     mode = "dynamic" if read_or_none(df.sparkSession, path) is not None else "static"
-    rows = df.hint("rebalance", *partition_by)
+    # Many small slots cost time by their number, not their bytes, so the number
+    # of tasks is given here instead of left to AQE, which goes by bytes.
+    spark = df.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    hashed = [c for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    rows = df.repartitionByRange(tasks, *partition_by, F.xxhash64(*hashed))
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", mode)

@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from hazardlake.plans import gauge_feeds as GF
 from hazardlake.plans import payloads as P
 from payload_rows import payloads
@@ -76,6 +78,13 @@ def test_run_log_digest(spark):
     assert rows["t2"].digest == "" and rows["t2"].error_count == 0
 
 
+def test_small_slots_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(300).selectExpr("id AS payload_id", "'x' AS body", "'a' AS source", "timestamp_ntz'2024-01-01' + make_dt_interval(0, int(id)) AS fetched_at")
+    landed = P.land_by_time_slot(rows, str(tmp_path / "landed"))
+    tasks = landed.select(F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1).alias("task"), "payload_id").collect()
+    assert len(tasks) == 300 and len({r.task for r in tasks}) >= 4
+
+
 def test_land_by_time_slot_reruns(spark, scratch_dir):
     out = f"{scratch_dir}/landed"
     p = payloads(spark, [(1, "a", T(2024, 1, 1, 5), "x"), (2, "a", T(2024, 1, 1, 6), "y"),
