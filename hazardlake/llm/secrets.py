@@ -45,26 +45,24 @@ def secret_spans(text: Column, ratios: list[float]) -> Column:
         s["start"].alias("start"), s["kind"].alias("kind"), s["finish"].alias("finish"), F.get(names, s["kind"]).alias("name")))
 
 
-def fit_randomness(documents: DataFrame, max_documents: int = 10_000) -> list[float]:
+def fit_randomness(documents: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, random strings against identifiers.
 
-    Random strings are the values that the patterns match in all texts. Identifiers
-    are words of eight letters or more from about ``max_documents`` whole texts,
-    drawn by a hash of the text. An empty table gives zeros.
+    Random strings are the values that the patterns match, identifiers the words
+    of eight letters or more, both from all texts. An empty table gives zeros.
     """
-    texts = documents.where("text IS NOT NULL").select("text")
-    share = max(1, documents.count() // max_documents)
-
     def values(pattern: str, group: int, least: int) -> Column:
         return F.filter(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)), lambda v: (F.length(v) >= least) & v.rlike("[0-9]"))
 
-    secrets = texts.select(F.explode(F.concat(*[values(*p[1:]) for p in PATTERNS])).alias("value"), F.lit(True).alias("random"))
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-    words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{8,}"), F.lit(0))).alias("value"),
-                         F.lit(False).alias("random"))
-    pairs = secrets.unionByName(words).select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
+    texts = documents.where("text IS NOT NULL")
+    secrets = F.transform(F.concat(*[values(*p[1:]) for p in PATTERNS]), lambda v: F.struct(F.lit(True).alias("random"), v.alias("value")))
+    words = F.transform(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]{8,}"), F.lit(0)),
+                        lambda v: F.struct(F.lit(False).alias("random"), v.alias("value")))
+    # Texts repeat their words, so each different one is taken apart once.
+    found = texts.select(F.explode(F.concat(secrets, words)).alias("found")).groupBy("found.random", "found.value").agg(F.count("*").alias("n"))
+    pairs = found.select("random", "n", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {r["pair"]: (r["r"], r["w"]) for r in pairs.groupBy("pair").agg(
-        F.count_if("random").alias("r"), F.count_if(~F.col("random")).alias("w")).collect()}
+        F.sum(F.when(F.col("random"), F.col("n")).otherwise(0)).alias("r"), F.sum(F.when(F.col("random"), 0).otherwise(F.col("n"))).alias("w")).collect()}
     random, words = (_chances([[counts.get(a * CLASSES + b, (0, 0))[side] for b in range(CLASSES)] for a in range(CLASSES)]) for side in (0, 1))
     return [math.log(r) - math.log(w) for r, w in zip(random, words, strict=True)]
 
