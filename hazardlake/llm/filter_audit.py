@@ -51,7 +51,7 @@ def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = documents.select(others, F.col("text").cast("binary").alias("text"))
     numbers = StructType.fromDDL("starts array<int>, numbers array<int>, counts array<int>, words array<binary>")
     shards = saved(rows.mapInArrow(_count_words, StructType(
-        [*StructType.fromDDL("shard long"), StructField("documents", ArrayType(rows.schema["document"].dataType)), *numbers])), "document-term-matrix")
+        [*StructType.fromDDL("shard long"), StructField("documents", ArrayType(rows.schema["document"].dataType)), *numbers])), "document-term-matrix", rows_per_file=1)
 
     words = shards.select("shard", F.posexplode("words").alias("number", "word")).withColumn(
         "part", F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS)))
@@ -59,7 +59,7 @@ def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     numbered = F.shiftleft(F.col("number").cast("long"), COLUMN_BITS).bitwiseOR(column)
     columns = words.select("shard", numbered.alias("numbered")).groupBy("shard").agg(F.sort_array(F.collect_list("numbered")).alias("numbered"))
     return shards, saved(columns.select("shard", F.transform(
-        "numbered", lambda n: n.bitwiseAND(F.lit((1 << COLUMN_BITS) - 1))).alias("columns")), "columns")
+        "numbered", lambda n: n.bitwiseAND(F.lit((1 << COLUMN_BITS) - 1))).alias("columns")), "columns", rows_per_file=1)
 
 
 def count_words(matrix: DataFrame, patterns: dict[str, str]) -> DataFrame:

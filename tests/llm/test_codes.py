@@ -71,6 +71,17 @@ def test_matrix_holds_every_count(spark):
     assert all(words.values()) and len(words) == len({w for t in TEXTS for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")})
 
 
+def test_each_shard_has_a_file_of_its_own(spark):
+    docs = spark.createDataFrame([(n, "some words") for n in range(6)], "doc_id long, text string").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        shards, columns = filter_audit.document_term_matrix(docs)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for table in (shards, columns):
+        assert table.count() == 3 and table.groupBy(F.input_file_name()).count().count() == 3
+
+
 def test_filter_audit_matches_brute_force(spark, tmp_path):
     docs = [(n, rng.choice(TEXTS), rng.choice(["a", "b", "", None])) for n in range(600)]
     docs += [docs[5], docs[9], (None, TEXTS[3], "a"), (None, TEXTS[3], "a")]
