@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a shuffle, so a node with very many links does no harm. Each round is
     stored in the shared scratch folder, so the plan doesn't grow.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -34,6 +34,8 @@ FUNCTIONS, BANDS = 64, 48
 CHUNK = 1 << 15
 # Bytes of text of one cluster that a task compares at once with as many others.
 BLOCK_BYTES = 8 << 20
+# Bitmaps of 32,768 bits, 4 KB each, that tell tasks which texts are compared.
+BITMAPS = 1024
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -145,11 +147,7 @@ def _set_hashes(size: int):
 
 def _links(documents: DataFrame, sets: DataFrame, size: int, similarity: float) -> DataFrame:
     """Confirmed links (a, b: set hashes) that connect whatever the full comparison connects."""
-    banded = sets.select("set_hash", F.explode("bands").alias("band"))
-    shared = (banded.groupBy("band").agg(F.min("set_hash").alias("b"), F.max("set_hash").alias("last"))
-              .where("b < last").select("band", "b"))
-    near = banded.join(shared, "band").select(F.col("set_hash").alias("a"), "b")
-    members = connected_components(near).withColumnRenamed("node", "set_hash").join(sets.drop("bands"), "set_hash")
+    members = connected_components(_candidates(sets)).withColumnRenamed("node", "set_hash").join(sets.drop("bands"), "set_hash")
     members = saved(_in_blocks(members, "blocks", "own"), "members")
     every_block = F.when(F.col("own") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))
     met = members.withColumn("pairs", F.transform(every_block, lambda other: F.struct(F.lit(0).alias("low"), other.alias("high"))))
@@ -160,6 +158,19 @@ def _links(documents: DataFrame, sets: DataFrame, size: int, similarity: float)
     return links.unionByName(saved(_compared(documents, apart, size, similarity), "more-links"))
 
 
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Each set (a) with the smallest one (b) that has a band in common with it.
+
+    The bands are several times as large as all else that is kept of a set, so
+    they are shuffled once and read twice. Spark does so only if both reads
+    have the same filters, hence the one for nulls.
+    """
+    banded = sets.where("set_hash IS NOT NULL").select("set_hash", F.explode("bands").alias("band")).repartition("band")
+    shared = (banded.groupBy("band").agg(F.min("set_hash").alias("b"), F.max("set_hash").alias("last"))
+              .where("b < last").select("band", "b"))
+    return banded.join(shared, "band").select(F.col("set_hash").alias("a"), "b").where("a <> b")
+
+
 def _in_blocks(members: DataFrame, blocks: str, own: str) -> DataFrame:
     """``members`` with the number of blocks that their cluster fills and the one they belong to."""
     count = F.greatest(F.lit(1), F.ceil(F.sum("n_bytes") / BLOCK_BYTES)).cast("int")
@@ -188,7 +199,8 @@ def _apart(members: DataFrame, links: DataFrame) -> DataFrame | None:
 def _compared(documents: DataFrame, members: DataFrame, size: int, similarity: float) -> DataFrame:
     """Links between the texts of ``members`` that meet: those of one cluster (root) with one of their ``pairs`` in common."""
     wanted = members.select("root", "set_hash", "first_id", "pairs")
-    named = (documents.select("doc_id", "text").join(wanted.withColumnRenamed("first_id", "doc_id"), "doc_id")
+    named = (_likely_among(documents.select("doc_id", "text"), wanted.select(F.col("first_id").alias("doc_id")))
+             .join(wanted.withColumnRenamed("first_id", "doc_id"), "doc_id")
              .select("root", "set_hash", "pairs", F.col("text").cast("binary").alias("text")))
     # Sets that only rows without a doc_id have are found by their hash.
     unnamed = (documents.where("doc_id IS NULL").select(F.col("text").cast("binary").alias("text"))
@@ -198,6 +210,20 @@ def _compared(documents: DataFrame, members: DataFrame, size: int, similarity: f
     return dealt.groupBy("root", "low", "high").applyInPandas(_compare(size, similarity), "a long, b long")
 
 
+def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose doc_id is not in ``wanted``, so that a join shuffles few texts in vain.
+
+    Every task gets the same few megabytes of bitmaps, with a bit set for the
+    hash of each wanted doc_id. The more are wanted, the more others pass.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(BITMAPS << 15))
+    number, bit = F.shiftright(place, 15).alias("number"), place.bitwiseAND(F.lit((1 << 15) - 1))
+    bitmaps = wanted.where("doc_id IS NOT NULL").groupBy(number).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("number", number).join(F.broadcast(bitmaps), "number")
+            .where(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1).select(*rows.columns))
+
+
 def _compare(size: int, similarity: float):
     percent = round(100 * similarity)
 
